@@ -1,27 +1,55 @@
 """The plain SQL that states what a job returns, which the tests hold the Spark code to.
 
 A job ``name`` whose result SQL can state has a ``name.sql`` beside its module, in DuckDB's dialect. Those
-files favour clarity over speed, and build on the named queries in ``entities.sql``.
+files favour clarity over speed. They build on the named queries in ``entities.sql`` and on ``MACROS``.
 """
 
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
-from string import Template
 
-from shelfline.functions.text import WHITE_SPACE
+_SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
+_CASED = r"\p{Lu}\p{Ll}\p{Lt}"
+_NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+
+# Functions that the files may apply to a column name, which stands in for the @.
+MACROS = {
+    "strip": f"regexp_replace(@, '^{_SPACE}+|{_SPACE}+$', '', 'g')",
+    "clean_id": "nullif(strip(@), '')",
+    "strip_upper": "upper(replace(strip(@), 'ß', 'SS'))",
+    "strip_title": (
+        f"array_to_string(list_transform(regexp_extract_all(strip(@), '[{_CASED}]+|[^{_CASED}]+'), "
+        "lambda run: if(run[1] = 'ß', 'Ss', upper(run[1])) || lower(run[2:])), '')"
+    ),
+    "to_number": f"if(regexp_full_match(@, ' *{_NUMBER} *'), try_cast(@ AS DOUBLE), NULL)",
+    "to_integer": "if(to_number(@) % 1 = 0, try_cast(to_number(@) AS INT), NULL)",
+    "strict_int": r"if(regexp_full_match(@, '[+-]?\d+'), try_cast(@ AS INT), NULL)",
+    "strict_double": f"if(regexp_full_match(@, '{_NUMBER}'), try_cast(@ AS DOUBLE), NULL)",
+    "strict_timestamp": (
+        r"if(regexp_full_match(@, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d'), try_cast(@ AS TIMESTAMPTZ), NULL)"
+    ),
+    "month_of": "date_trunc('month', @)::DATE",
+    "price_tier": (
+        "CASE WHEN @ < 10 THEN 'Budget' WHEN @ < 50 THEN 'Standard' "
+        "WHEN @ < 200 THEN 'Premium' WHEN @ >= 200 THEN 'Luxury' END"
+    ),
+}
+_MACRO_CALL = re.compile(rf"\b({'|'.join(MACROS)})\(([\w.]+)\)")
 
 
 def sql_definition(job: Callable) -> str | None:
     """One statement over the bronze tables that gives the job's rows, or None if the job has no SQL."""
     file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return with_entities(file.read_text()) if file.exists() else None
+    return with_entities(file.read_text(encoding="utf-8")) if file.exists() else None
 
 
 def with_entities(query: str) -> str:
-    """Put the shared named queries in front of ``query``, and fill in ``$white_space``."""
-    entities = Path(__file__).with_name("entities.sql").read_text()
-    white_space = "concat(" + ", ".join(f"chr({ord(character)})" for character in WHITE_SPACE) + ")"
-    return Template(f"{entities}SELECT * FROM (\n{query}\n)").safe_substitute(white_space=white_space)
+    """Make ``query`` self-contained: put the shared named queries in front, and write out the macros."""
+    entities = Path(__file__).with_name("entities.sql").read_text(encoding="utf-8")
+    sql, replaced = f"{entities}SELECT * FROM (\n{query}\n)", True
+    while replaced:
+        sql, replaced = _MACRO_CALL.subn(lambda call: MACROS[call[1]].replace("@", call[2]), sql)
+    return sql

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.folders import Folder
 from shelfline.sinks.warehouse import Warehouse
-from shelfline.sources.bronze import TRANSACTIONS, UPLOADS, Bronze
+from shelfline.sources.bronze import EXTRACTED_AT, TRANSACTIONS, UPLOADS, Bronze
 from shelfline.sources.uploads import new_landing_folder, uploaded_name
 from shelfline.streaming.ingest import LINEAGE, CsvIngest
 
@@ -55,7 +55,7 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landing = new_landing_folder(Bronze(spark, data_dir).read(UPLOADS))
     ingest = transaction_ingest(landing, Warehouse.scratch(spark))
-    ingest.run()
+    ingest.run(EXTRACTED_AT)
     loaded = ingest.table.read()
     logger.info("Audit of %s: %s", ingest.table.name, audit(loaded).first().asDict())
     return loaded.select(*DECLARED_COLUMNS, *LINEAGE).withColumn("source_file", uploaded_name("source_file"))
