@@ -11,9 +11,8 @@ from shelfline.functions.retail import BASE_ACCOUNT_TIER, account_tier
 from shelfline.functions.text import strip, strip_title, strip_upper
 from shelfline.operators.columns import has_columns, standardize
 from shelfline.operators.rules import Action, Rule, RuleSet
-from shelfline.plans.dataset import PROCESSED_AT, Dataset, SilverTable
-from shelfline.sinks.warehouse import Warehouse
-from shelfline.sources.bronze import ACCOUNTS, EXTRACTED_AT, Bronze
+from shelfline.plans.dataset import PROCESSED_AT, Dataset, build_silver
+from shelfline.sources.bronze import ACCOUNTS, Bronze
 
 ADDRESSES = ("Billing", "Shipping")
 
@@ -138,6 +137,4 @@ SILVER_ACCOUNTS = Dataset(
 
 def silver_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the open account versions into a new silver table, and return that table."""
-    silver = SilverTable(SILVER_ACCOUNTS, Warehouse.scratch(spark))
-    silver.update(Bronze(spark, data_dir).stream(ACCOUNTS), EXTRACTED_AT)
-    return silver.read()
+    return build_silver(SILVER_ACCOUNTS, Bronze(spark, data_dir)).read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import clock_time
 from shelfline.operators.columns import Cleaner, Schema, conform, standardize
-from shelfline.operators.rules import RuleSet
+from shelfline.operators.rules import RuleSet, RuleViolation
 from shelfline.operators.versions import is_open
 from shelfline.sinks.clustering import co_locate
 from shelfline.sinks.table import Staged, Table
 from shelfline.sinks.warehouse import Warehouse
+from shelfline.sources.bronze import EXTRACTED_AT, Bronze
 from shelfline.streaming.runner import drain
 
+logger = logging.getLogger(__name__)
+
 PROCESSED_AT = "silver_processed_at"
 
 
@@ -34,6 +38,7 @@ class Dataset:
     schema: Schema
     rules: RuleSet  # checked on the finished rows
     cluster_by: tuple[str, ...] = ()
+    streamed: bool = True  # a run appends new rows; otherwise it recomputes the table, as a materialized view
 
     def inputs(self, bronze: DataFrame) -> DataFrame:
         """The bronze rows that the dataset considers."""
@@ -73,6 +78,15 @@ class SilverTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def run(self, bronze: Bronze, clock: datetime | None = None, full_refresh: bool = False) -> None:
+        """Bring the table up to date from its bronze table, in the way that the dataset declares."""
+        if not self.dataset.streamed:
+            self.refresh(bronze.read(self.dataset.source), clock)
+        elif full_refresh:
+            self.full_refresh(bronze.stream(self.dataset.source), clock)
+        else:
+            self.update(bronze.stream(self.dataset.source), clock)
+
     def update(self, bronze: DataFrame, clock: datetime | None = None) -> None:
         """Append what is new in a bronze stream. Unless the stream bounds its batches, that is one write."""
         self._append_stream(bronze, self.table, clock)
@@ -132,3 +146,16 @@ class SilverTable:
         report = self.dataset.rules.tabulate(self.table.spark.sql(f"SELECT {', '.join(values)}"))
         details = {"batch": F.lit(batch), "published": F.lit(published), "checked_at": F.current_timestamp()}
         self.quality.append(report.withColumns(details), batch if published else f"{batch}-failed")
+
+
+def build_silver(dataset: Dataset, bronze: Bronze, quarantine: bool = False) -> SilverTable:
+    """Run a dataset's job once on an extract, into a scratch warehouse.
+
+    If a fail rule aborts the run, that is logged as an error, and the table is left without rows.
+    """
+    silver = SilverTable(dataset, Warehouse.scratch(bronze.spark), quarantine=quarantine)
+    try:
+        silver.run(bronze, EXTRACTED_AT)
+    except RuleViolation as violation:
+        logger.error("The update of %s failed and published nothing: %s", dataset.name, violation)
+    return silver

@@ -9,9 +9,8 @@ from shelfline.functions.numbers import percentage
 from shelfline.functions.retail import needs_reorder, stock_status
 from shelfline.functions.text import strip
 from shelfline.operators.rules import Action, Rule, RuleSet
-from shelfline.plans.dataset import PROCESSED_AT, Dataset, SilverTable
-from shelfline.sinks.warehouse import Warehouse
-from shelfline.sources.bronze import EXTRACTED_AT, INVENTORY, Bronze
+from shelfline.plans.dataset import PROCESSED_AT, Dataset, build_silver
+from shelfline.sources.bronze import INVENTORY, Bronze
 
 INVENTORY_IDS = ("inventory_id", "product_id", "store_id")
 
@@ -69,6 +68,4 @@ SILVER_INVENTORY = Dataset(
 
 def silver_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all stock readings into a new silver table, and return that table."""
-    silver = SilverTable(SILVER_INVENTORY, Warehouse.scratch(spark))
-    silver.update(Bronze(spark, data_dir).stream(INVENTORY), EXTRACTED_AT)
-    return silver.read()
+    return build_silver(SILVER_INVENTORY, Bronze(spark, data_dir)).read()

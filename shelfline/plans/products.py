@@ -9,9 +9,8 @@ from shelfline.functions.dates import age_in_days
 from shelfline.functions.retail import price_tier
 from shelfline.functions.text import strip, strip_title, strip_upper
 from shelfline.operators.rules import Action, Rule, RuleSet
-from shelfline.plans.dataset import PROCESSED_AT, Dataset, SilverTable
-from shelfline.sinks.warehouse import Warehouse
-from shelfline.sources.bronze import EXTRACTED_AT, PRODUCTS, Bronze
+from shelfline.plans.dataset import PROCESSED_AT, Dataset, build_silver
+from shelfline.sources.bronze import PRODUCTS, Bronze
 
 # The declared columns of the silver table.
 SCHEMA = {
@@ -69,11 +68,10 @@ SILVER_PRODUCTS = Dataset(
     schema=SCHEMA,
     rules=RULES,
     cluster_by=("category", "subcategory"),
+    streamed=False,
 )
 
 
 def silver_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog of open product versions, and return the stored catalog."""
-    silver = SilverTable(SILVER_PRODUCTS, Warehouse.scratch(spark))
-    silver.refresh(Bronze(spark, data_dir).read(PRODUCTS), EXTRACTED_AT)
-    return silver.read()
+    return build_silver(SILVER_PRODUCTS, Bronze(spark, data_dir)).read()

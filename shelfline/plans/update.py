@@ -22,7 +22,7 @@ from shelfline.plans.products import SILVER_PRODUCTS
 from shelfline.plans.transactions import transaction_ingest
 from shelfline.sinks.table import Table
 from shelfline.sinks.warehouse import Warehouse
-from shelfline.sources.bronze import ACCOUNTS, EXTRACTED_AT, INVENTORY, PRODUCTS, UPLOADS, Bronze
+from shelfline.sources.bronze import EXTRACTED_AT, UPLOADS, Bronze
 from shelfline.sources.csv_files import file_shapes
 from shelfline.sources.uploads import new_landing_folder
 
@@ -56,17 +56,11 @@ def update_datasets(
     """
     names = table_names or {}
     ingest = transaction_ingest(landing, warehouse, names.get("transactions", "transactions"))
-    accounts, inventory, products = (
-        SilverTable(dataset, warehouse, names.get(dataset.name)) for dataset in SILVER_DATASETS
-    )
     with ThreadPoolExecutor() as pool:
-        start = partial(pool.submit, _attempt)
-        runs = [
-            start("transactions", ingest.table, lambda: ingest.run(clock)),
-            start("accounts", accounts.table, lambda: accounts.update(bronze.stream(ACCOUNTS), clock)),
-            start("inventory", inventory.table, lambda: inventory.update(bronze.stream(INVENTORY), clock)),
-            start("products", products.table, lambda: products.refresh(bronze.read(PRODUCTS), clock)),
-        ]
+        runs = [pool.submit(_attempt, "transactions", ingest.table, partial(ingest.run, clock))]
+        for dataset in SILVER_DATASETS:
+            silver = SilverTable(dataset, warehouse, names.get(dataset.name))
+            runs.append(pool.submit(_attempt, dataset.name, silver.table, partial(silver.run, bronze, clock)))
     return [run.result() for run in runs]
 
 
@@ -98,6 +92,6 @@ def _attempt(dataset: str, table: Table, update: Callable[[], None]) -> Outcome:
     try:
         update()
     except Exception as error:
-        logger.exception("The update of %s failed", dataset)
+        logger.error("The update of %s failed: %s", dataset, error)
         return Outcome(dataset, table, error)
     return Outcome(dataset, table)

@@ -9,18 +9,16 @@ from shelfline.operators.columns import labelled_union
 from shelfline.operators.rules import Action
 from shelfline.operators.versions import START
 from shelfline.plans.accounts import SILVER_ACCOUNTS
-from shelfline.plans.dataset import Dataset, SilverTable
+from shelfline.plans.dataset import Dataset, SilverTable, build_silver
 from shelfline.plans.inventory import SILVER_INVENTORY
 from shelfline.plans.products import SILVER_PRODUCTS
 from shelfline.sinks.warehouse import Warehouse
-from shelfline.sources.bronze import EXTRACTED_AT, INVENTORY, Bronze
+from shelfline.sources.bronze import EXTRACTED_AT, Bronze
 
 
 def inventory_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each reading into either the silver table or its quarantine, and return the quarantine."""
-    silver = SilverTable(SILVER_INVENTORY, Warehouse.scratch(spark), quarantine=True)
-    silver.update(Bronze(spark, data_dir).stream(INVENTORY), EXTRACTED_AT)
-    return silver.quarantine.read()
+    return build_silver(SILVER_INVENTORY, Bronze(spark, data_dir), quarantine=True).quarantine.read()
 
 
 def dimension_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.plans.accounts import SILVER_ACCOUNTS
-from shelfline.plans.dataset import Dataset, SilverTable
+from shelfline.plans.dataset import Dataset, build_silver
 from shelfline.plans.inventory import SILVER_INVENTORY
 from shelfline.plans.products import SILVER_PRODUCTS
-from shelfline.sinks.warehouse import Warehouse
-from shelfline.sources.bronze import EXTRACTED_AT, INVENTORY, Bronze
+from shelfline.sources.bronze import EXTRACTED_AT, Bronze
 
 
 def accounts_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +23,7 @@ def product_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver inventory stream, and add up the rule counts that it stored with each batch."""
-    silver = SilverTable(SILVER_INVENTORY, Warehouse.scratch(spark))
-    silver.update(Bronze(spark, data_dir).stream(INVENTORY), EXTRACTED_AT)
-    return silver.rule_counts()
+    return build_silver(SILVER_INVENTORY, Bronze(spark, data_dir)).rule_counts()
 
 
 def _dry_run(dataset: Dataset, bronze: Bronze) -> DataFrame:
