@@ -26,6 +26,9 @@ class Folder:
     def name(self) -> str:
         return self.uri.rsplit("/", 1)[-1]
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def create(self) -> Folder:
         self._files.mkdirs(self._path)
         return self
@@ -33,12 +36,13 @@ class Folder:
     def create_temporary(self, name: str) -> Folder:
         """Make a new subfolder that is removed when the application exits."""
         folder = self / name
-        if self._files.exists(folder._path):
+        if folder.exists():
             raise FileExistsError(folder.uri)
         self._files.deleteOnExit(folder.create()._path)
         return folder
 
     def count(self, pattern: str) -> int:
+        """The number of entries that match a glob pattern."""
         return len(self._matches(pattern))
 
     def names(self, pattern: str = "*") -> list[str]:
@@ -55,7 +59,7 @@ class Folder:
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder. The target must not exist, so two writers cannot mix their files."""
-        if self._files.exists(target._path):
+        if target.exists():
             raise FileExistsError(target.uri)
         self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):

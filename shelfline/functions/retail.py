@@ -23,6 +23,8 @@ UNPRICED_TIER = "Standard"
 # Stock above this multiple of the reorder level is too much.
 OVERSTOCK_FACTOR = 3
 
+STOCK_STATUSES = ("OUT_OF_STOCK", "LOW_STOCK", "NORMAL", "OVERSTOCKED")
+
 
 def account_tier(revenue: Column, employees: Column) -> Column:
     """The highest tier that either number reaches. One known number is enough."""
@@ -39,6 +41,7 @@ def raw_account_tier() -> Column:
 
 
 def price_tier(price: Column) -> Column:
+    """The first tier whose limit the price stays below."""
     tier = F.when(price.isNull(), UNPRICED_TIER)
     for name, limit in PRICE_TIERS:
         tier = tier.when(price < limit, name)
@@ -56,6 +59,7 @@ def surplus(quantity: Column, reorder_level: Column) -> Column:
 
 
 def stock_status(quantity: Column, reorder_level: Column) -> Column:
+    """One of ``STOCK_STATUSES``, never null."""
     return (
         F.when(surplus(quantity, reorder_level) > 0, "OVERSTOCKED")
         .when(quantity == 0, "OUT_OF_STOCK")

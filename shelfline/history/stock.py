@@ -7,31 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.retail import stock_status
-from shelfline.operators.ordered import following, previous, with_running
+from shelfline.functions.retail import STOCK_STATUSES, stock_status
+from shelfline.operators.ordered import following, with_running
 from shelfline.plans.entities import POSITION, series, timed_readings
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.bronze import INVENTORY, Bronze
 
 
-def periods(readings: DataFrame, state: Column, measures: Sequence[Column]) -> DataFrame:
+def periods(readings: DataFrame, state: Column, states: Sequence[object], measures: Sequence[Column]) -> DataFrame:
     """One row per unbroken run of a ``state`` in a position's ``series``, with ``measures`` over the run.
 
-    A period lasts from ``valid_from``, its first reading, to ``valid_to``, the first of the next period.
+    A period lasts from ``valid_from``, its first reading, to ``valid_to``, the first of the next period. Each
+    reading looks ahead for the next one in each other of the ``states``. The nearest of those is the same for
+    all readings of a run, so one ordered pass is enough to tell the runs apart.
     """
-    time = F.col("last_stock_update")
-    readings = with_running(readings.withColumn("state", state), POSITION, [time], before=previous(F.col("state")))
-    change = F.when(~F.col("state").eqNullSafe(F.col("before")), time)
-    readings = with_running(readings, POSITION, [time], began=previous(change), valid_to=following(change))
-    valid_from = F.coalesce(change, "began").alias("valid_from")
-    return readings.groupBy(*POSITION, valid_from, "valid_to", "state").agg(*measures)
+    time, own = F.col("last_stock_update"), F.col("state")
+    upcoming = {f"_next_{i}": following(F.when(own == value, time)) for i, value in enumerate(states)}
+    readings = with_running(readings.withColumn("state", state), POSITION, [time], **upcoming)
+    change = F.least(*(F.when(own != value, F.col(name)) for name, value in zip(upcoming, states, strict=True)))
+    runs = readings.groupBy(*POSITION, change.alias("valid_to"), own).agg(*measures, F.min(time).alias("valid_from"))
+    return runs.select(*POSITION, "valid_from", *runs.columns[len(POSITION) : -1])
 
 
 def status_history(inventory: DataFrame) -> DataFrame:
     """A version history of each position's stock status. The last period of a position is open."""
     status = stock_status(F.col("stock_quantity"), F.col("reorder_level"))
     measures = [F.count("*").alias("readings"), F.min("stock_quantity").alias("lowest_quantity")]
-    history = periods(series(timed_readings(inventory)), status, measures)
+    history = periods(series(timed_readings(inventory)), status, STOCK_STATUSES, measures)
     return history.withColumnRenamed("state", "stock_status")
 
 

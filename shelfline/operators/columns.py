@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import clean_id, quoted
 
-Cleaner = Callable[[Column], Column]
+Cleaner = Callable[[Column | str], Column]
 
 # Column names with their SQL types, in order.
 Schema = Mapping[str, str]

@@ -18,7 +18,7 @@ from shelfline.session import shuffle_partitions
 
 # Groups are cut to half of a shuffle partition's fair share, but not below this many rows.
 MIN_SLICE_SETTING = "spark.shelfline.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
+DEFAULT_MIN_SLICE_ROWS = 100_000
 SAMPLES_PER_SLICE = 32
 
 

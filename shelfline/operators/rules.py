@@ -9,6 +9,8 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.text import sql_string
+
 
 class Action(StrEnum):
     WARN = "warn"  # keep the row and count it
@@ -57,6 +59,7 @@ class RuleSet:
         return F.expr(" OR ".join(rule.broken_sql for rule in self if rule.action in actions) or "false")
 
     def accepts(self) -> Column:
+        """True for a row that belongs in the dataset."""
         return ~self.breaks(Action.DROP, Action.FAIL)
 
     def rejection_reasons(self) -> Column:
@@ -81,19 +84,18 @@ class RuleSet:
 
     def tabulate(self, counts: DataFrame) -> DataFrame:
         """Turn a row of ``counters`` into one row per rule."""
-        lines = [
-            F.struct(F.lit(rule.name), F.lit(rule.action.value), F.col(f"broken_{i}").alias("failed"))
-            for i, rule in enumerate(self)
-        ]
-        line_type = "array<struct<rule_name: string, rule_action: string, failed_rows: bigint>>"
-        return counts.select("checked", "dropped", F.inline(F.array(*lines).cast(line_type))).selectExpr(
-            "rule_name",
-            "rule_action",
-            "checked - failed_rows AS passed_rows",
-            "failed_rows",
-            "dropped AS dropped_rows",
+        lines = [f"{sql_string(rule.name)}, '{rule.action}', broken_{i}" for i, rule in enumerate(self)]
+        stacked = f"stack({len(lines)}, {', '.join(lines)}) AS (rule_name, rule_action, failed_rows)"
+        return counts.selectExpr("checked", "dropped", stacked).selectExpr(
+            "rule_name", "rule_action", "checked - failed_rows AS passed_rows", "failed_rows", "dropped AS dropped_rows"
         )
 
     def report(self, rows: DataFrame) -> DataFrame:
         """Passes and violations per rule. A broken fail rule is reported here, not raised."""
         return self.tabulate(rows.agg(*self.counters()))
+
+
+def add_up_reports(reports: DataFrame) -> DataFrame:
+    """One ``RuleSet.report`` from the stacked reports of several batches."""
+    sums = [F.sum(name).alias(name) for name in ("passed_rows", "failed_rows", "dropped_rows")]
+    return reports.groupBy("rule_name", "rule_action").agg(*sums)

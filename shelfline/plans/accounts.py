@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from shelfline.functions.text import strip, strip_title, strip_upper
 from shelfline.operators.columns import has_columns, standardize
 from shelfline.operators.rules import Action, Rule, RuleSet
 from shelfline.plans.dataset import PROCESSED_AT, Dataset, build_silver
-from shelfline.sources.bronze import ACCOUNTS, Bronze
+from shelfline.sources.bronze import ACCOUNTS, EXTRACTED_AT, Bronze
 
 ADDRESSES = ("Billing", "Shipping")
 
@@ -135,6 +137,6 @@ SILVER_ACCOUNTS = Dataset(
 )
 
 
-def silver_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_accounts(spark: SparkSession, data_dir: str, clock: datetime = EXTRACTED_AT) -> DataFrame:
     """Stream the open account versions into a new silver table, and return that table."""
-    return build_silver(SILVER_ACCOUNTS, Bronze(spark, data_dir)).read()
+    return build_silver(SILVER_ACCOUNTS, Bronze(spark, data_dir), clock).read()

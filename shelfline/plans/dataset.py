@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import clock_time
-from shelfline.operators.columns import Cleaner, Schema, conform, standardize
-from shelfline.operators.rules import RuleSet, RuleViolation
+from shelfline.operators.columns import Cleaner, Schema, conform, has_columns, standardize
+from shelfline.operators.rules import RuleSet, RuleViolation, add_up_reports
 from shelfline.operators.versions import is_open
 from shelfline.sinks.clustering import co_locate
 from shelfline.sinks.table import Staged, Table
 from shelfline.sinks.warehouse import Warehouse
-from shelfline.sources.bronze import EXTRACTED_AT, Bronze
+from shelfline.sources.bronze import Bronze
 from shelfline.streaming.runner import drain
 
 logger = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ class Dataset:
     derive: Callable[[DataFrame], DataFrame]  # adds the business columns, and may read PROCESSED_AT
     schema: Schema
     rules: RuleSet  # checked on the finished rows
-    cluster_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()  # source columns by whose cleaned values the files are ordered
     streamed: bool = True  # a run appends new rows; otherwise it recomputes the table, as a materialized view
 
     def inputs(self, bronze: DataFrame) -> DataFrame:
@@ -54,6 +54,12 @@ class Dataset:
         rows = self._finish(inputs, clock, keep=["_raw"]).where(~self.rules.accepts())
         return rows.select("_raw.*", self.rules.rejection_reasons().alias("broken_rules"))
 
+    def arrange(self, bronze: DataFrame) -> DataFrame:
+        """The input rows, partitioned as the files of the table should be."""
+        inputs = self.inputs(bronze)
+        keys = [self.text_cleaners.get(name, F.col)(name) for name in self.cluster_by if has_columns(inputs, name)]
+        return co_locate(inputs, keys) if keys else inputs
+
     def _finish(self, inputs: DataFrame, clock: datetime | None, keep: Sequence[str] = ()) -> DataFrame:
         cleaned = standardize(inputs, self.text_cleaners).withColumn(PROCESSED_AT, clock_time(clock))
         return conform(self.derive(cleaned), self.schema, keep)
@@ -76,6 +82,7 @@ class SilverTable:
         self._keeps_rejected = quarantine
 
     def read(self) -> DataFrame:
+        """The published silver rows."""
         return self.table.read()
 
     def run(self, bronze: Bronze, clock: datetime | None = None, full_refresh: bool = False) -> None:
@@ -108,8 +115,7 @@ class SilverTable:
     def rule_counts(self) -> DataFrame:
         """Passes and violations per rule, summed over the writes that make up the present contents."""
         present = F.col("published") & F.col("batch").startswith(self.table.progress().name)
-        sums = [F.sum(name).alias(name) for name in ("passed_rows", "failed_rows", "dropped_rows")]
-        return self.quality.read().where(present).groupBy("rule_name", "rule_action").agg(*sums)
+        return add_up_reports(self.quality.read().where(present))
 
     def _append_stream(self, bronze: DataFrame, target: Table, clock: datetime | None) -> None:
         target.create(self.dataset.schema)
@@ -121,7 +127,7 @@ class SilverTable:
         """The silver rows are published last, so once they are there the whole batch is done."""
         if target.has_batch(batch):
             return
-        staged, counts = self._stage(self.dataset.transform(bronze, clock), target)
+        staged, counts = self._stage(bronze, target, clock)
         violation = self.dataset.rules.violation(counts)
         self._store_counts(counts, batch, published=violation is None)
         if violation:
@@ -130,16 +136,14 @@ class SilverTable:
             self.quarantine.append(self.dataset.rejected(bronze, clock), batch)
         target.append(staged, batch)
 
-    def _stage(self, rows: DataFrame, target: Table) -> tuple[Staged, Mapping[str, int]]:
-        """Write the accepted rows and count all rules in the same pass."""
-        rules, cluster_by = self.dataset.rules, self.dataset.cluster_by
-        # Range partitioning runs its input twice, once to sample it, so the counting has to come after.
-        if cluster_by:
-            rows = co_locate(rows, cluster_by)
-        counts = Observation()
-        accepted = rows.observe(counts, *rules.counters()).where(rules.accepts())
-        staged = target.stage(accepted.sortWithinPartitions(*cluster_by) if cluster_by else accepted)
-        return staged, counts.get
+    def _stage(self, bronze: DataFrame, target: Table, clock: datetime | None) -> tuple[Staged, Mapping[str, int]]:
+        """Write the accepted rows and count all rules in the same tasks, so that a retry counts nothing twice."""
+        dataset, counts = self.dataset, Observation()
+        rows = dataset.transform(dataset.arrange(bronze), clock).observe(counts, *dataset.rules.counters())
+        accepted = rows.where(dataset.rules.accepts())
+        if dataset.cluster_by:
+            accepted = accepted.sortWithinPartitions(*dataset.cluster_by)
+        return target.stage(accepted), counts.get
 
     def _store_counts(self, counts: Mapping[str, int], batch: str, published: bool) -> None:
         values = [f"{value}L AS {name}" for name, value in counts.items()]
@@ -148,14 +152,14 @@ class SilverTable:
         self.quality.append(report.withColumns(details), batch if published else f"{batch}-failed")
 
 
-def build_silver(dataset: Dataset, bronze: Bronze, quarantine: bool = False) -> SilverTable:
+def build_silver(dataset: Dataset, bronze: Bronze, clock: datetime, quarantine: bool = False) -> SilverTable:
     """Run a dataset's job once on an extract, into a scratch warehouse.
 
     If a fail rule aborts the run, that is logged as an error, and the table is left without rows.
     """
     silver = SilverTable(dataset, Warehouse.scratch(bronze.spark), quarantine=quarantine)
     try:
-        silver.run(bronze, EXTRACTED_AT)
+        silver.run(bronze, clock)
     except RuleViolation as violation:
         logger.error("The update of %s failed and published nothing: %s", dataset.name, violation)
     return silver

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from shelfline.functions.retail import needs_reorder, stock_status
 from shelfline.functions.text import strip
 from shelfline.operators.rules import Action, Rule, RuleSet
 from shelfline.plans.dataset import PROCESSED_AT, Dataset, build_silver
-from shelfline.sources.bronze import INVENTORY, Bronze
+from shelfline.sources.bronze import EXTRACTED_AT, INVENTORY, Bronze
 
 INVENTORY_IDS = ("inventory_id", "product_id", "store_id")
 
@@ -66,6 +68,6 @@ SILVER_INVENTORY = Dataset(
 )
 
 
-def silver_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_inventory(spark: SparkSession, data_dir: str, clock: datetime = EXTRACTED_AT) -> DataFrame:
     """Stream all stock readings into a new silver table, and return that table."""
-    return build_silver(SILVER_INVENTORY, Bronze(spark, data_dir)).read()
+    return build_silver(SILVER_INVENTORY, Bronze(spark, data_dir), clock).read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from shelfline.functions.retail import price_tier
 from shelfline.functions.text import strip, strip_title, strip_upper
 from shelfline.operators.rules import Action, Rule, RuleSet
 from shelfline.plans.dataset import PROCESSED_AT, Dataset, build_silver
-from shelfline.sources.bronze import PRODUCTS, Bronze
+from shelfline.sources.bronze import EXTRACTED_AT, PRODUCTS, Bronze
 
 # The declared columns of the silver table.
 SCHEMA = {
@@ -72,6 +74,6 @@ SILVER_PRODUCTS = Dataset(
 )
 
 
-def silver_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_product_catalog(spark: SparkSession, data_dir: str, clock: datetime = EXTRACTED_AT) -> DataFrame:
     """Store the catalog of open product versions, and return the stored catalog."""
-    return build_silver(SILVER_PRODUCTS, Bronze(spark, data_dir)).read()
+    return build_silver(SILVER_PRODUCTS, Bronze(spark, data_dir), clock).read()

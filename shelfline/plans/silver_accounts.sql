@@ -13,4 +13,6 @@ SELECT * EXCLUDE (__START_AT, __END_AT, tie, ends_at, is_kept, revenue, employee
     floor(epoch(TIMESTAMP '2024-02-01 12:00:00' - CreatedDate::TIMESTAMP) / 86400)::INT AS days_since_creation,
     (DATE '2024-02-01' - LastActivityDate)::INT AS days_since_last_activity,
     TIMESTAMPTZ '2024-02-01 12:00:00' AS silver_processed_at
-FROM account_versions WHERE __END_AT IS NULL AND is_kept
+FROM account_versions
+WHERE __END_AT IS NULL AND is_kept
+    AND NOT EXISTS (FROM bronze_account WHERE __END_AT IS NULL AND clean_id(Id) IS NULL)

@@ -12,7 +12,7 @@ from shelfline.functions.numbers import total
 from shelfline.plans.transactions import EXPECTED_COLUMNS
 from shelfline.sources.bronze import UPLOADS, Bronze
 from shelfline.sources.column_types import infer_types
-from shelfline.sources.csv_files import CsvFiles, file_shapes
+from shelfline.sources.csv_files import CsvFiles, file_shapes, read_lines
 from shelfline.sources.uploads import latest_uploads, new_landing_folder, uploaded_name
 
 logger = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ def preview(
     landing: Folder, columns: list[str] | None = None, records: int = PREVIEW_RECORDS
 ) -> tuple[DataFrame, dict[str, str]]:
     """Any few records as raw text, and the type that each column of the whole folder would be given."""
-    files = CsvFiles.in_folder(landing)
+    files = CsvFiles(read_lines(landing))
     types = infer_types(files, files.column_names())
     rows, texts = files.values(columns or list(types))
     sample = rows.select(*(text.alias(name) for name, text in texts.items()), "source_file").limit(records)

@@ -18,7 +18,7 @@ from shelfline.sources.bronze import EXTRACTED_AT, Bronze
 
 def inventory_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each reading into either the silver table or its quarantine, and return the quarantine."""
-    return build_silver(SILVER_INVENTORY, Bronze(spark, data_dir), quarantine=True).quarantine.read()
+    return build_silver(SILVER_INVENTORY, Bronze(spark, data_dir), EXTRACTED_AT, quarantine=True).quarantine.read()
 
 
 def dimension_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,30 +1,50 @@
-"""How many rows pass and break each rule of the silver datasets."""
+"""How many rows pass and break each rule of the silver datasets. These jobs write no silver row and never abort."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfline.operators.rules import RuleSet, add_up_reports
 from shelfline.plans.accounts import SILVER_ACCOUNTS
-from shelfline.plans.dataset import Dataset, build_silver
+from shelfline.plans.dataset import Dataset
 from shelfline.plans.inventory import SILVER_INVENTORY
 from shelfline.plans.products import SILVER_PRODUCTS
+from shelfline.sinks.table import Table
+from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.bronze import EXTRACTED_AT, Bronze
+from shelfline.streaming.runner import drain
+
+
+def dry_run(dataset: Dataset, bronze: Bronze, clock: datetime | None = None) -> DataFrame:
+    """The rule counts that a full update of the dataset would give. Only the columns under a rule are read."""
+    return dataset.rules.report(dataset.transform(bronze.read(dataset.source), clock))
+
+
+def monitor(stream: DataFrame, rules: RuleSet, counts: Table) -> DataFrame:
+    """Store the rule counts of each new batch in ``counts``, once even if it is replayed, and return the totals."""
 
+    def store_counts(rows: DataFrame, batch: str) -> None:
+        counts.append(rules.report(rows).withColumn("batch", F.lit(batch)), batch)
 
-def accounts_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the account rules over the open versions. It writes nothing and never aborts."""
-    return _dry_run(SILVER_ACCOUNTS, Bronze(spark, data_dir))
+    drain(stream, counts.progress(), store_counts)
+    return add_up_reports(counts.read())
 
 
-def product_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the product rules over the open versions. It writes nothing and never aborts."""
-    return _dry_run(SILVER_PRODUCTS, Bronze(spark, data_dir))
+def accounts_quality_report(spark: SparkSession, data_dir: str, clock: datetime = EXTRACTED_AT) -> DataFrame:
+    """Passes and violations of the account rules among the open versions, to see what an update would do."""
+    return dry_run(SILVER_ACCOUNTS, Bronze(spark, data_dir), clock)
 
 
-def inventory_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the silver inventory stream, and add up the rule counts that it stored with each batch."""
-    return build_silver(SILVER_INVENTORY, Bronze(spark, data_dir)).rule_counts()
+def product_quality_report(spark: SparkSession, data_dir: str, clock: datetime = EXTRACTED_AT) -> DataFrame:
+    """Passes and violations of the product rules among the open versions, to see what a refresh would do."""
+    return dry_run(SILVER_PRODUCTS, Bronze(spark, data_dir), clock)
 
 
-def _dry_run(dataset: Dataset, bronze: Bronze) -> DataFrame:
-    return dataset.rules.report(dataset.transform(bronze.read(dataset.source), EXTRACTED_AT))
+def inventory_quality_report(spark: SparkSession, data_dir: str, clock: datetime = EXTRACTED_AT) -> DataFrame:
+    """Passes and violations of the inventory rules, counted batch by batch as the readings stream in."""
+    readings = SILVER_INVENTORY.transform(Bronze(spark, data_dir).stream(SILVER_INVENTORY.source), clock)
+    counts = Warehouse.scratch(spark).table("inventory_rule_counts", "Rule counts of each batch of readings")
+    return monitor(readings, SILVER_INVENTORY.rules, counts)

@@ -9,24 +9,27 @@ from pyspark.sql import SparkSession
 
 import shelfline
 
-SETTINGS = {
+REQUIRED_SETTINGS = {
     # Business days and months are UTC days and months.
     "spark.sql.session.timeZone": "UTC",
     # Overflow and unreadable dates must raise, not turn into wrong values.
     "spark.sql.ansi.enabled": "true",
+    # Title case needs the full Unicode mappings.
+    "spark.sql.icu.caseMappings.enabled": "true",
     # A join partition with a hot key is split across tasks, even at the price of another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The default timestamp encoding has no Parquet statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``SETTINGS`` to a session that somebody else built."""
-    for key, value in SETTINGS.items():
+    """Apply the required settings to any session, and the tuning that it has not chosen for itself."""
+    for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in _tuning(spark).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     # The few Python steps travel with their tasks, so executors need no copy of this package.
     cloudpickle.register_pickle_by_value(shelfline)
     return spark
@@ -48,4 +51,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle feeds before Spark merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _tuning(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        # The default timestamp encoding has no Parquet statistics, so time filters could skip nothing.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Landing files are many and small: list and read hundreds of them per task.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, shuffle_partitions(spark))),
+        "spark.sql.files.openCostInBytes": "256k",
+        # With this fixed, two scans of the same files split them alike, even if executors come and go.
+        "spark.sql.files.minPartitionNum": str(cores),
+    }

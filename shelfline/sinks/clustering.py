@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.text import quoted
 
-def co_locate(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give each partition a narrow range of ``columns``; sorting the partitions completes the clustering.
+
+def co_locate(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Give each partition a narrow range of ``keys``; sorting the partitions completes the clustering.
 
     A hash of the row extends the range key, so a value that holds much of the table fills several
-    neighbouring partitions and not a single huge one.
+    neighbouring partitions and not a single huge one. Spark computes ``rows`` twice, first to sample the
+    ranges, so costly steps and counters belong after this one.
     """
-    return rows.repartitionByRange(*columns, F.xxhash64(*rows.columns))
+    return rows.repartitionByRange(*keys, F.xxhash64(*map(quoted, rows.columns)))

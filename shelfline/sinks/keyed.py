@@ -1,8 +1,8 @@
 """A table with one row per key, changed by inserts, updates and deletes.
 
-Parquet files cannot be edited, and rewriting the table for every small batch would cost its whole size
-each time. A batch therefore appends only the rows it changes, and they hide older rows of their keys.
-Once the changes have grown to a good part of the table, the next batch rewrites it.
+Parquet files cannot be edited. A small table is simply rewritten with each batch. For a large one that would
+cost its whole size every time, so a batch appends only the rows it changes, which hide older rows of their
+keys. Once the changes have grown to a good part of the table, the next batch rewrites it.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from shelfline.folders import Folder
 from shelfline.operators.columns import ddl
-from shelfline.scratch import store, store_measured
+from shelfline.operators.latest import latest_rows
+from shelfline.scratch import store_measured
 from shelfline.sinks.table import Table
 
 # Marks a deleted key. Its row is kept, so that an older change arriving late cannot bring the key back.
 DELETED = "_deleted"
 
+SMALL_TABLE_SETTING = "spark.shelfline.smallTableBytes"
+DEFAULT_SMALL_TABLE_BYTES = 128 * 2**20
 MAX_CHANGE_SHARE = 0.25
 MAX_CHANGE_BATCHES = 64
 
@@ -40,7 +43,6 @@ class KeyedTable:
         self.name = name
         self.keys = list(keys)
         self.spark = location.spark
-        self._location = location
         self._log = Table(f"{name}_log", location, comment)
         self._has_view = False
         self._newest_rows = _NEWEST_ROWS.format(
@@ -48,14 +50,16 @@ class KeyedTable:
         )
 
     def exists(self) -> bool:
+        """Whether any batch has been applied."""
         return bool(self._log.batches())
 
-    def has_batch(self, batch: str) -> bool:
+    def has_batch(self, batch: str | None) -> bool:
+        """Whether the batch with this label is among the last ones applied."""
         return self._log.has_batch(batch)
 
     def progress(self) -> Folder:
         """The checkpoint folder of the stream that feeds this table."""
-        return self._location / "_progress/changes"
+        return self._log.lasting_progress()
 
     def read(self) -> DataFrame:
         """The live rows as of now; later batches do not change the returned DataFrame."""
@@ -64,27 +68,28 @@ class KeyedTable:
         return rows.where(is_live).select(*columns)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows, deleted ones too, of the keys in ``wanted``, and in its columns.
+        """The stored rows, deleted ones too, of at least the keys in ``wanted``, and in its columns.
 
         Merges leave files sorted by key, so the range of the first key lets the scan skip row groups.
         """
         if not self.exists():
             return wanted.limit(0)
+        stored = self._stored().select(*wanted.columns)
+        if self._is_small():
+            return stored
         first = F.col(self.keys[0])
         bounds = {"lowest": F.min(first).cast("string"), "highest": F.max(first).cast("string")}
         keys, measured = store_measured(wanted.select(*self.keys).distinct(), **bounds)
         lowest, highest = (F.lit(measured[name]).cast(keys.schema[0].dataType) for name in bounds)
-        in_range = self._stored().where(first.isNull() | first.between(lowest, highest))
-        return self._join_keys(in_range, keys, "left_semi").select(*wanted.columns)
+        in_range = stored.where(first.isNull() | first.between(lowest, highest))
+        return in_range.join(keys, [stored[key].eqNullSafe(keys[key]) for key in self.keys], "left_semi")
 
-    def merge(
-        self, increment: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None
-    ) -> None:
+    def merge(self, increment: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
         """Fold ``increment`` in, whole or not at all. A replay of the last ``batch`` changes nothing.
 
         ``combine`` reduces rows to one per key, with the same result however they are grouped in steps.
         """
-        if batch and self.has_batch(batch):
+        if self.has_batch(batch):
             return
         if not self.exists():
             self._rewrite(combine(increment), batch)
@@ -95,13 +100,13 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch: str | None = None) -> None:
         """Like ``merge``, where ``changes`` has one row per key that simply replaces the stored one."""
-        if batch and self.has_batch(batch):
+        if self.has_batch(batch):
             return
         if not self.exists():
             self._rewrite(changes, batch)
         elif self._is_due_for_rewrite():
-            changes = store(changes)
-            self._rewrite(changes.unionByName(self._join_keys(self._stored(), changes, "left_anti")), batch)
+            both = changes.withColumn("_is_new", F.lit(True)).unionByName(self._stored(), allowMissingColumns=True)
+            self._rewrite(latest_rows(both, self.keys, ["_is_new"]).select(*changes.columns), batch)
         else:
             self._append(changes, batch)
 
@@ -110,17 +115,15 @@ class KeyedTable:
         files = self.spark.read.schema(ddl(self._log.schema()))
         if not changes:
             return files.parquet(base).drop("_change")
-        return self.spark.sql(
-            self._newest_rows, stored=files.parquet(base, *changes), changes=files.parquet(*changes)
-        )
+        return self.spark.sql(self._newest_rows, stored=files.parquet(base, *changes), changes=files.parquet(*changes))
 
-    def _join_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        keys = other.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys))
-        return rows.join(keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys], how)
+    def _is_small(self) -> bool:
+        limit = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+        return sum(folder.size_in_bytes() for folder in self._log.batches()) < limit
 
     def _is_due_for_rewrite(self) -> bool:
         base, *changes = (folder.size_in_bytes() for folder in self._log.batches())
-        return len(changes) >= MAX_CHANGE_BATCHES or sum(changes) > MAX_CHANGE_SHARE * base
+        return len(changes) >= MAX_CHANGE_BATCHES or sum(changes) > MAX_CHANGE_SHARE * base or self._is_small()
 
     def _rewrite(self, rows: DataFrame, batch: str | None) -> None:
         self._log.replace(rows.withColumn("_change", F.lit(0)), batch)
@@ -135,10 +138,8 @@ class KeyedTable:
             return
         columns, is_live = _public_part(stored_columns)
         newest = self._newest_rows.format(stored=self._log.name, changes=self._log.name)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} AS "
-            f"SELECT {', '.join(columns)} FROM ({newest}) WHERE {is_live}"
-        )
+        query = f"SELECT {', '.join(columns)} FROM ({newest}) WHERE {is_live}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
         self._has_view = True
 
 

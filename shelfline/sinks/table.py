@@ -6,10 +6,10 @@ stream replays a batch. So Spark writes to a staging folder, and one rename publ
     <location>/v000002/000000.<batch>/   rows of one append; the highest version is the table
     <location>/v000002/_schema/          its columns, so that a fresh catalog can find the table again
     <location>/v000002/_progress/        the checkpoint of the stream that feeds it
-    <location>/_staging/                 writes that were never published
+    <location>/_staging/                 writes in progress
 
-Like Spark's own stream checkpoints, this needs atomic renames and one writer per table. Nothing is ever
-deleted, so a reader of an earlier version can finish.
+Like Spark's own stream checkpoints, this needs atomic renames and one writer per table. Nothing that was
+published is ever deleted, so a reader of an earlier version can finish.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from shelfline.folders import Folder
 from shelfline.functions.text import sql_string
 from shelfline.operators.columns import Schema, ddl
+from shelfline.sources.bronze import ANY_FILE_AGE
 
 _NUMBERED = "[0-9]*"
 
@@ -36,10 +37,12 @@ class SavedSchema:
         self._folder = folder
 
     def load(self) -> dict[str, str]:
+        """The saved columns; none before the first ``widen``."""
         newest = self._folder.last(_NUMBERED)
         return json.loads(self._folder.read_text(newest)) if newest else {}
 
     def widen(self, columns: Schema) -> dict[str, str]:
+        """Add the new ones among ``columns``, and return the whole schema."""
         saved = self.load()
         changed = [name for name in saved if columns.get(name, saved[name]) != saved[name]]
         if changed:
@@ -78,30 +81,35 @@ class Table:
         self._register()
 
     def read(self) -> DataFrame:
+        """The rows published so far."""
+        if self.name is None:
+            return self.spark.read.schema(ddl(self.schema())).parquet(self._version().uri, recursiveFileLookup=True)
         self._register()
         return self.spark.table(self.name)
 
     def read_stream(self, **options: object) -> DataFrame:
         """The rows appended since a stream's last run. A replaced table needs a new stream."""
         self._register()
-        return self.spark.readStream.options(**options).table(self.name)
+        return self.spark.readStream.options(**ANY_FILE_AGE, **options).table(self.name)
 
     def batches(self) -> list[Folder]:
         """The folders of the published appends, oldest first."""
         version = self._version()
         return [version / name for name in version.names(_NUMBERED)]
 
-    def has_batch(self, batch: str) -> bool:
-        return self._version().count(f"{_NUMBERED}.{batch}") > 0
+    def has_batch(self, batch: str | None) -> bool:
+        """Whether rows with this label are part of the present contents."""
+        return batch is not None and self._version().count(f"{_NUMBERED}.{batch}") > 0
 
     def stage(self, rows: DataFrame) -> Staged:
-        folder = self.location / f"_staging/{uuid.uuid4().hex}"
+        """Write rows without publishing them, for a caller who decides on that afterwards."""
+        folder = self._new_staging_folder() / "rows"
         rows.write.parquet(folder.uri)
         return Staged(folder, dict(rows.dtypes))
 
     def append(self, rows: DataFrame | Staged, batch: str | None = None) -> None:
         """Add rows, and any new columns, which older rows read as null. A known ``batch`` adds nothing."""
-        if batch and self.has_batch(batch):
+        if self.has_batch(batch):
             return
         staged = rows if isinstance(rows, Staged) else self.stage(rows)
         version = self._version()
@@ -110,13 +118,14 @@ class Table:
         self._register()
 
     def replace(self, rows: DataFrame | Staged, batch: str | None = None) -> None:
+        """Make these rows the whole contents."""
         with self.rebuild() as draft:
             draft.append(rows, batch)
 
     @contextmanager
     def rebuild(self) -> Iterator[Table]:
         """Yield an empty draft, whose rows and progress replace the table's if the block succeeds."""
-        draft = Table(None, self.location / f"_staging/{uuid.uuid4().hex}")
+        draft = Table(None, self._new_staging_folder())
         yield draft
         number = int((self.location.last(f"v{_NUMBERED}") or "v0")[1:]) + 1
         draft._version().create().move_to(self.location / f"v{number:06d}")
@@ -129,11 +138,15 @@ class Table:
             pass
 
     def progress(self) -> Folder:
-        """The checkpoint folder of the stream that feeds this table."""
+        """The checkpoint folder of a stream that appends to this table. It goes when the contents go."""
         folder = self._version() / "_progress"
         newest = folder.last(_NUMBERED)
         return folder / newest if newest else self.reset_progress()
 
+    def lasting_progress(self) -> Folder:
+        """The checkpoint folder of a stream whose batches replace the contents."""
+        return self.location / "_progress/batches"
+
     def reset_progress(self) -> Folder:
         """Keep the rows, but let the next stream run start from the beginning of its source."""
         folder = self._version() / "_progress"
@@ -143,6 +156,9 @@ class Table:
         """Earlier versions, which a retention policy may remove once their readers have finished."""
         return [self.location / name for name in self.location.names(f"v{_NUMBERED}")[:-1]]
 
+    def _new_staging_folder(self) -> Folder:
+        return (self.location / "_staging").create_temporary(uuid.uuid4().hex)
+
     def _version(self) -> Folder:
         return self.location / (self.location.last(f"v{_NUMBERED}") or "v000001")
 

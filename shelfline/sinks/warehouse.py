@@ -15,6 +15,8 @@ from shelfline.sinks.table import Table
 
 
 class Warehouse:
+    """Each table lives in the subfolder of its name, together with its schema and its stream's progress."""
+
     def __init__(self, spark: SparkSession, database: str, location: str | Folder):
         self.spark = configure(spark)
         self.database = database
@@ -28,9 +30,15 @@ class Warehouse:
         return cls(spark, folder.name, folder)
 
     def table(self, name: str, comment: str = "") -> Table:
+        """A table to append to or replace. It comes into being with its first write."""
         return Table(f"{self.database}.{name}", self.location / name, comment)
 
+    def state_table(self, name: str) -> Table:
+        """A table that only its own job reads, and that the catalog therefore does not list."""
+        return Table(None, self.location / name)
+
     def keyed_table(self, name: str, keys: Sequence[str], comment: str = "") -> KeyedTable:
+        """A table to merge changes into."""
         return KeyedTable(f"{self.database}.{name}", self.location / name, keys, comment)
 
     def publish(self, name: str, rows: DataFrame, comment: str = "") -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.functions.dates import utc
-from shelfline.scratch import scratch_folder
 from shelfline.session import configure
+from shelfline.sources.instalments import INSTALMENTS, in_instalments
 
 ACCOUNTS = "bronze_account"
 INVENTORY = "bronze_inventory"
@@ -17,7 +16,7 @@ PRODUCTS = "bronze_product_catalog"
 TRANSACTIONS = "bronze_transactions"
 UPLOADS = "transaction_files"
 
-# When the tables were extracted. Jobs on an extract use it as their clock, so that results repeat.
+# When the tables were extracted. It is the default clock of jobs on an extract, so that results repeat.
 EXTRACTED_AT = utc("2024-02-01 12:00")
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
@@ -32,6 +31,7 @@ class Bronze:
         self.location = str(location).rstrip("/")
 
     def read(self, table: str) -> DataFrame:
+        """The table's present contents."""
         return self.spark.read.parquet(f"{self.location}/{table}.parquet")
 
     def stream(self, table: str, **options: object) -> DataFrame:
@@ -41,6 +41,18 @@ class Bronze:
         reader = self.spark.readStream.schema(self.read(table).schema)
         return reader.options(**ANY_FILE_AGE, **options).parquet(glob)
 
+    def backfill(self, table: str, *columns: str) -> Iterator[DataFrame]:
+        """Feed a whole table to a streaming job in several batches: run the job on each stream yielded.
+
+        A table of several files is streamed where it lies. Only one of fewer has to be split up first.
+        """
+        rows = self.read(table).select(*columns or "*")
+        files_per_batch = len(rows.inputFiles()) // INSTALMENTS
+        if files_per_batch:
+            yield self.stream(table, maxFilesPerTrigger=files_per_batch).select(*rows.columns)
+        else:
+            yield from in_instalments(rows)
+
 
 class CatalogBronze(Bronze):
     """Tables of the catalog, where ``location`` is the name of their database."""
@@ -50,25 +62,3 @@ class CatalogBronze(Bronze):
 
     def stream(self, table: str, **options: object) -> DataFrame:
         return self.spark.readStream.options(**ANY_FILE_AGE, **options).table(f"{self.location}.{table}")
-
-
-def in_instalments(rows: DataFrame, instalments: int = 3) -> Iterator[DataFrame]:
-    """Backfill a streaming job from a table: yield one stream again each time more of it has arrived.
-
-    A file stream cannot make a batch smaller than a file, so the rows are dealt out to new files, in no
-    particular order. Running the job after each instalment bounds its batches, and each run resumes from
-    the checkpoint of the one before.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "instalments")
-    waiting, arrived = folder / "waiting", (folder / "arrived").create()
-    dealt = rows.withColumn("instalment", F.monotonically_increasing_id() % instalments)
-    dealt.write.partitionBy("instalment").parquet(waiting.uri)
-    reader = spark.readStream.schema(rows.schema).options(**ANY_FILE_AGE, recursiveFileLookup=True)
-    stream = reader.parquet(arrived.uri)
-    for number in range(instalments):
-        part = waiting / f"instalment={number}"
-        if not waiting.count(part.name):
-            rows.limit(0).write.parquet(part.uri)
-        part.move_to(arrived / str(number))
-        yield stream

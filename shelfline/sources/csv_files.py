@@ -19,6 +19,7 @@ from shelfline.folders import Folder
 from shelfline.functions.numbers import total
 from shelfline.functions.text import strip
 from shelfline.scratch import store
+from shelfline.session import configure
 from shelfline.sources.bronze import ANY_FILE_AGE
 
 # Possessive quantifiers keep the matching linear, and off the stack, for fields of any length.
@@ -34,6 +35,11 @@ def stream_lines(landing: Folder, max_files_per_batch: int | None = None) -> Dat
     return _located(reader.text(landing.uri, recursiveFileLookup=True))
 
 
+def read_lines(landing: Folder) -> DataFrame:
+    """The lines of all files that are in the folder now."""
+    return _located(configure(landing.spark).read.text(landing.uri, recursiveFileLookup=True))
+
+
 def split_fields(line: Column) -> Column:
     """A line's fields, unquoted. Most lines hold no quote and take the cheap way."""
 
@@ -48,7 +54,7 @@ def split_fields(line: Column) -> Column:
 def file_shapes(landing: Folder) -> DataFrame:
     """Per file with a header: its ``names``, its records, and how many have too few or too many fields."""
     by_width = (
-        _read_lines(landing)
+        _numbered(read_lines(landing))
         .groupBy("source_file", F.size(split_fields(F.col("line"))).alias("width"))
         .agg(F.count("*").alias("lines"), _first_line().alias("first"))
     )
@@ -68,12 +74,14 @@ def file_shapes(landing: Folder) -> DataFrame:
 class CsvFiles:
     """The headers and records of a set of files.
 
-    The lines are read twice, to find the headers and then the records, and must keep their ids in between.
+    The lines are read twice, to find the headers and then the records. They keep their ids in between, because
+    a batch of a stream has fixed partitions, and a configured session always splits the same files alike.
     """
 
-    def __init__(self, numbered_lines: DataFrame):
-        self._lines = numbered_lines
-        first_lines = numbered_lines.groupBy("source_file").agg(_first_line().alias("first"))
+    def __init__(self, lines: DataFrame):
+        """``lines`` is a batch of ``stream_lines``, or all of ``read_lines``."""
+        self._lines = _numbered(lines)
+        first_lines = self._lines.groupBy("source_file").agg(_first_line().alias("first"))
         self._headers = store(
             first_lines.select(
                 "source_file",
@@ -82,16 +90,6 @@ class CsvFiles:
             )
         )
 
-    @classmethod
-    def in_batch(cls, lines: DataFrame) -> CsvFiles:
-        """One batch of ``stream_lines``, whose partitions, and so its line ids, are fixed."""
-        return cls(_numbered(lines))
-
-    @classmethod
-    def in_folder(cls, landing: Folder) -> CsvFiles:
-        """A whole folder. Its lines are stored, as a second scan might split the files differently."""
-        return cls(store(_read_lines(landing)))
-
     def column_names(self) -> list[str]:
         """All header names, in the order of their leftmost appearance."""
         named = self._headers.select(F.posexplode("names").alias("position", "name"))
@@ -112,10 +110,6 @@ class CsvFiles:
         return records, {name: F.col(f"text_{i}") for i, name in enumerate(names)}
 
 
-def _read_lines(landing: Folder) -> DataFrame:
-    return _numbered(_located(landing.spark.read.text(landing.uri, recursiveFileLookup=True)))
-
-
 def _located(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "value AS line", "_metadata.file_path AS source_file", "_metadata.file_block_start AS split_start"

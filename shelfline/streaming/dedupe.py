@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.plans.entities import identified_lines
 from shelfline.plans.transactions import EXPECTED_COLUMNS
 from shelfline.sinks.warehouse import Warehouse
-from shelfline.sources.bronze import TRANSACTIONS, Bronze, in_instalments
+from shelfline.sources.bronze import TRANSACTIONS, Bronze
 from shelfline.streaming.event_log import EventLog
+from shelfline.streaming.job import StreamJob
 from shelfline.streaming.runner import drain
 
 
-class DistinctTransactions:
+class DistinctTransactions(StreamJob):
     """An append-only table of distinct records. A correction differs in some value, so it is a new one."""
 
+    name = "distinct_transactions"
+    streamed = (TRANSACTIONS,)
+
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("distinct_transactions", "Each transaction record once")
+        self.table = warehouse.table(self.name, "Each transaction record once")
         self._log = EventLog(self.table, "transaction_ts")
 
     def run(self, transactions: DataFrame) -> None:
@@ -29,8 +33,5 @@ class DistinctTransactions:
 
 
 def stream_dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all transactions over several runs, and return the records that were passed on."""
-    job = DistinctTransactions(Warehouse.scratch(spark))
-    for transactions in in_instalments(Bronze(spark, data_dir).read(TRANSACTIONS).select(*EXPECTED_COLUMNS)):
-        job.run(transactions)
-    return job.table.read()
+    """Stream all transactions in several batches, and return the records that were passed on."""
+    return DistinctTransactions(Warehouse.scratch(spark)).backfill(Bronze(spark, data_dir), *EXPECTED_COLUMNS)

@@ -12,16 +12,21 @@ from shelfline.plans.entities import current_accounts, current_products
 from shelfline.scratch import store
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.bronze import ACCOUNTS, PRODUCTS, TRANSACTIONS, Bronze
+from shelfline.streaming.job import StreamJob
 from shelfline.streaming.runner import drain
 
 IDS = ("transaction_id", "account_id", "product_id")
 
 
-class EnrichedTransactions:
-    """One row per streamed row. Details are those at the start of the run, and null without a match."""
+class EnrichedTransactions(StreamJob):
+    """Each streamed row with its details as they were at the start of the run, and nulls without a match."""
+
+    name = "enriched_transactions"
+    streamed = (TRANSACTIONS,)
+    looked_up = (PRODUCTS, ACCOUNTS)
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("enriched_transactions", "Transactions with product and account details")
+        self.table = warehouse.table(self.name, "Transactions with product and account details")
 
     def run(self, transactions: DataFrame, catalog: DataFrame, bronze_accounts: DataFrame) -> None:
         # Stored, so that batches neither reduce the histories again nor stall on a popular id.
@@ -47,6 +52,6 @@ class EnrichedTransactions:
 
 def stream_enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all transactions against the current catalog and accounts, and return the stored rows."""
-    bronze, job = Bronze(spark, data_dir), EnrichedTransactions(Warehouse.scratch(spark))
-    job.run(bronze.stream(TRANSACTIONS), bronze.read(PRODUCTS), bronze.read(ACCOUNTS))
+    job = EnrichedTransactions(Warehouse.scratch(spark))
+    job.update(Bronze(spark, data_dir))
     return job.table.read()

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import clean_id
 from shelfline.sinks.warehouse import Warehouse
-from shelfline.sources.bronze import TRANSACTIONS, Bronze, in_instalments
+from shelfline.sources.bronze import TRANSACTIONS, Bronze
+from shelfline.streaming.job import StreamJob
 from shelfline.streaming.runner import drain
 
 COUNTERS = 2_000
@@ -21,21 +22,23 @@ COUNTERS = 2_000
 LISTED_FROM_ONE_IN = 1_000
 
 
-class FrequentProducts:
-    """With the defaults, every product in 0.15% of the rows is listed, and none in fewer than 0.1%."""
+class FrequentProducts(StreamJob):
+    """Lower bounds of the largest product counts, and the exact total in the row with a null product."""
+
+    name = "frequent_products"
+    streamed = (TRANSACTIONS,)
 
     def __init__(self, warehouse: Warehouse, counters: int = COUNTERS):
-        # The row with a null product holds the exact total.
-        self.table = warehouse.table("frequent_products_summary", "Lower bounds of the largest product counts")
+        self.table = warehouse.table(self.name, "Lower bounds of the largest product counts")
         self._counters = counters
 
     def run(self, transactions: DataFrame) -> None:
         self.table.create({"product_id": "string", "records": "bigint"})
         products = transactions.select(clean_id("product_id").alias("product_id")).dropna()
-        # Each batch replaces the table, so the checkpoint cannot live in one of its versions.
-        drain(products, self.table.location / "_progress/batches", self._add)
+        drain(products, self.table.lasting_progress(), self._add)
 
     def read(self, one_in: int = LISTED_FROM_ONE_IN) -> DataFrame:
+        """With the defaults, every product in 0.15% of the rows is listed, and none in fewer than 0.1%."""
         summary = self.table.read()
         overall = summary.where("product_id IS NULL").select("records").scalar()
         return (
@@ -60,8 +63,7 @@ class FrequentProducts:
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all transactions over several runs, and list the products in at least about 0.1% of them."""
+    """Stream all transactions in several batches, and list the products in at least about 0.1% of them."""
     job = FrequentProducts(Warehouse.scratch(spark))
-    for transactions in in_instalments(Bronze(spark, data_dir).read(TRANSACTIONS).select("product_id")):
-        job.run(transactions)
+    job.backfill(Bronze(spark, data_dir), "product_id")
     return job.read()

@@ -11,7 +11,8 @@ from shelfline.plans.transactions import EXPECTED_COLUMNS
 from shelfline.scratch import store
 from shelfline.sinks.keyed import DELETED
 from shelfline.sinks.warehouse import Warehouse
-from shelfline.sources.bronze import TRANSACTIONS, Bronze, in_instalments
+from shelfline.sources.bronze import TRANSACTIONS, Bronze
+from shelfline.streaming.job import StreamJob
 from shelfline.streaming.runner import drain
 
 # What decides between the rows of one transaction, in order.
@@ -19,18 +20,20 @@ LINE = ("ingestion_timestamp", *EXPECTED_COLUMNS)
 MEASURES = ("sale_count", "units", "revenue_cents")
 
 
-class HourlyRevenue:
-    """Remembers the row that counts for each transaction, so a correction can take back what it added.
+class HourlyRevenue(StreamJob):
+    """Sales totals per store and UTC hour.
 
-    A batch changes only the hours that it touches; nothing is summed again from the start.
+    The job remembers the row that counts for each transaction, so a correction can take back what that row
+    added. A batch changes only the hours that it touches; nothing is summed again from the start.
     """
 
+    name = "hourly_store_revenue"
+    streamed = (TRANSACTIONS,)
+
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.keyed_table(
-            "hourly_store_revenue", ["store_id", "hour_start"], "Sales totals per store and UTC hour"
-        )
+        self.table = warehouse.keyed_table(self.name, ["store_id", "hour_start"], "Sales totals per store and UTC hour")
         self._counted = warehouse.keyed_table(
-            "hourly_store_revenue_lines", ["transaction_id"], "The row that counts for each transaction"
+            f"{self.name}_lines", ["transaction_id"], "The row that counts for each transaction"
         )
 
     def run(self, transactions: DataFrame) -> None:
@@ -53,11 +56,8 @@ class HourlyRevenue:
 
 
 def stream_hourly_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all transactions, out of order and over several runs, and return the final hourly totals."""
-    job = HourlyRevenue(Warehouse.scratch(spark))
-    for transactions in in_instalments(Bronze(spark, data_dir).read(TRANSACTIONS).select(*LINE)):
-        job.run(transactions)
-    return job.table.read()
+    """Stream all transactions in several batches, in no order of time, and return the final hourly totals."""
+    return HourlyRevenue(Warehouse.scratch(spark)).backfill(Bronze(spark, data_dir), *LINE)
 
 
 def _differences(changes: DataFrame) -> DataFrame:

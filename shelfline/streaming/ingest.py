@@ -37,14 +37,7 @@ class CsvIngest:
         """Load the files that no earlier run has seen, and stop."""
         self.table.create({**self.declared, **LINEAGE})
         lines = stream_lines(self.landing.create(), self.max_files_per_batch)
-        settings = {
-            # Landing files are many and small: list and read them in large tasks, not one task each.
-            "spark.sql.files.openCostInBytes": "128k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-                self.table.spark.sparkContext.defaultParallelism
-            ),
-        }
-        drain(lines, self.table.progress(), lambda rows, batch: self._load(rows, batch, clock), settings)
+        drain(lines, self.table.progress(), lambda rows, batch: self._load(rows, batch, clock))
 
     def reprocess(self, keep_rows: bool = False, clock: datetime | None = None) -> None:
         """Forget the seen files and the tracked schema, and load the whole folder again.
@@ -67,7 +60,7 @@ class CsvIngest:
     def _load(self, lines: DataFrame, batch: str, clock: datetime | None) -> None:
         if self.table.has_batch(batch):
             return
-        files = CsvFiles.in_batch(lines)
+        files = CsvFiles(lines)
         schema = self._evolve_schema(files)
         records = typed_records(files, schema, {name: stored_name(name) for name in schema})
         self.table.append(records.withColumn("ingestion_timestamp", clock_time(clock)), batch)

@@ -11,7 +11,8 @@ from shelfline.plans.entities import POSITION, series, timed_readings
 from shelfline.scratch import store
 from shelfline.sinks.keyed import DELETED
 from shelfline.sinks.warehouse import Warehouse
-from shelfline.sources.bronze import INVENTORY, Bronze, in_instalments
+from shelfline.sources.bronze import INVENTORY, Bronze
+from shelfline.streaming.job import StreamJob
 from shelfline.streaming.runner import drain
 
 ALERT_KEY = [*POSITION, "raised_at"]
@@ -25,22 +26,26 @@ def alerts(readings: DataFrame) -> DataFrame:
         F.min_by(level, "last_stock_update").alias("reorder_level"),
         F.bool_or(quantity == 0).alias("ran_out"),
     ]
-    low = periods(series(readings), needs_reorder(quantity, level), measures).where("state")
+    low = periods(series(readings), needs_reorder(quantity, level), [True, False], measures).where("state")
     return low.selectExpr(
         *POSITION, "valid_from AS raised_at", "stock_quantity", "reorder_level", "valid_to AS cleared_at", "ran_out"
     )
 
 
-class ReorderAlerts:
-    """A late reading takes its place in time, and may add, move or withdraw alerts.
+class ReorderAlerts(StreamJob):
+    """The periods in which a position was at or below its reorder level.
 
-    So the readings are kept. A batch works each of its positions out again, but only from its earliest new
-    reading, or from the start of the alert that was then open.
+    A late reading takes its place in time, and may add, move or withdraw alerts. So the readings are kept. A
+    batch works each of its positions out again, but only from its earliest new reading, or from the start of
+    the alert that was then open.
     """
 
+    name = "reorder_alerts"
+    streamed = (INVENTORY,)
+
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.keyed_table("reorder_alerts", ALERT_KEY, "Periods at or below the reorder level")
-        self._readings = warehouse.table("reorder_alerts_readings", "The readings behind the alerts")
+        self.table = warehouse.keyed_table(self.name, ALERT_KEY, "Periods at or below the reorder level")
+        self._readings = warehouse.state_table(f"{self.name}_readings")
 
     def run(self, inventory: DataFrame) -> None:
         drain(timed_readings(inventory), self.table.progress(), self._apply)
@@ -58,17 +63,14 @@ class ReorderAlerts:
         position = list(POSITION)
         earliest = store(arrived.groupBy(*position).agg(F.min("last_stock_update").alias("since")))
         in_doubt = self.table.read().join(earliest, position).where("cleared_at IS NULL OR cleared_at >= since")
-        in_doubt = store(in_doubt.drop("since"))
-        starts = earliest.union(in_doubt.select(*ALERT_KEY)).groupBy(*position).agg(F.min("since").alias("since"))
-        recent = self._readings.read().join(store(starts), position).where("last_stock_update >= since")
+        in_doubt = in_doubt.select(*ALERT_KEY)
+        starts = store(earliest.union(in_doubt).groupBy(*position).agg(F.min("since").alias("since")))
+        recent = self._readings.read().join(starts, position).where("last_stock_update >= since")
         revised = alerts(recent).withColumn(DELETED, F.lit(False))
         # An alert in doubt that was not found again is withdrawn.
-        return revised.join(in_doubt.select(*ALERT_KEY), ALERT_KEY, "full").fillna({DELETED: True})
+        return revised.join(in_doubt, ALERT_KEY, "full").fillna({DELETED: True})
 
 
 def stream_reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all readings, out of order and over several runs, and return the final alerts."""
-    job = ReorderAlerts(Warehouse.scratch(spark))
-    for inventory in in_instalments(Bronze(spark, data_dir).read(INVENTORY)):
-        job.run(inventory)
-    return job.table.read()
+    """Stream all readings in several batches, in no order of time, and return the final alerts."""
+    return ReorderAlerts(Warehouse.scratch(spark)).backfill(Bronze(spark, data_dir))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shelfline.folders import Folder
 from shelfline.session import configure
@@ -15,18 +13,13 @@ from shelfline.sinks.table import Table
 
 BatchHandler = Callable[[DataFrame, str], None]
 
-# A stream copies the session's settings as it starts, so streams start one at a time.
-_STARTING = threading.Lock()
 
-
-def drain(
-    stream: DataFrame, progress: Folder, handle: BatchHandler, settings: Mapping[str, str] | None = None
-) -> None:
+def drain(stream: DataFrame, progress: Folder, handle: BatchHandler) -> None:
     """Pass everything new in ``stream`` to ``handle``, batch by batch, and then stop.
 
     After a crash Spark replays the last batch, with the same rows and the same label. ``handle`` passes
     that label to the tables it writes, which is how they ignore the replay. An error raised by ``handle``
-    reaches the caller as it is. ``settings`` apply to this stream only.
+    reaches the caller as it is.
     """
     errors: list[Exception] = []
 
@@ -39,29 +32,18 @@ def drain(
             raise
 
     writer = stream.writeStream.foreachBatch(run_batch).trigger(availableNow=True)
-    with _STARTING, _temporarily(stream.sparkSession, settings or {}):
-        query = writer.start(checkpointLocation=f"{progress}/stream")
+    query = writer.start(checkpointLocation=f"{progress}/stream")
     try:
         query.awaitTermination()
     except StreamingQueryException:
         if errors:
             raise errors[0] from None
         raise
+    finally:
+        query.stop()
 
 
-def append_stream(stream: DataFrame, table: Table, settings: Mapping[str, str] | None = None) -> None:
+def append_stream(stream: DataFrame, table: Table) -> None:
     """Append everything new in ``stream`` to ``table`` exactly once, creating the table if need be."""
     table.create(dict(stream.dtypes))
-    drain(stream, table.progress(), table.append, settings)
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+    drain(stream, table.progress(), table.append)

@@ -12,15 +12,19 @@ from shelfline.scratch import store
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.bronze import INVENTORY, TRANSACTIONS, Bronze
 from shelfline.streaming.event_log import EventLog
+from shelfline.streaming.job import StreamJob
 from shelfline.streaming.runner import drain
 
 
-class SalesAfterStockout:
-    """Joins two streams with no limit on lateness. A match is appended when its later half arrives."""
+class SalesAfterStockout(StreamJob):
+    """A join of two streams with no limit on lateness. A match is appended when its later half arrives."""
+
+    name = "sales_after_stockout"
+    streamed = (TRANSACTIONS, INVENTORY)
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("sales_after_stockout", "Sales within 24 hours after a stockout")
-        self._log = EventLog(warehouse.table("sales_after_stockout_events", "Stockouts and sales seen"), "time")
+        self.table = warehouse.table(self.name, "Sales within 24 hours after a stockout")
+        self._log = EventLog(warehouse.state_table(f"{self.name}_events"), "time")
 
     def run(self, transactions: DataFrame, inventory: DataFrame) -> None:
         sold = identified_lines(transactions).where("quantity > 0")
@@ -62,6 +66,6 @@ def new_matches(events: DataFrame) -> DataFrame:
 
 def stream_sales_after_stockout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream transactions and inventory against each other, and return the stored matches."""
-    bronze, job = Bronze(spark, data_dir), SalesAfterStockout(Warehouse.scratch(spark))
-    job.run(bronze.stream(TRANSACTIONS), bronze.stream(INVENTORY))
+    job = SalesAfterStockout(Warehouse.scratch(spark))
+    job.update(Bronze(spark, data_dir))
     return job.table.read()

@@ -6,6 +6,9 @@ overwrite a newer one, and increments may be applied in any order, or again.
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,40 +20,45 @@ from shelfline.plans.entities import account_versions, identified_lines, is_live
 from shelfline.plans.inventory import INVENTORY_IDS
 from shelfline.sinks.keyed import DELETED
 from shelfline.sinks.warehouse import Warehouse
-from shelfline.sources.bronze import ACCOUNTS, INVENTORY, Bronze, in_instalments
+from shelfline.sources.bronze import ACCOUNTS, INVENTORY, TRANSACTIONS, Bronze
+from shelfline.streaming.job import StreamJob
 from shelfline.streaming.runner import drain
 
 
-class LatestPerKey:
+class LatestPerKey(StreamJob):
     """A keyed table fed from bronze rows. Subclasses say which rows count and which of them wins."""
 
-    name: str
-    key: str
+    key: ClassVar[str]
+    comment: ClassVar[str]
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.keyed_table(self.name, [self.key], self.__doc__.splitlines()[0])
+        self.table = warehouse.keyed_table(self.name, [self.key], self.comment)
 
+    @abstractmethod
     def changes(self, bronze: DataFrame) -> DataFrame:
         """The rows that count, in the columns that ``combine`` reads."""
-        raise NotImplementedError
 
+    @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
         """The winner of each key, with the columns that it was given and any derived ones."""
-        raise NotImplementedError
 
-    def merge(self, bronze: DataFrame, batch: str | None = None) -> None:
-        """Apply one increment, whole or not at all."""
-        self.table.merge(self.changes(bronze), self.combine, batch)
+    def merge(self, bronze: DataFrame) -> None:
+        """Apply one increment that was read as a batch, whole or not at all."""
+        self.table.merge(self.changes(bronze), self.combine)
 
     def run(self, stream: DataFrame) -> None:
-        """Apply what is new in a bronze stream, batch by batch."""
-        drain(stream, self.table.progress(), self.merge)
+        drain(self.changes(stream), self.table.progress(), self._apply)
+
+    def _apply(self, changes: DataFrame, batch: str) -> None:
+        self.table.merge(changes, self.combine, batch)
 
 
 class LatestTransactions(LatestPerKey):
     """Each transaction's last loaded row, and the time when its id was first loaded."""
 
     name = "latest_transactions"
+    comment = "One row per transaction, corrections applied"
+    streamed = (TRANSACTIONS,)
     key = "transaction_id"
 
     def changes(self, bronze: DataFrame) -> DataFrame:
@@ -66,6 +74,8 @@ class CurrentInventory(LatestPerKey):
     """Each stock record's latest valid reading, with reorder flag and stock status."""
 
     name = "current_inventory"
+    comment = "The latest valid reading of each stock record"
+    streamed = (INVENTORY,)
     key = "inventory_id"
 
     def changes(self, bronze: DataFrame) -> DataFrame:
@@ -90,6 +100,8 @@ class CurrentAccounts(LatestPerKey):
     """Each account whose latest version is open, named and not deleted."""
 
     name = "current_accounts"
+    comment = "One current row per account"
+    streamed = (ACCOUNTS,)
     key = "Id"
 
     def changes(self, bronze: DataFrame) -> DataFrame:
@@ -112,16 +124,10 @@ class CurrentAccounts(LatestPerKey):
 
 
 def upsert_current_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all readings, out of order and over several runs, into one current row per stock record."""
-    job = CurrentInventory(Warehouse.scratch(spark))
-    for readings in in_instalments(Bronze(spark, data_dir).read(INVENTORY)):
-        job.run(readings)
-    return job.table.read()
+    """Stream all readings in several batches, in no order of time, into one current row per stock record."""
+    return CurrentInventory(Warehouse.scratch(spark)).backfill(Bronze(spark, data_dir))
 
 
 def upsert_current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all account versions, out of order and over several runs, as inserts, updates and deletes."""
-    job = CurrentAccounts(Warehouse.scratch(spark))
-    for versions in in_instalments(Bronze(spark, data_dir).read(ACCOUNTS)):
-        job.run(versions)
-    return job.table.read()
+    """Stream all account versions in several batches, in no order of time, as inserts, updates and deletes."""
+    return CurrentAccounts(Warehouse.scratch(spark)).backfill(Bronze(spark, data_dir))

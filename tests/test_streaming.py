@@ -4,7 +4,8 @@ import pytest
 
 from shelfline.functions.dates import utc
 from shelfline.plans.definitions import sql_definition
-from shelfline.sources.bronze import ACCOUNTS, INVENTORY, PRODUCTS, TRANSACTIONS, Bronze, in_instalments
+from shelfline.sources.bronze import ACCOUNTS, INVENTORY, PRODUCTS, TRANSACTIONS, Bronze
+from shelfline.sources.instalments import in_instalments
 from shelfline.streaming.dedupe import DistinctTransactions, stream_dedupe_transactions
 from shelfline.streaming.enrich import EnrichedTransactions, stream_enrich_transactions
 from shelfline.streaming.event_log import covering_ranges
