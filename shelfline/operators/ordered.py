@@ -1,19 +1,21 @@
 """Running totals and neighbouring values within groups of any size.
 
-A plain window sends each group to one task. Here a group too large for that is cut into consecutive
-slices, at points drawn from a sample. Each slice is windowed on its own, and one summary row per slice
-carries the running values into the next. Without a large group, the plan is the plain window.
+A plain window sends each group to one task. Here the groups too large for that are found from a sample and
+range-partitioned into consecutive slices. Each slice is windowed on its own, and one summary row per slice
+carries the running values into the next. The sample only decides who does the work; the result is exact.
+Without a large group, the plan is the plain window.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.scratch import store_counted
+from shelfline.scratch import store, store_counted
 from shelfline.session import shuffle_partitions
 
 # Groups are cut to half of a shuffle partition's fair share, but not below this many rows.
@@ -33,6 +35,7 @@ class Running:
     backward: bool = False
 
     def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The window expression. Looking ahead reverses the order, as only a growing frame takes linear time."""
         direction = F.desc if self.backward else F.asc
         window = Window.partitionBy(*keys).orderBy(*map(direction, order))
         return self.over_frame(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
@@ -44,10 +47,12 @@ def sum_before(value: Column) -> Running:
 
 
 def count_before() -> Running:
+    """The number of earlier rows."""
     return sum_before(F.lit(1))
 
 
 def max_before(value: Column) -> Running:
+    """The greatest value among earlier rows."""
     return Running(value, F.max, F.max, F.greatest)
 
 
@@ -61,9 +66,7 @@ def following(value: Column) -> Running:
     return _nearest(value, F.min_by, backward=True)
 
 
-def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **columns: Running
-) -> DataFrame:
+def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **columns: Running) -> DataFrame:
     """Add running ``columns`` within each group of ``keys``; no keys make all rows one group.
 
     ``order`` is ascending (negate a number to reverse it) and should tell a group's rows apart, since
@@ -71,16 +74,17 @@ def with_running(
     """
     places = {f"_place_{i}": F.col(part) if isinstance(part, str) else part for i, part in enumerate(order)}
     stored, row_count = store_counted(rows.withColumns(places))
-    stored = stored.withColumns({"_group": F.struct(F.lit(0), *keys), "_place": F.struct(*places)})
-    cuts = _cut_points(stored, row_count)
-    if cuts is None:
-        nothing = F.lit(None)
-        result = stored.withColumns(
-            {name: run.merge(run.over(run.value, keys, [*places]), nothing) for name, run in columns.items()}
-        )
-    else:
-        result = _run_in_slices(_with_slices(stored, *cuts), keys, [*places], columns)
-    return result.select(*rows.columns, *columns)
+    group_hash, wanted = F.xxhash64(F.lit(0), *keys), [*rows.columns, *columns]
+    large = _large_groups(stored.select(group_hash.alias("group")), row_count)
+    if not large:
+        return _run_whole(stored, keys, [*places], columns).select(wanted)
+
+    is_large = group_hash.isin(list(large))
+    in_ranges = stored.where(is_large).repartitionByRange(sum(large.values()), *keys, *places)
+    # Stored, so that the windows and the summaries see the same slices.
+    sliced = store(in_ranges.withColumn("_slice", F.spark_partition_id()))
+    others = _run_whole(stored.where(~is_large), keys, [*places], columns)
+    return _run_in_slices(sliced, keys, [*places], columns).select(wanted).union(others.select(wanted))
 
 
 def _nearest(value: Column, pick: Callable[[Column, Column], Column], backward: bool) -> Running:
@@ -93,57 +97,43 @@ def _nearest(value: Column, pick: Callable[[Column, Column], Column], backward:
     )
 
 
-def _cut_points(rows: DataFrame, row_count: int) -> tuple[Column, int] | None:
-    """A sorted array of the (group, place) points at which large groups are cut, and its length.
+def _large_groups(groups: DataFrame, row_count: int) -> dict[int, int]:
+    """For the hash of each group that overfills a slice, the number of slices that it needs.
 
-    The slice size grows with the data, so there are about two points per shuffle partition at most.
+    The slice size grows with the data, so there are about two such groups per shuffle partition at most.
     """
-    spark = rows.sparkSession
+    spark = groups.sparkSession
     fair_share = row_count // shuffle_partitions(spark)
     slice_rows = max(fair_share // 2, int(spark.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
     if row_count <= slice_rows:
-        return None
-    stride = min(SAMPLES_PER_SLICE, slice_rows)
-    points, point_count = store_counted(
-        rows.select("_group", "_place")
-        .where(F.rand(0) < stride / slice_rows)
-        .withColumn("_number", F.row_number().over(Window.partitionBy("_group").orderBy("_place")))
-        .where(F.col("_number") % stride == 0)
-        .select(F.struct("_group", "_place").alias("point"))
-    )
-    if point_count == 0:
-        return None
-    return points.agg(F.sort_array(F.collect_list("point"))).scalar(), point_count
+        return {}
+    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+    sampled = groups.sample(per_slice / slice_rows, seed=0).groupBy("group").count()
+    return {group: math.ceil(count / per_slice) for group, count in sampled.where(F.col("count") > per_slice).collect()}
 
 
-def _with_slices(rows: DataFrame, points: Column, point_count: int) -> DataFrame:
-    """Number each row's slice by binary search, and mark the rows of groups that were cut."""
-    number = F.col("_slice")
-    rows = rows.withColumn("_slice", F.lit(0))
-    for power in reversed(range(point_count.bit_length())):
-        reached = F.get(points, number + 2**power - 1) <= F.struct("_group", "_place")
-        rows = rows.withColumn("_slice", F.when(reached, number + 2**power).otherwise(number))
-    borders = [F.get(points, index)["_group"] for index in (number - 1, number)]
-    return rows.withColumn("_is_cut", F.col("_group").isin(*borders))
+def _run_whole(
+    rows: DataFrame, keys: Sequence[str], places: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    nothing = F.lit(None)
+    values = {name: run.merge(run.over(run.value, keys, places), nothing) for name, run in columns.items()}
+    return rows.withColumns(values)
 
 
 def _run_in_slices(
     rows: DataFrame, keys: Sequence[str], places: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
+    # As a struct, so that null keys are equal in the join.
+    piece = F.struct("_slice", *keys).alias("_piece")
     summaries = (
-        rows.where("_is_cut")
-        .groupBy("_group", "_slice")
+        rows.withColumn("_place", F.struct(*places))
+        .groupBy("_slice", *keys)
         .agg(*(run.over_slice(run.value).alias(name) for name, run in columns.items()))
     )
     carried = summaries.select(
-        "_group",
-        "_slice",
-        *(run.over(F.col(name), ["_group"], ["_slice"]).alias(f"_far_{name}") for name, run in columns.items()),
-    )
-    within = rows.withColumns(
-        {name: run.over(run.value, ["_slice", *keys], places) for name, run in columns.items()}
-    ).withColumn("_group", F.struct(F.lit(0), *keys))
-    # There are at most two summaries per cut point.
-    return within.join(F.broadcast(carried), ["_group", "_slice"], "left").withColumns(
-        {name: run.merge(F.col(name), F.col(f"_far_{name}")) for name, run in columns.items()}
+        piece, *(run.over(F.col(name), keys, ["_slice"]).alias(f"_far_{name}") for name, run in columns.items())
     )
+    within = rows.withColumns({name: run.over(run.value, ["_slice", *keys], places) for name, run in columns.items()})
+    # One summary per slice and large group: a few rows per shuffle partition, however large the data.
+    joined = within.select("*", piece).join(F.broadcast(carried), "_piece", "left")
+    return joined.withColumns({name: run.merge(F.col(name), F.col(f"_far_{name}")) for name, run in columns.items()})
