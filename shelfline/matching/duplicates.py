@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,15 +36,22 @@ def site_key(website: Column | str) -> Column:
 
 
 def letters_and_digits(text: Column | str) -> Column:
+    """The text in lower case, without spaces and punctuation."""
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]+", "")
 
 
-def key_holders(accounts: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
-    """(key, account_id, holders, first_holder) for each non-null key that several accounts share."""
-    values = F.array(*(F.struct(F.lit(kind).alias("kind"), key.alias("value")) for kind, key in keys.items()))
-    held = accounts.select("account_id", F.explode(values).alias("key")).where("key.value IS NOT NULL")
-    shared = held.groupBy("key").agg(F.count("*").alias("holders"), F.min("account_id").alias("first_holder"))
-    return held.join(store(shared.where("holders > 1")), "key")
+def key_links(accounts: DataFrame, keys: Sequence[Column | str], placeholder_from: int | None = None) -> DataFrame:
+    """Links (a, b) that connect the accounts with an equal value in any one of the ``keys``.
+
+    Linking each holder of a value to the first connects them all, without a link for every pair. A value with
+    ``placeholder_from`` holders or more says nothing about them, and links nobody.
+    """
+    held = accounts.select("account_id", F.posexplode(F.array(*keys)).alias("key", "value")).dropna()
+    holders = held.groupBy("key", "value").agg(F.count("*").alias("holders"), F.min("account_id").alias("a"))
+    shared = holders.where("holders > 1")
+    if placeholder_from:
+        shared = shared.where(F.col("holders") < placeholder_from)
+    return held.join(store(shared), ["key", "value"]).selectExpr("a", "account_id AS b").where("a != b").distinct()
 
 
 def with_clusters(accounts: DataFrame, links: DataFrame) -> DataFrame:
@@ -61,10 +68,7 @@ def contact_clusters(accounts: DataFrame) -> DataFrame:
     """Group the accounts that share a phone number or a site, directly or through others."""
     keys = {"phone": phone_key("Phone"), "site": site_key("Website")}
     contacts = store(accounts.withColumns(keys).select("account_id", *keys))
-    holders = key_holders(contacts, {kind: F.col(kind) for kind in keys})
-    # Linking each holder to the first connects them all, without a link for every pair.
-    links = holders.where(F.col("holders") <= MAX_KEY_HOLDERS).selectExpr("first_holder AS a", "account_id AS b")
-    return with_clusters(contacts.select("account_id"), links)
+    return with_clusters(contacts.select("account_id"), key_links(contacts, list(keys), MAX_KEY_HOLDERS + 1))
 
 
 def similar_names(accounts: DataFrame, threshold: float = SIMILAR_NAME) -> DataFrame:
@@ -78,6 +82,6 @@ def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return contact_clusters(current_accounts(Bronze(spark, data_dir).read(ACCOUNTS), "Phone", "Website"))
 
 
-def similar_account_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidates for merging: current accounts whose names are at least 70% alike."""
-    return similar_names(current_accounts(Bronze(spark, data_dir).read(ACCOUNTS), "Name"))
+def similar_account_names(spark: SparkSession, data_dir: str, threshold: float = SIMILAR_NAME) -> DataFrame:
+    """Candidates for merging: current accounts whose names are nearly the same."""
+    return similar_names(current_accounts(Bronze(spark, data_dir).read(ACCOUNTS), "Name"), threshold)

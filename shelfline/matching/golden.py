@@ -1,13 +1,14 @@
 """One best record per firm, merged from the accounts that match on name, address and contacts together.
 
-Accounts are compared only within blocks that share a key. A pair earns points for each thing that agrees,
-matches are closed transitively, and each field of the merged record comes from the member that has it and
-was modified last.
+No single field proves that two accounts are one firm: names repeat across towns, and neighbours share a
+switchboard. So each match rule asks for two clues to agree. A rule is a plain equality, which means that accounts
+are grouped by it and never compared in pairs, and a crowd of lookalikes costs no more than its size. Matches are
+closed transitively, and each field of the merged record comes from the member that has it and was modified last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import to_integer, to_number
@@ -15,16 +16,13 @@ from shelfline.functions.retail import account_tier
 from shelfline.functions.text import clean_id
 from shelfline.matching.duplicates import (
     MAX_KEY_HOLDERS,
-    key_holders,
+    key_links,
     letters_and_digits,
     phone_key,
     site_key,
     with_clusters,
 )
 from shelfline.operators.columns import standardize
-from shelfline.operators.ordered import previous, with_running
-from shelfline.operators.pairs import pairs_within
-from shelfline.operators.similarity import jaccard, trigrams
 from shelfline.plans.accounts import ADDRESS_CLEANERS, TEXT_CLEANERS
 from shelfline.plans.entities import current_accounts
 from shelfline.scratch import store
@@ -37,48 +35,62 @@ NUMBER_FIELDS = {"AnnualRevenue": to_number, "NumberOfEmployees": to_integer}
 # Endings that name a legal form, not a firm.
 LEGAL_FORMS = ("co", "co-op", "corp", "gmbh", "inc", "llc", "ltd", "plc")
 
-# Points for equal names, scaled by their similarity, and for each other key that agrees. A name alone is no
-# match; with the same city it is, unless the phones differ; with a shared contact it may hold a typo.
-NAME_POINTS = 50
-AGREEMENT_POINTS = {"phone": 30, "site": 30, "street": 20, "city": 10}
-PHONE_CONFLICT_POINTS = -10
-MATCH_POINTS = 60
-MIN_NAME_SIMILARITY = 0.4
-
-
-def match_keys(accounts: DataFrame) -> DataFrame:
-    """The normalized values on which accounts are compared; null where there is nothing to compare."""
-    name = F.regexp_replace(F.lower("Name"), rf"[\s,]({'|'.join(LEGAL_FORMS)})\.?\z", "")
-    texts = {"name": name, "street": F.col("BillingStreet"), "city": F.col("BillingCity")}
-    return accounts.select(
-        "account_id",
-        *(clean_id(letters_and_digits(text)).alias(key) for key, text in texts.items()),
-        phone_key("Phone").alias("phone"),
-        site_key("Website").alias("site"),
-    )
+# In a shorter name, one wrong letter makes another name.
+MIN_LENGTH_FOR_TYPOS = 8
+
+# Two accounts are one firm if they agree on both clues of any rule. A spelling is the name up to one typo.
+MATCH_RULES = (
+    ("spelling", "phone"),
+    ("spelling", "site"),
+    ("spelling", "city"),
+    ("spelling", "street"),
+    ("first_word", "phone"),
+    ("first_word", "site"),
+    ("phone", "site"),
+)
 
 
-def matching_pairs(keys: DataFrame) -> DataFrame:
-    """(a, b, points) for the accounts whose ``match_keys`` agree well enough."""
-    keys = store(keys)
-    blocks = {name: F.col(name) for name in ("name", "phone", "site")} | {"address": F.concat("city", "street")}
-    record = F.struct(*keys.columns).alias("record")
-    members = store(key_holders(keys, blocks).join(keys.select("account_id", record), "account_id"))
-    is_small = F.col("holders") <= MAX_KEY_HOLDERS
-    # In a crowded block each account meets its neighbour in sorted order, which chains equal records.
-    order = [f"record.{name}" for name in ("name", "city", "phone", "site", "street", "account_id")]
-    neighbours = with_running(members.where(~is_small), ["key"], order, before=previous(F.col("record")))
-    candidates = pairs_within(members.where(is_small), "key", "record").union(neighbours.select("before", "record"))
-
-    a, b = F.col("a"), F.col("b")
-    similarity = F.when(a["name"] == b["name"], 1.0).otherwise(jaccard(trigrams(a["name"]), trigrams(b["name"])))
-    points = NAME_POINTS * F.col("similarity") + _points_if(a["phone"] != b["phone"], PHONE_CONFLICT_POINTS)
-    points += sum(_points_if(a[key] == b[key], worth) for key, worth in AGREEMENT_POINTS.items())
-    return (
-        candidates.withColumn("similarity", similarity)
-        .where((F.col("similarity") >= MIN_NAME_SIMILARITY) & (points >= MATCH_POINTS))
-        .select(a["account_id"].alias("a"), b["account_id"].alias("b"), points.alias("points"))
+def clues(accounts: DataFrame) -> DataFrame:
+    """The normalized values on which accounts are matched. Missing values and placeholder contacts are null."""
+    name = F.regexp_replace(F.lower("Name"), rf"[\s,]({'|'.join(LEGAL_FORMS)})\.?\z|\Athe\s+", "")
+    texts = {
+        "name": name,
+        "first_word": F.substring_index(name, " ", 1),
+        "street": F.col("BillingStreet"),
+        "city": F.col("BillingCity"),
+    }
+    contacts = {"phone": phone_key("Phone"), "site": site_key("Website")}
+    normalized = {clue: F.nullif(letters_and_digits(text), F.lit("")) for clue, text in texts.items()} | contacts
+    known = trusted = accounts.select("account_id", *(value.alias(clue) for clue, value in normalized.items()))
+    for contact in contacts:
+        placeholders = store(known.groupBy(contact).count().where(F.col("count") > MAX_KEY_HOLDERS))
+        own = F.when(F.isnull("count"), F.col(contact))
+        trusted = trusted.join(placeholders, contact, "left").withColumn(contact, own).drop("count")
+    return trusted
+
+
+def shared_spellings(names: DataFrame) -> DataFrame:
+    """(account_id, spelling) for the ways of writing a ``name`` that more than one account leads to.
+
+    A name stands for itself and for each way of leaving out one letter. Two names then meet if they differ by
+    a missing, wrong or swapped letter. Digits always stay, as ``store 12`` is not ``store 13``.
+    """
+    name, at = F.col("name"), F.col("at")
+    beyond_end = F.length(name) + 1
+    first = F.when(F.length(name) >= MIN_LENGTH_FOR_TYPOS, 1).otherwise(beyond_end)
+    spellings = (
+        names.withColumn("at", F.explode(F.sequence(first, beyond_end)))
+        .where(~F.substring(name, at, 1).between("0", "9"))
+        .select("account_id", F.overlay(name, F.lit(""), at, 1).alias("spelling"))
     )
+    return spellings.join(store(spellings.groupBy("spelling").count().where("count > 1")), "spelling", "left_semi")
+
+
+def matches(accounts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect exactly the accounts which some rule matches, directly or through others."""
+    known = store(clues(accounts))
+    spelled = store(known.join(shared_spellings(known), "account_id", "left"))
+    return key_links(spelled, [F.concat(first, F.lit(" "), second) for first, second in MATCH_RULES])
 
 
 def matched_accounts(accounts: DataFrame) -> DataFrame:
@@ -86,8 +98,7 @@ def matched_accounts(accounts: DataFrame) -> DataFrame:
     cleaned = standardize(accounts, TEXT_CLEANERS | NUMBER_FIELDS)
     cleaned = standardize(cleaned, dict.fromkeys((*TEXT_FIELDS, *ADDRESS), clean_id))
     cleaned = store(cleaned.withColumn("Phone", F.when(phone_key("Phone").isNotNull(), F.col("Phone"))))
-    clustered = with_clusters(cleaned, matching_pairs(match_keys(cleaned)))
-    return clustered.withColumnRenamed("cluster_id", "golden_id")
+    return with_clusters(cleaned, matches(cleaned)).withColumnRenamed("cluster_id", "golden_id")
 
 
 def golden_records(matched: DataFrame) -> DataFrame:
@@ -122,7 +133,3 @@ def account_golden_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def _matched_current_accounts(bronze: Bronze) -> DataFrame:
     columns = (*TEXT_FIELDS, *ADDRESS, *NUMBER_FIELDS, "LastModifiedDate")
     return matched_accounts(current_accounts(bronze.read(ACCOUNTS), *columns))
-
-
-def _points_if(condition: Column, points: int) -> Column:
-    return F.when(condition, points).otherwise(0)

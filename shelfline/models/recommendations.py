@@ -1,7 +1,7 @@
 """Product recommendations from what other accounts bought around the same products.
 
-Two products are related if accounts buy them within a few purchases of each other. Learning from that
-sliding window takes work in proportion to the purchases, even if one account makes most of them.
+The model is a table of association rules, "whoever buys this also buys that within a few purchases". Learning
+from that sliding window takes work in proportion to the purchases, even if one account makes most of them.
 """
 
 from __future__ import annotations
@@ -22,11 +22,13 @@ from shelfline.sources.bronze import TRANSACTIONS, Bronze
 LEARN_BEFORE = utc("2023-11-01")
 RECOMMENDATIONS = 10
 
-# The model: how far apart related purchases may lie, and how many related products describe a product.
+# How many purchases apart two products may lie and still count as bought together.
 WINDOW = 3
-RELATED_PRODUCTS = 20
 
-# Added to a product's observations, so that one chance meeting of rare products proves little.
+# A rule that holds less often than this is taken for chance.
+MIN_CONFIDENCE = 0.02
+
+# Added to a product's observations, so that one meeting of two rare products proves little.
 SHRINKAGE = 10
 
 
@@ -36,43 +38,37 @@ def popularity(owned: DataFrame) -> DataFrame:
     return with_running(buyers, [], [-F.col("count"), "product_id"], place=count_before()).drop("count")
 
 
-def related_products(purchases: DataFrame, places: DataFrame) -> DataFrame:
-    """(bought, product_id, affinity): the share of purchases near ``bought`` that were of that product."""
-    steps = with_running(purchases, ["account_id"], ["transaction_ts", "product_id"], step=count_before())
-    steps = store(steps.drop("transaction_ts"))
-    earlier = steps.selectExpr("account_id", f"explode(sequence(step + 1, step + {WINDOW})) AS step", "product_id AS other")
+def association_rules(steps: DataFrame) -> DataFrame:
+    """(bought, product_id, confidence): the share of purchases near ``bought`` that were of that product."""
+    ahead = F.explode(F.sequence(F.col("step") + 1, F.col("step") + WINDOW))
+    earlier = steps.select("account_id", ahead.alias("step"), F.col("product_id").alias("other"))
     both_ways = "stack(2, other, product_id, product_id, other) AS (bought, product_id)"
     nearby = steps.join(earlier, ["account_id", "step"]).where("other != product_id").selectExpr(both_ways)
     meetings = store(nearby.groupBy("bought", "product_id").count())
-    observations = meetings.groupBy("bought").agg(F.sum("count").alias("observations"))
-    strongest = top_rows(meetings.join(places, "product_id"), ["bought"], [F.desc("count"), "place"], RELATED_PRODUCTS, "rank")
-    affinity = F.col("count") / (F.col("observations") + SHRINKAGE)
+    observations = store(meetings.groupBy("bought").agg(F.sum("count").alias("observations")))
+    confidence = F.col("count") / (F.col("observations") + SHRINKAGE)
+    rules = meetings.join(observations, "bought").where(confidence >= MIN_CONFIDENCE)
     # As a decimal, so that sums, and with them ties, come out the same in any order.
-    return strongest.join(observations, "bought").select(
-        "bought", "product_id", affinity.cast("decimal(8, 8)").alias("affinity")
-    )
+    return rules.select("bought", "product_id", confidence.cast("decimal(8, 7)").alias("confidence"))
 
 
 def recommend(purchases: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
-    """For each account in ``purchases``, the best products that others bought and it did not.
+    """For each account in the distinct ``purchases``, the best products that others bought and it did not.
 
-    Best sellers fill up the list. An account that owns n products is offered the first n + ``count``, so
-    enough of them are always new to it.
+    Products are ranked by the summed confidence of the rules that point to them, and the rest by popularity.
+    Of that rest, an account with n purchases needs only the first n + ``count``: it cannot own more than n.
     """
-    owned = store(purchases.select("account_id", "product_id").distinct())
-    places = store(popularity(owned))
-    related = owned.toDF("account_id", "bought").join(store(related_products(purchases, places)), "bought")
-    best_sellers = (
-        owned.groupBy("account_id")
-        .count()
-        .selectExpr("account_id", f"explode(sequence(0, count + {count} - 1)) AS place")
-        .join(places, "place")
-    )
-    parts = [related, best_sellers, owned.withColumn("is_owned", F.lit(True))]
+    steps = with_running(purchases, ["account_id"], ["transaction_ts", "product_id"], step=count_before())
+    steps = store(steps.drop("transaction_ts"))
+    owned = steps.select("account_id", "product_id").distinct()
+    by_rule = owned.toDF("account_id", "bought").join(store(association_rules(steps)), "bought")
+    places = f"explode(sequence(IF(step = 0, 0, step + {count}), step + {count})) AS place"
+    by_popularity = steps.selectExpr("account_id", places).join(store(popularity(owned)), "place")
+    parts = [by_rule, by_popularity, owned.withColumn("is_owned", F.lit(True))]
     candidates = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .groupBy("account_id", "product_id")
-        .agg(F.sum("affinity").alias("score"), F.min("place").alias("place"), F.count("is_owned").alias("owned"))
+        .agg(F.sum("confidence").alias("score"), F.min("place").alias("place"), F.count("is_owned").alias("owned"))
         .where("owned = 0")
     )
     best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "product_id"]
@@ -80,18 +76,20 @@ def recommend(purchases: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     return ranked.select("account_id", "recommendation_rank", "product_id")
 
 
-def backtest(sold: DataFrame, cutoff: datetime) -> DataFrame:
+def backtest(sold: DataFrame, cutoff: datetime, count: int = RECOMMENDATIONS) -> DataFrame:
     """Recommend from the purchases before ``cutoff``, and say which of those products were bought later."""
-    purchases = store(sold.where("quantity > 0").select("account_id", "product_id", "transaction_ts").dropna().distinct())
-    is_past = F.col("transaction_ts") < cutoff
+    purchases = sold.where("quantity > 0").select("account_id", "product_id", "transaction_ts").dropna()
+    purchases, is_past = store(purchases), F.col("transaction_ts") < cutoff
     later = purchases.where(~is_past).groupBy("account_id", "product_id").count()
-    recommended = recommend(purchases.where(is_past))
+    recommended = recommend(purchases.where(is_past).distinct(), count)
     return recommended.join(later, ["account_id", "product_id"], "left").select(
         *recommended.columns, F.isnotnull("count").alias("bought_later")
     )
 
 
-def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new products for each account, as they would have been recommended on 1 November 2023."""
+def recommend_products(
+    spark: SparkSession, data_dir: str, cutoff: datetime = LEARN_BEFORE, count: int = RECOMMENDATIONS
+) -> DataFrame:
+    """New products for each account, as they would have been recommended at the cutoff, and whether they sold."""
     columns = ("account_id", "product_id", "quantity", "transaction_ts")
-    return backtest(sales(Bronze(spark, data_dir).read(TRANSACTIONS), *columns), LEARN_BEFORE)
+    return backtest(sales(Bronze(spark, data_dir).read(TRANSACTIONS), *columns), cutoff, count)

@@ -11,10 +11,11 @@ from tests.made_up import bronze_rows
 def test_duplicates_merge_and_lookalikes_stay_apart(spark):
     old, new = ({"LastModifiedDate": utc(day)} for day in ("2023-01-01", "2023-06-01"))
     address = {"BillingStreet": "1 Mill Lane", "BillingCity": "norton", "BillingPostalCode": "q1"}
+    moved = {"BillingCity": "x"}
     rows = [
         {"Id": "A1", "Name": "Harbour Bakery Ltd", "Phone": "999 010 0001", "AnnualRevenue": "2e6", **address, **old},
         {"Id": "A2", "Name": "harbor bakery", "Phone": "(999) 0100001", "Website": "bakery.example", **old},
-        {"Id": "A3", "Name": "HARBOUR BAKERY", "Phone": "n/a", "Website": "www.bakery.example/", "BillingCity": "x", **new},
+        {"Id": "A3", "Name": "HARBOUR BAKERY", "Phone": "n/a", "Website": "www.bakery.example/", **moved, **new},
         {"Id": "B1", "Name": "Harbour Bakery", "BillingCity": "Sutton"},
         {"Id": "C1", "Name": "Quick Tyres", "Phone": "999 010 0001", **address},
         *({"Id": f"D{number:02d}", "Name": "Corner Shop", "BillingCity": "Weston"} for number in range(30)),
