@@ -1,8 +1,8 @@
 """A table with one row per key, changed by inserts, updates and deletes.
 
-Parquet files cannot be edited. A small table is simply rewritten with each batch. For a large one that would
-cost its whole size every time, so a batch appends only the rows it changes, which hide older rows of their
-keys. Once the changes have grown to a good part of the table, the next batch rewrites it.
+Parquet files cannot be edited, and rewriting the table for every small batch would cost its whole size each
+time. A batch therefore appends only the rows it changes, which hide older rows of their keys. The batch that
+brings the changes to a good part of the table rewrites it.
 """
 
 from __future__ import annotations
@@ -16,13 +16,11 @@ from shelfline.folders import Folder
 from shelfline.operators.columns import ddl
 from shelfline.operators.latest import latest_rows
 from shelfline.scratch import store_measured
-from shelfline.sinks.table import Table
+from shelfline.sinks.table import Staged, Table
 
 # Marks a deleted key. Its row is kept, so that an older change arriving late cannot bring the key back.
 DELETED = "_deleted"
 
-SMALL_TABLE_SETTING = "spark.shelfline.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 128 * 2**20
 MAX_CHANGE_SHARE = 0.25
 MAX_CHANGE_BATCHES = 64
 
@@ -68,15 +66,13 @@ class KeyedTable:
         return rows.where(is_live).select(*columns)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows, deleted ones too, of at least the keys in ``wanted``, and in its columns.
+        """The stored rows, deleted ones too, of the keys in ``wanted``, and in its columns.
 
         Merges leave files sorted by key, so the range of the first key lets the scan skip row groups.
         """
         if not self.exists():
             return wanted.limit(0)
         stored = self._stored().select(*wanted.columns)
-        if self._is_small():
-            return stored
         first = F.col(self.keys[0])
         bounds = {"lowest": F.min(first).cast("string"), "highest": F.max(first).cast("string")}
         keys, measured = store_measured(wanted.select(*self.keys).distinct(), **bounds)
@@ -89,26 +85,29 @@ class KeyedTable:
 
         ``combine`` reduces rows to one per key, with the same result however they are grouped in steps.
         """
-        if self.has_batch(batch):
-            return
         if not self.exists():
             self._rewrite(combine(increment), batch)
-        elif self._is_due_for_rewrite():
-            self._rewrite(combine(increment.union(self._stored().select(*increment.columns))), batch)
-        else:
-            self._append(combine(increment.union(self.lookup(increment))), batch)
+        elif not self.has_batch(batch):
+            staged = self._log.stage(increment)
+            increment = staged.read()
+            if self._is_due_for_rewrite(staged):
+                self._rewrite(combine(increment.union(self._stored().select(*increment.columns))), batch)
+            else:
+                self._log.append(self._stage_changes(combine(increment.union(self.lookup(increment)))), batch)
+        self._create_view()
 
     def upsert(self, changes: DataFrame, batch: str | None = None) -> None:
         """Like ``merge``, where ``changes`` has one row per key that simply replaces the stored one."""
-        if self.has_batch(batch):
-            return
         if not self.exists():
             self._rewrite(changes, batch)
-        elif self._is_due_for_rewrite():
-            both = changes.withColumn("_is_new", F.lit(True)).unionByName(self._stored(), allowMissingColumns=True)
-            self._rewrite(latest_rows(both, self.keys, ["_is_new"]).select(*changes.columns), batch)
-        else:
-            self._append(changes, batch)
+        elif not self.has_batch(batch):
+            staged = self._stage_changes(changes)
+            if self._is_due_for_rewrite(staged):
+                both = staged.read().unionByName(self._stored(), allowMissingColumns=True)
+                self._rewrite(latest_rows(both, self.keys, ["_change"]).select(*changes.columns), batch)
+            else:
+                self._log.append(staged, batch)
+        self._create_view()
 
     def _stored(self) -> DataFrame:
         base, *changes = (folder.uri for folder in self._log.batches())
@@ -117,26 +116,20 @@ class KeyedTable:
             return files.parquet(base).drop("_change")
         return self.spark.sql(self._newest_rows, stored=files.parquet(base, *changes), changes=files.parquet(*changes))
 
-    def _is_small(self) -> bool:
-        limit = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-        return sum(folder.size_in_bytes() for folder in self._log.batches()) < limit
+    def _is_due_for_rewrite(self, incoming: Staged) -> bool:
+        base, *changes = (folder.size_in_bytes() for folder in [*self._log.batches(), incoming.folder])
+        return len(changes) > MAX_CHANGE_BATCHES or sum(changes) > MAX_CHANGE_SHARE * base
 
-    def _is_due_for_rewrite(self) -> bool:
-        base, *changes = (folder.size_in_bytes() for folder in self._log.batches())
-        return len(changes) >= MAX_CHANGE_BATCHES or sum(changes) > MAX_CHANGE_SHARE * base or self._is_small()
+    def _stage_changes(self, rows: DataFrame) -> Staged:
+        return self._log.stage(rows.withColumn("_change", F.lit(len(self._log.batches()))))
 
     def _rewrite(self, rows: DataFrame, batch: str | None) -> None:
         self._log.replace(rows.withColumn("_change", F.lit(0)), batch)
-        self._create_view(rows.columns)
-
-    def _append(self, rows: DataFrame, batch: str | None) -> None:
-        self._log.append(rows.withColumn("_change", F.lit(len(self._log.batches()))), batch)
-        self._create_view(rows.columns)
 
-    def _create_view(self, stored_columns: Sequence[str]) -> None:
+    def _create_view(self) -> None:
         if self._has_view:
             return
-        columns, is_live = _public_part(stored_columns)
+        columns, is_live = _public_part(self._log.read().columns)
         newest = self._newest_rows.format(stored=self._log.name, changes=self._log.name)
         query = f"SELECT {', '.join(columns)} FROM ({newest}) WHERE {is_live}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")

@@ -60,6 +60,9 @@ class Staged:
     folder: Folder
     schema: Schema
 
+    def read(self) -> DataFrame:
+        return self.folder.spark.read.schema(ddl(self.schema)).parquet(self.folder.uri)
+
 
 class Table:
     """The files under ``location``, known to the catalog as ``name`` unless that is None."""

@@ -23,9 +23,9 @@ def crash_after(writes: int) -> Iterator[None]:
     def crashing(write):
         def write_and_count(table: Table, *arguments) -> None:
             write(table, *arguments)
-            # Drafts have no name, and nobody sees them.
-            if table.name:
-                done.append(table.name)
+            # Nobody sees a write to a draft.
+            if "/_staging/" not in table.location.uri:
+                done.append(table.location.name)
                 if len(done) == writes:
                     raise Crash(done)
 

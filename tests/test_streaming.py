@@ -1,6 +1,7 @@
 """Streaming jobs give their batch result whatever the arrival order, and wherever they crash."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.functions.dates import utc
 from shelfline.plans.definitions import sql_definition
@@ -23,8 +24,7 @@ from tests.compare import assert_same_rows, expected_rows
 from tests.crashes import crash_after
 from tests.made_up import bronze_rows
 
-
-@pytest.mark.parametrize(
+for_each_job = pytest.mark.parametrize(
     ("job_type", "sources", "defined_by", "writes"),
     [
         (CurrentInventory, [INVENTORY], upsert_current_inventory, 1),
@@ -35,6 +35,9 @@ from tests.made_up import bronze_rows
         (SalesAfterStockout, [TRANSACTIONS, INVENTORY], stream_sales_after_stockout, 2),
     ],
 )
+
+
+@for_each_job
 def test_a_crash_in_every_batch_changes_nothing(
     spark, warehouse, hostile_tables, job_type, sources, defined_by, writes
 ):
@@ -49,6 +52,30 @@ def test_a_crash_in_every_batch_changes_nothing(
     assert_same_rows(spark.table(table.name).toArrow(), expected)
 
 
+@for_each_job
+def test_small_late_batches_after_a_large_one(spark, warehouse, extract, job_type, sources, defined_by, writes):
+    for share in ("draw >= 2", "draw = 0", "draw = 1"):
+        for table in sources:
+            rows = Bronze(spark, extract).read(table).withColumn("draw", F.pmod(F.xxhash64("*"), 50))
+            warehouse.table(table).append(rows.where(share).drop("draw"))
+        streams = [warehouse.table(table).read_stream() for table in sources]
+        if share == "draw = 0":
+            with crash_after(writes):
+                job_type(warehouse).run(*streams)
+        job_type(warehouse).run(*streams)
+    expected = expected_rows(sql_definition(defined_by), extract)
+    assert_same_rows(job_type(warehouse).table.read().toArrow(), expected)
+
+
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, warehouse, hostile_tables, tmp_path):
+    Bronze(spark, hostile_tables).read(TRANSACTIONS).repartition(6).write.parquet(f"{tmp_path}/{TRANSACTIONS}.parquet")
+    job = DistinctTransactions(warehouse)
+    result = job.backfill(Bronze(spark, str(tmp_path)))
+    assert_same_rows(result.toArrow(), expected_rows(sql_definition(stream_dedupe_transactions), hostile_tables))
+    job.update(Bronze(spark, str(tmp_path)))
+    assert len(job.table.batches()) == 3
+
+
 def test_enrichment_adds_no_row_twice(spark, warehouse, hostile_tables):
     bronze, job = Bronze(spark, hostile_tables), EnrichedTransactions(warehouse)
     inputs = (bronze.stream(TRANSACTIONS), bronze.read(PRODUCTS), bronze.read(ACCOUNTS))
