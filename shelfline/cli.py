@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from shelfline.folders import Folder
 from shelfline.functions.dates import utc
-from shelfline.jobs import all_jobs
+from shelfline.jobs import all_jobs, job_defaults, stream_jobs
+from shelfline.operators.rules import RuleViolation
 from shelfline.plans.dataset import SilverTable
 from shelfline.plans.transactions import audit, transaction_ingest
 from shelfline.plans.update import SILVER_DATASETS, update_datasets
@@ -19,22 +21,38 @@ from shelfline.session import build_session
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.bronze import Bronze, CatalogBronze
 
+logger = logging.getLogger(__name__)
+
 _DATASETS = {dataset.name: dataset for dataset in SILVER_DATASETS}
 
+# How the command line reads a job's parameter, by the type of its default.
+_READERS = {int: int, float: float, date: date.fromisoformat, datetime: utc}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
     options = _parser().parse_args(argv)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except RuleViolation as violation:
+        logger.error("Nothing was published: %s", violation)
+        return 1
 
 
 def update(options: Namespace) -> int:
     """Load new files and bring the silver datasets up to date. Exits with 1 if any of them failed."""
     spark = build_session()
     landing, warehouse = Folder(spark, options.landing), _warehouse(spark, options)
-    outcomes = update_datasets(landing, _bronze(spark, options), warehouse, clock=options.clock)
+    outcomes = update_datasets(
+        landing,
+        _bronze(spark, options),
+        warehouse,
+        clock=options.clock,
+        quarantine=options.quarantine,
+        max_files_per_batch=options.max_files_per_batch,
+    )
     for outcome in outcomes:
         print(f"{outcome.table.name}: {outcome.status}")
     return int(any(outcome.error for outcome in outcomes))
@@ -51,7 +69,8 @@ def refresh(options: Namespace) -> None:
 def reprocess(options: Namespace) -> None:
     """Load every file of the landing folder again, and audit the result."""
     spark = build_session()
-    ingest = transaction_ingest(Folder(spark, options.landing), _warehouse(spark, options))
+    landing, warehouse = Folder(spark, options.landing), _warehouse(spark, options)
+    ingest = transaction_ingest(landing, warehouse, max_files_per_batch=options.max_files_per_batch)
     ingest.reprocess(options.keep_rows, options.clock)
     audit(ingest.table.read()).show(truncate=False)
 
@@ -64,6 +83,15 @@ def preview(options: Namespace) -> None:
         print(f"{name}: {data_type}")
 
 
+def stream(options: Namespace) -> None:
+    """Let a streaming job work off what is new in its bronze tables, and stop."""
+    spark = build_session()
+    job = stream_jobs()[options.job](_warehouse(spark, options))
+    limits = {"maxBytesPerTrigger": options.max_bytes_per_batch} if options.max_bytes_per_batch else {}
+    job.update(_bronze(spark, options), **limits)
+    print(f"{job.table.name}: completed")
+
+
 def jobs(options: Namespace) -> None:
     """List the jobs that the run command knows."""
     for name, job in all_jobs().items():
@@ -72,7 +100,9 @@ def jobs(options: Namespace) -> None:
 
 def run(options: Namespace) -> None:
     """Run one job on a folder of bronze tables, and show its result or write it as Parquet."""
-    result = all_jobs()[options.job](build_session(), options.data)
+    job = all_jobs()[options.job]
+    parameters = {name: value for name, value in vars(options).items() if name in job_defaults(job)}
+    result = job(build_session(), options.data, **parameters)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -80,14 +110,15 @@ def run(options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    landing, source, target = (ArgumentParser(add_help=False) for _ in range(3))
+    landing, loading, source, target, clock = (ArgumentParser(add_help=False) for _ in range(5))
     landing.add_argument("--landing", required=True, help="folder of uploaded CSV files")
+    loading.add_argument("--max-files-per-batch", type=int, help="load a backlog in steps (default: at once)")
     bronze = source.add_mutually_exclusive_group(required=True)
     bronze.add_argument("--bronze", help="folder that holds the bronze tables as <name>.parquet")
     bronze.add_argument("--bronze-database", help="database that holds the bronze tables")
     target.add_argument("--warehouse", required=True, help="folder for the tables and their progress")
     target.add_argument("--database", default="retail", help="database for the tables (default: retail)")
-    target.add_argument("--clock", type=utc, help="ISO time to stamp rows with (default: now)")
+    clock.add_argument("--clock", type=utc, help="ISO time to stamp rows with (default: now)")
 
     parser = ArgumentParser(prog="shelfline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -98,18 +129,35 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(update, landing, source, target)
-    add(refresh, source, target).add_argument("dataset", choices=_DATASETS)
-    add(reprocess, landing, target).add_argument("--keep-rows", action="store_true", help="add to the old rows")
+    updating = add(update, landing, loading, source, target, clock)
+    updating.add_argument("--quarantine", action="store_true", help="keep dropped rows in <dataset>_quarantine")
+    add(refresh, source, target, clock).add_argument("dataset", choices=_DATASETS)
+    reprocessing = add(reprocess, landing, loading, target, clock)
+    reprocessing.add_argument("--keep-rows", action="store_true", help="add to the old rows")
     add(preview, landing)
+    streaming = add(stream, source, target)
+    streaming.add_argument("job", choices=stream_jobs())
+    streaming.add_argument("--max-bytes-per-batch", type=int, help="work off a backlog in steps (default: at once)")
     add(jobs)
-    one_job = add(run)
-    one_job.add_argument("job", choices=all_jobs(), metavar="job")
-    one_job.add_argument("--data", required=True, help="folder that holds the bronze tables as <name>.parquet")
-    one_job.add_argument("--output", help="new folder to write the result to")
+    _add_job_commands(add(run))
     return parser
 
 
+def _add_job_commands(parser: ArgumentParser) -> None:
+    """One subcommand per job, with an option for each of its plain parameters."""
+    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
+    for name, job in all_jobs().items():
+        command = commands.add_parser(name, description=job.__doc__, formatter_class=ArgumentDefaultsHelpFormatter)
+        command.add_argument("--data", required=True, help="folder that holds the bronze tables as <name>.parquet")
+        command.add_argument("--output", help="new folder to write the result to")
+        # A scheduler must see a broken fail rule as a failure, not as an empty result.
+        command.set_defaults(strict=True)
+        for parameter, default in job_defaults(job).items():
+            if type(default) in _READERS:
+                option = f"--{parameter.replace('_', '-')}"
+                command.add_argument(option, type=_READERS[type(default)], default=default, help=type(default).__name__)
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.database, options.warehouse)
 

@@ -11,7 +11,8 @@ from shelfline.functions.retail import price_tier
 from shelfline.functions.text import strip_upper
 from shelfline.operators.latest import latest_rows
 from shelfline.operators.ordered import previous, with_running
-from shelfline.operators.versions import START, has_length, in_force
+from shelfline.operators.point_in_time import value_periods
+from shelfline.operators.versions import START, columns_through, has_length, in_force
 from shelfline.plans.entities import product_versions
 from shelfline.sources.bronze import PRODUCTS, Bronze
 
@@ -63,11 +64,19 @@ def price_changes(catalog: DataFrame) -> DataFrame:
     )
 
 
-def catalog_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog as it stood at the start of each month since its history began."""
-    return monthly_snapshots(Bronze(spark, data_dir).read(PRODUCTS), FIRST_SNAPSHOT, LAST_SNAPSHOT)
+def catalog_monthly_snapshots(
+    spark: SparkSession, data_dir: str, first: date = FIRST_SNAPSHOT, last: date = LAST_SNAPSHOT
+) -> DataFrame:
+    """The catalog as it stood at the start of each month from ``first`` to ``last``."""
+    return monthly_snapshots(Bronze(spark, data_dir).read(PRODUCTS), first, last)
 
 
 def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price change in the catalog, with its size and the tiers before and after."""
     return price_changes(Bronze(spark, data_dir).read(PRODUCTS))
+
+
+def product_price_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's list price as periods that never overlap, so that a plain range join counts no sale twice."""
+    versions = columns_through(product_versions(Bronze(spark, data_dir).read(PRODUCTS)), "unit_price")
+    return value_periods(versions, "product_id", "list_price", F.col("unit_price"))

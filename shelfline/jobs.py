@@ -1,24 +1,44 @@
-"""The ready-made jobs: every function of the library that takes ``(spark, data_dir)``."""
+"""Finds the library's jobs, so that a new one needs no entry in a list to appear on the command line."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-Job = Callable[[SparkSession, str], DataFrame]
+from shelfline.streaming.job import StreamJob
+
+Job = Callable[..., DataFrame]
 
 PACKAGES = ("plans", "quality", "history", "reports", "matching", "streaming", "models")
 
 
 def all_jobs() -> dict[str, Job]:
-    jobs = {}
+    """By name, every function that takes ``(spark, data_dir)``."""
+    return {
+        function.__name__: function
+        for function in _members(inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def job_defaults(job: Job) -> dict[str, Any]:
+    """A job's further parameters, with their defaults."""
+    return {parameter.name: parameter.default for parameter in list(inspect.signature(job).parameters.values())[2:]}
+
+
+def stream_jobs() -> dict[str, type[StreamJob]]:
+    """By name, every streaming job."""
+    classes = _members(inspect.isclass)
+    return {job.name: job for job in classes if issubclass(job, StreamJob) and not inspect.isabstract(job)}
+
+
+def _members(is_wanted: Callable[[Any], bool]) -> Iterator[Any]:
     for package in (importlib.import_module(f"shelfline.{name}") for name in PACKAGES):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
-    return jobs
+            members = vars(importlib.import_module(entry.name)).values()
+            yield from (member for member in members if is_wanted(member) and member.__module__ == entry.name)

@@ -59,13 +59,13 @@ def anomaly_scores(priced: DataFrame) -> DataFrame:
         "discount_score": F.zeroifnull(_deviation("discount")),
     }
     overall = F.sqrt(sum(F.col(name) ** 2 for name in scores))
-    largest = F.greatest(*(F.struct(F.col(name).alias("score"), F.lit(name.split("_")[0]).alias("of")) for name in scores))
+    reasons = [F.struct(F.col(name).alias("score"), F.lit(name.removesuffix("_score")).alias("of")) for name in scores]
     return scored.withColumns(scores).select(
         *priced.columns,
         *scores,
         overall.alias("anomaly_score"),
         (overall >= ANOMALY_SCORE).alias("is_anomaly"),
-        F.when(overall >= ANOMALY_SCORE, largest["of"]).alias("main_reason"),
+        F.when(overall >= ANOMALY_SCORE, F.greatest(*reasons)["of"]).alias("main_reason"),
     )
 
 

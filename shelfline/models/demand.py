@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import total
@@ -78,10 +78,12 @@ def forecast_demand(sold: DataFrame, first_day: date, last_day: date, horizon: i
     )
 
 
-def forecast_store_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A backtest: each store's units for the last four weeks of 2023, forecast from the weeks before."""
+def forecast_store_demand(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_LEARNING_DAY, last_day: date = LAST_LEARNING_DAY
+) -> DataFrame:
+    """A backtest: each store's units for the four weeks after ``last_day``, forecast from the days up to it."""
     sold = sales(Bronze(spark, data_dir).read(TRANSACTIONS), "store_id", "quantity", "transaction_ts")
-    return forecast_demand(sold, FIRST_LEARNING_DAY, LAST_LEARNING_DAY)
+    return forecast_demand(sold, first_day, last_day)
 
 
 def _decay(age_in_days: Column, half_life_weeks: int) -> Column:

@@ -66,7 +66,7 @@ def with_segments(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     return accounts.join(labelled, list(cells)).select(*profiles.columns, "segment")
 
 
-def segment_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of the accounts that bought in 2023, for campaigns that treat them differently."""
+def segment_accounts(spark: SparkSession, data_dir: str, year: int = YEAR, segments: int = SEGMENTS) -> DataFrame:
+    """Segments of the accounts that bought in a year, for campaigns that treat them differently."""
     sold = sales(Bronze(spark, data_dir).read(TRANSACTIONS), "account_id", "amount_cents", "transaction_ts")
-    return with_segments(purchase_profiles(sold, YEAR))
+    return with_segments(purchase_profiles(sold, year), segments)

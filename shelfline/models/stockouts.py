@@ -69,6 +69,6 @@ def stockout_probabilities(readings: DataFrame, cutoff: datetime) -> DataFrame:
     return scored.select(*POSITION, "reading_at", "ran_out", "probability")
 
 
-def predict_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A backtest: the stockout probability of each reading from November 2023 on, beside what happened."""
-    return stockout_probabilities(series(timed_readings(Bronze(spark, data_dir).read(INVENTORY))), LEARN_BEFORE)
+def predict_stockouts(spark: SparkSession, data_dir: str, cutoff: datetime = LEARN_BEFORE) -> DataFrame:
+    """A backtest: the stockout probability of each reading from the cutoff on, beside what happened."""
+    return stockout_probabilities(series(timed_readings(Bronze(spark, data_dir).read(INVENTORY))), cutoff)

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.ordered import count_before, previous, with_running
-from shelfline.operators.versions import END, START, end_micros, has_length
+from shelfline.operators.ordered import count_before, following, previous, with_running
+from shelfline.operators.versions import END, ENDLESS, START, end_micros, has_length
 from shelfline.scratch import store, store_counted, store_measured
 
-MAX_PACKED_VERSIONS = 64
+# Up to this length, searching a history for each event costs less than sorting the events.
+MAX_PACKED_VERSIONS = 512
 
 
 def with_value_in_force(
@@ -32,21 +33,37 @@ def with_value_in_force(
     Among overlapping versions the one that started last wins, and then the greatest, column by column, so
     pass only the columns of ``versions`` that can decide the value.
     """
-    ties = [column for column in versions.columns if column not in (key, START, END)]
-    choice = F.struct(F.unix_micros(START).alias("start"), F.struct(*ties).alias("tie"), value.alias("value"))
-    spans = store(
-        versions.where(has_length()).groupBy(key, START, end_micros().alias("end")).agg(F.max(choice).alias("choice"))
-    )
+    spans = _spans(versions, key, value)
     long_keys, long_key_count = store_counted(spans.groupBy(key).count().where(F.col("count") > max_packed))
     if long_key_count == 0:
         return _search_packed(events, spans, key, time, name)
-    events = store(events)
+    events, spans = store(events), store(spans)
     short = [rows.join(long_keys, key, "left_anti") for rows in (events, spans)]
     long = [rows.join(long_keys, key, "left_semi") for rows in (events, spans)]
     found = _search_packed(*short, key, time, name).unionByName(_fill_from_timeline(*long, key, time, name))
     return found.select(*events.columns, name)
 
 
+def value_periods(versions: DataFrame, key: str, name: str, value: Column) -> DataFrame:
+    """A history without overlaps or repeats: (key, valid_from, valid_to, name) for each unbroken stretch of a value.
+
+    At every moment it holds what ``with_value_in_force`` finds. Gaps in the history stay gaps.
+    """
+    timeline = _timeline(store(_spans(versions, key, value)), key).where(F.col("_moment") < ENDLESS)
+    timeline = timeline.withColumn("valid_from", F.timestamp_micros("_moment"))
+    timeline = with_running(timeline, [key], ["_moment"], before=previous(F.struct("value")))
+    changes = timeline.where("value IS DISTINCT FROM before.value")
+    periods = with_running(changes, [key], ["_moment"], valid_to=following(F.col("valid_from")))
+    return periods.where("value IS NOT NULL").select(key, "valid_from", "valid_to", F.col("value").alias(name))
+
+
+def _spans(versions: DataFrame, key: str, value: Column) -> DataFrame:
+    """(key, end, choice) for the versions that ever were in force. The greatest choice wins."""
+    ties = [column for column in versions.columns if column not in (key, START, END)]
+    choice = F.struct(F.unix_micros(START).alias("start"), F.struct(*ties).alias("tie"), value.alias("value"))
+    return versions.where(has_length()).select(key, end_micros().alias("end"), choice.alias("choice"))
+
+
 def _search_packed(events: DataFrame, spans: DataFrame, key: str, time: str, name: str) -> DataFrame:
     best_first = F.sort_array(F.collect_list(F.struct("choice.*", "end")), asc=False)
     histories = spans.groupBy(key).agg(F.transform(best_first, lambda span: span.dropFields("tie")).alias("_history"))
@@ -79,7 +96,7 @@ def _timeline(spans: DataFrame, key: str) -> DataFrame:
         .join(moments.toDF(key, "end", "beyond"), [key, "end"])
     )
     numbered, widest = store_measured(numbered, width=F.max(F.expr("beyond - first")))
-    level = F.explode(F.lit(list(range(widest["width"].bit_length()))))
+    level = F.explode(F.lit(list(range((widest["width"] or 1).bit_length()))))
     # Blocks low to high - 1 lie inside the span. One at either end is needed unless its twin does too.
     blocks = (
         numbered.withColumn("level", level)

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 START = "__START_AT"
 END = "__END_AT"
 
+# A number of microseconds beyond any time.
+ENDLESS = 2**63 - 1
+
 
 def is_open() -> Column:
+    """True for versions that have not ended."""
     return F.col(END).isNull()
 
 
@@ -21,10 +25,11 @@ def has_length() -> Column:
 
 def end_micros() -> Column:
     """The end as a number, which for an open version lies beyond any time."""
-    return F.coalesce(F.unix_micros(END), F.lit(2**63 - 1))
+    return F.coalesce(F.unix_micros(END), F.lit(ENDLESS))
 
 
 def in_force(moment: Column) -> Column:
+    """True for versions that had started by ``moment`` and ended later or never."""
     return (F.col(START) <= moment) & (is_open() | (F.col(END) > moment))
 
 

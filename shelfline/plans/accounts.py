@@ -137,6 +137,11 @@ SILVER_ACCOUNTS = Dataset(
 )
 
 
-def silver_accounts(spark: SparkSession, data_dir: str, clock: datetime = EXTRACTED_AT) -> DataFrame:
-    """Stream the open account versions into a new silver table, and return that table."""
-    return build_silver(SILVER_ACCOUNTS, Bronze(spark, data_dir), clock).read()
+def silver_accounts(
+    spark: SparkSession, data_dir: str, clock: datetime = EXTRACTED_AT, strict: bool = False
+) -> DataFrame:
+    """Stream the open account versions into a new silver table, and return that table.
+
+    An open version without an id fails the update, so no row is returned; ``strict`` raises the error too.
+    """
+    return build_silver(SILVER_ACCOUNTS, Bronze(spark, data_dir), clock, strict).read()

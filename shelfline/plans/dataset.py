@@ -152,14 +152,18 @@ class SilverTable:
         self.quality.append(report.withColumns(details), batch if published else f"{batch}-failed")
 
 
-def build_silver(dataset: Dataset, bronze: Bronze, clock: datetime, quarantine: bool = False) -> SilverTable:
+def build_silver(
+    dataset: Dataset, bronze: Bronze, clock: datetime, strict: bool = False, quarantine: bool = False
+) -> SilverTable:
     """Run a dataset's job once on an extract, into a scratch warehouse.
 
-    If a fail rule aborts the run, that is logged as an error, and the table is left without rows.
+    If a fail rule aborts the run, the table is left without rows. The error is logged, or raised if ``strict``.
     """
     silver = SilverTable(dataset, Warehouse.scratch(bronze.spark), quarantine=quarantine)
     try:
         silver.run(bronze, clock)
     except RuleViolation as violation:
+        if strict:
+            raise
         logger.error("The update of %s failed and published nothing: %s", dataset.name, violation)
     return silver

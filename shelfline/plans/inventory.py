@@ -46,6 +46,7 @@ RULES = RuleSet(
 
 
 def add_stock_measures(readings: DataFrame) -> DataFrame:
+    """Add the reorder flag, the status, and the stock in percent of the reorder level."""
     quantity, level = F.col("stock_quantity"), F.col("reorder_level")
     return readings.withColumns(
         {
@@ -68,6 +69,15 @@ SILVER_INVENTORY = Dataset(
 )
 
 
+def status_totals(silver: DataFrame, first_run: datetime) -> DataFrame:
+    """Control totals of the silver table per store and status, and how many rows the run at ``first_run`` wrote."""
+    return silver.groupBy("store_id", "stock_status").agg(
+        F.count("*").alias("readings"),
+        F.count_if(F.col(PROCESSED_AT) == first_run).alias("first_run_readings"),
+        F.sum("stock_quantity").alias("units"),
+    )
+
+
 def silver_inventory(spark: SparkSession, data_dir: str, clock: datetime = EXTRACTED_AT) -> DataFrame:
     """Stream all stock readings into a new silver table, and return that table."""
     return build_silver(SILVER_INVENTORY, Bronze(spark, data_dir), clock).read()

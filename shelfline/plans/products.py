@@ -74,6 +74,16 @@ SILVER_PRODUCTS = Dataset(
 )
 
 
-def silver_product_catalog(spark: SparkSession, data_dir: str, clock: datetime = EXTRACTED_AT) -> DataFrame:
-    """Store the catalog of open product versions, and return the stored catalog."""
-    return build_silver(SILVER_PRODUCTS, Bronze(spark, data_dir), clock).read()
+def catalog_totals(silver: DataFrame) -> DataFrame:
+    """Control totals of the stored catalog: its rows per category and price tier."""
+    return silver.groupBy("category", "price_tier").agg(F.count("*").alias("catalog_rows"))
+
+
+def silver_product_catalog(
+    spark: SparkSession, data_dir: str, clock: datetime = EXTRACTED_AT, strict: bool = False
+) -> DataFrame:
+    """Store the catalog of open product versions, and return the stored catalog.
+
+    An open version without an id fails the refresh, so no row is returned; ``strict`` raises the error too.
+    """
+    return build_silver(SILVER_PRODUCTS, Bronze(spark, data_dir), clock, strict).read()

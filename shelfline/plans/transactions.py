@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ DECLARED_COLUMNS = {**EXPECTED_COLUMNS, "coupon_code": "string", "loyalty_points
 def transaction_ingest(
     landing: Folder, warehouse: Warehouse, name: str = "transactions", max_files_per_batch: int | None = None
 ) -> CsvIngest:
+    """The ingest of a landing folder into the bronze table ``name``."""
     table = warehouse.table(name, "Sold lines as uploaded, with rescued values, load time and source file")
     return CsvIngest(landing, table, DECLARED_COLUMNS, max_files_per_batch)
 
@@ -48,14 +50,14 @@ def audit(transactions: DataFrame) -> DataFrame:
     )
 
 
-def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_transactions(spark: SparkSession, data_dir: str, clock: datetime = EXTRACTED_AT) -> DataFrame:
     """Land the uploads, load them into a new bronze table, log its audit and return its rows.
 
     The table stores each row's full file path; the result shortens that to the uploaded name.
     """
     landing = new_landing_folder(Bronze(spark, data_dir).read(UPLOADS))
     ingest = transaction_ingest(landing, Warehouse.scratch(spark))
-    ingest.run(EXTRACTED_AT)
+    ingest.run(clock)
     loaded = ingest.table.read()
     logger.info("Audit of %s: %s", ingest.table.name, audit(loaded).first().asDict())
     return loaded.select(*DECLARED_COLUMNS, *LINEAGE).withColumn("source_file", uploaded_name("source_file"))

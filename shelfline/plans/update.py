@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ SILVER_DATASETS = (SILVER_ACCOUNTS, SILVER_INVENTORY, SILVER_PRODUCTS)
 
 @dataclass(frozen=True)
 class Outcome:
+    """How the update of one dataset ended."""
+
     dataset: str
     table: Table
     error: Exception | None = None
@@ -48,6 +51,8 @@ def update_datasets(
     warehouse: Warehouse,
     table_names: Mapping[str, str] | None = None,
     clock: datetime | None = None,
+    quarantine: bool = False,
+    max_files_per_batch: int | None = None,
 ) -> list[Outcome]:
     """Update the four datasets side by side. Repeating the call without new input adds no rows.
 
@@ -55,24 +60,26 @@ def update_datasets(
     named after its dataset (transactions, accounts, inventory, products) unless ``table_names`` says so.
     """
     names = table_names or {}
-    ingest = transaction_ingest(landing, warehouse, names.get("transactions", "transactions"))
+    ingest = transaction_ingest(landing, warehouse, names.get("transactions", "transactions"), max_files_per_batch)
+    updates = [("transactions", ingest.table, partial(ingest.run, clock))]
+    for dataset in SILVER_DATASETS:
+        silver = SilverTable(dataset, warehouse, names.get(dataset.name), quarantine)
+        updates.append((dataset.name, silver.table, partial(silver.run, bronze, clock)))
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(_attempt, "transactions", ingest.table, partial(ingest.run, clock))]
-        for dataset in SILVER_DATASETS:
-            silver = SilverTable(dataset, warehouse, names.get(dataset.name))
-            runs.append(pool.submit(_attempt, dataset.name, silver.table, partial(silver.run, bronze, clock)))
+        # The threads inherit the caller's job group and scheduler pool.
+        runs = [pool.submit(inheritable_thread_target(warehouse.spark)(_attempt), *update) for update in updates]
     return [run.result() for run in runs]
 
 
-def update_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_all_datasets(spark: SparkSession, data_dir: str, clock: datetime = EXTRACTED_AT) -> DataFrame:
     """Update a new warehouse twice, and report each dataset's outcome, input rows and stored rows.
 
     The second call finds nothing new, so the stored counts show that the job is safe to repeat.
     """
     bronze, warehouse = Bronze(spark, data_dir), Warehouse.scratch(spark)
     landing = new_landing_folder(bronze.read(UPLOADS))
-    update_datasets(landing, bronze, warehouse, clock=EXTRACTED_AT)
-    outcomes = update_datasets(landing, bronze, warehouse, clock=EXTRACTED_AT)
+    update_datasets(landing, bronze, warehouse, clock=clock)
+    outcomes = update_datasets(landing, bronze, warehouse, clock=clock)
 
     source_rows = {"transactions": file_shapes(landing).agg(total("total_records"))}
     for dataset in SILVER_DATASETS:

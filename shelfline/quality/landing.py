@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from shelfline.folders import Folder
 from shelfline.functions.numbers import total
 from shelfline.plans.transactions import EXPECTED_COLUMNS
+from shelfline.scratch import store
 from shelfline.sources.bronze import UPLOADS, Bronze
 from shelfline.sources.column_types import infer_types
-from shelfline.sources.csv_files import CsvFiles, file_shapes, read_lines
+from shelfline.sources.csv_files import CsvFiles, count_records, file_shapes, read_lines
 from shelfline.sources.uploads import latest_uploads, new_landing_folder, uploaded_name
 
 logger = logging.getLogger(__name__)
@@ -31,6 +32,33 @@ def preview(
     return sample, types
 
 
+def resent_files(uploads: DataFrame) -> DataFrame:
+    """The file names that were uploaded with differing contents, or that end as a copy of an earlier file.
+
+    The ingest reads each name once. So it misses what a rewrite adds, and it loads the records of a copy again.
+    Contents are compared by digest, which keeps them out of the shuffle.
+    """
+    digests = uploads.withColumns({"digest": F.sha2("content", 256), "records": count_records(F.col("content"))})
+    files = store(
+        digests.groupBy("file_name").agg(
+            F.count("*").alias("uploads"),
+            (F.min("digest") != F.max("digest")).alias("was_rewritten"),
+            F.min_by("records", "upload_id").alias("first_records"),
+            F.max_by("records", "upload_id").alias("final_records"),
+            F.max_by("digest", "upload_id").alias("digest"),
+            F.max("upload_id").alias("final_upload"),
+        )
+    )
+    first_name = F.min_by("file_name", "final_upload").alias("original")
+    originals = store(files.where("final_records > 0").groupBy("digest").agg(first_name))
+    return (
+        files.join(originals, "digest", "left")
+        .withColumn("copy_of", F.nullif("original", "file_name"))
+        .where("was_rewritten OR copy_of IS NOT NULL")
+        .select("file_name", "uploads", "was_rewritten", "first_records", "final_records", "copy_of")
+    )
+
+
 def preview_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten uploaded records. The inferred types are logged, and kept as ``inferred_type`` column metadata."""
     sample, types = preview(new_landing_folder(Bronze(spark, data_dir).read(UPLOADS)), list(EXPECTED_COLUMNS))
@@ -58,5 +86,10 @@ def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resent_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads that an incremental load gets wrong, rewritten or copied files, to tell when to reprocess."""
+    return resent_files(Bronze(spark, data_dir).read(UPLOADS))
+
+
 def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(names), ",")

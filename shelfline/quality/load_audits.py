@@ -13,7 +13,7 @@ from shelfline.plans.transactions import EXPECTED_COLUMNS
 from shelfline.scratch import store
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.bronze import TRANSACTIONS, Bronze
-from shelfline.sources.column_types import RESCUED
+from shelfline.sources.column_types import RESCUED, rescued_entries
 from shelfline.sources.uploads import uploaded_name
 from shelfline.streaming.ingest import CsvIngest, stored_name
 
@@ -30,6 +30,13 @@ def file_audit(loaded: DataFrame, *details: Column) -> DataFrame:
     )
 
 
+def id_audit(loaded: DataFrame) -> DataFrame:
+    """Records and distinct files per transaction id as written, to trace a line that was lost or loaded twice."""
+    return loaded.groupBy("transaction_id").agg(
+        F.count("*").alias("copies"), F.count_distinct("source_file").alias("source_files")
+    )
+
+
 def column_fill(ingest: CsvIngest) -> DataFrame:
     """Per tracked column of an ingest: its type, and its filled, rescued and null values in the table."""
     lines = [
@@ -43,7 +50,7 @@ def column_fill(ingest: CsvIngest) -> DataFrame:
         for name, data_type in ingest.tracked_schema().items()
     ]
     line = "column_name string, data_type string, filled_values long, rescued_values long, null_values long"
-    loaded = ingest.table.read().withColumn(RESCUED, F.from_json(RESCUED, "map<string, string>"))
+    loaded = ingest.table.read().withColumn(RESCUED, rescued_entries())
     return loaded.agg(F.array(*lines).cast(f"array<struct<{line}>>").alias("lines")).select(F.inline("lines"))
 
 
@@ -61,25 +68,21 @@ def run_audit(transactions: DataFrame) -> DataFrame:
         F.sum("rescued").alias("rescued_records"),
         F.sum("late").alias("late_records"),
     )
-    # An id has at most one entry per load, however many copies of it there are.
-    loads_of_id = (
-        transactions.where("transaction_id IS NOT NULL")
-        .groupBy("transaction_id")
-        .agg(F.sort_array(F.collect_set(run)).alias("runs"))
-    )
-    ids = (
-        loads_of_id.select(F.posexplode("runs").alias("earlier_runs", run))
-        .groupBy(run)
-        .agg(F.count("*").alias("unique"), F.count_if(F.col("earlier_runs") == 0).alias("new"))
-    )
-    return runs.join(ids, run, "left").select(
-        run,
-        "source_files",
-        "total_records",
-        F.zeroifnull("unique").alias("unique_transactions"),
-        F.zeroifnull("new").alias("new_transactions"),
-        "rescued_records",
-        "late_records",
+    ids = transactions.select(run, "transaction_id").dropna().distinct()
+    unique = ids.groupBy(run).agg(F.count("*").alias("unique"))
+    new = ids.groupBy("transaction_id").agg(F.min(run).alias(run)).groupBy(run).agg(F.count("*").alias("new"))
+    return (
+        runs.join(unique, run, "left")
+        .join(new, run, "left")
+        .select(
+            run,
+            "source_files",
+            "total_records",
+            F.zeroifnull("unique").alias("unique_transactions"),
+            F.zeroifnull("new").alias("new_transactions"),
+            "rescued_records",
+            "late_records",
+        )
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.numbers import whole_number
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.bronze import TRANSACTIONS, Bronze
-from shelfline.sources.column_types import RESCUED, parse
+from shelfline.sources.column_types import RESCUED, parse, rescued_entries
 
 _DAY_FIRST = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}) "
 
@@ -39,13 +39,12 @@ def repair(transactions: DataFrame) -> DataFrame:
 
     No value is overwritten and the rescued text stays, so repairing again changes no value.
     """
-    entries = F.from_json(RESCUED, "map<string, string>", {"allowSingleQuotes": "false"})
     fills = {
         f"_fill_{name}": F.when(F.isnull(name), read(F.col("_entries")[name]))
         for name, read in LENIENT_READERS.items()
     }
     return (
-        transactions.withColumn("_entries", entries)
+        transactions.withColumn("_entries", rescued_entries())
         .withColumns(fills)
         .withColumns({name: F.coalesce(name, f"_fill_{name}") for name in LENIENT_READERS})
         .withColumn("repaired_values", sum(F.isnotnull(fill).cast("int") for fill in fills))
@@ -53,6 +52,20 @@ def repair(transactions: DataFrame) -> DataFrame:
     )
 
 
+def value_shapes(transactions: DataFrame) -> DataFrame:
+    """The rescued texts by column and shape, where ``9`` stands for any digits and ``a`` for any letters."""
+    entry = F.explode(rescued_entries()).alias("column_name", "raw_value")
+    texts = transactions.where(F.isnotnull(RESCUED)).select("source_file", "ingestion_timestamp", entry).dropna()
+    shape = F.regexp_replace(F.regexp_replace("raw_value", r"\p{L}+", "a"), "[0-9]+", "9")
+    return texts.groupBy("column_name", shape.alias("shape")).agg(
+        F.count("*").alias("rescued_values"),
+        F.count_distinct("source_file").alias("source_files"),
+        F.min("ingestion_timestamp").alias("first_ingestion"),
+        F.max("ingestion_timestamp").alias("last_ingestion"),
+        F.min("raw_value").alias("example"),
+    )
+
+
 def repair_rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a repaired copy of the bronze transactions, and return its rows that had rescued text."""
     repaired = repair(Bronze(spark, data_dir).read(TRANSACTIONS))
@@ -60,3 +73,8 @@ def repair_rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = Warehouse.scratch(spark).publish("repaired_transactions", repaired, comment)
     columns = ("transaction_id", "source_file", *LENIENT_READERS, "repaired_values")
     return stored.where(F.isnotnull(RESCUED)).select(*columns)
+
+
+def rescued_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which formats the stores send values that don't fit, to decide what to repair here or at the source."""
+    return value_shapes(Bronze(spark, data_dir).read(TRANSACTIONS))

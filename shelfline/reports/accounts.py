@@ -103,12 +103,14 @@ def account_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio(current_accounts(accounts))
 
 
-def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A call list for each owner: the accounts that have been quiet for over 90 days, best first."""
+def dormant_accounts(
+    spark: SparkSession, data_dir: str, clock: datetime = EXTRACTED_AT, quiet_days: int = DORMANT_AFTER_DAYS
+) -> DataFrame:
+    """A call list for each owner: the accounts that have been quiet for over ``quiet_days``, best first."""
     bronze = Bronze(spark, data_dir)
     accounts = current_accounts(with_clean_ids(bronze.read(ACCOUNTS), "OwnerId"), "OwnerId", "LastActivityDate")
     sold = sales(bronze.read(TRANSACTIONS), "account_id", "quantity", "amount_cents", "transaction_ts")
-    return dormant(accounts, sold, EXTRACTED_AT)
+    return dormant(accounts, sold, clock, quiet_days)
 
 
 def revenue_by_account_tier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,9 +52,10 @@ def product_pairs(sold: DataFrame, min_baskets: int = MIN_BASKETS, bulk_size: in
     )
 
 
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs bought together at least three times. A lift above 1 means more often than by chance."""
-    return product_pairs(sales(Bronze(spark, data_dir).read(TRANSACTIONS), *VISIT, "product_id", "quantity"))
+def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = MIN_BASKETS) -> DataFrame:
+    """Pairs that are repeatedly bought together. A lift above 1 means more often than by chance."""
+    sold = sales(Bronze(spark, data_dir).read(TRANSACTIONS), *VISIT, "product_id", "quantity")
+    return product_pairs(sold, min_baskets)
 
 
 def _count_pairs(items: DataFrame) -> DataFrame:

@@ -83,8 +83,8 @@ def abc_classes(sold: DataFrame) -> DataFrame:
     products, measured = store_measured(products.dropna().where(revenue > 0), overall=total(revenue))
     ranked = with_running(products, [], [-revenue, "product_id"], ahead=count_before(), before=sum_before(revenue))
     # In decimals, so that a product right at a limit is not classed by a rounding error.
-    overall = F.lit(measured["overall"]).cast("decimal(30, 0)")
-    classes = [F.when(before.cast("decimal(30, 0)") * 100 < overall * limit, name) for name, limit in ABC_LIMITS.items()]
+    better, overall = (value.cast("decimal(30, 0)") for value in (before, F.lit(measured["overall"])))
+    classes = [F.when(better * 100 < overall * limit, name) for name, limit in ABC_LIMITS.items()]
     return ranked.select(
         "product_id",
         revenue,
@@ -127,11 +127,11 @@ def revenue_by_category_and_price_tier(spark: SparkSession, data_dir: str) -> Da
     return category_revenue(sold, current_products(bronze.read(PRODUCTS), "category", "unit_price"))
 
 
-def top_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's ten best sellers with their stock status, to show where a stockout costs most."""
+def top_products_per_store(spark: SparkSession, data_dir: str, limit: int = TOP_PRODUCTS) -> DataFrame:
+    """Each store's best sellers with their stock status, to show where a stockout costs most."""
     bronze = Bronze(spark, data_dir)
     sold = sales(bronze.read(TRANSACTIONS), *POSITION, "quantity", "amount_cents")
-    return best_sellers(sold, positions(bronze.read(INVENTORY)))
+    return best_sellers(sold, positions(bronze.read(INVENTORY)), limit)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from shelfline.plans.entities import POSITION, current_products, positions, sale
 from shelfline.plans.inventory import STALE_AFTER_DAYS
 from shelfline.sources.bronze import EXTRACTED_AT, INVENTORY, PRODUCTS, TRANSACTIONS, Bronze
 
-LAST_QUARTER = (date(2023, 10, 1), date(2023, 12, 31))
+QUARTER_START, QUARTER_END = date(2023, 10, 1), date(2023, 12, 31)
 DRAWS_PER_STRATUM = 5
 QUANTILE_ACCURACY = 1_000
 
@@ -162,9 +162,9 @@ def health_quantiles(readings: DataFrame) -> DataFrame:
     return readings.where("reorder_level > 0").groupBy("store_id").agg(F.count("*").alias("readings"), *columns)
 
 
-def stores_needing_restock(spark: SparkSession, data_dir: str) -> DataFrame:
+def stores_needing_restock(spark: SparkSession, data_dir: str, clock: datetime = EXTRACTED_AT) -> DataFrame:
     """Which stores need restocking, judged by the latest reading of each product that they carry."""
-    return restock_summary(positions(Bronze(spark, data_dir).read(INVENTORY)), EXTRACTED_AT)
+    return restock_summary(positions(Bronze(spark, data_dir).read(INVENTORY)), clock)
 
 
 def supplier_reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,11 +181,13 @@ def inventory_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_rollup(positions(bronze.read(INVENTORY)), products)
 
 
-def stock_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_days_of_cover(
+    spark: SparkSession, data_dir: str, first_day: date = QUARTER_START, last_day: date = QUARTER_END
+) -> DataFrame:
     """Days of cover at last quarter's selling rate, and the dead stock that did not sell at all."""
     bronze = Bronze(spark, data_dir)
     sold = sales(bronze.read(TRANSACTIONS), *POSITION, "quantity", "transaction_ts")
-    return days_of_cover(positions(bronze.read(INVENTORY)), sold, *LAST_QUARTER)
+    return days_of_cover(positions(bronze.read(INVENTORY)), sold, first_day, last_day)
 
 
 def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,9 +195,11 @@ def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfer_plan(positions(Bronze(spark, data_dir).read(INVENTORY)))
 
 
-def inventory_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five positions from each store and status, to be counted by hand."""
-    return review_sample(positions(Bronze(spark, data_dir).read(INVENTORY)))
+def inventory_review_sample(
+    spark: SparkSession, data_dir: str, draws: int = DRAWS_PER_STRATUM, seed: int = 0
+) -> DataFrame:
+    """A few positions from each store and status, to be counted by hand."""
+    return review_sample(positions(Bronze(spark, data_dir).read(INVENTORY)), draws, seed)
 
 
 def approx_stock_health_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,11 @@ def typed_records(files: CsvFiles, schema: Schema, stored_names: Mapping[str, st
     return records.select(*values, rescued.alias(RESCUED), "source_file")
 
 
+def rescued_entries() -> Column:
+    """The rescued texts of a row as a map by column name; null if they are no JSON object."""
+    return F.from_json(RESCUED, "map<string, string>", {"allowSingleQuotes": "false"})
+
+
 def _common_type(types: set[str]) -> str:
     if len(types) == 1:
         return next(iter(types))

@@ -51,6 +51,12 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
+def count_records(content: Column) -> Column:
+    """The number of records in the text of a whole file."""
+    lines = F.regexp_count(F.regexp_replace(content, r"\A\uFEFF", ""), F.lit(r"[^ \r\n][^\r\n]*+"))
+    return F.greatest(lines - 1, F.lit(0)).cast("long")
+
+
 def file_shapes(landing: Folder) -> DataFrame:
     """Per file with a header: its ``names``, its records, and how many have too few or too many fields."""
     by_width = (

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from shelfline.folders import Folder
 from shelfline.scratch import scratch_folder
 
+# Never part of an escaped name.
+_END_MARK = "="
+
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
     """The upload with the highest id of each file name. Contents stay out of the aggregation."""
@@ -53,10 +56,11 @@ def new_landing_folder(uploads: DataFrame) -> Folder:
 
 def uploaded_name(path: Column | str) -> Column:
     """The name under which a delivered file was uploaded, given the URI at which Spark read it."""
-    return F.url_decode(F.url_decode(F.substring_index(path, "/", -1)))
+    landed = F.url_decode(F.substring_index(path, "/", -1))
+    return F.url_decode(F.replace(landed, F.lit(_END_MARK)))
 
 
 def _landed_name(name: str) -> str:
-    """Escape whatever would lead out of the folder, or make Spark take the file for a hidden one."""
-    escaped = quote(name, safe="")
+    """Escape whatever would lead out of the folder, or make Spark take the file for a hidden or compressed one."""
+    escaped = quote(name, safe="") + ("" if name.endswith(".csv") else _END_MARK)
     return f"%{ord(escaped[0]):X}{escaped[1:]}" if escaped.startswith((".", "_")) else escaped

@@ -15,10 +15,11 @@ TABLES = (ACCOUNTS, INVENTORY, PRODUCTS, TRANSACTIONS, UPLOADS)
 
 
 def expected_rows(sql: str, data_dir: str | Path) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB"}) as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for table in TABLES:
-            connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+            path = Path(data_dir, f"{table}.parquet")
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return pa.table(connection.sql(sql))
 
 

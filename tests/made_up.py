@@ -203,9 +203,10 @@ class _Hostile(Random):
             lines.insert(self.randint(0, len(lines)), extra)
         end = self.one("\n", "\r\n", "\r")
         content = self.one("", "\N{BYTE ORDER MARK}") + end.join(lines) + self.one("", end)
+        file_name = self.one("tx_{}.csv", "_a b+%20[{}]é:.csv", "../{}.csv", "{}.gz", "")
         return {
             "upload_id": number,
-            "file_name": self.one("tx_{}.csv", "_a b+%20[{}]é:.csv", "../{}.csv").format(self.randrange(6)),
+            "file_name": file_name.format(self.randrange(6)),
             "uploaded_at": utc(self.one("2024-01-10 23:59:59", "2024-01-11", "2024-01-21")),
             "content": content if self.random() < 0.9 else self.one("", " \n"),
         }

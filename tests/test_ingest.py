@@ -100,7 +100,8 @@ def test_later_files_add_columns_and_misfits_are_rescued(ingest, land):
     land("b.csv", 'id,units,price\n2,"2 ""boxes""",1.5\nthree,2.0,')
     ingest.run()
     assert ingest.tracked_schema() == {"id": "int", "units": "int", "price": "double"}
-    rows = {row.id: (row.units, row.price, json.loads(row["_rescued_data"] or "null")) for row in ingest.table.read().collect()}
+    stored = ingest.table.read().collect()
+    rows = {row.id: (row.units, row.price, json.loads(row["_rescued_data"] or "null")) for row in stored}
     assert rows == {
         1: (5, None, None),
         2: (None, 1.5, {"units": '2 "boxes"'}),

@@ -37,7 +37,8 @@ def test_the_forecast_beats_a_flat_mean(spark, extract):
             sum(if(day BETWEEN '2023-11-06' AND '2023-12-03', quantity, 0))::BIGINT
         FROM (SELECT *, transaction_ts::DATE AS day FROM sales WHERE quantity > 0 AND store_id IS NOT NULL)
         GROUP BY 1 HAVING bool_or(day BETWEEN '2023-01-01' AND '2023-12-03') ORDER BY 1"""
-    stores = result.groupby("store_id").agg({"forecast_date": "nunique", "actual_units": "sum", "baseline_units": "sum"})
+    totals = {"forecast_date": "nunique", "actual_units": "sum", "baseline_units": "sum"}
+    stores = result.groupby("store_id").agg(totals)
     assert list(stores.round(6).itertuples(name=None)) == ask(query, extract)
 
 
@@ -119,7 +120,9 @@ def test_recommendations_beat_the_best_sellers(spark, extract):
     accounts = {account: (set(past), set(later or [])) for account, past, later in ask(query, extract)}
     products = {product for past, _ in accounts.values() for product in past}
     best_sellers = sorted(products, key=lambda p: (-sum(p in past for past, _ in accounts.values()), p))
-    baseline = sum(len(later & set([p for p in best_sellers if p not in past][:10])) for past, later in accounts.values())
+    baseline = sum(
+        len(later.intersection([p for p in best_sellers if p not in past][:10])) for past, later in accounts.values()
+    )
 
     rows = recommendations.recommend_products(spark, extract).collect()
     assert sorted(row[:2] for row in rows) == [(account, rank) for account in sorted(accounts) for rank in range(1, 11)]

@@ -73,7 +73,7 @@ def test_value_in_force_among_overlapping_versions(spark, thin_slices, max_packe
         start = random.randrange(300)
         end = None if random.random() < 0.02 else start + random.choice([-1, 0, 1, 1, 2, 3, 5, 40])
         versions.append((key(), random.choice([None, *range(9)]), start, end))
-    events = [(number, random.choice([None, key(), key()]), random.choice([None, *range(-2, 350)])) for number in range(900)]
+    events = [(n, random.choice([None, key(), key()]), random.choice([None, *range(-2, 350)])) for n in range(900)]
 
     result = with_value_in_force(
         spark.createDataFrame([(n, k, hour(t)) for n, k, t in events], "n int, key string, at timestamp"),
