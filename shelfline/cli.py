@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -11,15 +11,15 @@ from pyspark.sql import SparkSession
 
 from shelfline.folders import Folder
 from shelfline.functions.dates import utc
-from shelfline.jobs import all_jobs, job_defaults, stream_jobs
+from shelfline.jobs import all_jobs, job_defaults, purpose, stream_jobs
 from shelfline.operators.rules import RuleViolation
 from shelfline.plans.dataset import SilverTable
-from shelfline.plans.transactions import audit, transaction_ingest
+from shelfline.plans.transactions import audit, transaction_ingest, transactions_table
 from shelfline.plans.update import SILVER_DATASETS, update_datasets
 from shelfline.quality.landing import preview as preview_folder
 from shelfline.session import build_session
 from shelfline.sinks.warehouse import Warehouse
-from shelfline.sources.bronze import Bronze, CatalogBronze
+from shelfline.sources.bronze import TABLE_SETTING, TABLES, TRANSACTIONS, Bronze, CatalogBronze
 
 logger = logging.getLogger(__name__)
 
@@ -29,11 +29,42 @@ _DATASETS = {dataset.name: dataset for dataset in SILVER_DATASETS}
 _READERS = {int: int, float: float, date: date.fromisoformat, datetime: utc}
 
 
+def _table_choice(text: str) -> tuple[str, str]:
+    bronze_table, _, name = text.partition("=")
+    if bronze_table not in TABLES or not name:
+        raise ArgumentTypeError(f"expected one of {', '.join(TABLES)}, then = and a table name")
+    return bronze_table, name
+
+
+# The options that commands share.
+_OPTIONS = {
+    "landing": {"help": "folder of uploaded CSV files"},
+    "data": {"help": "folder that holds the bronze tables as <name>.parquet"},
+    "table": {
+        "action": "append",
+        "type": _table_choice,
+        "help": "read one bronze table from the catalog, as in bronze_account=crm.account; may be repeated",
+    },
+    "ingested": {"action": "store_true", "help": "read the transactions that the update command has loaded"},
+    "warehouse": {"help": "folder for the tables and their progress"},
+    "database": {"default": "retail", "help": "database for the tables (default: retail)"},
+    "output": {"help": "new folder to write the result to"},
+    "max-files-per-batch": {"type": int, "help": "load a backlog of files in steps (default: at once)"},
+    "max-bytes-per-batch": {"type": int, "help": "read a backlog of bronze rows in steps (default: at once)"},
+    "quarantine": {"action": "store_true", "help": "keep dropped rows in <dataset>_quarantine"},
+    "keep-rows": {"action": "store_true", "help": "add to the old rows"},
+    "clock": {"type": utc, "help": "ISO time to stamp rows with (default: now)"},
+}
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if options.ingested and not options.warehouse:
+        parser.error("--ingested needs --warehouse")
     try:
         return options.command(options) or 0
     except RuleViolation as violation:
@@ -52,6 +83,7 @@ def update(options: Namespace) -> int:
         clock=options.clock,
         quarantine=options.quarantine,
         max_files_per_batch=options.max_files_per_batch,
+        max_bytes_per_batch=options.max_bytes_per_batch,
     )
     for outcome in outcomes:
         print(f"{outcome.table.name}: {outcome.status}")
@@ -61,8 +93,9 @@ def update(options: Namespace) -> int:
 def refresh(options: Namespace) -> None:
     """Rebuild one silver dataset from the whole of its bronze table."""
     spark = build_session()
-    silver = SilverTable(_DATASETS[options.dataset], _warehouse(spark, options))
-    silver.run(_bronze(spark, options), options.clock, full_refresh=True)
+    silver = SilverTable(_DATASETS[options.dataset], _warehouse(spark, options), quarantine=options.quarantine)
+    bronze = _bronze(spark, options)
+    silver.run(bronze, options.clock, full_refresh=True, max_bytes_per_batch=options.max_bytes_per_batch)
     silver.rule_counts().show(truncate=False)
 
 
@@ -87,57 +120,53 @@ def stream(options: Namespace) -> None:
     """Let a streaming job work off what is new in its bronze tables, and stop."""
     spark = build_session()
     job = stream_jobs()[options.job](_warehouse(spark, options))
-    limits = {"maxBytesPerTrigger": options.max_bytes_per_batch} if options.max_bytes_per_batch else {}
-    job.update(_bronze(spark, options), **limits)
+    job.update(_bronze(spark, options), options.max_bytes_per_batch)
     print(f"{job.table.name}: completed")
 
 
 def jobs(options: Namespace) -> None:
     """List the jobs that the run command knows."""
     for name, job in all_jobs().items():
-        print(f"{name}: {job.__doc__.splitlines()[0]}")
+        print(f"{name}: {purpose(job)}")
 
 
 def run(options: Namespace) -> None:
-    """Run one job on a folder of bronze tables, and show its result or write it as Parquet."""
-    job = all_jobs()[options.job]
+    """Run one job, and write its result to a folder or to the warehouse table report_<job>, or else show it."""
+    spark, job = build_session(), all_jobs()[options.job]
+    _choose_tables(spark, options)
     parameters = {name: value for name, value in vars(options).items() if name in job_defaults(job)}
-    result = job(build_session(), options.data, **parameters)
+    result = job(spark, options.data, **parameters)
     if options.output:
         result.write.parquet(options.output)
+    elif options.warehouse:
+        _warehouse(spark, options).publish(f"report_{options.job}", result, purpose(job))
     else:
         result.show(truncate=False)
 
 
 def _parser() -> ArgumentParser:
-    landing, loading, source, target, clock = (ArgumentParser(add_help=False) for _ in range(5))
-    landing.add_argument("--landing", required=True, help="folder of uploaded CSV files")
-    loading.add_argument("--max-files-per-batch", type=int, help="load a backlog in steps (default: at once)")
-    bronze = source.add_mutually_exclusive_group(required=True)
-    bronze.add_argument("--bronze", help="folder that holds the bronze tables as <name>.parquet")
-    bronze.add_argument("--bronze-database", help="database that holds the bronze tables")
-    target.add_argument("--warehouse", required=True, help="folder for the tables and their progress")
-    target.add_argument("--database", default="retail", help="database for the tables (default: retail)")
-    clock.add_argument("--clock", type=utc, help="ISO time to stamp rows with (default: now)")
-
     parser = ArgumentParser(prog="shelfline", description=__doc__)
+    parser.set_defaults(ingested=False)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Callable[[Namespace], int | None], *parents: ArgumentParser) -> ArgumentParser:
-        about = command.__doc__
-        added = commands.add_parser(command.__name__, parents=parents, help=about, description=about)
+    def add(command: Callable[[Namespace], int | None], options: str = "") -> ArgumentParser:
+        added = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
+        _add_options(added, options, required=("landing", "warehouse"))
         return added
 
-    updating = add(update, landing, loading, source, target, clock)
-    updating.add_argument("--quarantine", action="store_true", help="keep dropped rows in <dataset>_quarantine")
-    add(refresh, source, target, clock).add_argument("dataset", choices=_DATASETS)
-    reprocessing = add(reprocess, landing, loading, target, clock)
-    reprocessing.add_argument("--keep-rows", action="store_true", help="add to the old rows")
-    add(preview, landing)
-    streaming = add(stream, source, target)
+    from_bronze = "table max-bytes-per-batch warehouse database"
+    updating = add(update, f"landing max-files-per-batch {from_bronze} quarantine clock")
+    refreshing = add(refresh, f"{from_bronze} quarantine clock")
+    refreshing.add_argument("dataset", choices=_DATASETS)
+    streaming = add(stream, f"{from_bronze} ingested")
     streaming.add_argument("job", choices=stream_jobs())
-    streaming.add_argument("--max-bytes-per-batch", type=int, help="work off a backlog in steps (default: at once)")
+    for command in (updating, refreshing, streaming):
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--bronze", **_OPTIONS["data"])
+        source.add_argument("--bronze-database", help="database that holds the bronze tables")
+    add(reprocess, "landing max-files-per-batch warehouse database keep-rows clock")
+    add(preview, "landing")
     add(jobs)
     _add_job_commands(add(run))
     return parser
@@ -147,15 +176,19 @@ def _add_job_commands(parser: ArgumentParser) -> None:
     """One subcommand per job, with an option for each of its plain parameters."""
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in all_jobs().items():
-        command = commands.add_parser(name, description=job.__doc__, formatter_class=ArgumentDefaultsHelpFormatter)
-        command.add_argument("--data", required=True, help="folder that holds the bronze tables as <name>.parquet")
-        command.add_argument("--output", help="new folder to write the result to")
+        command = commands.add_parser(name, description=job.__doc__)
+        _add_options(command, "data table ingested output warehouse database", required=("data",))
         # A scheduler must see a broken fail rule as a failure, not as an empty result.
         command.set_defaults(strict=True)
         for parameter, default in job_defaults(job).items():
             if type(default) in _READERS:
-                option = f"--{parameter.replace('_', '-')}"
-                command.add_argument(option, type=_READERS[type(default)], default=default, help=type(default).__name__)
+                option, reader = f"--{parameter.replace('_', '-')}", _READERS[type(default)]
+                command.add_argument(option, type=reader, default=default, help=f"default: {default}")
+
+
+def _add_options(parser: ArgumentParser, names: str, required: Sequence[str]) -> None:
+    for name in names.split():
+        parser.add_argument(f"--{name}", required=name in required, **_OPTIONS[name])
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
@@ -163,4 +196,16 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 
 def _bronze(spark: SparkSession, options: Namespace) -> Bronze:
+    _choose_tables(spark, options)
     return Bronze(spark, options.bronze) if options.bronze else CatalogBronze(spark, options.bronze_database)
+
+
+def _choose_tables(spark: SparkSession, options: Namespace) -> None:
+    """Tell the session which bronze tables to read from the catalog."""
+    names = dict(options.table or ())
+    if options.ingested:
+        table = transactions_table(_warehouse(spark, options))
+        table.register()
+        names[TRANSACTIONS] = table.name
+    for bronze_table, name in names.items():
+        spark.conf.set(TABLE_SETTING + bronze_table, name)

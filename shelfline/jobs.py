@@ -26,6 +26,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def purpose(job: Job | type[StreamJob]) -> str:
+    """What a job is for, in one line."""
+    return job.__doc__.splitlines()[0]
+
+
 def job_defaults(job: Job) -> dict[str, Any]:
     """A job's further parameters, with their defaults."""
     return {parameter.name: parameter.default for parameter in list(inspect.signature(job).parameters.values())[2:]}

@@ -82,6 +82,11 @@ class RuleSet:
                 return RuleViolation(rule, counts[f"broken_{i}"])
         return None
 
+    def summary(self, counts: Mapping[str, int]) -> str:
+        """The values of ``counters`` as a line for the log."""
+        broken = {rule.name: counts[f"broken_{i}"] for i, rule in enumerate(self) if counts[f"broken_{i}"]}
+        return f"{counts['checked']} rows checked, {counts['dropped']} dropped, rules broken: {broken or 'none'}"
+
     def tabulate(self, counts: DataFrame) -> DataFrame:
         """Turn a row of ``counters`` into one row per rule."""
         lines = [f"{sql_string(rule.name)}, '{rule.action}', broken_{i}" for i, rule in enumerate(self)]

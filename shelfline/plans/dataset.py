@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from shelfline.streaming.runner import drain
 logger = logging.getLogger(__name__)
 
 PROCESSED_AT = "silver_processed_at"
+BROKEN_RULES = "broken_rules"
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class Dataset:
         """The raw input rows that break a drop or fail rule, with those rules in ``broken_rules``."""
         inputs = self.inputs(bronze).withColumn("_raw", F.struct("*"))
         rows = self._finish(inputs, clock, keep=["_raw"]).where(~self.rules.accepts())
-        return rows.select("_raw.*", self.rules.rejection_reasons().alias("broken_rules"))
+        return rows.select("_raw.*", self.rules.rejection_reasons().alias(BROKEN_RULES))
 
     def arrange(self, bronze: DataFrame) -> DataFrame:
         """The input rows, partitioned as the files of the table should be."""
@@ -71,69 +73,86 @@ class SilverTable:
     A write that meets a broken fail rule raises ``RuleViolation`` and publishes none of its rows.
     """
 
-    def __init__(
-        self, dataset: Dataset, warehouse: Warehouse, name: str | None = None, quarantine: bool = False
-    ):
+    def __init__(self, dataset: Dataset, warehouse: Warehouse, name: str | None = None, quarantine: bool = False):
         name = name or dataset.name
         self.dataset = dataset
         self.table = warehouse.table(name, dataset.comment)
         self.quality = warehouse.table(f"{name}_quality", f"Rule counts of each write to {name}")
-        self.quarantine = warehouse.table(f"{name}_quarantine", f"Rows kept out of {name}")
-        self._keeps_rejected = quarantine
+        self.quarantine = warehouse.table(f"{name}_quarantine", f"Rows kept out of {name}") if quarantine else None
 
     def read(self) -> DataFrame:
         """The published silver rows."""
         return self.table.read()
 
-    def run(self, bronze: Bronze, clock: datetime | None = None, full_refresh: bool = False) -> None:
+    def run(
+        self,
+        bronze: Bronze,
+        clock: datetime | None = None,
+        full_refresh: bool = False,
+        max_bytes_per_batch: int | None = None,
+    ) -> None:
         """Bring the table up to date from its bronze table, in the way that the dataset declares."""
-        if not self.dataset.streamed:
-            self.refresh(bronze.read(self.dataset.source), clock)
-        elif full_refresh:
-            self.full_refresh(bronze.stream(self.dataset.source), clock)
+        if self.dataset.streamed:
+            apply = self.full_refresh if full_refresh else self.update
+            apply(bronze.stream(self.dataset.source, max_bytes_per_batch), clock)
         else:
-            self.update(bronze.stream(self.dataset.source), clock)
+            self.refresh(bronze.read(self.dataset.source), clock)
 
     def update(self, bronze: DataFrame, clock: datetime | None = None) -> None:
         """Append what is new in a bronze stream. Unless the stream bounds its batches, that is one write."""
-        self._append_stream(bronze, self.table, clock)
+        self._append_stream(bronze, self.table, self.quarantine, clock)
 
     def full_refresh(self, bronze: DataFrame, clock: datetime | None = None) -> None:
         """Rebuild the table from the start of a bronze stream. Later updates continue from there.
 
         An update only appends, so this is what removes versions that were closed after they were read.
         """
-        with self.table.rebuild() as draft:
-            self._append_stream(bronze, draft, clock)
+        with self._drafts() as (draft, quarantine):
+            self._append_stream(bronze, draft, quarantine, clock)
 
     def refresh(self, bronze: DataFrame, clock: datetime | None = None) -> None:
         """Replace the contents from a bronze table read whole, as for a materialized view."""
         self.table.create(self.dataset.schema)
-        with self.table.rebuild() as draft:
-            self._write(bronze, draft, draft.progress().name, clock)
+        with self._drafts() as (draft, quarantine):
+            self._write(bronze, draft, quarantine, draft.progress().name, clock)
 
     def rule_counts(self) -> DataFrame:
         """Passes and violations per rule, summed over the writes that make up the present contents."""
         present = F.col("published") & F.col("batch").startswith(self.table.progress().name)
         return add_up_reports(self.quality.read().where(present))
 
-    def _append_stream(self, bronze: DataFrame, target: Table, clock: datetime | None) -> None:
+    @contextmanager
+    def _drafts(self) -> Iterator[tuple[Table, Table | None]]:
+        """The quarantine is rebuilt along with the table, so that repaired rows leave it and none repeats."""
+        with self.table.rebuild() as draft, self.quarantine.rebuild() if self.quarantine else nullcontext() as rejects:
+            yield draft, rejects
+
+    def _append_stream(
+        self, bronze: DataFrame, target: Table, quarantine: Table | None, clock: datetime | None
+    ) -> None:
         target.create(self.dataset.schema)
+        if quarantine:
+            quarantine.create({**dict(bronze.dtypes), BROKEN_RULES: "string"})
         # Filtering the stream, not its batches, lets the filter reach the scan.
         inputs = self.dataset.inputs(bronze)
-        drain(inputs, target.progress(), lambda rows, batch: self._write(rows, target, batch, clock))
+        drain(inputs, target.progress(), lambda rows, batch: self._write(rows, target, quarantine, batch, clock))
 
-    def _write(self, bronze: DataFrame, target: Table, batch: str, clock: datetime | None) -> None:
+    def _write(
+        self, bronze: DataFrame, target: Table, quarantine: Table | None, batch: str, clock: datetime | None
+    ) -> None:
         """The silver rows are published last, so once they are there the whole batch is done."""
         if target.has_batch(batch):
             return
+        # One time for both tables, so that a rule about the clock sends each row to exactly one of them.
+        clock = clock or datetime.now(UTC)
         staged, counts = self._stage(bronze, target, clock)
+        logger.info("%s: %s", self.table.name, self.dataset.rules.summary(counts))
         violation = self.dataset.rules.violation(counts)
         self._store_counts(counts, batch, published=violation is None)
         if violation:
             raise violation
-        if self._keeps_rejected:
-            self.quarantine.append(self.dataset.rejected(bronze, clock), batch)
+        if quarantine:
+            quarantine.append(self.dataset.rejected(bronze, clock), batch)
         target.append(staged, batch)
 
     def _stage(self, bronze: DataFrame, target: Table, clock: datetime | None) -> tuple[Staged, Mapping[str, int]]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.folders import Folder
+from shelfline.sinks.table import Table
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.bronze import EXTRACTED_AT, TRANSACTIONS, UPLOADS, Bronze
 from shelfline.sources.uploads import new_landing_folder, uploaded_name
@@ -32,12 +33,16 @@ EXPECTED_COLUMNS = {
 DECLARED_COLUMNS = {**EXPECTED_COLUMNS, "coupon_code": "string", "loyalty_points": "int", "note": "string"}
 
 
+def transactions_table(warehouse: Warehouse, name: str = "transactions") -> Table:
+    """The bronze table that the ingest loads."""
+    return warehouse.table(name, "Sold lines as uploaded, with rescued values, load time and source file")
+
+
 def transaction_ingest(
     landing: Folder, warehouse: Warehouse, name: str = "transactions", max_files_per_batch: int | None = None
 ) -> CsvIngest:
     """The ingest of a landing folder into the bronze table ``name``."""
-    table = warehouse.table(name, "Sold lines as uploaded, with rescued values, load time and source file")
-    return CsvIngest(landing, table, DECLARED_COLUMNS, max_files_per_batch)
+    return CsvIngest(landing, transactions_table(warehouse, name), DECLARED_COLUMNS, max_files_per_batch)
 
 
 def audit(transactions: DataFrame) -> DataFrame:

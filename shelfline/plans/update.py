@@ -24,8 +24,8 @@ from shelfline.plans.transactions import transaction_ingest
 from shelfline.sinks.table import Table
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.bronze import EXTRACTED_AT, UPLOADS, Bronze
-from shelfline.sources.csv_files import file_shapes
-from shelfline.sources.uploads import new_landing_folder
+from shelfline.sources.csv_files import count_records
+from shelfline.sources.uploads import latest_uploads, new_landing_folder
 
 logger = logging.getLogger(__name__)
 
@@ -53,18 +53,21 @@ def update_datasets(
     clock: datetime | None = None,
     quarantine: bool = False,
     max_files_per_batch: int | None = None,
+    max_bytes_per_batch: int | None = None,
 ) -> list[Outcome]:
     """Update the four datasets side by side. Repeating the call without new input adds no rows.
 
     The datasets do not depend on each other, so a failure is logged and returned, not raised. A table is
     named after its dataset (transactions, accounts, inventory, products) unless ``table_names`` says so.
+    The two limits divide a backlog into batches: landing files by their number, bronze tables by their size.
     """
     names = table_names or {}
     ingest = transaction_ingest(landing, warehouse, names.get("transactions", "transactions"), max_files_per_batch)
     updates = [("transactions", ingest.table, partial(ingest.run, clock))]
     for dataset in SILVER_DATASETS:
         silver = SilverTable(dataset, warehouse, names.get(dataset.name), quarantine)
-        updates.append((dataset.name, silver.table, partial(silver.run, bronze, clock)))
+        run = partial(silver.run, bronze, clock, max_bytes_per_batch=max_bytes_per_batch)
+        updates.append((dataset.name, silver.table, run))
     with ThreadPoolExecutor() as pool:
         # The threads inherit the caller's job group and scheduler pool.
         runs = [pool.submit(inheritable_thread_target(warehouse.spark)(_attempt), *update) for update in updates]
@@ -77,11 +80,12 @@ def update_all_datasets(spark: SparkSession, data_dir: str, clock: datetime = EX
     The second call finds nothing new, so the stored counts show that the job is safe to repeat.
     """
     bronze, warehouse = Bronze(spark, data_dir), Warehouse.scratch(spark)
-    landing = new_landing_folder(bronze.read(UPLOADS))
+    uploads = bronze.read(UPLOADS)
+    landing = new_landing_folder(uploads)
     update_datasets(landing, bronze, warehouse, clock=clock)
     outcomes = update_datasets(landing, bronze, warehouse, clock=clock)
 
-    source_rows = {"transactions": file_shapes(landing).agg(total("total_records"))}
+    source_rows = {"transactions": latest_uploads(uploads).agg(total(count_records(F.col("content"))))}
     for dataset in SILVER_DATASETS:
         source_rows[dataset.name] = dataset.inputs(bronze.read(dataset.source)).agg(F.count("*"))
     lines = {

@@ -13,7 +13,7 @@ from shelfline.plans.transactions import EXPECTED_COLUMNS
 from shelfline.scratch import store
 from shelfline.sources.bronze import UPLOADS, Bronze
 from shelfline.sources.column_types import infer_types
-from shelfline.sources.csv_files import CsvFiles, count_records, file_shapes, read_lines
+from shelfline.sources.csv_files import count_records, read_files
 from shelfline.sources.uploads import latest_uploads, new_landing_folder, uploaded_name
 
 logger = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ def preview(
     landing: Folder, columns: list[str] | None = None, records: int = PREVIEW_RECORDS
 ) -> tuple[DataFrame, dict[str, str]]:
     """Any few records as raw text, and the type that each column of the whole folder would be given."""
-    files = CsvFiles(read_lines(landing))
+    files = read_files(landing)
     types = infer_types(files, files.column_names())
     rows, texts = files.values(columns or list(types))
     sample = rows.select(*(text.alias(name) for name, text in texts.items()), "source_file").limit(records)
@@ -73,7 +73,7 @@ def preview_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each header layout among the uploads: when it appeared, how it differs, and its ragged records."""
     uploads = Bronze(spark, data_dir).read(UPLOADS)
-    shapes = file_shapes(new_landing_folder(uploads)).withColumn("file_name", uploaded_name("source_file"))
+    shapes = read_files(new_landing_folder(uploads)).shapes().withColumn("file_name", uploaded_name("source_file"))
     # A file without a single line is known only from its upload.
     files = latest_uploads(uploads).join(shapes, "file_name", "left")
     names, expected = F.coalesce("names", F.array()), F.lit(list(EXPECTED_COLUMNS))

@@ -29,7 +29,7 @@ def dimension_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, warehouse = Bronze(spark, data_dir), Warehouse.scratch(spark)
 
     def quarantine(dataset: Dataset, id_column: str, name_column: str) -> DataFrame:
-        table = SilverTable(dataset, warehouse).quarantine
+        table = SilverTable(dataset, warehouse, quarantine=True).quarantine
         table.replace(dataset.rejected(bronze.read(dataset.source), EXTRACTED_AT))
         fail_rules = [rule.name for rule in dataset.rules if rule.action == Action.FAIL]
         return table.read().select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark import cloudpickle
@@ -55,11 +56,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bytes_per_task(spark: SparkSession) -> int:
+    """How much input a task reads at most."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get("spark.sql.files.maxPartitionBytes").lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def _tuning(spark: SparkSession) -> dict[str, str]:
     cores = spark.sparkContext.defaultParallelism
     return {
         # The default timestamp encoding has no Parquet statistics, so time filters could skip nothing.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # By default a join partition is split at five times the median, which is too late if there are few.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+        # The JVM never compiles a longer method, and the cleaning of a wide table would fill one.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         # Landing files are many and small: list and read hundreds of them per task.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, shuffle_partitions(spark))),
         "spark.sql.files.openCostInBytes": "256k",

@@ -81,18 +81,18 @@ class Table:
     def create(self, schema: Schema) -> None:
         """Make sure that the table exists, with at least these columns."""
         SavedSchema(self._version() / "_schema").widen(schema)
-        self._register()
+        self.register()
 
     def read(self) -> DataFrame:
         """The rows published so far."""
         if self.name is None:
             return self.spark.read.schema(ddl(self.schema())).parquet(self._version().uri, recursiveFileLookup=True)
-        self._register()
+        self.register()
         return self.spark.table(self.name)
 
     def read_stream(self, **options: object) -> DataFrame:
         """The rows appended since a stream's last run. A replaced table needs a new stream."""
-        self._register()
+        self.register()
         return self.spark.readStream.options(**ANY_FILE_AGE, **options).table(self.name)
 
     def batches(self) -> list[Folder]:
@@ -118,7 +118,7 @@ class Table:
         version = self._version()
         SavedSchema(version / "_schema").widen(staged.schema)
         staged.folder.move_to(version / f"{version.count(_NUMBERED):06d}.{batch or 'rows'}")
-        self._register()
+        self.register()
 
     def replace(self, rows: DataFrame | Staged, batch: str | None = None) -> None:
         """Make these rows the whole contents."""
@@ -132,7 +132,7 @@ class Table:
         yield draft
         number = int((self.location.last(f"v{_NUMBERED}") or "v0")[1:]) + 1
         draft._version().create().move_to(self.location / f"v{number:06d}")
-        self._register()
+        self.register()
 
     def drop(self) -> None:
         """Retire the table's name, rows and progress. A missing table is no error."""
@@ -159,14 +159,8 @@ class Table:
         """Earlier versions, which a retention policy may remove once their readers have finished."""
         return [self.location / name for name in self.location.names(f"v{_NUMBERED}")[:-1]]
 
-    def _new_staging_folder(self) -> Folder:
-        return (self.location / "_staging").create_temporary(uuid.uuid4().hex)
-
-    def _version(self) -> Folder:
-        return self.location / (self.location.last(f"v{_NUMBERED}") or "v000001")
-
-    def _register(self) -> None:
-        """Point the catalog at the current version and its columns."""
+    def register(self) -> None:
+        """Point the catalog at the current version and its columns. Reads and writes do this by themselves."""
         if self.name is None:
             return
         version = self._version()
@@ -178,6 +172,12 @@ class Table:
             self._registered = (version.uri, schema)
         self.spark.catalog.refreshTable(self.name)
 
+    def _new_staging_folder(self) -> Folder:
+        return (self.location / "_staging").create_temporary(uuid.uuid4().hex)
+
+    def _version(self) -> Folder:
+        return self.location / (self.location.last(f"v{_NUMBERED}") or "v000001")
+
     def _update_catalog(self, location: str, schema: Schema) -> None:
         spark, columns = self.spark, list(schema.items())
         known = spark.table(self.name).dtypes if spark.catalog.tableExists(self.name) else []

@@ -15,6 +15,10 @@ INVENTORY = "bronze_inventory"
 PRODUCTS = "bronze_product_catalog"
 TRANSACTIONS = "bronze_transactions"
 UPLOADS = "transaction_files"
+TABLES = (ACCOUNTS, INVENTORY, PRODUCTS, TRANSACTIONS, UPLOADS)
+
+# Followed by one of those names, the session setting that says which catalog table to read in its place.
+TABLE_SETTING = "spark.shelfline.table."
 
 # When the tables were extracted. It is the default clock of jobs on an extract, so that results repeat.
 EXTRACTED_AT = utc("2024-02-01 12:00")
@@ -24,22 +28,35 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 class Bronze:
-    """Tables stored in one folder as ``<name>.parquet``, each a file or a folder of files."""
+    """Tables stored in one folder as ``<name>.parquet``, each a file or a folder of files.
+
+    Any of them can come from the catalog instead: ``spark.shelfline.table.bronze_account=crm.account``.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = configure(spark)
         self.location = str(location).rstrip("/")
 
+    def catalog_name(self, table: str) -> str | None:
+        """The table's name in the catalog, or None if it is read from the folder."""
+        return self.spark.conf.get(TABLE_SETTING + table, None)
+
     def read(self, table: str) -> DataFrame:
         """The table's present contents."""
-        return self.spark.read.parquet(f"{self.location}/{table}.parquet")
-
-    def stream(self, table: str, **options: object) -> DataFrame:
-        """The rows appended since a stream's last run. ``maxBytesPerTrigger`` bounds its batches."""
+        name, reader = self.catalog_name(table), self.spark.read
+        return reader.table(name) if name else reader.parquet(f"{self.location}/{table}.parquet")
+
+    def stream(
+        self, table: str, max_bytes_per_batch: int | None = None, max_files_per_batch: int | None = None
+    ) -> DataFrame:
+        """The rows appended since a stream's last run, in one batch unless one of the two limits is given."""
+        limits = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFilesPerTrigger": max_files_per_batch}
+        options = ANY_FILE_AGE | {option: limit for option, limit in limits.items() if limit}
+        name, reader = self.catalog_name(table), self.spark.readStream.options(**options)
+        if name:
+            return reader.table(name)
         # A file stream rejects the path of a single file, but not a glob that matches it.
-        glob = f"{self.location}/{{{table}.parquet}}"
-        reader = self.spark.readStream.schema(self.read(table).schema)
-        return reader.options(**ANY_FILE_AGE, **options).parquet(glob)
+        return reader.schema(self.read(table).schema).parquet(f"{self.location}/{{{table}.parquet}}")
 
     def backfill(self, table: str, *columns: str) -> Iterator[DataFrame]:
         """Feed a whole table to a streaming job in several batches: run the job on each stream yielded.
@@ -49,7 +66,7 @@ class Bronze:
         rows = self.read(table).select(*columns or "*")
         files_per_batch = len(rows.inputFiles()) // INSTALMENTS
         if files_per_batch:
-            yield self.stream(table, maxFilesPerTrigger=files_per_batch).select(*rows.columns)
+            yield self.stream(table, max_files_per_batch=files_per_batch).select(*rows.columns)
         else:
             yield from in_instalments(rows)
 
@@ -57,8 +74,5 @@ class Bronze:
 class CatalogBronze(Bronze):
     """Tables of the catalog, where ``location`` is the name of their database."""
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.table(f"{self.location}.{table}")
-
-    def stream(self, table: str, **options: object) -> DataFrame:
-        return self.spark.readStream.options(**ANY_FILE_AGE, **options).table(f"{self.location}.{table}")
+    def catalog_name(self, table: str) -> str:
+        return super().catalog_name(table) or f"{self.location}.{table}"

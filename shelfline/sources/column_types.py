@@ -42,8 +42,10 @@ def infer_types(files: CsvFiles, names: Sequence[str]) -> dict[str, str]:
         return {}
     records, texts = files.values(names)
     values = records.select(F.posexplode(F.array(*texts.values())).alias("column", "text")).dropna()
+    # Most values are plain text, which one match settles.
+    plain = F.when(~matches_whole("text", "|".join(SPELLINGS.values())), "string")
     fits = [F.when(parse(F.col("text"), data_type).isNotNull(), data_type) for data_type in SPELLINGS]
-    seen = values.select("column", F.coalesce(*fits, F.lit("string")).alias("type")).distinct().collect()
+    seen = values.select("column", F.coalesce(plain, *fits, F.lit("string")).alias("type")).distinct().collect()
     return {name: _common_type({row.type for row in seen if row.column == i}) for i, name in enumerate(names)}
 
 

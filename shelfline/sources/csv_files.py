@@ -1,8 +1,9 @@
 """CSV files whose headers differ from file to file.
 
 Spark's CSV reader binds fields by position under one header, so a reordered file silently swaps values.
-Here the files are read as lines, which keeps large ones splittable, and each line is joined to the header
-of its own file. The plan is the same for any number of files and header layouts.
+Here each line gets the header of its own file, in a plan that is the same for any number of header layouts.
+A small file is read as one row, header included, which spares it the line reader's high cost per file. A large
+one is read as lines, so that many tasks share it, and those are joined to its header.
 
 The format: one record per line; lines that are empty or all spaces don't count; the first line is the
 header; a field may stand in double quotes, with a quote inside doubled; an empty field is null.
@@ -10,34 +11,46 @@ header; a field may stand in double quotes, with a quote inside doubled; an empt
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.folders import Folder
-from shelfline.functions.numbers import total
 from shelfline.functions.text import strip
 from shelfline.scratch import store
-from shelfline.session import configure
+from shelfline.session import bytes_per_task, configure
 from shelfline.sources.bronze import ANY_FILE_AGE
 
+# A file is small if this many of its size fit into one task's input, so up to 4 MB by default.
+SMALL_FILES_PER_TASK = 32
+
+# The columns of Spark's binary file source, which a stream has to declare.
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+# The name endings by which Spark's line reader knows a file to be compressed.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
 # Possessive quantifiers keep the matching linear, and off the stack, for fields of any length.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _FIELD = rf",((?:{_QUOTED})?[^,]*+)"
+_BEFORE_HEADER = r"\A﻿?+(?: *+[\r\n])*+"
 
 
-def stream_lines(landing: Folder, max_files_per_batch: int | None = None) -> DataFrame:
-    """The lines of files whose path no earlier run has seen. A rewritten file is not read again."""
-    reader = landing.spark.readStream.options(**ANY_FILE_AGE)
+def stream_files(landing: Folder, max_files_per_batch: int | None = None) -> DataFrame:
+    """The files whose path no earlier run has seen. A rewritten file is not read again."""
+    reader = landing.spark.readStream.schema(_BINARY_FILE).options(**ANY_FILE_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _located(reader.text(landing.uri, recursiveFileLookup=True))
+    return _small_or_large(reader.load(landing.uri, "binaryFile", recursiveFileLookup=True))
 
 
-def read_lines(landing: Folder) -> DataFrame:
-    """The lines of all files that are in the folder now."""
-    return _located(configure(landing.spark).read.text(landing.uri, recursiveFileLookup=True))
+def read_files(landing: Folder) -> CsvFiles:
+    """All files that are in the folder now."""
+    reader = configure(landing.spark).read
+    return CsvFiles(_small_or_large(reader.load(landing.uri, "binaryFile", recursiveFileLookup=True)))
 
 
 def split_fields(line: Column) -> Column:
@@ -53,82 +66,105 @@ def split_fields(line: Column) -> Column:
 
 def count_records(content: Column) -> Column:
     """The number of records in the text of a whole file."""
-    lines = F.regexp_count(F.regexp_replace(content, r"\A\uFEFF", ""), F.lit(r"[^ \r\n][^\r\n]*+"))
+    lines = F.regexp_count(F.regexp_replace(content, r"\A﻿", ""), F.lit(r"[^ \r\n][^\r\n]*+"))
     return F.greatest(lines - 1, F.lit(0)).cast("long")
 
 
-def file_shapes(landing: Folder) -> DataFrame:
-    """Per file with a header: its ``names``, its records, and how many have too few or too many fields."""
-    by_width = (
-        _numbered(read_lines(landing))
-        .groupBy("source_file", F.size(split_fields(F.col("line"))).alias("width"))
-        .agg(F.count("*").alias("lines"), _first_line().alias("first"))
-    )
-    with_header = by_width.withColumn("first", F.min("first").over(Window.partitionBy("source_file")))
-    width, expected = F.col("width"), F.size("names")
-    return (
-        with_header.withColumn("names", _header_names(F.col("first.line")))
-        .groupBy("source_file", "names")
-        .agg(
-            (F.sum("lines") - 1).alias("total_records"),
-            total(F.when(width < expected, F.col("lines"))).alias("short_records"),
-            total(F.when(width > expected, F.col("lines"))).alias("long_records"),
-        )
-    )
-
-
 class CsvFiles:
-    """The headers and records of a set of files.
-
-    The lines are read twice, to find the headers and then the records. They keep their ids in between, because
-    a batch of a stream has fixed partitions, and a configured session always splits the same files alike.
-    """
-
-    def __init__(self, lines: DataFrame):
-        """``lines`` is a batch of ``stream_lines``, or all of ``read_lines``."""
-        self._lines = _numbered(lines)
-        first_lines = self._lines.groupBy("source_file").agg(_first_line().alias("first"))
-        self._headers = store(
-            first_lines.select(
-                "source_file",
-                F.col("first.line_id").alias("header_id"),
-                _header_names(F.col("first.line")).alias("names"),
-            )
-        )
+    """The headers and records of a set of files, such as a batch of ``stream_files``."""
+
+    def __init__(self, files: DataFrame):
+        small = _SmallFiles(files)
+        self._parts: list[_SmallFiles | _LargeFiles] = [small]
+        # One pass finds both the column names of the small files and the paths of the large ones.
+        found = _leftmost_positions(small.headers, "large_file").collect()
+        large_files = [row.large_file for row in found if row.large_file]
+        if large_files:
+            large = _LargeFiles(files.sparkSession, large_files)
+            self._parts.append(large)
+            found += _leftmost_positions(large.headers).collect()
+        self._columns = sorted((row.position, row.name) for row in found if row.name is not None)
 
     def column_names(self) -> list[str]:
         """All header names, in the order of their leftmost appearance."""
-        named = self._headers.select(F.posexplode("names").alias("position", "name"))
-        columns = named.groupBy("name").agg(F.min("position").alias("position")).collect()
-        return [column.name for column in sorted(columns, key=lambda column: (column.position, column.name))]
+        return list(dict.fromkeys(name for _, name in self._columns))
 
     def values(self, names: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
         """The records, and for each name the column that holds its text. Of equal names the first counts."""
-        # Names are looked up once per file, not once per record.
         positions = {f"at_{i}": F.array_position("names", name).cast("int") for i, name in enumerate(names)}
         texts = [f"nullif(get(fields, at_{i} - 1), '') AS text_{i}" for i in range(len(names))]
-        records = (
-            self._lines.join(self._headers.withColumns(positions), "source_file")
-            .where("line_id != header_id")
-            .withColumn("fields", split_fields(F.col("line")))
-            .selectExpr("source_file", *texts)
-        )
+        records = self._lines(positions).where("NOT is_header").selectExpr("source_file", *texts)
         return records, {name: F.col(f"text_{i}") for i, name in enumerate(names)}
 
+    def shapes(self) -> DataFrame:
+        """Per file with a header: its ``names``, its records, and how many have too few or too many fields."""
+        is_header, surplus = F.col("is_header"), F.size("fields") - F.size("names")
+        counted = {"total_records": ~is_header, "short_records": surplus < 0, "long_records": surplus > 0}
+        return (
+            self._lines({"names": F.col("names")})
+            .groupBy("source_file", F.when(is_header, F.col("names")).alias("header"))
+            .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+            .groupBy("source_file")
+            .agg(F.max("header").alias("names"), *(F.sum(name).alias(name) for name in counted))
+        )
+
+    def _lines(self, per_file: Mapping[str, Column]) -> DataFrame:
+        """(source_file, is_header, fields), and columns that are computed once per file from its ``names``."""
+        lines = (part.lines(per_file).select("source_file", "is_header", "line", *per_file) for part in self._parts)
+        return reduce(DataFrame.union, lines).withColumn("fields", split_fields(F.col("line")))
+
+
+class _SmallFiles:
+    def __init__(self, files: DataFrame):
+        header = F.regexp_extract("text", rf"{_BEFORE_HEADER}( *+[^\r\n]++)", 1)
+        with_header = files.withColumn("header", F.nullif(header, F.lit("")))
+        self.headers = with_header.withColumn("names", _header_names(F.col("header")))
+
+    def lines(self, per_file: Mapping[str, Column]) -> DataFrame:
+        from_header = F.replace(F.regexp_replace("text", _BEFORE_HEADER, ""), F.lit("\r"), F.lit("\n"))
+        lines = F.posexplode(F.split(from_header, "\n")).alias("number", "line")
+        numbered = self.headers.withColumns(per_file).select("source_file", *per_file, lines)
+        return numbered.where(F.trim("line") != "").withColumn("is_header", F.col("number") == 0)
+
+
+class _LargeFiles:
+    """The lines are read twice. They keep their ids, as a configured session always splits the same files alike."""
+
+    def __init__(self, spark: SparkSession, paths: Sequence[str]):
+        not_as_globs = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        self._lines = (
+            spark.read.text(not_as_globs)
+            .selectExpr(
+                "value AS line",
+                "_metadata.file_path AS source_file",
+                "_metadata.file_block_start AS split_start",
+                "monotonically_increasing_id() AS line_id",
+            )
+            .where(F.trim("line") != "")
+        )
+        first = F.min(F.struct("split_start", "line_id", "line"))
+        headers = self._lines.groupBy("source_file").agg(first.alias("first"))
+        names = _header_names(F.col("first.line")).alias("names")
+        self.headers = store(headers.select("source_file", F.col("first.line_id").alias("header_id"), names))
 
-def _located(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "value AS line", "_metadata.file_path AS source_file", "_metadata.file_block_start AS split_start"
-    )
+    def lines(self, per_file: Mapping[str, Column]) -> DataFrame:
+        lines = self._lines.join(self.headers.withColumns(per_file), "source_file")
+        return lines.withColumn("is_header", F.col("line_id") == F.col("header_id"))
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """The lines that count, with ids that rise along each split of a file."""
-    return lines.withColumn("line_id", F.monotonically_increasing_id()).where(F.trim("line") != "")
+def _small_or_large(files: DataFrame) -> DataFrame:
+    """A row per file: ``source_file`` and ``text`` if it is small, and else only its path as ``large_file``."""
+    limit = bytes_per_task(files.sparkSession) // SMALL_FILES_PER_TASK
+    files = files.select("path", "content", "_metadata.file_path", "_metadata.file_size")
+    is_small = (F.col("file_size") <= limit) & ~F.col("file_path").rlike(_COMPRESSED)
+    # Two scans of one listing, so that the one for large files never opens them.
+    small = files.where(is_small).selectExpr("file_path AS source_file", "string(content) AS text")
+    return small.unionByName(files.where(~is_small).selectExpr("path AS large_file"), allowMissingColumns=True)
 
 
-def _first_line() -> Column:
-    return F.min(F.struct("split_start", "line_id", "line"))
+def _leftmost_positions(headers: DataFrame, *details: str) -> DataFrame:
+    named = headers.select(*details, F.posexplode_outer("names").alias("position", "name"))
+    return named.groupBy(*details, "name").agg(F.min("position").alias("position"))
 
 
 def _header_names(line: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -12,9 +13,11 @@ from shelfline.functions.dates import clock_time
 from shelfline.operators.columns import Schema
 from shelfline.sinks.table import SavedSchema, Table
 from shelfline.sources.column_types import RESCUED, infer_types, typed_records
-from shelfline.sources.csv_files import CsvFiles, stream_lines
+from shelfline.sources.csv_files import CsvFiles, stream_files
 from shelfline.streaming.runner import drain
 
+logger = logging.getLogger(__name__)
+
 # What the ingest adds to each record.
 LINEAGE = {RESCUED: "string", "ingestion_timestamp": "timestamp", "source_file": "string"}
 
@@ -33,11 +36,16 @@ class CsvIngest:
     declared: Schema = field(default_factory=dict)
     max_files_per_batch: int | None = None
 
-    def run(self, clock: datetime | None = None) -> None:
-        """Load the files that no earlier run has seen, and stop."""
+    def run(self, clock: datetime | None = None) -> dict[str, str]:
+        """Load the files that no earlier run has seen, and stop. Returns the columns that are newly tracked."""
         self.table.create({**self.declared, **LINEAGE})
-        lines = stream_lines(self.landing.create(), self.max_files_per_batch)
-        drain(lines, self.table.progress(), lambda rows, batch: self._load(rows, batch, clock))
+        known = self.tracked_schema()
+        files = stream_files(self.landing.create(), self.max_files_per_batch)
+        drain(files, self.table.progress(), lambda arrived, batch: self._load(arrived, batch, clock))
+        added = {name: data_type for name, data_type in self.tracked_schema().items() if name not in known}
+        if added:
+            logger.info("%s: now tracking the columns %s", self.table.name, added)
+        return added
 
     def reprocess(self, keep_rows: bool = False, clock: datetime | None = None) -> None:
         """Forget the seen files and the tracked schema, and load the whole folder again.
@@ -57,10 +65,10 @@ class CsvIngest:
     def _tracked(self) -> SavedSchema:
         return SavedSchema(self.table.progress() / "schema")
 
-    def _load(self, lines: DataFrame, batch: str, clock: datetime | None) -> None:
+    def _load(self, arrived: DataFrame, batch: str, clock: datetime | None) -> None:
         if self.table.has_batch(batch):
             return
-        files = CsvFiles(lines)
+        files = CsvFiles(arrived)
         schema = self._evolve_schema(files)
         records = typed_records(files, schema, {name: stored_name(name) for name in schema})
         self.table.append(records.withColumn("ingestion_timestamp", clock_time(clock)), batch)

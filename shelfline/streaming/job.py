@@ -24,9 +24,9 @@ class StreamJob(ABC):
     def run(self, *inputs: DataFrame) -> None:
         """Process what is new and stop. The inputs are the ``streamed`` and then the ``looked_up`` tables."""
 
-    def update(self, bronze: Bronze, **stream_options: object) -> None:
-        """``run`` on the bronze tables. An option such as ``maxBytesPerTrigger`` bounds the batches."""
-        streams = [bronze.stream(table, **stream_options) for table in self.streamed]
+    def update(self, bronze: Bronze, max_bytes_per_batch: int | None = None) -> None:
+        """``run`` on the bronze tables, in one batch unless a limit divides it."""
+        streams = [bronze.stream(table, max_bytes_per_batch) for table in self.streamed]
         self.run(*streams, *map(bronze.read, self.looked_up))
 
     def backfill(self, bronze: Bronze, *columns: str) -> DataFrame:

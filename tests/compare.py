@@ -9,9 +9,7 @@ import duckdb
 import pyarrow as pa
 
 from shelfline.plans.definitions import sql_definition, with_entities
-from shelfline.sources.bronze import ACCOUNTS, INVENTORY, PRODUCTS, TRANSACTIONS, UPLOADS
-
-TABLES = (ACCOUNTS, INVENTORY, PRODUCTS, TRANSACTIONS, UPLOADS)
+from shelfline.sources.bronze import TABLES
 
 
 def expected_rows(sql: str, data_dir: str | Path) -> pa.Table:

@@ -1,8 +1,19 @@
 """The command line, on made-up tables and files."""
 
+from datetime import date
+
+import pytest
+
 from shelfline.cli import main
-from shelfline.sources.bronze import ACCOUNTS, INVENTORY
-from tests.made_up import write_tables
+from shelfline.sources.bronze import ACCOUNTS, INVENTORY, PRODUCTS, TABLE_SETTING, TABLES
+from tests.made_up import bronze_rows, write_tables
+
+
+@pytest.fixture(autouse=True)
+def forget_chosen_tables(spark):
+    yield
+    for table in TABLES:
+        spark.conf.unset(TABLE_SETTING + table)
 
 
 def test_update_refresh_and_reprocess(spark, tmp_path, landing, warehouse, capsys):
@@ -27,3 +38,41 @@ def test_listing_and_running_jobs(spark, tmp_path, capsys):
     tables, output = write_tables(tmp_path, {INVENTORY: [{}]}), str(tmp_path / "result")
     assert main(["run", "stores_needing_restock", "--data", tables, "--output", output]) == 0
     assert spark.read.parquet(output).select("store_id", "positions").collect() == [("S", 1)]
+
+
+def test_streams_and_reports_can_read_what_the_update_has_loaded(spark, tmp_path, landing, warehouse):
+    tables, database = write_tables(tmp_path / "bronze", {}), warehouse.database
+    target = ["--warehouse", str(warehouse.location), "--database", database]
+    for number, amount in enumerate((500, 300)):
+        content = f"transaction_id,store_id,amount_cents,transaction_ts\nT1,S1,{amount},2024-01-05 10:30:00"
+        (tmp_path / "landing" / f"{number}.csv").write_text(content)
+        assert main(["update", "--landing", str(landing), "--bronze", tables, *target]) == 0
+        assert main(["stream", "hourly_store_revenue", "--bronze", tables, "--ingested", *target]) == 0
+        assert spark.sql(f"SELECT revenue_cents FROM {database}.hourly_store_revenue").collect() == [(amount,)]
+    assert main(["run", "duplicate_transactions_report", "--data", tables, "--ingested", *target]) == 0
+    report = spark.table(f"{database}.report_duplicate_transactions_report")
+    assert report.select("copies", "variants").collect() == [(2, 2)]
+
+
+def test_a_job_takes_parameters_and_catalog_tables(spark, tmp_path, warehouse):
+    table, output = f"{warehouse.database}.customers", str(tmp_path / "result")
+    contacts = [{"Id": "quiet", "LastActivityDate": date(2030, 1, 1)}, {"LastActivityDate": date(2030, 1, 9)}]
+    bronze_rows(spark, ACCOUNTS, contacts).write.saveAsTable(table)
+    source = ["--data", write_tables(tmp_path / "bronze", {}), "--table", f"{ACCOUNTS}={table}"]
+    parameters = ["--clock", "2030-01-10", "--quiet-days", "5"]
+    assert main(["run", "dormant_accounts", *source, *parameters, "--output", output]) == 0
+    assert spark.read.parquet(output).select("account_id", "days_since_last_activity").collect() == [("quiet", 9)]
+
+
+def test_a_broken_fail_rule_fails_the_command(spark, tmp_path):
+    tables = write_tables(tmp_path, {PRODUCTS: [{"product_id": None}]})
+    assert main(["run", "silver_product_catalog", "--data", tables]) == 1
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, warehouse):
+    for _ in range(3):
+        bronze_rows(spark, INVENTORY, [{}]).write.saveAsTable(f"{warehouse.database}.{INVENTORY}", mode="append")
+    target = ["--warehouse", str(warehouse.location), "--database", warehouse.database]
+    source = ["--bronze-database", warehouse.database, "--max-bytes-per-batch", "1"]
+    assert main(["refresh", "inventory", *source, *target]) == 0
+    assert len(warehouse.table("inventory").batches()) == warehouse.table("inventory").read().count() == 3

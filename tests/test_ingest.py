@@ -1,6 +1,7 @@
 """Loading CSV files over several runs. All file contents are made up, some of them broken on purpose."""
 
 import csv
+import gzip
 import io
 import json
 import os
@@ -10,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import utc
-from shelfline.quality.landing import preview, preview_landing_files
+from shelfline.plans.transactions import ingest_transactions
+from shelfline.quality.landing import landing_header_drift, preview, preview_landing_files
 from shelfline.quality.load_audits import column_fill
 from shelfline.sources.csv_files import split_fields
 from shelfline.streaming.ingest import CsvIngest
-from tests.compare import ask
+from tests.compare import ask, assert_matches_definition
 from tests.crashes import crash_after
 
 
@@ -28,8 +30,9 @@ def land(landing, tmp_path):
     return write
 
 
-@pytest.fixture
-def ingest(landing, warehouse) -> CsvIngest:
+@pytest.fixture(params=["128MB", "100"], ids=["whole files", "split files"])
+def ingest(request, landing, warehouse, setting) -> CsvIngest:
+    setting("spark.sql.files.maxPartitionBytes", request.param)
     return CsvIngest(landing, warehouse.table("bronze"))
 
 
@@ -76,6 +79,24 @@ def test_a_large_file_is_split_and_keeps_one_header(ingest, land, setting):
     assert len(ingest.table.read().inputFiles()) > 1
 
 
+def test_small_large_and_compressed_files_load_together(landing, warehouse, land, setting):
+    setting("spark.sql.files.maxPartitionBytes", "1k")
+    land("small.csv", "id,code\n1,s")
+    land("large [a] {b} 5%.csv", "extra,ID\n" + "\n".join(f"true,{number}" for number in range(3, 300)))
+    land("packed.csv.gz", "").write_bytes(gzip.compress(b"code,id\nz,2"))
+    ingest = CsvIngest(landing, warehouse.table("bronze"))
+    assert ingest.run() == {"code": "string", "extra": "boolean", "id": "int"}
+    assert ingest.run() == {}
+    rest = [(number, None, True) for number in range(3, 300)]
+    assert loaded(ingest, "id", "code", "extra") == [(1, "s", None), (2, "z", None), *rest]
+
+
+@pytest.mark.parametrize("job", [ingest_transactions, landing_header_drift])
+def test_hostile_uploads_give_the_same_rows_when_most_are_split(spark, hostile_tables, setting, job):
+    setting("spark.sql.files.maxPartitionBytes", "4k")
+    assert_matches_definition(job, spark, hostile_tables)
+
+
 def test_types_are_inferred_from_all_values(landing, land):
     columns = {
         "int": ("+1", "-2147483648"),

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import DateTimeException
 from pyspark.sql import functions as F
 
@@ -81,6 +82,30 @@ def test_a_failed_refresh_keeps_the_last_good_catalog(spark, warehouse):
     assert violations(silver) == {"valid_unit_price": 1, "active_products": 2, "recent_launch": 2}
 
 
+def test_a_refresh_rebuilds_the_quarantine_too(spark, warehouse):
+    silver = SilverTable(SILVER_PRODUCTS, warehouse, quarantine=True)
+    free, nameless = {"product_id": "free", "unit_price": Decimal(0)}, {"product_id": "nameless", "product_name": None}
+    silver.refresh(bronze_rows(spark, PRODUCTS, [free, nameless]))
+    silver.refresh(bronze_rows(spark, PRODUCTS, [free, nameless | {"product_name": "repaired"}]))
+    with pytest.raises(RuleViolation):
+        silver.refresh(bronze_rows(spark, PRODUCTS, [{"product_id": None}]))
+    assert silver.quarantine.read().select("product_id", "broken_rules").collect() == [("free", "valid_unit_price")]
+
+
+def test_a_retried_task_stores_and_counts_no_row_twice(spark, warehouse):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    source, silver = warehouse.table(INVENTORY), SilverTable(SILVER_INVENTORY, warehouse)
+    source.append(bronze_rows(spark, INVENTORY, [{}, {}, {"stock_quantity": -1}] * 100))
+    stream = source.read_stream()
+    silver.update(stream.mapInArrow(fail_first_attempt, stream.schema))
+    assert silver.read().count() == 200
+    assert violations(silver) == {"valid_stock_quantity": 100, "recent_update": 300}
+
+
 def test_a_job_on_a_broken_extract_logs_the_rule_and_returns_nothing(spark, tmp_path, caplog):
     tables = write_tables(tmp_path, {PRODUCTS: [{}, {"product_id": None}]})
     assert silver_product_catalog(spark, tables).collect() == []
