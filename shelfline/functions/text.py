@@ -67,6 +67,7 @@ def sql_string(text: str) -> str:
 
 
 def _if_unpadded(text: Column | str) -> Column:
-    """A ``when`` that passes text with printable ASCII at both ends, which is three times as fast as trimming."""
+    """A ``when`` that passes text with printable ASCII at both ends, which is several times as fast as trimming."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.between("!", "~") & text.substr(-1, 1).between("!", "~"), text)
+    last_byte = text.cast("binary").substr(-1, 1)
+    return F.when(text.between("!", "~") & last_byte.between(b"!", b"~"), text)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import clean_id
 from shelfline.plans.entities import current_products
-from shelfline.scratch import store
+from shelfline.scratch import store, store_counted
 from shelfline.sources.bronze import PRODUCTS, Bronze
 
 SMOOTHING = 0.1
@@ -33,11 +33,9 @@ def classify(items: DataFrame) -> DataFrame:
     """
     tokens = items.select("id", "label", F.explode("tokens").alias("token"))
     counts = store(tokens.where("label IS NOT NULL").groupBy("token", "label").count())
-    vocabulary = counts.select("token").distinct()
-    labels = items.where("label IS NOT NULL").groupBy("label").agg(
-        F.count("*").alias("items"),
-        F.log(F.sum(F.size("tokens")) / SMOOTHING + vocabulary.count()).alias("cost_per_token"),
-    )
+    vocabulary, vocabulary_size = store_counted(counts.select("token").distinct())
+    cost_per_token = F.log(F.sum(F.size("tokens")) / SMOOTHING + vocabulary_size).alias("cost_per_token")
+    labels = store(items.where("label IS NOT NULL").groupBy("label").agg(F.count("*").alias("items"), cost_per_token))
     # Every known token costs a label the same, and earns some of that back if it was seen with the label.
     known = tokens.join(vocabulary, "token", "left_semi").groupBy("id").agg(F.count("*").alias("known"))
     evidence = (

@@ -26,8 +26,10 @@ def latest_rows(
     ties = [name for name in others if name not in by]
     while ties and ties[-1] not in columns:
         ties.pop()
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*by, *ties)).alias("_winner"), *also)
-    extras = winners.columns[len(keys) + 1 :]
+    # Spark sorts for this aggregate, and fast only as far as the first column tells the groups apart.
+    groups = [F.xxhash64(*keys), *keys] if len(keys) > 1 else keys
+    winners = rows.groupBy(*groups).agg(F.max(F.struct(*by, *ties)).alias("_winner"), *also)
+    extras = winners.columns[len(groups) + 1 :]
     return winners.select(*keys, *(f"_winner.{name}" for name in columns), *extras)
 
 

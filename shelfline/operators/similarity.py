@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.pairs import pairs_within
-from shelfline.scratch import store, store_counted
+from shelfline.scratch import store, store_measured
 from shelfline.session import shuffle_partitions
 
 HASHES_PER_BAND = 6
@@ -37,10 +37,10 @@ def similar_pairs(items: DataFrame, threshold: float, crowded: int = CROWDED_BUC
 
     Items with equal sets are searched as one, and their pairs are never missed.
     """
-    items = store(items.where("size(tokens) > 0").select("id", F.sort_array("tokens").alias("tokens")))
+    items = store(items.select("id", F.sort_array("tokens").alias("tokens"))).where("size(tokens) > 0")
     sets = store(items.select("tokens").distinct().withColumn("set_id", F.monotonically_increasing_id()))
     members = store(items.join(sets, "tokens").select("set_id", "id"))
-    buckets = _split_crowded(store(_band_buckets(sets, threshold)), sets, threshold, crowded)
+    buckets = _candidate_buckets(store(_band_buckets(sets, threshold)), sets, threshold, crowded)
     similar_sets = (
         pairs_within(buckets, "bucket", "set_id")
         .distinct()
@@ -74,15 +74,19 @@ def _band_buckets(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _split_crowded(buckets: DataFrame, sets: DataFrame, threshold: float, crowded: int) -> DataFrame:
-    """Divide the buckets that common tokens have filled, without losing a similar pair.
+def _candidate_buckets(buckets: DataFrame, sets: DataFrame, threshold: float, crowded: int) -> DataFrame:
+    """Drop the buckets of a single set, and divide those that common tokens have filled, losing no similar pair.
 
     Two similar sets must share one of their rarest tokens (prefix filtering: Chaudhuri, Ganti and Kaushik,
     "A primitive operator for similarity joins in data cleaning", 2006), so those tokens name the parts.
     """
-    full, full_count = store_counted(buckets.groupBy("bucket").count().where(F.col("count") > crowded))
-    if full_count == 0:
-        return buckets
+    is_crowded = F.col("count") > crowded
+    sizes = buckets.groupBy("bucket").count().where("count > 1")
+    sizes, measured = store_measured(sizes, crowded_buckets=F.count_if(is_crowded))
+    shared = store(buckets.join(sizes, "bucket"))
+    uncrowded = shared.where(~is_crowded).drop("count")
+    if measured["crowded_buckets"] == 0:
+        return uncrowded
     tokens = sets.select("set_id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     rarity = F.row_number().over(Window.partitionBy("set_id").orderBy("count", "token"))
     rarest = (
@@ -90,6 +94,5 @@ def _split_crowded(buckets: DataFrame, sets: DataFrame, threshold: float, crowde
         .withColumn("rarity", rarity)
         .where(F.col("rarity") <= F.col("size") - F.floor(F.col("size") * threshold) + 1)
     )
-    parts = buckets.join(full, "bucket", "left_semi").join(rarest, "set_id")
-    parts = parts.select(F.xxhash64("bucket", "token"), "set_id")
-    return store(buckets.join(full, "bucket", "left_anti").union(parts))
+    parts = shared.where(is_crowded).join(rarest, "set_id").select(F.xxhash64("bucket", "token"), "set_id")
+    return store(uncrowded.union(parts))

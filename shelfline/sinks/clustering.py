@@ -13,8 +13,19 @@ from shelfline.functions.text import quoted
 def co_locate(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Give each partition a narrow range of ``keys``; sorting the partitions completes the clustering.
 
-    A hash of the row extends the range key, so a value that holds much of the table fills several
-    neighbouring partitions and not a single huge one. Spark computes ``rows`` twice, first to sample the
-    ranges, so costly steps and counters belong after this one.
+    A hash of the row and of the task that read it extends the range key, so a value, or even one repeated row,
+    that makes up much of the table fills several neighbouring partitions and not a single huge one. Spark
+    computes ``rows`` twice, first to sample the ranges, so costly steps and counters belong after this one.
     """
-    return rows.repartitionByRange(*keys, F.xxhash64(*map(quoted, rows.columns)))
+    return rows.repartitionByRange(*keys, F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns)))
+
+
+def within_range_of(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` rows whose ``key`` is null or within the range of those ``wanted``.
+
+    Put before a join on that key, it lets the scan skip most row groups of files that are sorted by it.
+    """
+    # As text, since Python would shift a timestamp to the machine's time zone.
+    bounds = wanted.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    lowest, highest = (F.lit(bound).cast(wanted.schema[key].dataType) for bound in bounds)
+    return stored.where(F.isnull(key) | F.col(key).between(lowest, highest))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from shelfline.folders import Folder
 from shelfline.operators.columns import ddl
 from shelfline.operators.latest import latest_rows
-from shelfline.scratch import store_measured
+from shelfline.scratch import store
+from shelfline.sinks.clustering import within_range_of
 from shelfline.sinks.table import Staged, Table
 
 # Marks a deleted key. Its row is kept, so that an older change arriving late cannot bring the key back.
@@ -65,35 +66,21 @@ class KeyedTable:
         columns, is_live = _public_part(rows.columns)
         return rows.where(is_live).select(*columns)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows, deleted ones too, of the keys in ``wanted``, and in its columns.
-
-        Merges leave files sorted by key, so the range of the first key lets the scan skip row groups.
-        """
-        if not self.exists():
-            return wanted.limit(0)
-        stored = self._stored().select(*wanted.columns)
-        first = F.col(self.keys[0])
-        bounds = {"lowest": F.min(first).cast("string"), "highest": F.max(first).cast("string")}
-        keys, measured = store_measured(wanted.select(*self.keys).distinct(), **bounds)
-        lowest, highest = (F.lit(measured[name]).cast(keys.schema[0].dataType) for name in bounds)
-        in_range = stored.where(first.isNull() | first.between(lowest, highest))
-        return in_range.join(keys, [stored[key].eqNullSafe(keys[key]) for key in self.keys], "left_semi")
-
     def merge(self, increment: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
         """Fold ``increment`` in, whole or not at all. A replay of the last ``batch`` changes nothing.
 
         ``combine`` reduces rows to one per key, with the same result however they are grouped in steps.
+        ``increment`` is read more than once, so store it first if it is costly to compute.
         """
         if not self.exists():
             self._rewrite(combine(increment), batch)
         elif not self.has_batch(batch):
-            staged = self._log.stage(increment)
-            increment = staged.read()
-            if self._is_due_for_rewrite(staged):
-                self._rewrite(combine(increment.union(self._stored().select(*increment.columns))), batch)
+            stored = self._stored().select(*increment.columns)
+            if self._is_due_for_rewrite(increment):
+                self._rewrite(combine(increment.union(stored)), batch)
             else:
-                self._log.append(self._stage_changes(combine(increment.union(self.lookup(increment)))), batch)
+                changes = combine(increment.union(self._with_keys_of(stored, increment)))
+                self._log.append(self._stage_changes(changes), batch)
         self._create_view()
 
     def upsert(self, changes: DataFrame, batch: str | None = None) -> None:
@@ -102,13 +89,24 @@ class KeyedTable:
             self._rewrite(changes, batch)
         elif not self.has_batch(batch):
             staged = self._stage_changes(changes)
-            if self._is_due_for_rewrite(staged):
+            if self._is_due_for_rewrite(staged.read()):
                 both = staged.read().unionByName(self._stored(), allowMissingColumns=True)
                 self._rewrite(latest_rows(both, self.keys, ["_change"]).select(*changes.columns), batch)
             else:
                 self._log.append(staged, batch)
         self._create_view()
 
+    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Like ``merge``, where ``rows``, one per key, become the whole contents."""
+        if not self.has_batch(batch):
+            self._rewrite(rows, batch)
+        self._create_view()
+
+    def _with_keys_of(self, stored: DataFrame, increment: DataFrame) -> DataFrame:
+        keys = store(increment.select(*self.keys).distinct())
+        same_key = [stored[key].eqNullSafe(keys[key]) for key in self.keys]
+        return within_range_of(stored, keys, self.keys[0]).join(keys, same_key, "left_semi")
+
     def _stored(self) -> DataFrame:
         base, *changes = (folder.uri for folder in self._log.batches())
         files = self.spark.read.schema(ddl(self._log.schema()))
@@ -116,15 +114,18 @@ class KeyedTable:
             return files.parquet(base).drop("_change")
         return self.spark.sql(self._newest_rows, stored=files.parquet(base, *changes), changes=files.parquet(*changes))
 
-    def _is_due_for_rewrite(self, incoming: Staged) -> bool:
-        base, *changes = (folder.size_in_bytes() for folder in [*self._log.batches(), incoming.folder])
-        return len(changes) > MAX_CHANGE_BATCHES or sum(changes) > MAX_CHANGE_SHARE * base
+    def _is_due_for_rewrite(self, incoming: DataFrame) -> bool:
+        if len(self._log.batches()) > MAX_CHANGE_BATCHES:
+            return True
+        rows = self._log.read().selectExpr("_change > 0 AS is_change").union(incoming.selectExpr("true"))
+        changes, base = rows.selectExpr("count_if(is_change)", "count_if(NOT is_change)").first()
+        return changes > MAX_CHANGE_SHARE * base
 
     def _stage_changes(self, rows: DataFrame) -> Staged:
         return self._log.stage(rows.withColumn("_change", F.lit(len(self._log.batches()))))
 
     def _rewrite(self, rows: DataFrame, batch: str | None) -> None:
-        self._log.replace(rows.withColumn("_change", F.lit(0)), batch)
+        self._log.replace(rows.sortWithinPartitions(self.keys[0]).withColumn("_change", F.lit(0)), batch)
 
     def _create_view(self) -> None:
         if self._has_view:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import MICROS_PER_DAY
-from shelfline.scratch import store_measured
+from shelfline.operators.columns import labelled_union
 from shelfline.sinks.table import Table
 
 MAX_TIME_RANGES = 16
@@ -30,11 +30,10 @@ class EventLog:
         self.table.create(dict(events.dtypes))
         if not self.table.batches():
             return events.distinct(), events.limit(0)
-        arrived, measured = store_measured(events.distinct(), days=F.collect_set(F.unix_date(F.to_date(self.time))))
-        logged = self.table.read().where(self._on_days(measured["days"], margin_days))
-        # Structs are equal if their nulls are in the same places, unlike the bare columns.
-        known = logged.select(F.struct(*events.columns).alias("_known"))
-        return arrived.join(known, F.struct(*events.columns) == F.col("_known"), "left_anti"), logged
+        days = events.agg(F.collect_set(F.unix_date(F.to_date(self.time)))).first()[0]
+        logged = self.table.read().where(self._on_days(days, margin_days))
+        together = labelled_union("_is_new", {True: events, False: logged}).groupBy(*events.columns)
+        return together.agg(F.bool_and("_is_new").alias("_is_new")).where("_is_new").drop("_is_new"), logged
 
     def append(self, events: DataFrame, batch: str) -> None:
         self.table.append(events.sortWithinPartitions(self.time), batch)

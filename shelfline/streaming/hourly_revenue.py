@@ -9,6 +9,7 @@ from shelfline.functions.numbers import total
 from shelfline.plans.entities import identified_lines
 from shelfline.plans.transactions import EXPECTED_COLUMNS
 from shelfline.scratch import store
+from shelfline.sinks.clustering import within_range_of
 from shelfline.sinks.keyed import DELETED
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.bronze import TRANSACTIONS, Bronze
@@ -23,36 +24,38 @@ MEASURES = ("sale_count", "units", "revenue_cents")
 class HourlyRevenue(StreamJob):
     """Sales totals per store and UTC hour.
 
-    The job remembers the row that counts for each transaction, so a correction can take back what that row
-    added. A batch changes only the hours that it touches; nothing is summed again from the start.
+    A batch counts in the best row of each of its transactions. Where a transaction was already known, the worse
+    of its two rows is counted out again, so a correction takes back what the earlier row added and a resent row
+    adds nothing. Only the hours that a batch touches change; nothing is summed again from the start.
     """
 
     name = "hourly_store_revenue"
     streamed = (TRANSACTIONS,)
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.keyed_table(self.name, ["store_id", "hour_start"], "Sales totals per store and UTC hour")
-        self._counted = warehouse.keyed_table(
-            f"{self.name}_lines", ["transaction_id"], "The row that counts for each transaction"
-        )
+        self.table = warehouse.keyed_table(self.name, ["hour_start", "store_id"], "Sales totals per store and UTC hour")
+        self._seen = warehouse.state_table(f"{self.name}_lines")
 
     def run(self, transactions: DataFrame) -> None:
         line = F.struct(*(name for name in LINE if name != "transaction_id")).alias("line")
         drain(identified_lines(transactions).select("transaction_id", line), self.table.progress(), self._apply)
 
     def _apply(self, lines: DataFrame, batch: str) -> None:
-        """The counted rows are written last, so a replayed batch computes the same differences."""
-        if self._counted.has_batch(batch):
+        """The seen rows are published last, so a replayed batch computes the same differences."""
+        if self._seen.has_batch(batch):
             return
-        counted = self._counted.lookup(lines).withColumn("before", F.col("line"))
-        changes = store(
-            lines.unionByName(counted, allowMissingColumns=True)
-            .groupBy("transaction_id")
-            .agg(F.max("line").alias("line"), F.max("before").alias("before"))
-            .where("line IS DISTINCT FROM before")
-        )
-        self.table.merge(_differences(changes), _add_up, batch)
-        self._counted.upsert(changes.drop("before"), batch)
+        staged = self._seen.stage(lines.groupBy("transaction_id").agg(F.max("line").alias("line")))
+        differences = _contributions(staged.read(), sign=1)
+        if self._seen.batches():
+            differences = differences.union(_contributions(store(self._beaten(staged.read())), sign=-1))
+        self.table.merge(differences, _add_up, batch)
+        self._seen.append(staged, batch)
+
+    def _beaten(self, arrived: DataFrame) -> DataFrame:
+        """For each transaction that was seen before, the ``line`` that does not count any more, or never will."""
+        seen = within_range_of(self._seen.read(), arrived, "transaction_id").withColumnRenamed("line", "earlier")
+        rivals = seen.join(arrived, "transaction_id").groupBy("transaction_id")
+        return rivals.agg(F.least(F.max("earlier"), F.max("line")).alias("line"))
 
 
 def stream_hourly_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,15 +63,15 @@ def stream_hourly_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame
     return HourlyRevenue(Warehouse.scratch(spark)).backfill(Bronze(spark, data_dir), *LINE)
 
 
-def _differences(changes: DataFrame) -> DataFrame:
-    """Each new ``line`` counted in, and the one ``before`` it counted out."""
-    signed = changes.selectExpr("stack(2, 1L, line, -1L, before) AS (sign, line)").select("sign", "line.*")
-    return signed.where("transaction_ts IS NOT NULL").selectExpr(
+def _contributions(lines: DataFrame, sign: int) -> DataFrame:
+    """What each ``line`` adds to its hour, or with a negative ``sign`` takes from it."""
+    timed = lines.select("line.*").where("transaction_ts IS NOT NULL")
+    return timed.selectExpr(
         "store_id",
         "date_trunc('hour', transaction_ts) AS hour_start",
-        "sign AS sale_count",
-        "sign * quantity AS units",
-        "sign * amount_cents AS revenue_cents",
+        f"{sign}L AS sale_count",
+        f"{sign}L * quantity AS units",
+        f"{sign}L * amount_cents AS revenue_cents",
     )
 
 

@@ -9,7 +9,7 @@ from shelfline.functions.retail import needs_reorder
 from shelfline.history.stock import periods
 from shelfline.plans.entities import POSITION, series, timed_readings
 from shelfline.scratch import store
-from shelfline.sinks.keyed import DELETED
+from shelfline.sinks.keyed import DELETED, MAX_CHANGE_SHARE
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.bronze import INVENTORY, Bronze
 from shelfline.streaming.job import StreamJob
@@ -37,7 +37,8 @@ class ReorderAlerts(StreamJob):
 
     A late reading takes its place in time, and may add, move or withdraw alerts. So the readings are kept. A
     batch works each of its positions out again, but only from its earliest new reading, or from the start of
-    the alert that was then open.
+    the alert that was then open. For a batch that makes up a good part of all readings, as in a backfill, it is
+    cheaper to work out every alert anew.
     """
 
     name = "reorder_alerts"
@@ -51,13 +52,12 @@ class ReorderAlerts(StreamJob):
         drain(timed_readings(inventory), self.table.progress(), self._apply)
 
     def _apply(self, arrived: DataFrame, batch: str) -> None:
-        if self.table.has_batch(batch):
-            return
         self._readings.append(arrived, batch)
-        if self.table.exists():
-            self.table.upsert(self._revisions(arrived), batch)
+        *earlier, newest = (folder.size_in_bytes() for folder in self._readings.batches())
+        if newest > MAX_CHANGE_SHARE * sum(earlier):
+            self.table.replace(alerts(self._readings.read()).withColumn(DELETED, F.lit(False)), batch)
         else:
-            self.table.upsert(alerts(arrived).withColumn(DELETED, F.lit(False)), batch)
+            self.table.upsert(self._revisions(arrived), batch)
 
     def _revisions(self, arrived: DataFrame) -> DataFrame:
         position = list(POSITION)

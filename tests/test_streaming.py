@@ -108,8 +108,11 @@ def test_a_correction_moves_revenue_and_empties_its_old_hour(spark, warehouse):
         assert job.table.read().drop("hour_start").collect() == [(store, 1, 1, amount)]
 
 
-def test_late_readings_move_split_and_withdraw_alerts(spark, warehouse):
+@pytest.mark.parametrize("other_positions", [0, 20_000], ids=["recomputed", "revised"])
+def test_late_readings_move_split_and_withdraw_alerts(spark, warehouse, other_positions):
     source, job = warehouse.table(INVENTORY), ReorderAlerts(warehouse)
+    well_stocked = [{"store_id": f"S{n}", "last_stock_update": utc("2023-01-01")} for n in range(other_positions)]
+    source.append(bronze_rows(spark, INVENTORY, well_stocked))
 
     def alerts_after(quantities: dict[int, int]) -> list:
         rows = [{"last_stock_update": utc(f"2023-01-0{day}"), "stock_quantity": q} for day, q in quantities.items()]
