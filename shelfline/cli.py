@@ -108,6 +108,11 @@ def reprocess(options: Namespace) -> None:
     audit(ingest.table.read()).show(truncate=False)
 
 
+def drop(options: Namespace) -> None:
+    """Retire the transactions table or a silver table, so that the next update starts it afresh."""
+    _warehouse(build_session(), options).table(options.dataset).drop()
+
+
 def preview(options: Namespace) -> None:
     """Show ten records of the landing folder and the types that its columns would get."""
     sample, types = preview_folder(Folder(build_session(), options.landing))
@@ -166,6 +171,7 @@ def _parser() -> ArgumentParser:
         source.add_argument("--bronze", **_OPTIONS["data"])
         source.add_argument("--bronze-database", help="database that holds the bronze tables")
     add(reprocess, "landing max-files-per-batch warehouse database keep-rows clock")
+    add(drop, "warehouse database").add_argument("dataset", choices=["transactions", *_DATASETS])
     add(preview, "landing")
     add(jobs)
     _add_job_commands(add(run))

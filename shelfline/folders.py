@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path, for Spark and Hadoop take brackets and stars in one for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
@@ -13,11 +21,12 @@ class Folder:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._new_path(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._files.makeQualified(path)
-        self.uri: str = self._path.toString()
+        self.uri: str = self._files.makeQualified(path).toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.uri}/{name}")
+        child = copy(self)
+        child.uri = f"{self.uri.removesuffix('/')}/{name}"
+        return child
 
     def __str__(self) -> str:
         return self.uri
@@ -66,7 +75,7 @@ class Folder:
             raise OSError(f"could not rename {self} to {target}")
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._new_path(self._path, name))
+        stream = self._files.open((self / name)._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -82,6 +91,10 @@ class Folder:
             stream.close()
         draft.move_to(self / name)
 
+    @property
+    def _path(self):
+        return self._new_path(self.uri)
+
     def _matches(self, pattern: str):
         # Hadoop returns glob matches sorted by path.
-        return self._files.globStatus(self._new_path(self._path, pattern)) or []
+        return self._files.globStatus(self._new_path(f"{escape_glob(self.uri)}/{pattern}")) or []

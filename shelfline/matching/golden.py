@@ -73,7 +73,8 @@ def shared_spellings(names: DataFrame) -> DataFrame:
     """(account_id, spelling) for the ways of writing a ``name`` that more than one account leads to.
 
     A name stands for itself and for each way of leaving out one letter. Two names then meet if they differ by
-    a missing, wrong or swapped letter. Digits always stay, as ``store 12`` is not ``store 13``.
+    a missing, wrong or swapped letter. Digits always stay, as ``store 12`` is not ``store 13``. Spellings are
+    hashed, so that a long name does not fill the shuffle with its near copies.
     """
     name, at = F.col("name"), F.col("at")
     beyond_end = F.length(name) + 1
@@ -81,7 +82,7 @@ def shared_spellings(names: DataFrame) -> DataFrame:
     spellings = (
         names.withColumn("at", F.explode(F.sequence(first, beyond_end)))
         .where(~F.substring(name, at, 1).between("0", "9"))
-        .select("account_id", F.overlay(name, F.lit(""), at, 1).alias("spelling"))
+        .select("account_id", F.xxhash64(F.overlay(name, F.lit(""), at, 1)).alias("spelling"))
     )
     return spellings.join(store(spellings.groupBy("spelling").count().where("count > 1")), "spelling", "left_semi")
 

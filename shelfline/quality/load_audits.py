@@ -91,18 +91,22 @@ def repeated_transactions(transactions: DataFrame) -> DataFrame:
     lines = identified_lines(transactions)
     # Few ids repeat, so finding them first spares most rows the two distinct counts.
     repeated = store(lines.groupBy("transaction_id").count().where("count > 1").select("transaction_id"))
-    return (
-        lines.join(repeated, "transaction_id", "left_semi")
-        .groupBy("transaction_id")
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("source_file").alias("source_files"),
-            F.count_distinct(F.struct(*EXPECTED_COLUMNS)).alias("variants"),
-            F.min("ingestion_timestamp").alias("first_ingestion"),
-            F.max("ingestion_timestamp").alias("last_ingestion"),
-            F.min(F.struct("ingestion_timestamp", "source_file"))["source_file"].alias("first_file"),
-        )
+    copies = store(lines.join(repeated, "transaction_id", "left_semi").drop(RESCUED))
+    variants = copies.select(*EXPECTED_COLUMNS).distinct().groupBy("transaction_id").agg(F.count("*").alias("variants"))
+    by_file = copies.groupBy("transaction_id", "source_file").agg(
+        F.count("*").alias("copies"),
+        F.min("ingestion_timestamp").alias("first"),
+        F.max("ingestion_timestamp").alias("last"),
+    )
+    loads = by_file.groupBy("transaction_id").agg(
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("source_files"),
+        F.min("first").alias("first_ingestion"),
+        F.max("last").alias("last_ingestion"),
+        F.min(F.struct("first", "source_file"))["source_file"].alias("first_file"),
     )
+    columns = ("copies", "source_files", "variants", "first_ingestion", "last_ingestion", "first_file")
+    return loads.join(variants, "transaction_id").select("transaction_id", *columns)
 
 
 def daily_summaries(transactions: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.folders import Folder
 from shelfline.functions.numbers import INTEGER, NUMBER
 from shelfline.functions.text import matches_whole
 from shelfline.operators.columns import Schema
-from shelfline.sources.csv_files import CsvFiles
+from shelfline.sources.csv_files import CsvFiles, read_files
 
 RESCUED = "_rescued_data"
 
@@ -69,6 +70,14 @@ def typed_records(files: CsvFiles, schema: Schema, stored_names: Mapping[str, st
     return records.select(*values, rescued.alias(RESCUED), "source_file")
 
 
+def read_csv(folder: Folder) -> DataFrame:
+    """All records of a folder as one table, with names from the headers and inferred types."""
+    files = read_files(folder)
+    types = infer_types(files, files.column_names())
+    records, texts = files.values(list(types))
+    return records.select(*(parse(texts[name], data_type).alias(name) for name, data_type in types.items()))
+
+
 def rescued_entries() -> Column:
     """The rescued texts of a row as a map by column name; null if they are no JSON object."""
     return F.from_json(RESCUED, "map<string, string>", {"allowSingleQuotes": "false"})

@@ -11,14 +11,13 @@ header; a field may stand in double quotes, with a quote inside doubled; an empt
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.folders import Folder
+from shelfline.folders import Folder, escape_glob
 from shelfline.functions.text import strip
 from shelfline.scratch import store
 from shelfline.session import bytes_per_task, configure
@@ -131,9 +130,8 @@ class _LargeFiles:
     """The lines are read twice. They keep their ids, as a configured session always splits the same files alike."""
 
     def __init__(self, spark: SparkSession, paths: Sequence[str]):
-        not_as_globs = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
         self._lines = (
-            spark.read.text(not_as_globs)
+            spark.read.text([escape_glob(path) for path in paths])
             .selectExpr(
                 "value AS line",
                 "_metadata.file_path AS source_file",

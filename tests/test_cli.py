@@ -28,6 +28,8 @@ def test_update_refresh_and_reprocess(spark, tmp_path, landing, warehouse, capsy
     assert spark.sql(f"SELECT year(silver_processed_at) FROM {warehouse.database}.inventory").collect() == [(2030,)]
     assert main(["reprocess", "--keep-rows", *files, *target]) == 0
     assert spark.table(f"{warehouse.database}.transactions").count() == 4
+    assert main(["drop", "transactions", *target]) == 0
+    assert not spark.catalog.tableExists(f"{warehouse.database}.transactions")
     assert main(["preview", *files]) == 0
     assert "quantity: int" in capsys.readouterr().out
 

@@ -14,6 +14,7 @@ from shelfline.functions.dates import utc
 from shelfline.plans.transactions import ingest_transactions
 from shelfline.quality.landing import landing_header_drift, preview, preview_landing_files
 from shelfline.quality.load_audits import column_fill
+from shelfline.sources.column_types import read_csv
 from shelfline.sources.csv_files import split_fields
 from shelfline.streaming.ingest import CsvIngest
 from tests.compare import ask, assert_matches_definition
@@ -115,6 +116,14 @@ def test_types_are_inferred_from_all_values(landing, land):
     assert preview(landing)[1] == {name: name.split()[0] for name in columns}
 
 
+def test_a_folder_can_be_read_as_one_typed_table(landing, land):
+    land("a.csv", "id,price\n1,2.5")
+    land("b.csv", "ID,sold\n2,TRUE")
+    rows = read_csv(landing)
+    assert rows.dtypes == [("id", "int"), ("price", "double"), ("sold", "boolean")]
+    assert sorted(rows.collect()) == [(1, 2.5, None), (2, None, True)]
+
+
 def test_later_files_add_columns_and_misfits_are_rescued(ingest, land):
     land("a.csv", "id,units\n1,5")
     ingest.run()
