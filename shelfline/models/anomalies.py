@@ -28,19 +28,27 @@ QUARTILE_DISTANCE = 1.349
 
 @dataclass(frozen=True)
 class Signal:
+    """One number about a sale that may be unusual."""
+
     formula: str
     peers: str  # the column whose values are compared among themselves
     least_spread: float  # keeps a group with hardly any variation from magnifying small differences
     expected: float | None = None  # the usual value where there are too few peers; None leaves it unscored
 
 
-# asinh is a logarithm that also takes zero and negative values, so a wrong sign is a large error too.
-_PAID_SHARE = "(1 - coalesce(discount_pct, 0) / 100)"
+def _log(value: str) -> str:
+    """A logarithm that also takes zero and negative values, so that a wrong sign is a large error too.
+
+    ``asinh`` alone would do, but Spark computes it as minus infinity for large negative values.
+    """
+    return f"sign({value}) * asinh(abs(double({value})))"
+
+
+_PAID_UNITS = "quantity * (1 - coalesce(discount_pct, 0) / 100)"
+_LIST_CENTS = f"100 * list_price * {_PAID_UNITS}"
 SIGNALS = {
-    "against_list": Signal(
-        f"asinh(amount_cents) - asinh(100 * list_price * quantity * {_PAID_SHARE})", "product_id", 0.15, 0.0
-    ),
-    "unit_amount": Signal(f"asinh(try_divide(amount_cents, quantity * {_PAID_SHARE}))", "product_id", 0.25),
+    "against_list": Signal(f"{_log('amount_cents')} - {_log(_LIST_CENTS)}", "product_id", 0.15, 0.0),
+    "unit_amount": Signal(_log(f"try_divide(amount_cents, {_PAID_UNITS})"), "product_id", 0.25),
     "units": Signal("asinh(abs(double(quantity)))", "product_id", 0.5, 1.0),
     "discount": Signal("discount_pct", "store_id", 12.0, 0.0),
 }

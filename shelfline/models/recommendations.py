@@ -32,9 +32,9 @@ MIN_CONFIDENCE = 0.02
 SHRINKAGE = 10
 
 
-def popularity(owned: DataFrame) -> DataFrame:
+def popularity(purchases: DataFrame) -> DataFrame:
     """Each product's ``place``, from 0, by its number of buyers."""
-    buyers = owned.groupBy("product_id").count()
+    buyers = purchases.select("account_id", "product_id").distinct().groupBy("product_id").count()
     return with_running(buyers, [], [-F.col("count"), "product_id"], place=count_before()).drop("count")
 
 
@@ -42,7 +42,7 @@ def association_rules(steps: DataFrame) -> DataFrame:
     """(bought, product_id, confidence): the share of purchases near ``bought`` that were of that product."""
     ahead = F.explode(F.sequence(F.col("step") + 1, F.col("step") + WINDOW))
     earlier = steps.select("account_id", ahead.alias("step"), F.col("product_id").alias("other"))
-    nearby = steps.join(earlier, ["account_id", "step"])
+    nearby = steps.join(earlier, ["account_id", "step"]).where("other != product_id")
     pairs = nearby.selectExpr("least(product_id, other) AS a", "greatest(product_id, other) AS b").groupBy("a", "b")
     meetings = store(pairs.count()).selectExpr("stack(2, a, b, b, a) AS (bought, product_id)", "count")
     observations = store(meetings.groupBy("bought").agg(F.sum("count").alias("observations")))
@@ -52,20 +52,19 @@ def association_rules(steps: DataFrame) -> DataFrame:
     return rules.select("bought", "product_id", confidence.cast("decimal(8, 7)").alias("confidence"))
 
 
-def recommend(owned: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
-    """For each account, the best products that others bought and it did not.
+def recommend(purchases: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+    """For each account in the distinct ``purchases``, the best products that others bought and it did not.
 
-    ``owned`` has one row per account and product, with the time of the ``first_purchase``. Products are ranked
-    by the summed confidence of the rules that point to them, and the rest by popularity. Of that rest, an account
-    that owns n products needs only the first n + ``count``.
+    Each purchase votes with the confidence of its product's rules, so what an account keeps buying counts most.
+    Products without a vote follow by popularity. Of those, an account with n purchases needs only the first
+    n + ``count``: it cannot own more than n.
     """
-    steps = with_running(owned, ["account_id"], ["first_purchase", "product_id"], step=count_before())
-    steps = store(steps.select("account_id", "product_id", "step"))
-    owned = steps.drop("step")
-    by_rule = owned.toDF("account_id", "bought").join(store(association_rules(steps)), "bought")
+    steps = with_running(purchases, ["account_id"], ["transaction_ts", "product_id"], step=count_before())
+    steps = store(steps.drop("transaction_ts"))
+    by_rule = steps.withColumnRenamed("product_id", "bought").join(store(association_rules(steps)), "bought")
     places = f"explode(sequence(IF(step = 0, 0, step + {count}), step + {count})) AS place"
-    by_popularity = steps.selectExpr("account_id", places).join(store(popularity(owned)), "place")
-    parts = [by_rule, by_popularity, owned.withColumn("is_owned", F.lit(True))]
+    by_popularity = steps.selectExpr("account_id", places).join(store(popularity(steps)), "place")
+    parts = [by_rule, by_popularity, steps.withColumn("is_owned", F.lit(True))]
     candidates = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .groupBy("account_id", "product_id")
@@ -80,11 +79,11 @@ def recommend(owned: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
 def backtest(sold: DataFrame, cutoff: datetime, count: int = RECOMMENDATIONS) -> DataFrame:
     """Recommend from the purchases before ``cutoff``, and say which of those products were bought later."""
     purchases = sold.where("quantity > 0").select("account_id", "product_id", "transaction_ts").dropna()
-    bought = store(purchases.groupBy("account_id", "product_id").agg(F.min("transaction_ts").alias("first_purchase")))
-    is_past = F.col("first_purchase") < cutoff
-    recommended = recommend(bought.where(is_past), count)
-    return recommended.join(bought.where(~is_past), ["account_id", "product_id"], "left").select(
-        *recommended.columns, F.isnotnull("first_purchase").alias("bought_later")
+    purchases, is_past = store(purchases.distinct()), F.col("transaction_ts") < cutoff
+    later = purchases.where(~is_past).groupBy("account_id", "product_id").count()
+    recommended = recommend(purchases.where(is_past), count)
+    return recommended.join(later, ["account_id", "product_id"], "left").select(
+        *recommended.columns, F.isnotnull("count").alias("bought_later")
     )
 
 

@@ -56,7 +56,8 @@ def with_segments(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     grid = accounts.groupBy(*cells).count().repartition(GRID_PARTITIONS, *cells).sortWithinPartitions(*cells)
     grid = grid.withColumn("features", point).persist()
     try:
-        model = KMeans(k=segments, seed=seed, weightCol="count", tol=1e-3).fit(grid)
+        # The block solver fails if there are fewer cells than segments.
+        model = KMeans(k=segments, seed=seed, weightCol="count", tol=1e-3, solver="row").fit(grid)
         spend = [center[-1] for center in model.clusterCenters()]
         by_spend = F.lit(sorted(range(len(spend)), key=spend.__getitem__))
         segment = (F.array_position(by_spend, F.col("prediction")) - 1).cast("int").alias("segment")
