@@ -113,6 +113,12 @@ def drop(options: Namespace) -> None:
     _warehouse(build_session(), options).table(options.dataset).drop()
 
 
+def superseded(options: Namespace) -> None:
+    """List the folders of replaced table versions, for a retention job to remove."""
+    for folder in _warehouse(build_session(), options).superseded():
+        print(folder)
+
+
 def preview(options: Namespace) -> None:
     """Show ten records of the landing folder and the types that its columns would get."""
     sample, types = preview_folder(Folder(build_session(), options.landing))
@@ -172,6 +178,7 @@ def _parser() -> ArgumentParser:
         source.add_argument("--bronze-database", help="database that holds the bronze tables")
     add(reprocess, "landing max-files-per-batch warehouse database keep-rows clock")
     add(drop, "warehouse database").add_argument("dataset", choices=["transactions", *_DATASETS])
+    add(superseded, "warehouse database")
     add(preview, "landing")
     add(jobs)
     _add_job_commands(add(run))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from copy import copy
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -16,17 +16,20 @@ def escape_glob(path: str) -> str:
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, parent: Folder | None = None):
+        """With a ``parent``, the location is a name within it, and the file system need not be looked up again."""
         self.spark = spark
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        path = self._new_path(str(location))
-        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.uri: str = self._files.makeQualified(path).toString()
+        if parent:
+            self._new_path, self._files = parent._new_path, parent._files
+            self.uri = f"{parent.uri.removesuffix('/')}/{location}"
+        else:
+            self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+            path = self._new_path(str(location))
+            self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+            self.uri = self._files.makeQualified(path).toString()
 
     def __truediv__(self, name: str) -> Folder:
-        child = copy(self)
-        child.uri = f"{self.uri.removesuffix('/')}/{name}"
-        return child
+        return Folder(self.spark, name, parent=self)
 
     def __str__(self) -> str:
         return self.uri
@@ -42,14 +45,6 @@ class Folder:
         self._files.mkdirs(self._path)
         return self
 
-    def create_temporary(self, name: str) -> Folder:
-        """Make a new subfolder that is removed when the application exits."""
-        folder = self / name
-        if folder.exists():
-            raise FileExistsError(folder.uri)
-        self._files.deleteOnExit(folder.create()._path)
-        return folder
-
     def count(self, pattern: str) -> int:
         """The number of entries that match a glob pattern."""
         return len(self._matches(pattern))
@@ -98,3 +93,16 @@ class Folder:
     def _matches(self, pattern: str):
         # Hadoop returns glob matches sorted by path.
         return self._files.globStatus(self._new_path(f"{escape_glob(self.uri)}/{pattern}")) or []
+
+
+class TemporaryFolder(Folder):
+    """A new subfolder with a name of its own, removed when the application exits. No other folder is ever removed."""
+
+    def __init__(self, parent: Folder, purpose: str):
+        super().__init__(parent.spark, f"{purpose}_{uuid.uuid4().hex}", parent)
+        self._files.deleteOnExit(self.create()._path)
+
+    def remove(self) -> None:
+        """Remove it now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -17,6 +17,7 @@ Schema = Mapping[str, str]
 
 
 def ddl(schema: Schema) -> str:
+    """The schema as Spark reads it from text."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in schema.items())
 
 
@@ -33,6 +34,7 @@ def standardize(rows: DataFrame, cleaners: Mapping[str, Cleaner]) -> DataFrame:
 
 
 def with_clean_ids(rows: DataFrame, *names: str) -> DataFrame:
+    """Strip the named ids in place; blank ones become null."""
     return rows.withColumns({name: clean_id(name) for name in names})
 
 

@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import sql_string
 
+COUNTS = ("passed_rows", "failed_rows", "dropped_rows")
+REPORT_SCHEMA = {"rule_name": "string", "rule_action": "string", **dict.fromkeys(COUNTS, "bigint")}
+
 
 class Action(StrEnum):
+    """What happens to a row that breaks a rule."""
+
     WARN = "warn"  # keep the row and count it
     DROP = "drop"  # leave the row out and count it
     FAIL = "fail"  # abort the whole update
@@ -31,6 +36,7 @@ class Rule:
 
     @property
     def broken_sql(self) -> str:
+        """The SQL condition for breaking the rule, which is never null."""
         return f"({self.condition}) IS NOT TRUE"
 
 
@@ -102,5 +108,5 @@ class RuleSet:
 
 def add_up_reports(reports: DataFrame) -> DataFrame:
     """One ``RuleSet.report`` from the stacked reports of several batches."""
-    sums = [F.sum(name).alias(name) for name in ("passed_rows", "failed_rows", "dropped_rows")]
+    sums = [F.sum(name).alias(name) for name in COUNTS]
     return reports.groupBy("rule_name", "rule_action").agg(*sums)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import clock_time
 from shelfline.operators.columns import Cleaner, Schema, conform, has_columns, standardize
-from shelfline.operators.rules import RuleSet, RuleViolation, add_up_reports
+from shelfline.operators.rules import REPORT_SCHEMA, RuleSet, RuleViolation, add_up_reports
 from shelfline.operators.versions import is_open
 from shelfline.sinks.clustering import co_locate
 from shelfline.sinks.table import Staged, Table
@@ -25,6 +25,7 @@ logger = logging.getLogger(__name__)
 
 PROCESSED_AT = "silver_processed_at"
 BROKEN_RULES = "broken_rules"
+QUALITY_SCHEMA = {**REPORT_SCHEMA, "batch": "string", "published": "boolean", "checked_at": "timestamp"}
 
 
 @dataclass(frozen=True)
@@ -118,6 +119,7 @@ class SilverTable:
 
     def rule_counts(self) -> DataFrame:
         """Passes and violations per rule, summed over the writes that make up the present contents."""
+        self.quality.create(QUALITY_SCHEMA)
         present = F.col("published") & F.col("batch").startswith(self.table.progress().name)
         return add_up_reports(self.quality.read().where(present))
 

@@ -45,6 +45,7 @@ def positions(inventory: DataFrame) -> DataFrame:
 
 
 def timed_readings(inventory: DataFrame) -> DataFrame:
+    """The valid readings that can be put in order of time."""
     return valid_readings(inventory).where("last_stock_update IS NOT NULL").drop("warehouse_location")
 
 
@@ -59,6 +60,7 @@ def product_versions(catalog: DataFrame) -> DataFrame:
 
 
 def is_listed_product() -> Column:
+    """True for a product version that belongs in the silver catalog."""
     return is_open() & F.expr("product_name IS NOT NULL AND unit_price > 0")
 
 
@@ -74,6 +76,7 @@ def account_versions(accounts: DataFrame) -> DataFrame:
 
 
 def is_live_account() -> Column:
+    """True for an account version that belongs in silver accounts."""
     return is_open() & F.col("IsDeleted").eqNullSafe(False) & has_text("Name")
 
 

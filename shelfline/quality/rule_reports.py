@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.rules import RuleSet, add_up_reports
+from shelfline.operators.rules import REPORT_SCHEMA, RuleSet, add_up_reports
 from shelfline.plans.accounts import SILVER_ACCOUNTS
 from shelfline.plans.dataset import Dataset
 from shelfline.plans.inventory import SILVER_INVENTORY
@@ -29,6 +29,7 @@ def monitor(stream: DataFrame, rules: RuleSet, counts: Table) -> DataFrame:
     def store_counts(rows: DataFrame, batch: str) -> None:
         counts.append(rules.report(rows).withColumn("batch", F.lit(batch)), batch)
 
+    counts.create({**REPORT_SCHEMA, "batch": "string"})
     drain(stream, counts.progress(), store_counts)
     return add_up_reports(counts.read())
 

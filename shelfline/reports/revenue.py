@@ -25,6 +25,7 @@ ABC_LIMITS = {"A": 80, "B": 95}
 
 
 def sales_totals() -> list[Column]:
+    """The aggregates that the revenue reports share: sales, units and revenue."""
     return [
         F.count("*").alias("sale_count"),
         total("quantity").alias("units"),

@@ -3,20 +3,32 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.folders import Folder
+from shelfline.folders import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new folder that every executor can reach, removed when the application exits."""
-    return Folder(spark, _shared_location(spark)).create_temporary(f"{purpose}_{uuid.uuid4().hex}")
+    return TemporaryFolder(Folder(spark, _shared_location(spark)), purpose)
+
+
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """Remove what this thread ``store``s within the block when the block ends, not only when the application does."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -25,10 +37,11 @@ def store(rows: DataFrame) -> DataFrame:
     This cuts the lineage and gives the planner a measured size: a stored side of a join is broadcast
     only if it really is small, and is otherwise a plain scan, which lets Spark split skewed partitions.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = scratch_folder(rows.sparkSession, "step")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def store_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

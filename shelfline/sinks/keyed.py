@@ -50,7 +50,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any batch has been applied."""
-        return bool(self._log.batches())
+        return not self._log.is_empty()
 
     def has_batch(self, batch: str | None) -> bool:
         """Whether the batch with this label is among the last ones applied."""

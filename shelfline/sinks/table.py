@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shelfline.folders import Folder
+from shelfline.folders import Folder, TemporaryFolder
 from shelfline.functions.text import sql_string
 from shelfline.operators.columns import Schema, ddl
 from shelfline.sources.bronze import ANY_FILE_AGE
@@ -61,6 +61,7 @@ class Staged:
     schema: Schema
 
     def read(self) -> DataFrame:
+        """The rows, readable until they are published."""
         return self.folder.spark.read.schema(ddl(self.schema)).parquet(self.folder.uri)
 
 
@@ -100,6 +101,10 @@ class Table:
         version = self._version()
         return [version / name for name in version.names(_NUMBERED)]
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been appended yet."""
+        return self._version().count(_NUMBERED) == 0
+
     def has_batch(self, batch: str | None) -> bool:
         """Whether rows with this label are part of the present contents."""
         return batch is not None and self._version().count(f"{_NUMBERED}.{batch}") > 0
@@ -173,7 +178,7 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
     def _new_staging_folder(self) -> Folder:
-        return (self.location / "_staging").create_temporary(uuid.uuid4().hex)
+        return TemporaryFolder(self.location / "_staging", "write")
 
     def _version(self) -> Folder:
         return self.location / (self.location.last(f"v{_NUMBERED}") or "v000001")

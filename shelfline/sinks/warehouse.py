@@ -46,3 +46,7 @@ class Warehouse:
         table = self.table(name, comment)
         table.replace(rows)
         return table.read()
+
+    def superseded(self) -> list[Folder]:
+        """The earlier versions of all tables, which a retention policy may remove once their readers have finished."""
+        return [version for name in self.location.names() for version in self.state_table(name).superseded()]

@@ -29,7 +29,7 @@ class DistinctTransactions(StreamJob):
     def _append(self, records: DataFrame, batch: str) -> None:
         if not self.table.has_batch(batch):
             unseen, _ = self._log.compare(records)
-            self._log.append(unseen, batch)
+            self.table.append(unseen, batch)
 
 
 def stream_dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,28 +15,31 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import MICROS_PER_DAY
 from shelfline.operators.columns import labelled_union
-from shelfline.sinks.table import Table
+from shelfline.sinks.table import Staged, Table
 
 MAX_TIME_RANGES = 16
 
 
 @dataclass(frozen=True)
 class EventLog:
+    """Tells which events of a batch are new."""
+
     table: Table
     time: str  # the column with the event time, which may be null
 
-    def compare(self, events: DataFrame, margin_days: int = 0) -> tuple[DataFrame, DataFrame]:
-        """The distinct ``events`` that are not logged yet, and the logged events around their days."""
+    def compare(self, events: DataFrame, margin_days: int = 0) -> tuple[Staged, DataFrame]:
+        """The distinct ``events`` that are not logged yet, and the logged events around their days.
+
+        The new ones are staged, and count as logged once the caller appends them to the table.
+        """
         self.table.create(dict(events.dtypes))
-        if not self.table.batches():
-            return events.distinct(), events.limit(0)
-        days = events.agg(F.collect_set(F.unix_date(F.to_date(self.time)))).first()[0]
-        logged = self.table.read().where(self._on_days(days, margin_days))
+        logged = events.limit(0)
+        if not self.table.is_empty():
+            days = events.agg(F.collect_set(F.unix_date(F.to_date(self.time)))).first()[0]
+            logged = self.table.read().where(self._on_days(days, margin_days))
         together = labelled_union("_is_new", {True: events, False: logged}).groupBy(*events.columns)
-        return together.agg(F.bool_and("_is_new").alias("_is_new")).where("_is_new").drop("_is_new"), logged
-
-    def append(self, events: DataFrame, batch: str) -> None:
-        self.table.append(events.sortWithinPartitions(self.time), batch)
+        unseen = together.agg(F.bool_and("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")
+        return self.table.stage(unseen.sortWithinPartitions(self.time)), logged
 
     def _on_days(self, days: Sequence[int], margin: int) -> Column:
         ranges = [

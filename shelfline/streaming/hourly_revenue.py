@@ -46,7 +46,7 @@ class HourlyRevenue(StreamJob):
             return
         staged = self._seen.stage(lines.groupBy("transaction_id").agg(F.max("line").alias("line")))
         differences = _contributions(staged.read(), sign=1)
-        if self._seen.batches():
+        if not self._seen.is_empty():
             differences = differences.union(_contributions(store(self._beaten(staged.read())), sign=-1))
         self.table.merge(differences, _add_up, batch)
         self._seen.append(staged, batch)

@@ -3,35 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from shelfline.folders import Folder
+from shelfline.scratch import short_lived_results
 from shelfline.session import configure
 from shelfline.sinks.table import Table
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+# PySpark sets up its calls from the JVM on first use, and two threads must not do that at once.
+_CALLBACK_SETUP = Lock()
+
 
 def drain(stream: DataFrame, progress: Folder, handle: BatchHandler) -> None:
     """Pass everything new in ``stream`` to ``handle``, batch by batch, and then stop.
 
     After a crash Spark replays the last batch, with the same rows and the same label. ``handle`` passes
     that label to the tables it writes, which is how they ignore the replay. An error raised by ``handle``
-    reaches the caller as it is.
+    reaches the caller as it is. Intermediate results last as long as their batch.
     """
     errors: list[Exception] = []
 
     def run_batch(rows: DataFrame, batch_id: int) -> None:
         configure(rows.sparkSession)
         try:
-            handle(rows, f"{progress.name}-{batch_id}")
+            with short_lived_results():
+                handle(rows, f"{progress.name}-{batch_id}")
         except Exception as error:
             errors.append(error)
             raise
 
-    writer = stream.writeStream.foreachBatch(run_batch).trigger(availableNow=True)
+    with _CALLBACK_SETUP:
+        writer = stream.writeStream.foreachBatch(run_batch).trigger(availableNow=True)
     query = writer.start(checkpointLocation=f"{progress}/stream")
     try:
         query.awaitTermination()

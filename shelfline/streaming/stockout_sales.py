@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import MICROS_PER_MINUTE, periods_between
 from shelfline.operators.columns import labelled_union
 from shelfline.plans.entities import POSITION, identified_lines, timed_readings
-from shelfline.scratch import store
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.bronze import INVENTORY, TRANSACTIONS, Bronze
 from shelfline.streaming.event_log import EventLog
@@ -39,9 +38,8 @@ class SalesAfterStockout(StreamJob):
         if self._log.table.has_batch(batch):
             return
         unseen, logged = self._log.compare(events, margin_days=1)
-        unseen = store(unseen)
-        self.table.append(new_matches(labelled_union("is_new", {True: unseen, False: logged})), batch)
-        self._log.append(unseen, batch)
+        self.table.append(new_matches(labelled_union("is_new", {True: unseen.read(), False: logged})), batch)
+        self._log.table.append(unseen, batch)
 
 
 def new_matches(events: DataFrame) -> DataFrame:

@@ -30,6 +30,10 @@ def test_update_refresh_and_reprocess(spark, tmp_path, landing, warehouse, capsy
     assert spark.table(f"{warehouse.database}.transactions").count() == 4
     assert main(["drop", "transactions", *target]) == 0
     assert not spark.catalog.tableExists(f"{warehouse.database}.transactions")
+    capsys.readouterr()
+    assert main(["superseded", *target]) == 0
+    replaced = [f"{warehouse.location}/{table}/v000001" for table in ("inventory", "products", "transactions")]
+    assert capsys.readouterr().out.split() == replaced
     assert main(["preview", *files]) == 0
     assert "quantity: int" in capsys.readouterr().out
 

@@ -4,10 +4,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from shelfline.folders import Folder
 from shelfline.operators.latest import latest_rows
-from shelfline.scratch import scratch_folder
+from shelfline.scratch import scratch_folder, store
 from shelfline.sinks.keyed import DELETED
 from shelfline.sinks.warehouse import Warehouse
+from shelfline.streaming.runner import drain
 
 
 def rows_of(table) -> list:
@@ -76,6 +78,21 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
     assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()) in folder.uri
 
 
+def test_a_batch_removes_its_own_intermediate_results_and_no_others(spark, warehouse):
+    source, joined = warehouse.table("source"), warehouse.table("joined")
+    source.append(spark.range(3))
+    kept, files = store(spark.range(1, 9)), []
+
+    def join(rows, batch):
+        stored = store(rows)
+        files.extend(stored.inputFiles())
+        joined.append(stored.join(kept, "id"), batch)
+
+    drain(source.read_stream(), joined.progress(), join)
+    assert rows_of(joined) == [(1,), (2,)] and kept.count() == 8
+    assert files and not any(Folder(spark, file).exists() for file in files)
+
+
 def test_small_changes_do_not_rewrite_a_keyed_table(spark, warehouse):
     table = warehouse.keyed_table("stock", ["key"])
 
