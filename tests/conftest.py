@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,9 +23,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Jobs on so few rows end before large pages or the optimizing compiler pay off.
+            # Thousands of tiny jobs need little memory each, but much room for generated code.
             "spark.buffer.pageSize": "1m",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
@@ -78,3 +79,29 @@ def setting(spark):
 def thin_slices(setting) -> None:
     """Makes groups of a few dozen rows count as hot."""
     setting(MIN_SLICE_SETTING, 10)
+
+
+@pytest.fixture(scope="session")
+def finished_runs() -> dict:
+    return {}
+
+
+@pytest.fixture
+def run_job(request, spark, finished_runs):
+    """For a test whose cases differ only in a job's ``name``: a function that gives the rows of this case's job.
+
+    A job on few rows keeps just one core busy, so the first case runs the jobs of all selected cases side by side.
+    """
+
+    def run(jobs, data_dir: str):
+        if request.function not in finished_runs:
+            cases = [item for item in request.session.items if item.function is request.function]
+
+            def rows_of(case):
+                return jobs[case.callspec.params["name"]](spark, data_dir).toArrow()
+
+            with ThreadPoolExecutor(max_workers=6) as pool:
+                finished_runs[request.function] = {case: pool.submit(rows_of, case) for case in cases}
+        return finished_runs[request.function][request.node].result()
+
+    return run

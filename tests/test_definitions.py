@@ -1,10 +1,13 @@
 """Every job whose result SQL can state gives exactly the rows of that SQL."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from shelfline.jobs import all_jobs
 from shelfline.plans.definitions import sql_definition
-from tests.compare import assert_matches_definition
+from tests.compare import assert_same_rows, expected_rows
 from tests.made_up import write_tables
 
 JOBS = all_jobs()
@@ -23,17 +26,21 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+def test_the_documentation_lists_every_job():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(JOBS)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_extract(spark, extract, name):
-    assert_matches_definition(JOBS[name], spark, extract)
+def test_on_the_extract(run_job, extract, name):
+    assert_same_rows(run_job(JOBS, extract), expected_rows(sql_definition(JOBS[name]), extract))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_hostile_tables(spark, hostile_tables, thin_slices, name):
-    assert_matches_definition(JOBS[name], spark, hostile_tables)
+def test_on_hostile_tables(run_job, hostile_tables, thin_slices, name):
+    assert_same_rows(run_job(JOBS, hostile_tables), expected_rows(sql_definition(JOBS[name]), hostile_tables))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, tmp_path, name):
-    result = JOBS[name](spark, write_tables(tmp_path, {}))
-    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_on_empty_tables(run_job, tmp_path, name):
+    assert len(run_job(JOBS, write_tables(tmp_path, {}))) == ROWS_WITHOUT_INPUT.get(name, 0)
