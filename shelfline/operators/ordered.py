@@ -80,13 +80,22 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
         return _run_whole(stored, keys, [*places], columns).select(wanted)
 
     is_large = group_hash.isin(list(large))
-    in_ranges = stored.where(is_large).repartitionByRange(sum(large.values()), *keys, *places)
-    # Stored, so that the windows and the summaries see the same slices.
-    sliced = store(in_ranges.withColumn("_slice", F.spark_partition_id()))
+    sliced = _sliced(stored.where(is_large), sum(large.values()), [*keys, *places])
     others = _run_whole(stored.where(~is_large), keys, [*places], columns)
     return _run_in_slices(sliced, keys, [*places], columns).select(wanted).union(others.select(wanted))
 
 
+def with_running_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+    """``with_running`` for a bounded number of groups that are known to be large: all of them are sliced."""
+    sliced = _sliced(rows, shuffle_partitions(rows.sparkSession), [*keys, *order])
+    return _run_in_slices(sliced, keys, order, columns).select(*rows.columns, *columns)
+
+
+def _sliced(rows: DataFrame, slices: int, order: Sequence[str]) -> DataFrame:
+    """Stored, so that the windows and the summaries see the same slices."""
+    return store(rows.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id()))
+
+
 def _nearest(value: Column, pick: Callable[[Column, Column], Column], backward: bool) -> Running:
     return Running(
         value,
