@@ -41,6 +41,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether the location names a single file instead."""
+        return self._files.isFile(self._path)
+
     def create(self) -> Folder:
         self._files.mkdirs(self._path)
         return self
