@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
+import os
+from itertools import cycle
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.llm import bpe
 from shelfline.llm.digest_index import DigestIndex
+from shelfline.llm.main_text import extract_main_text, fit_block_classifier
+from shelfline.llm.mixing import Mix, PackedSources
+from shelfline.llm.passages import remove_repeated_passages
 from shelfline.llm.quality import BASE_RULES, any_broken, judge
+from shelfline.llm.shards import Shards, row_size
 from shelfline.llm.simhash import near_duplicate_groups
+from shelfline.llm.token_files import TokenFiles
+from shelfline.llm.token_ids import tokenize
 from shelfline.llm.urls import SiteRule, judge_urls
 from shelfline.scratch import scratch_folder
+from shelfline.session import configure
 from shelfline.sources.bronze import Bronze
 
 # A whole corpus enters a new digest index in this many commits.
 BACKFILL_COMMITS = 2
+# The sources take these weights in turn, in order of name. The mix has one and a half times the corpus's words.
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SCALE = 1.5
+MAX_EPOCHS = 2
+RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 0
 SITE_RULES = (
     SiteRule("block", "net", "/"),
     SiteRule("allow", "example.net", "/en/"),
@@ -22,11 +41,15 @@ SITE_RULES = (
 )
 
 
-def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document its SimHash fingerprint and the smallest id among its near duplicates."""
-    return near_duplicate_groups(_documents(spark, data_dir)).selectExpr(
-        "key.doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "first.doc_id AS component_id"
-    )
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by the site rules, and else by the words in its address."""
+    return judge_urls(Bronze(spark, data_dir).read("pages"), SITE_RULES)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each page, with a block classifier fitted to these pages."""
+    pages = Bronze(spark, data_dir).read("pages")
+    return extract_main_text(pages, fit_block_classifier(pages)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +60,6 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by the site rules, and else by the words in its address."""
-    return judge_urls(Bronze(spark, data_dir).read("pages"), SITE_RULES)
-
-
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enter all documents in a new digest index, and say for each which of its copies stays."""
     docs = _documents(spark, data_dir)
@@ -49,5 +67,80 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.selectExpr("key.doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")
 
 
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its SimHash fingerprint and the smallest id among its near duplicates."""
+    return near_duplicate_groups(_documents(spark, data_dir)).selectExpr(
+        "key.doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "first.doc_id AS component_id"
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from each document the passages of 50 words or more that it shares with an earlier one."""
+    return remove_repeated_passages(_documents(spark, data_dir)).selectExpr(
+        "doc_id", "removed_words", "array_distinct(passages.source_doc_id) AS source_doc_ids", "passages", "text"
+    )
+
+
+def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources to their weights, and say how many words the mix takes from each document."""
+    usage = training_mix(_documents(spark, data_dir, "source")).usage()
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document by byte-level BPE and decode it again, with digests of the ids and the bytes."""
+    return checked_tokens(_documents(spark, data_dir), tokenizer_dir).drop("ids")
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to Huffman-coded files, and checksum what is read back."""
+    tokens = tokenize(_documents(spark, data_dir), _tokenizer_file(tokenizer_dir, TOKENIZER_FILE), END_ID)
+    files = TokenFiles(scratch_folder(spark, "tokens")).write(tokens)
+    return files.read().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Reshard the files of the documents to equal bytes, and say where each document then lies."""
+    before = Shards.of_table(configure(spark), f"{data_dir}/documents.parquet")
+    return (
+        before.reshard(shards, scratch_folder(spark, "shards"))
+        .read()
+        .select(
+            "row.doc_id",
+            row_size().alias("size"),
+            F.zeroifnull(F.crc32("row.text")).alias("text_crc32"),
+            F.lit("bytes").alias("law"),
+            "shard",
+            "slot",
+            # Only sharding by key can tell from a row alone where it would go with one more shard.
+            F.lit(None).cast("int").alias("grown_shard"),
+        )
+    )
+
+
+def training_mix(docs: DataFrame) -> Mix:
+    """The mix of ``docs`` under the production weights."""
+    sources = PackedSources(docs)
+    weights = dict(zip(sources.sizes, cycle(SOURCE_WEIGHTS)))
+    return sources.mix(weights, MIX_SCALE * sum(sources.sizes.values()), MAX_EPOCHS)
+
+
+def checked_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256, ids) under the production vocabulary."""
+    vocabulary = bpe.Vocabulary.from_rank_file(_tokenizer_file(tokenizer_dir, RANK_FILE))
+    ids = F.col("ids")
+    return bpe.encode(docs, vocabulary).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(bpe.little_endian(ids, vocabulary), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        ids,
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
     return Bronze(spark, data_dir).read("documents").select("doc_id", "text", *more_columns)
+
+
+def _tokenizer_file(tokenizer_dir: str | None, name: str) -> Path:
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
