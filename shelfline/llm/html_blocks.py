@@ -18,7 +18,14 @@ INLINE = frozenset(
     "script small span strike strong style sub sup time tt u var wbr".split()
 )
 # Start tags that end an open element whose end tag may be left out. Any block ends a paragraph.
-ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDS = {
+    "li": {"li"},
+    **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
+    **dict.fromkeys(("td", "th"), {"td", "th"}),
+    "tr": {"td", "th", "tr"},
+}
+# The items of these count as siblings of the paragraphs around the list.
+LISTS = frozenset("dl ol ul".split())
 
 # Elements, and words in a class, id or role, that commonly mark the article or what surrounds it.
 CONTENT_TAGS = frozenset("article main".split())
@@ -32,6 +39,8 @@ BOILERPLATE_WORDS = frozenset(
 )
 # A class such as "has-sidebar" describes the layout around an element, not the element.
 _LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S*")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -55,7 +64,7 @@ class Block(NamedTuple):
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed. Any text is accepted."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
     # A mark on the whole page, such as a form around it, tells no block from another.
@@ -116,7 +125,7 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            lineage = tuple(element.number for element in self._open_blocks[:-4:-1])
+            lineage = tuple(element.number for element in self._open_blocks[:-7:-1] if element.tag not in LISTS)[:3]
             self.found.append((text, self._link_chars, self._open_blocks[-1], lineage))
         self._pieces, self._link_chars = [], 0
 

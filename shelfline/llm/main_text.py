@@ -77,7 +77,7 @@ def features(block: Block) -> list[float]:
         float(min(len(block.text).bit_length(), 10)),
         round(4 * _link_share(block)) / 4,
         float(block.text.endswith((".", "!", "?", "。"))),
-        float(block.tag in ("p", "blockquote", "pre")),
+        float(block.tag in ("p", "blockquote", "pre", "li", "dd")),
         float(block.tag in HEADINGS),
     ]
 
