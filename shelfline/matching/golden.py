@@ -14,14 +14,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.numbers import to_integer, to_number
 from shelfline.functions.retail import account_tier
 from shelfline.functions.text import clean_id
-from shelfline.matching.duplicates import (
-    MAX_KEY_HOLDERS,
-    key_links,
-    letters_and_digits,
-    phone_key,
-    site_key,
-    with_clusters,
-)
+from shelfline.matching.duplicates import key_links, letters_and_digits, phone_key, site_key, with_clusters
 from shelfline.operators.columns import standardize
 from shelfline.plans.accounts import ADDRESS_CLEANERS, TEXT_CLEANERS
 from shelfline.plans.entities import current_accounts
@@ -35,6 +28,10 @@ NUMBER_FIELDS = {"AnnualRevenue": to_number, "NumberOfEmployees": to_integer}
 # Endings that name a legal form, not a firm.
 LEGAL_FORMS = ("co", "co-op", "corp", "gmbh", "inc", "llc", "ltd", "plc")
 
+# What people type to get past a required field: a run of digits, a site without a domain, or a stock example.
+PLACEHOLDER_PHONE = r"\A0?1234567(8(90?)?)?\z"
+PLACEHOLDER_SITE = r"\A([^.]*|\p{Punct}*|n\.a\.?|(example|none|test|unknown)\.(com|net|org))\z"
+
 # In a shorter name, one wrong letter makes another name.
 MIN_LENGTH_FOR_TYPOS = 8
 
@@ -59,14 +56,13 @@ def clues(accounts: DataFrame) -> DataFrame:
         "street": F.col("BillingStreet"),
         "city": F.col("BillingCity"),
     }
-    contacts = {"phone": phone_key("Phone"), "site": site_key("Website")}
-    normalized = {clue: F.nullif(letters_and_digits(text), F.lit("")) for clue, text in texts.items()} | contacts
-    known = trusted = accounts.select("account_id", *(value.alias(clue) for clue, value in normalized.items()))
-    for contact in contacts:
-        placeholders = store(known.groupBy(contact).count().where(F.col("count") > MAX_KEY_HOLDERS))
-        own = F.when(F.isnull("count"), F.col(contact))
-        trusted = trusted.join(placeholders, contact, "left").withColumn(contact, own).drop("count")
-    return trusted
+    phone, site = phone_key("Phone"), site_key("Website")
+    return accounts.select(
+        "account_id",
+        *(F.nullif(letters_and_digits(text), F.lit("")).alias(clue) for clue, text in texts.items()),
+        F.when(~phone.rlike(PLACEHOLDER_PHONE), phone).alias("phone"),
+        F.when(~site.rlike(PLACEHOLDER_SITE), site).alias("site"),
+    )
 
 
 def shared_spellings(names: DataFrame) -> DataFrame:

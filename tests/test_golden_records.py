@@ -1,7 +1,9 @@
 """Matching and merging of duplicate accounts. All firms, numbers and sites are made up for the test."""
 
+from collections import Counter
+
 from shelfline.functions.dates import utc
-from shelfline.matching.golden import account_golden_records, golden_records, matched_accounts
+from shelfline.matching.golden import account_golden_id_map, account_golden_records, golden_records, matched_accounts
 from shelfline.plans.entities import current_accounts
 from shelfline.sources.bronze import ACCOUNTS
 from tests.compare import ask
@@ -30,9 +32,27 @@ def test_duplicates_merge_and_lookalikes_stay_apart(spark):
     assert (bakery.BillingStreet, bakery.BillingCity, bakery.BillingPostalCode) == ("1 Mill Lane", "Norton", "Q1")
 
 
+def test_any_number_of_copies_merge_and_placeholders_link_nobody(spark):
+    firms = {
+        "A": (21, {"Name": "Mill", "Phone": "999 010 0001", "Website": "mill.example"}),
+        "B": (1_000, {"Name": "Forge", "Phone": "999 010 0002", "Website": "forge.example"}),
+        "C": (2, {"Name": "Kiln", "Phone": "123-456-7890", "Website": "n/a"}),
+    }
+    rows = [{"Id": f"{letter}{n:03d}"} | firm for letter, (copies, firm) in firms.items() for n in range(copies)]
+    matched = matched_accounts(current_accounts(bronze_rows(spark, ACCOUNTS, rows)))
+    golden_ids = {row["Id"]: row["Id"][0] + "000" for row in rows} | {"C001": "C001"}
+    assert dict(matched.select("account_id", "golden_id").collect()) == golden_ids
+    assert dict(golden_records(matched).select("golden_id", "source_accounts").collect()) == Counter(golden_ids.values())
+
+
 def test_every_account_ends_in_exactly_one_record(spark, extract, hostile_tables):
     for tables in (extract, hostile_tables):
         accounts = {account for (account,) in ask("SELECT Id FROM accounts", tables)}
         records = account_golden_records(spark, tables).collect()
         assert sum(record.source_accounts for record in records) == len(accounts)
         assert len({record.golden_id for record in records} & accounts) == len(records) < len(accounts)
+        id_map = account_golden_id_map(spark, tables).collect()
+        sizes = Counter(row.golden_id for row in id_map)
+        assert sorted(row.account_id for row in id_map) == sorted(accounts)
+        assert sizes == {record.golden_id: record.source_accounts for record in records}
+        assert all(row.golden_id <= row.account_id and row.source_accounts == sizes[row.golden_id] for row in id_map)
