@@ -19,15 +19,21 @@ def pairs_within(members: DataFrame, group: str, member: str, block_size: int =
     """
     sizes = members.groupBy(group).count().where(F.col("count") > block_size)
     large, large_count = store_counted(sizes.select(group, F.ceil(F.col("count") / block_size).alias("blocks")))
-    small = members.join(large, group, "left_anti") if large_count else members
-    pairs = (
-        small.groupBy(group)
+    if not large_count:
+        return pairs_within_small(members, group, member)
+    pairs = pairs_within_small(members.join(large, group, "left_anti"), group, member)
+    return pairs.union(_pairs_by_block(members.join(large, group), group, member))
+
+
+def pairs_within_small(members: DataFrame, group: str, member: str) -> DataFrame:
+    """``pairs_within`` for a caller who has measured that no group has over ``BLOCK_SIZE`` members."""
+    return (
+        members.groupBy(group)
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
         .where("size(members) > 1")
         .select("members", F.posexplode("members").alias("index", "a"))
         .selectExpr("a", "explode(slice(members, index + 2, size(members))) AS b")
     )
-    return pairs.union(_pairs_by_block(members.join(large, group), group, member)) if large_count else pairs
 
 
 def _pairs_by_block(members: DataFrame, group: str, member: str) -> DataFrame:

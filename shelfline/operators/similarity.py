@@ -1,8 +1,8 @@
 """Find similar token sets without comparing all pairs.
 
 MinHash bands propose the candidates (Broder, "On the resemblance and containment of documents", 1997),
-and each candidate's Jaccard similarity is then computed exactly. So no false pair is returned, and a true
-one is missed with a probability of at most ``MISS_RATE``.
+lossless filters thin them out, and each one's Jaccard similarity is then computed exactly. So no false pair
+is returned, and a true one is missed with a probability of at most ``MISS_RATE``.
 """
 
 from __future__ import annotations
@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.pairs import pairs_within
-from shelfline.scratch import store, store_measured
+from shelfline.scratch import store
 from shelfline.session import shuffle_partitions
 
 HASHES_PER_BAND = 6
 MISS_RATE = 0.01
-CROWDED_BUCKET = 32
 
 
 def trigrams(text: Column) -> Column:
@@ -32,7 +31,7 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
     return F.try_divide(shared, F.size(left) + F.size(right) - shared)
 
 
-def similar_pairs(items: DataFrame, threshold: float, crowded: int = CROWDED_BUCKET) -> DataFrame:
+def similar_pairs(items: DataFrame, threshold: float) -> DataFrame:
     """(a, b, similarity) with a < b, for the ``items`` (id, tokens) that are at least this similar.
 
     Items with equal sets are searched as one, and their pairs are never missed.
@@ -40,10 +39,8 @@ def similar_pairs(items: DataFrame, threshold: float, crowded: int = CROWDED_BUC
     items = store(items.select("id", F.sort_array("tokens").alias("tokens"))).where("size(tokens) > 0")
     sets = store(items.select("tokens").distinct().withColumn("set_id", F.monotonically_increasing_id()))
     members = store(items.join(sets, "tokens").select("set_id", "id"))
-    buckets = _candidate_buckets(store(_band_buckets(sets, threshold)), sets, threshold, crowded)
     similar_sets = (
-        pairs_within(buckets, "bucket", "set_id")
-        .distinct()
+        candidate_pairs(sets, threshold)
         .join(sets.toDF("tokens_a", "a"), "a")
         .join(sets.toDF("tokens_b", "b"), "b")
         .select("a", "b", jaccard("tokens_a", "tokens_b").alias("similarity"))
@@ -57,7 +54,7 @@ def similar_pairs(items: DataFrame, threshold: float, crowded: int = CROWDED_BUC
     return across.union(pairs_within(members, "set_id", "id").withColumn("similarity", F.lit(1.0)))
 
 
-def _band_buckets(sets: DataFrame, threshold: float) -> DataFrame:
+def band_buckets(sets: DataFrame, threshold: float) -> DataFrame:
     """(bucket, set_id) for as many bands as a pair right at the threshold needs to meet in one."""
     band_miss_rate = 1 - threshold**HASHES_PER_BAND
     bands = math.ceil(math.log(MISS_RATE, band_miss_rate)) if band_miss_rate > MISS_RATE else 1
@@ -74,25 +71,27 @@ def _band_buckets(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _candidate_buckets(buckets: DataFrame, sets: DataFrame, threshold: float, crowded: int) -> DataFrame:
-    """Drop the buckets of a single set, and divide those that common tokens have filled, losing no similar pair.
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """The distinct (a, b) among ``sets`` (set_id, tokens) that share a band and may still be this similar.
 
-    Two similar sets must share one of their rarest tokens (prefix filtering: Chaudhuri, Ganti and Kaushik,
-    "A primitive operator for similarity joins in data cleaning", 2006), so those tokens name the parts.
+    Similar sets must share one of their rarest tokens (Chaudhuri, Ganti and Kaushik, "A primitive operator for
+    similarity joins in data cleaning", 2006), so each bucket is divided by those, and sets that meet only through
+    common tokens are never paired. And two sets differ in at least as many tokens as their sizes do, or the bitmaps
+    into which their tokens are hashed, which rules out most other pairs before they are shuffled.
     """
-    is_crowded = F.col("count") > crowded
-    sizes = buckets.groupBy("bucket").count().where("count > 1")
-    sizes, measured = store_measured(sizes, crowded_buckets=F.count_if(is_crowded))
-    shared = store(buckets.join(sizes, "bucket"))
-    uncrowded = shared.where(~is_crowded).drop("count")
-    if measured["crowded_buckets"] == 0:
-        return uncrowded
-    tokens = sets.select("set_id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    rarity = F.row_number().over(Window.partitionBy("set_id").orderBy("count", "token"))
+    buckets = store(band_buckets(sets, threshold))
+    shared = buckets.join(store(buckets.groupBy("bucket").count().where("count > 1")), "bucket", "left_semi")
+    bitmaps = [f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, hash(token, {seed})))" for seed in (0, 1)]
+    member = f"struct(set_id, size(tokens) AS size, {bitmaps[0]} AS bits, {bitmaps[1]} AS more_bits) AS member"
+    tokens = sets.selectExpr("set_id", member, "tokens").select("set_id", "member", F.explode("tokens").alias("token"))
+    # A hair less than the threshold, so that rounding cannot lose a pair right on it.
+    least = threshold - 1e-9
     rarest = (
         tokens.join(store(tokens.groupBy("token").count()), "token")
-        .withColumn("rarity", rarity)
-        .where(F.col("rarity") <= F.col("size") - F.floor(F.col("size") * threshold) + 1)
+        .withColumn("rarer", F.row_number().over(Window.partitionBy("set_id").orderBy("count", "token")) - 1)
+        .where(F.col("rarer") <= (1 - least) * F.col("member.size"))
     )
-    parts = shared.where(is_crowded).join(rarest, "set_id").select(F.xxhash64("bucket", "token"), "set_id")
-    return store(uncrowded.union(parts))
+    parts = store(shared.join(rarest, "set_id").select(F.xxhash64("bucket", "token").alias("part"), "member"))
+    differing = F.expr("greatest(abs(a.size - b.size), bit_count(a.bits ^ b.bits), bit_count(a.more_bits ^ b.more_bits))")
+    pairs = pairs_within(parts, "part", "member").where(differing <= (1 - least) / (1 + least) * F.expr("a.size + b.size"))
+    return pairs.selectExpr("a.set_id AS a", "b.set_id AS b").distinct()

@@ -12,20 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.latest import top_rows
-from shelfline.operators.pairs import pairs_within
+from shelfline.operators.pairs import BLOCK_SIZE, pairs_within, pairs_within_small
 from shelfline.plans.entities import sales
 from shelfline.scratch import store, store_measured
 from shelfline.sources.bronze import TRANSACTIONS, Bronze
 
 VISIT = ("account_id", "store_id", "transaction_ts")
 MIN_BASKETS = 3
-BULK_ORDER_SIZE = 256
+BULK_ORDER_SIZE = BLOCK_SIZE
 
 
 def product_pairs(sold: DataFrame, min_baskets: int = MIN_BASKETS, bulk_size: int = BULK_ORDER_SIZE) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` baskets, with their lift."""
     bought = sold.where("quantity > 0").dropna(subset=[*VISIT, "product_id"])
-    items = store(bought.select(F.struct(*VISIT).alias("basket"), "product_id").distinct())
+    return basket_pairs(bought.select(F.struct(*VISIT).alias("basket"), "product_id"), min_baskets, bulk_size)
+
+
+def basket_pairs(items: DataFrame, min_baskets: int, bulk_size: int = BULK_ORDER_SIZE) -> DataFrame:
+    """``product_pairs`` for ``items`` (basket, product_id), whatever a basket is."""
+    items = store(items.distinct())
     baskets, measured = store_measured(
         items.groupBy("basket").agg(F.count("*").alias("size")),
         baskets=F.count("*"),
@@ -36,7 +41,7 @@ def product_pairs(sold: DataFrame, min_baskets: int = MIN_BASKETS, bulk_size: in
     if measured["bulk_orders"]:
         pairs = _count_around_bulk_orders(items, baskets.where(F.col("size") > bulk_size), min_baskets)
     else:
-        pairs = _count_pairs(items)
+        pairs = _counted(pairs_within_small(items, "basket", "product_id"))
     return (
         pairs.where(F.col("pair_baskets") >= min_baskets)
         .join(frequent.toDF("a", "baskets_a"), "a")
@@ -58,8 +63,8 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: in
     return product_pairs(sold, min_baskets)
 
 
-def _count_pairs(items: DataFrame) -> DataFrame:
-    return pairs_within(items, "basket", "product_id").groupBy("a", "b").agg(F.count("*").alias("pair_baskets"))
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("pair_baskets"))
 
 
 def _count_around_bulk_orders(items: DataFrame, bulk_orders: DataFrame, min_baskets: int) -> DataFrame:
@@ -67,7 +72,8 @@ def _count_around_bulk_orders(items: DataFrame, bulk_orders: DataFrame, min_bask
     bulk_items = store(items.join(store(bulk_orders), "basket"))
     largest_first = [F.desc("size"), "basket"]
     deferred = store(top_rows(bulk_items, ["product_id"], largest_first, min_baskets - 1, "rank"))
-    proposed = store(_count_pairs(items.join(deferred, ["basket", "product_id"], "left_anti")))
+    proposing = items.join(deferred, ["basket", "product_id"], "left_anti")
+    proposed = store(_counted(pairs_within(proposing, "basket", "product_id")))
     either_way = "inline(array(struct(a AS product_id, b AS other), struct(b AS product_id, a AS other)))"
     uncounted = (
         proposed.selectExpr("a", "b", either_way)

@@ -1,6 +1,6 @@
 """The general operators against brute force, on random made-up rows with one hot key."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations
 from random import Random
@@ -11,14 +11,17 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import utc
+from shelfline.matching.duplicates import letters_and_digits, similar_names
 from shelfline.operators.batch_step import map_batches
 from shelfline.operators.compare import changed_entries
 from shelfline.operators.latest import latest_rows
 from shelfline.operators.ordered import count_before, following, max_before, previous, sum_before, with_running
 from shelfline.operators.pairs import pairs_within
 from shelfline.operators.point_in_time import with_value_in_force
-from shelfline.operators.similarity import similar_pairs, trigrams
+from shelfline.operators.similarity import band_buckets, candidate_pairs, similar_pairs, trigrams
+from shelfline.plans.entities import current_accounts
 from shelfline.reports.baskets import product_pairs
+from shelfline.sources.bronze import ACCOUNTS, Bronze
 
 
 def hour(number):
@@ -124,7 +127,7 @@ def test_trigrams_count_code_points(spark):
     assert [row[0] for row in rows.select(trigrams(F.col("t"))).collect()] == [[], ["aaa"], ["𐐨a𐐨", "a𐐨b"]]
 
 
-def test_similar_sets_are_found_and_crowded_buckets_lose_none(spark):
+def test_similar_sets_are_found_and_the_filters_lose_none(spark):
     random = Random(4)
     common = [f"c{number}" for number in range(8)]
     bases = [common + [f"t{random.randrange(500)}" for _ in range(10)] for _ in range(60)]
@@ -133,10 +136,24 @@ def test_similar_sets_are_found_and_crowded_buckets_lose_none(spark):
     scored = ((i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2) if a)
     expected = {pair for pair in scored if pair[2] >= 0.7}
 
-    found = sorted(map(tuple, similar_pairs(items, 0.7, crowded=1000).collect()))
+    found = sorted(map(tuple, similar_pairs(items, 0.7).collect()))
     assert len(set(found)) == len(found) >= 0.97 * len(expected)
     assert {pair for pair in expected if pair[2] == 1} <= set(found) <= expected
-    assert sorted(map(tuple, similar_pairs(items, 0.7, crowded=2).collect())) == found
+
+    numbered, buckets = items.toDF("set_id", "tokens"), defaultdict(set)
+    for bucket, set_id in band_buckets(numbered, 0.7).collect():
+        buckets[set_id].add(bucket)
+    assert {(a, b) for a, b, _ in expected if buckets[a] & buckets[b]} <= set(candidate_pairs(numbered, 0.7).collect())
+
+
+def test_candidate_names_grow_like_the_similar_ones(spark, extract, large_extract):
+    def candidates_per_result(tables: str) -> float:
+        accounts = current_accounts(Bronze(spark, tables).read(ACCOUNTS), "Name")
+        sets = accounts.select(F.sort_array(trigrams(letters_and_digits("Name"))).alias("tokens")).distinct()
+        candidates = candidate_pairs(sets.withColumn("set_id", F.xxhash64("tokens")), 0.7)
+        return candidates.count() / similar_names(accounts).count()
+
+    assert candidates_per_result(large_extract) < 2 * candidates_per_result(extract)
 
 
 def test_batch_step_columns_are_matched_by_name(spark):
