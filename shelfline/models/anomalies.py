@@ -2,11 +2,13 @@
 
 Each of three signals is measured in robust standard deviations from what is usual: the amount against the
 list price in force and the quantity, both for the product, and the discount for the store. Medians and
-percentiles set what is usual, so the errors themselves do not distort it.
+percentiles set what is usual, so the errors themselves do not distort it. A group of any size is scored alike:
+the fewer values it has, the more its spread leans on that of all groups.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +16,13 @@ from pyspark.sql import functions as F
 
 from shelfline.plans.entities import sales
 from shelfline.reports.revenue import with_list_price
-from shelfline.scratch import store
+from shelfline.scratch import store, store_measured
 from shelfline.sources.bronze import PRODUCTS, TRANSACTIONS, Bronze
 
 ANOMALY_SCORE = 6.0
 
-# A group with fewer values than this is too small to say what is usual for it.
-MIN_PEERS = 8
+# What is known beforehand, or from all groups, weighs as much as this many of a group's own values.
+PRIOR_PEERS = 8
 
 # The quartiles of a normal distribution lie this many standard deviations apart.
 QUARTILE_DISTANCE = 1.349
@@ -33,7 +35,7 @@ class Signal:
     formula: str
     peers: str  # the column whose values are compared among themselves
     least_spread: float  # keeps a group with hardly any variation from magnifying small differences
-    expected: float | None = None  # the usual value where there are too few peers; None leaves it unscored
+    expected: float | None = None  # the usual value before any is seen; without one, a lone value has no score
 
 
 def _log(value: str) -> str:
@@ -55,24 +57,31 @@ SIGNALS = {
 
 
 def anomaly_scores(priced: DataFrame) -> DataFrame:
-    """Score sales that carry their ``list_price``. Without one, the amount is judged per unit instead."""
+    """Score sales that carry their ``list_price``. Without one, the amount is judged per unit instead.
+
+    A score is null where a value is missing or has nothing to be compared with.
+    """
     signals = {name: F.nanvl(F.expr(signal.formula), F.lit(None)) for name, signal in SIGNALS.items()}
     rows = scored = store(priced.withColumns(signals))
+    deviations = {}
     for peers in dict.fromkeys(signal.peers for signal in SIGNALS.values()):
-        usual = [_usual(name).alias(f"usual_{name}") for name in SIGNALS if SIGNALS[name].peers == peers]
-        scored = scored.join(store(rows.groupBy(peers).agg(*usual)), peers, "left")
+        names = [name for name in SIGNALS if SIGNALS[name].peers == peers]
+        usual = rows.groupBy(peers).agg(*(_usual(name).alias(f"usual_{name}") for name in names))
+        usual, pooled = store_measured(usual, **{name: _pooled_log_spread(name) for name in names})
+        scored = scored.join(usual, peers, "left")
+        deviations |= {name: _deviation(name, pooled[name]) for name in names}
     scores = {
-        "amount_score": F.coalesce(_deviation("against_list"), _deviation("unit_amount"), F.lit(0.0)),
-        "quantity_score": F.zeroifnull(_deviation("units")),
-        "discount_score": F.zeroifnull(_deviation("discount")),
+        "amount_score": F.coalesce(deviations["against_list"], deviations["unit_amount"]),
+        "quantity_score": deviations["units"],
+        "discount_score": deviations["discount"],
     }
-    overall = F.sqrt(sum(F.col(name) ** 2 for name in scores))
+    overall = F.when(F.coalesce(*scores).isNotNull(), F.sqrt(sum(F.zeroifnull(name) ** 2 for name in scores)))
     reasons = [F.struct(F.col(name).alias("score"), F.lit(name.removesuffix("_score")).alias("of")) for name in scores]
     return scored.withColumns(scores).select(
         *priced.columns,
         *scores,
         overall.alias("anomaly_score"),
-        (overall >= ANOMALY_SCORE).alias("is_anomaly"),
+        (F.zeroifnull(overall) >= ANOMALY_SCORE).alias("is_anomaly"),
         F.when(overall >= ANOMALY_SCORE, F.greatest(*reasons)["of"]).alias("main_reason"),
     )
 
@@ -85,11 +94,25 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usual(name: str) -> Column:
-    """The three quartiles of a signal, if there are enough values."""
-    return F.when(F.count(name) >= MIN_PEERS, F.percentile_approx(name, [0.25, 0.5, 0.75], 1_000))
+    """A group's number of values, its median and the logarithm of its spread."""
+    quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], 1_000)
+    spread = F.greatest((quartiles[2] - quartiles[0]) / QUARTILE_DISTANCE, F.lit(SIGNALS[name].least_spread))
+    return F.struct(F.count(name).alias("values"), quartiles[1].alias("median"), F.log(spread).alias("log_spread"))
+
+
+def _pooled_log_spread(name: str) -> Column:
+    usual = F.col(f"usual_{name}")
+    weight = F.when(F.isnotnull(SIGNALS[name].peers) & (usual["log_spread"] < math.inf), usual["values"])
+    pooled = F.try_divide(F.sum(weight * usual["log_spread"]), F.sum(weight))
+    # Rounded, so that the order of summing does not show in the scores.
+    return F.round(F.coalesce(pooled, F.lit(math.log(SIGNALS[name].least_spread))), 6)
+
+
+def _deviation(name: str, pooled_log_spread: float) -> Column:
+    expected, usual = SIGNALS[name].expected, F.col(f"usual_{name}")
 
+    def shrunk(own: Column, prior: float) -> Column:
+        return prior + F.zeroifnull((own - prior) * usual["values"] / (usual["values"] + PRIOR_PEERS))
 
-def _deviation(name: str) -> Column:
-    signal, quartiles = SIGNALS[name], F.col(f"usual_{name}")
-    spread = F.greatest((quartiles[2] - quartiles[0]) / QUARTILE_DISTANCE, F.lit(signal.least_spread))
-    return F.abs(F.col(name) - F.coalesce(quartiles[1], F.lit(signal.expected))) / spread
+    centre = F.when(usual["values"] > 1, usual["median"]) if expected is None else shrunk(usual["median"], expected)
+    return F.abs(F.col(name) - centre) / F.exp(shrunk(usual["log_spread"], pooled_log_spread))

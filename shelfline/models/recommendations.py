@@ -1,7 +1,7 @@
-"""Product recommendations from what other accounts bought around the same products.
+"""Product recommendations from what other accounts bought together with the same products.
 
-The model is a table of association rules, "whoever buys this also buys that within a few purchases". Learning
-from that sliding window takes work in proportion to the purchases, even if one account makes most of them.
+The model is a table of association rules, "whoever buys this also buys that in the same visit". They are counted
+exactly over whole visits, in the way that ``reports.baskets`` keeps a bulk order from flooding the count.
 """
 
 from __future__ import annotations
@@ -16,19 +16,19 @@ from shelfline.functions.dates import utc
 from shelfline.operators.latest import top_rows
 from shelfline.operators.ordered import count_before, with_running
 from shelfline.plans.entities import sales
+from shelfline.reports.baskets import basket_pairs
 from shelfline.scratch import store
 from shelfline.sources.bronze import TRANSACTIONS, Bronze
 
 LEARN_BEFORE = utc("2023-11-01")
 RECOMMENDATIONS = 10
 
-# How many purchases apart two products may lie and still count as bought together.
-WINDOW = 3
-
-# A rule that holds less often than this is taken for chance.
+# The model's two parameters. A rule is taken for chance if fewer visits than this show it, or if it holds in less
+# than this share of its product's visits. Lower values give more rules, and more work for each purchase.
+MIN_VISITS = 2
 MIN_CONFIDENCE = 0.02
 
-# Added to a product's observations, so that one meeting of two rare products proves little.
+# Added to a product's visits, so that one meeting of two rare products proves little.
 SHRINKAGE = 10
 
 
@@ -38,21 +38,20 @@ def popularity(purchases: DataFrame) -> DataFrame:
     return with_running(buyers, [], [-F.col("count"), "product_id"], place=count_before()).drop("count")
 
 
-def association_rules(steps: DataFrame) -> DataFrame:
-    """(bought, product_id, confidence): the share of purchases near ``bought`` that were of that product."""
-    ahead = F.explode(F.sequence(F.col("step") + 1, F.col("step") + WINDOW))
-    earlier = steps.select("account_id", ahead.alias("step"), F.col("product_id").alias("other"))
-    nearby = steps.join(earlier, ["account_id", "step"]).where("other != product_id")
-    pairs = nearby.selectExpr("least(product_id, other) AS a", "greatest(product_id, other) AS b").groupBy("a", "b")
-    meetings = store(pairs.count()).selectExpr("stack(2, a, b, b, a) AS (bought, product_id)", "count")
-    observations = store(meetings.groupBy("bought").agg(F.sum("count").alias("observations")))
-    confidence = F.col("count") / (F.col("observations") + SHRINKAGE)
-    rules = meetings.join(observations, "bought").where(confidence >= MIN_CONFIDENCE)
+def association_rules(
+    purchases: DataFrame, min_visits: int = MIN_VISITS, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """(bought, product_id, confidence): the share of the visits with ``bought`` that also held that product."""
+    items = purchases.select(F.struct("account_id", "transaction_ts").alias("basket"), "product_id")
+    either_way = "stack(2, product_a, product_b, baskets_a, product_b, product_a, baskets_b)"
+    meetings = basket_pairs(items, min_visits).selectExpr(f"{either_way} AS (bought, product_id, visits)", "pair_baskets")
+    confidence = F.col("pair_baskets") / (F.col("visits") + SHRINKAGE)
+    rules = meetings.where(confidence >= min_confidence)
     # As a decimal, so that sums, and with them ties, come out the same in any order.
     return rules.select("bought", "product_id", confidence.cast("decimal(8, 7)").alias("confidence"))
 
 
-def recommend(purchases: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+def recommend(purchases: DataFrame, rules: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """For each account in the distinct ``purchases``, the best products that others bought and it did not.
 
     Each purchase votes with the confidence of its product's rules, so what an account keeps buying counts most.
@@ -61,7 +60,7 @@ def recommend(purchases: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """
     steps = with_running(purchases, ["account_id"], ["transaction_ts", "product_id"], step=count_before())
     steps = store(steps.drop("transaction_ts"))
-    by_rule = steps.withColumnRenamed("product_id", "bought").join(store(association_rules(steps)), "bought")
+    by_rule = steps.withColumnRenamed("product_id", "bought").join(store(rules), "bought")
     places = f"explode(sequence(IF(step = 0, 0, step + {count}), step + {count})) AS place"
     by_popularity = steps.selectExpr("account_id", places).join(store(popularity(steps)), "place")
     parts = [by_rule, by_popularity, steps.withColumn("is_owned", F.lit(True))]
@@ -76,20 +75,27 @@ def recommend(purchases: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     return ranked.select("account_id", "recommendation_rank", "product_id")
 
 
-def backtest(sold: DataFrame, cutoff: datetime, count: int = RECOMMENDATIONS) -> DataFrame:
+def backtest(sold: DataFrame, cutoff: datetime, count: int = RECOMMENDATIONS, **rule_settings: float) -> DataFrame:
     """Recommend from the purchases before ``cutoff``, and say which of those products were bought later."""
     purchases = sold.where("quantity > 0").select("account_id", "product_id", "transaction_ts").dropna()
     purchases, is_past = store(purchases.distinct()), F.col("transaction_ts") < cutoff
     later = purchases.where(~is_past).groupBy("account_id", "product_id").count()
-    recommended = recommend(purchases.where(is_past), count)
+    past = purchases.where(is_past)
+    recommended = recommend(past, association_rules(past, **rule_settings), count)
     return recommended.join(later, ["account_id", "product_id"], "left").select(
         *recommended.columns, F.isnotnull("count").alias("bought_later")
     )
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, cutoff: datetime = LEARN_BEFORE, count: int = RECOMMENDATIONS
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = LEARN_BEFORE,
+    count: int = RECOMMENDATIONS,
+    min_visits: int = MIN_VISITS,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """New products for each account, as they would have been recommended at the cutoff, and whether they sold."""
     columns = ("account_id", "product_id", "quantity", "transaction_ts")
-    return backtest(sales(Bronze(spark, data_dir).read(TRANSACTIONS), *columns), cutoff, count)
+    sold = sales(Bronze(spark, data_dir).read(TRANSACTIONS), *columns)
+    return backtest(sold, cutoff, count, min_visits=min_visits, min_confidence=min_confidence)

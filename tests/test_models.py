@@ -141,6 +141,29 @@ def test_an_account_that_owns_nearly_everything_gets_the_rest(spark, thin_slices
     assert (result["account_id"] == "small").sum() == 10
 
 
+def test_rules_come_from_whole_visits_whatever_the_products_are_called(spark):
+    for names in ("012345", "530142"):
+        visits = [(f"A{n}", f"P{name}", utc("2023-01-01")) for n in range(50) for name in names[: 6 if n % 5 else 2]]
+        purchases = spark.createDataFrame(visits, "account_id string, product_id string, transaction_ts timestamp")
+        rules = recommendations.association_rules(purchases).collect()
+        learned = {(names.index(bought[1]), names.index(other[1])): float(share) for bought, other, share in rules}
+        # The first two products are in all 50 visits, and the others in 40.
+        count = [50, 50, 40, 40, 40, 40]
+        expected = {(a, b): min(count[a], count[b]) / (count[a] + 10) for a in range(6) for b in range(6) if a != b}
+        assert learned == pytest.approx(expected)
+
+
+def test_an_error_among_few_unlisted_sales_is_flagged_and_a_lone_sale_has_no_score(spark, tmp_path):
+    rows = [
+        {"transaction_id": f"{sales}-{n}", "product_id": f"P{sales}", "amount_cents": 500 if n else 500_000}
+        for sales in (1, 3, 7, 8)
+        for n in range(sales)
+    ]
+    scored = transaction_anomaly_scores(spark, write_tables(tmp_path, {TRANSACTIONS: rows})).collect()
+    assert {row.transaction_id for row in scored if row.is_anomaly} == {"3-0", "7-0", "8-0"}
+    assert [row.transaction_id for row in scored if row.amount_score is None] == ["1-0"]
+
+
 def test_planted_errors_are_flagged_and_ordinary_sales_are_not(spark, tmp_path):
     def sale(name, product="P", quantity=2, discount=0.0, factor=1.0):
         return {
@@ -174,9 +197,18 @@ def test_planted_errors_are_flagged_and_ordinary_sales_are_not(spark, tmp_path):
         (stockouts.predict_stockouts, "probability"),
         (segment_accounts, "segment"),
         (recommendations.recommend_products, "recommendation_rank"),
-        (transaction_anomaly_scores, "anomaly_score"),
     ],
 )
 def test_hostile_rows_give_finite_results(spark, hostile_tables, job, column):
     values = [row[column] for row in job(spark, hostile_tables).collect()]
     assert values and all(math.isfinite(value) and value >= 0 for value in values)
+
+
+def test_hostile_sales_get_a_finite_score_unless_nothing_of_them_can_be_judged(spark, hostile_tables):
+    rows = transaction_anomaly_scores(spark, hostile_tables).collect()
+    assert any(row.anomaly_score for row in rows)
+    for row in rows:
+        if row.quantity is None and (row.discount_pct is None or math.isnan(row.discount_pct)):
+            assert row.anomaly_score is None and row.is_anomaly is False
+        else:
+            assert math.isfinite(row.anomaly_score) and row.anomaly_score >= 0
