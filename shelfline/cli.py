@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from shelfline.folders import Folder
 from shelfline.functions.dates import utc
-from shelfline.jobs import all_jobs, job_defaults, purpose, stream_jobs
+from shelfline.jobs import all_jobs, job_parameters, purpose, stream_jobs
 from shelfline.operators.rules import RuleViolation
 from shelfline.plans.dataset import SilverTable
 from shelfline.plans.transactions import audit, transaction_ingest, transactions_table
@@ -25,8 +25,8 @@ logger = logging.getLogger(__name__)
 
 _DATASETS = {dataset.name: dataset for dataset in SILVER_DATASETS}
 
-# How the command line reads a job's parameter, by the type of its default.
-_READERS = {int: int, float: float, date: date.fromisoformat, datetime: utc}
+# How the command line reads a job's parameter, by its annotation.
+_READERS = {"int": int, "float": float, "date": date.fromisoformat, "datetime": utc}
 
 
 def _table_choice(text: str) -> tuple[str, str]:
@@ -145,7 +145,7 @@ def run(options: Namespace) -> None:
     """Run one job, and write its result to a folder or to the warehouse table report_<job>, or else show it."""
     spark, job = build_session(), all_jobs()[options.job]
     _choose_tables(spark, options)
-    parameters = {name: value for name, value in vars(options).items() if name in job_defaults(job)}
+    parameters = {name: value for name, value in vars(options).items() if name in job_parameters(job)}
     result = job(spark, options.data, **parameters)
     if options.output:
         result.write.parquet(options.output)
@@ -193,9 +193,9 @@ def _add_job_commands(parser: ArgumentParser) -> None:
         _add_options(command, "data table ingested output warehouse database", required=("data",))
         # A scheduler must see a broken fail rule as a failure, not as an empty result.
         command.set_defaults(strict=True)
-        for parameter, default in job_defaults(job).items():
-            if type(default) in _READERS:
-                option, reader = f"--{parameter.replace('_', '-')}", _READERS[type(default)]
+        for parameter in job_parameters(job).values():
+            if reader := _READERS.get(parameter.annotation.removesuffix(" | None")):
+                option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
                 command.add_argument(option, type=reader, default=default, help=f"default: {default}")
 
 

@@ -31,9 +31,9 @@ def purpose(job: Job | type[StreamJob]) -> str:
     return job.__doc__.splitlines()[0]
 
 
-def job_defaults(job: Job) -> dict[str, Any]:
-    """A job's further parameters, with their defaults."""
-    return {parameter.name: parameter.default for parameter in list(inspect.signature(job).parameters.values())[2:]}
+def job_parameters(job: Job) -> dict[str, inspect.Parameter]:
+    """By name, a job's parameters after the first two."""
+    return dict(list(inspect.signature(job).parameters.items())[2:])
 
 
 def stream_jobs() -> dict[str, type[StreamJob]]:

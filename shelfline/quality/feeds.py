@@ -11,9 +11,11 @@ from shelfline.functions.numbers import total
 from shelfline.operators.columns import with_clean_ids
 from shelfline.operators.latest import latest_rows
 from shelfline.plans.entities import identified_lines
+from shelfline.scratch import store_measured
 from shelfline.sources.bronze import TRANSACTIONS, Bronze
 
-FIRST_DAY, LAST_DAY = date(2023, 1, 1), date(2023, 12, 31)
+# A line that is dated this long before its load, or after it, comes from a till with a wrong clock.
+WRONG_CLOCK_DAYS = 3_650
 
 # A small store may sell nothing for days. Silence counts as a gap once this many lines were to be expected.
 MIN_EXPECTED_LINES = 20
@@ -23,33 +25,39 @@ DELAY_DAYS = (1, 2, 7, 30)
 
 
 def feed_gaps(
-    transactions: DataFrame, first_day: date, last_day: date, min_expected: int = MIN_EXPECTED_LINES
+    transactions: DataFrame,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    min_expected: int = MIN_EXPECTED_LINES,
 ) -> DataFrame:
-    """The runs of days without any line of a store, from its first line up to ``last_day``.
+    """The runs of days without any line of a store, from its first line up to the eve of the table's last load.
 
-    A store is expected to go on at its mean rate over that time. The windows see one row per store and day.
+    ``first_day`` and ``last_day`` choose another period. A line without a believable time counts for the eve of
+    its own load. A store is expected to go on at its mean rate. The windows see one row per store and day.
     """
-    days = (
-        with_clean_ids(transactions, "store_id")
-        .where(F.col("transaction_ts").cast("date").between(first_day, last_day) & F.isnotnull("store_id"))
-        .groupBy("store_id", F.to_date("transaction_ts").alias("day"))
-        .count()
+    sold, loaded = F.to_date("transaction_ts"), F.to_date("ingestion_timestamp")
+    day = F.when(F.datediff(loaded, sold).between(0, WRONG_CLOCK_DAYS - 1), sold).otherwise(F.date_sub(loaded, 1))
+    by_day = with_clean_ids(transactions, "store_id").groupBy("store_id", day.alias("day"))
+    days, latest = store_measured(
+        by_day.agg(F.count("*").alias("count"), F.max(loaded).alias("loaded")), load=F.max("loaded")
     )
-    of_store, end = Window.partitionBy("store_id"), F.lit(last_day + timedelta(1))
-    silences = days.withColumns(
+    is_wanted = F.col("day").between(*(F.coalesce(F.lit(bound), "day") for bound in (first_day, last_day)))
+    of_store = Window.partitionBy("store_id")
+    end = F.lit(last_day + timedelta(1) if last_day else latest["load"]).cast("date")
+    silences = days.where(is_wanted & F.isnotnull("store_id")).withColumns(
         {
-            "next_day": F.coalesce(F.lead("day").over(of_store.orderBy("day")), end),
+            "next_day": F.lead("day").over(of_store.orderBy("day")),
             "lines": F.sum("count").over(of_store),
             "days_open": F.datediff(end, F.min("day").over(of_store)),
         }
     )
-    silent_days = F.datediff("next_day", "day") - 1
+    silent_days = F.datediff(F.coalesce("next_day", end), "day") - 1
     gaps = silences.select(
         "store_id",
         F.date_add("day", 1).alias("first_silent_day"),
         silent_days.alias("silent_days"),
-        (silent_days * F.col("lines") / F.col("days_open")).alias("expected_lines"),
-        (F.col("next_day") == end).alias("still_silent"),
+        F.try_divide(silent_days * F.col("lines"), "days_open").alias("expected_lines"),
+        F.isnull("next_day").alias("still_silent"),
     )
     return gaps.where((F.col("silent_days") > 0) & (F.col("expected_lines") >= min_expected))
 
@@ -76,8 +84,8 @@ def load_delays(transactions: DataFrame) -> DataFrame:
 def store_feed_gaps(
     spark: SparkSession,
     data_dir: str,
-    first_day: date = FIRST_DAY,
-    last_day: date = LAST_DAY,
+    first_day: date | None = None,
+    last_day: date | None = None,
     min_expected: int = MIN_EXPECTED_LINES,
 ) -> DataFrame:
     """Days on which a store sent suspiciously nothing, to ask for its missing files."""

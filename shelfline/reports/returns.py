@@ -8,25 +8,30 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import age_in_days
 from shelfline.operators.ordered import previous, with_running
 from shelfline.plans.entities import sales
+from shelfline.scratch import store
 from shelfline.sources.bronze import TRANSACTIONS, Bronze
 
 LINE = ("account_id", "product_id", "store_id", "quantity", "amount_cents", "transaction_ts")
+UNTRACEABLE = {"account_id": "no_account", "product_id": "no_product", "transaction_ts": "no_time"}
 
 
 def matched_returns(sold: DataFrame) -> DataFrame:
-    """Each return with the account's last purchase of that product up to then, or nulls if there is none.
+    """Each return with the account's last purchase of that product up to then, or else with ``unmatched_reason``.
 
-    Returns without an account, a product or a time cannot be traced and are left out. Purchases and returns are
-    sorted together, so an account that buys a product daily is not paired with each of its returns.
+    Purchases and returns are sorted together, so an account that buys a product daily is not paired with each of
+    its returns. Returns that lack an account, a product or a time cannot be traced, and bypass the sort.
     """
     is_return = F.col("quantity") < 0
-    lines = sold.where("quantity != 0").dropna(subset=["account_id", "product_id", "transaction_ts"])
+    lacking = F.coalesce(*(F.when(F.isnull(name), reason) for name, reason in UNTRACEABLE.items()))
+    sold = store(sold.where(is_return | ((F.col("quantity") > 0) & lacking.isNull())))
+    lines = sold.where(lacking.isNull())
     purchase = F.when(~is_return, F.struct("transaction_id", "store_id", "quantity", "amount_cents", "transaction_ts"))
     order = ["transaction_ts", is_return, "transaction_id"]
     traced = with_running(lines, ["account_id", "product_id"], order, bought=previous(purchase))
     # Refund per unit against price per unit, multiplied out so that nothing is rounded.
     overpaid = F.expr("-bigint(amount_cents) * bought.quantity > -bigint(quantity) * bought.amount_cents")
-    return traced.where(is_return).select(
+    returns = traced.where(is_return).unionByName(sold.where(lacking.isNotNull()), allowMissingColumns=True)
+    return returns.select(
         F.col("transaction_id").alias("return_id"),
         "account_id",
         "product_id",
@@ -35,6 +40,7 @@ def matched_returns(sold: DataFrame) -> DataFrame:
         age_in_days(F.col("bought.transaction_ts"), F.col("transaction_ts")).alias("days_kept"),
         (F.col("store_id") != F.col("bought.store_id")).alias("other_store"),
         overpaid.alias("refunded_above_price"),
+        F.coalesce(lacking, F.when(F.isnull("bought"), "no_purchase")).alias("unmatched_reason"),
     )
 
 
