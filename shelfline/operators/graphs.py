@@ -12,9 +12,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.scratch import store, store_counted, store_measured
+from shelfline.scratch import store, store_counted, store_measured, stores_only_its_result
 
 
+@stores_only_its_result
 def chain_ends(links: DataFrame) -> DataFrame:
     """Follow ``links`` (node, target), one per node, to the first target that has no link of its own.
 
@@ -42,6 +43,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     )
 
 
+@stores_only_its_result
 def subtree_sums(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     """Add ``subtree_<value>`` to ``nodes`` (node, parent, values): the sum over all nodes that lead to it.
 
@@ -71,6 +73,7 @@ def subtree_sums(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.union, (part.select("node", *values, *sums) for part in finished))
 
 
+@stores_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component, size) for the nodes of ``edges`` (a, b); a component is named by its least node.
 

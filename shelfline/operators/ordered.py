@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.scratch import store, store_counted
+from shelfline.scratch import store
 from shelfline.session import shuffle_partitions
 
 # Groups are cut to half of a shuffle partition's fair share, but not below this many rows.
@@ -70,18 +70,19 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """Add running ``columns`` within each group of ``keys``; no keys make all rows one group.
 
     ``order`` is ascending (negate a number to reverse it) and should tell a group's rows apart, since
-    rows that tie stay in one slice. The input is stored first, because it is read more than once.
+    rows that tie stay in one slice. ``rows`` is read more than once, first for its keys alone, so it must
+    be deterministic. Only the rows of large groups are written anywhere.
     """
     places = {f"_place_{i}": F.col(part) if isinstance(part, str) else part for i, part in enumerate(order)}
-    stored, row_count = store_counted(rows.withColumns(places))
+    placed = rows.withColumns(places)
     group_hash, wanted = F.xxhash64(F.lit(0), *keys), [*rows.columns, *columns]
-    large = _large_groups(stored.select(group_hash.alias("group")), row_count)
+    large = _large_groups(rows.select(group_hash.alias("group")))
     if not large:
-        return _run_whole(stored, keys, [*places], columns).select(wanted)
+        return _run_whole(placed, keys, [*places], columns).select(wanted)
 
     is_large = group_hash.isin(list(large))
-    sliced = _sliced(stored.where(is_large), sum(large.values()), [*keys, *places])
-    others = _run_whole(stored.where(~is_large), keys, [*places], columns)
+    sliced = _sliced(placed.where(is_large), sum(large.values()), [*keys, *places])
+    others = _run_whole(placed.where(~is_large), keys, [*places], columns)
     return _run_in_slices(sliced, keys, [*places], columns).select(wanted).union(others.select(wanted))
 
 
@@ -106,19 +107,19 @@ def _nearest(value: Column, pick: Callable[[Column, Column], Column], backward:
     )
 
 
-def _large_groups(groups: DataFrame, row_count: int) -> dict[int, int]:
+def _large_groups(groups: DataFrame) -> dict[int, int]:
     """For the hash of each group that overfills a slice, the number of slices that it needs.
 
     The slice size grows with the data, so there are about two such groups per shuffle partition at most.
     """
     spark = groups.sparkSession
-    fair_share = row_count // shuffle_partitions(spark)
-    slice_rows = max(fair_share // 2, int(spark.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
-    if row_count <= slice_rows:
-        return {}
-    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-    sampled = groups.sample(per_slice / slice_rows, seed=0).groupBy("group").count()
-    return {group: math.ceil(count / per_slice) for group, count in sampled.where(F.col("count") > per_slice).collect()}
+    partitions = shuffle_partitions(spark)
+    min_slice_rows = int(spark.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    least = min(SAMPLES_PER_SLICE, min_slice_rows)
+    sampled = groups.sample(least / min_slice_rows, seed=0).rollup("group").count().where(F.col("count") > least)
+    counts = dict(sampled.orderBy(F.desc("count")).take(2 * partitions + 1))
+    per_slice = max(counts.pop(None, 0) / (2 * partitions), least)
+    return {group: math.ceil(count / per_slice) for group, count in counts.items() if count > per_slice}
 
 
 def _run_whole(

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfline.folders import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
 
@@ -31,7 +33,21 @@ def short_lived_results() -> Iterator[None]:
         yield
 
 
-def store(rows: DataFrame) -> DataFrame:
+def stores_only_its_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function ``store`` what it returns, and then remove all that it stored on the way there."""
+
+    @wraps(compute)
+    def run(*arguments: Any, **options: Any) -> DataFrame:
+        outer_scope = _scope.get()
+        with short_lived_results():
+            result = compute(*arguments, **options)
+            _scope.set(outer_scope)
+            return store(result)
+
+    return run
+
+
+def store(rows: DataFrame, **parquet_options: object) -> DataFrame:
     """Write ``rows`` once and read them back.
 
     This cuts the lineage and gives the planner a measured size: a stored side of a join is broadcast
@@ -40,7 +56,8 @@ def store(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "step")
     if scope := _scope.get():
         scope.callback(folder.remove)
-    rows.write.parquet(f"{folder}/rows")
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.options(**parquet_options).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
@@ -57,6 +74,16 @@ def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measures["rows_written"]
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    with ExitStack() as restore:
+        if spark.conf.get(_RELEASE_SETTING, None) is None:
+            spark.conf.set(_RELEASE_SETTING, "true")
+            restore.callback(spark.conf.unset, _RELEASE_SETTING)
+        yield
+
+
 def _shared_location(spark: SparkSession) -> str:
     context = spark.sparkContext
     location = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 import shelfline
 
+# Parquet is asked for each value of an IN list up to this length, and of a longer one only for their range.
+LONGEST_PUSHED_LIST = 64
+
 REQUIRED_SETTINGS = {
     # Business days and months are UTC days and months.
     "spark.sql.session.timeZone": "UTC",
@@ -75,6 +78,7 @@ def _tuning(spark: SparkSession) -> dict[str, str]:
         # Landing files are many and small: list and read hundreds of them per task.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, shuffle_partitions(spark))),
         "spark.sql.files.openCostInBytes": "256k",
-        # With this fixed, two scans of the same files split them alike, even if executors come and go.
-        "spark.sql.files.minPartitionNum": str(cores),
+        # Rows may be whole files or documents, and both sides of a Python step hold a batch of them.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+        "spark.sql.parquet.pushdown.inFilterThreshold": str(LONGEST_PUSHED_LIST),
     }
