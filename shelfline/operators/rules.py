@@ -60,6 +60,10 @@ class RuleSet:
     def __iter__(self) -> Iterator[Rule]:
         return iter(self._rules)
 
+    def can_fail(self) -> bool:
+        """Whether any rule aborts an update."""
+        return any(rule.action == Action.FAIL for rule in self)
+
     def breaks(self, *actions: Action) -> Column:
         """True for a row that breaks any rule with one of the actions."""
         return F.expr(" OR ".join(rule.broken_sql for rule in self if rule.action in actions) or "false")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -68,10 +69,18 @@ class Dataset:
         return conform(self.derive(cleaned), self.schema, keep)
 
 
+class _Targets(NamedTuple):
+    """Where one batch goes."""
+
+    silver: Table
+    quality: Table
+    quarantine: Table | None
+
+
 class SilverTable:
     """A dataset's table ``name``, its rule counts ``name_quality`` and optionally ``name_quarantine``.
 
-    A write that meets a broken fail rule raises ``RuleViolation`` and publishes none of its rows.
+    A run that meets a broken fail rule raises ``RuleViolation`` and publishes no row of any of its batches.
     """
 
     def __init__(self, dataset: Dataset, warehouse: Warehouse, name: str | None = None, quarantine: bool = False):
@@ -101,21 +110,21 @@ class SilverTable:
 
     def update(self, bronze: DataFrame, clock: datetime | None = None) -> None:
         """Append what is new in a bronze stream. Unless the stream bounds its batches, that is one write."""
-        self._append_stream(bronze, self.table, self.quarantine, clock)
+        self._append_stream(bronze, _Targets(self.table, self.quality, self.quarantine), clock)
 
     def full_refresh(self, bronze: DataFrame, clock: datetime | None = None) -> None:
         """Rebuild the table from the start of a bronze stream. Later updates continue from there.
 
         An update only appends, so this is what removes versions that were closed after they were read.
         """
-        with self._drafts() as (draft, quarantine):
-            self._append_stream(bronze, draft, quarantine, clock)
+        with self._drafts() as drafts:
+            self._append_stream(bronze, drafts, clock)
 
     def refresh(self, bronze: DataFrame, clock: datetime | None = None) -> None:
         """Replace the contents from a bronze table read whole, as for a materialized view."""
         self.table.create(self.dataset.schema)
-        with self._drafts() as (draft, quarantine):
-            self._write(bronze, draft, quarantine, draft.progress().name, clock)
+        with self._drafts() as drafts:
+            self._write(bronze, drafts, drafts.silver.progress().name, clock)
 
     def rule_counts(self) -> DataFrame:
         """Passes and violations per rule, summed over the writes that make up the present contents."""
@@ -124,38 +133,42 @@ class SilverTable:
         return add_up_reports(self.quality.read().where(present))
 
     @contextmanager
-    def _drafts(self) -> Iterator[tuple[Table, Table | None]]:
+    def _drafts(self) -> Iterator[_Targets]:
         """The quarantine is rebuilt along with the table, so that repaired rows leave it and none repeats."""
         with self.table.rebuild() as draft, self.quarantine.rebuild() if self.quarantine else nullcontext() as rejects:
-            yield draft, rejects
-
-    def _append_stream(
-        self, bronze: DataFrame, target: Table, quarantine: Table | None, clock: datetime | None
-    ) -> None:
-        target.create(self.dataset.schema)
-        if quarantine:
-            quarantine.create({**dict(bronze.dtypes), BROKEN_RULES: "string"})
-        # Filtering the stream, not its batches, lets the filter reach the scan.
-        inputs = self.dataset.inputs(bronze)
-        drain(inputs, target.progress(), lambda rows, batch: self._write(rows, target, quarantine, batch, clock))
-
-    def _write(
-        self, bronze: DataFrame, target: Table, quarantine: Table | None, batch: str, clock: datetime | None
-    ) -> None:
-        """The silver rows are published last, so once they are there the whole batch is done."""
-        if target.has_batch(batch):
+            yield _Targets(draft, self.quality, rejects)
+
+    def _append_stream(self, bronze: DataFrame, targets: _Targets, clock: datetime | None) -> None:
+        targets.silver.create(self.dataset.schema)
+        if targets.quarantine:
+            targets.quarantine.create({**dict(bronze.dtypes), BROKEN_RULES: "string"})
+        progress = targets.silver.progress()
+        with ExitStack() as run:
+            if self.dataset.rules.can_fail():
+                # Batches wait beside the progress that records them, until a run has checked all its input.
+                held = (
+                    table and run.enter_context(table.appending_at_once(progress / f"held_{kind}"))
+                    for kind, table in targets._asdict().items()
+                )
+                targets = _Targets(*held)
+            # Filtering the stream, not its batches, lets the filter reach the scan.
+            drain(self.dataset.inputs(bronze), progress, lambda rows, batch: self._write(rows, targets, batch, clock))
+
+    def _write(self, bronze: DataFrame, targets: _Targets, batch: str, clock: datetime | None) -> None:
+        """The silver rows are appended last, so once they are there the whole batch is done."""
+        if targets.silver.has_batch(batch):
             return
         # One time for both tables, so that a rule about the clock sends each row to exactly one of them.
         clock = clock or datetime.now(UTC)
-        staged, counts = self._stage(bronze, target, clock)
+        staged, counts = self._stage(bronze, targets.silver, clock)
         logger.info("%s: %s", self.table.name, self.dataset.rules.summary(counts))
-        violation = self.dataset.rules.violation(counts)
-        self._store_counts(counts, batch, published=violation is None)
-        if violation:
+        if violation := self.dataset.rules.violation(counts):
+            self.quality.append(self._report(counts, batch, published=False), f"{batch}-failed")
             raise violation
-        if quarantine:
-            quarantine.append(self.dataset.rejected(bronze, clock), batch)
-        target.append(staged, batch)
+        targets.quality.append(self._report(counts, batch, published=True), batch)
+        if targets.quarantine:
+            targets.quarantine.append(self.dataset.rejected(bronze, clock), batch)
+        targets.silver.append(staged, batch)
 
     def _stage(self, bronze: DataFrame, target: Table, clock: datetime | None) -> tuple[Staged, Mapping[str, int]]:
         """Write the accepted rows and count all rules in the same tasks, so that a retry counts nothing twice."""
@@ -166,11 +179,11 @@ class SilverTable:
             accepted = accepted.sortWithinPartitions(*dataset.cluster_by)
         return target.stage(accepted), counts.get
 
-    def _store_counts(self, counts: Mapping[str, int], batch: str, published: bool) -> None:
+    def _report(self, counts: Mapping[str, int], batch: str, published: bool) -> DataFrame:
         values = [f"{value}L AS {name}" for name, value in counts.items()]
         report = self.dataset.rules.tabulate(self.table.spark.sql(f"SELECT {', '.join(values)}"))
         details = {"batch": F.lit(batch), "published": F.lit(published), "checked_at": F.current_timestamp()}
-        self.quality.append(report.withColumns(details), batch if published else f"{batch}-failed")
+        return report.withColumns(details)
 
 
 def build_silver(

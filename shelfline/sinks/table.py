@@ -109,10 +109,10 @@ class Table:
         """Whether rows with this label are part of the present contents."""
         return batch is not None and self._version().count(f"{_NUMBERED}.{batch}") > 0
 
-    def stage(self, rows: DataFrame) -> Staged:
+    def stage(self, rows: DataFrame, **parquet_options: object) -> Staged:
         """Write rows without publishing them, for a caller who decides on that afterwards."""
         folder = self._new_staging_folder() / "rows"
-        rows.write.parquet(folder.uri)
+        rows.write.options(**parquet_options).parquet(folder.uri)
         return Staged(folder, dict(rows.dtypes))
 
     def append(self, rows: DataFrame | Staged, batch: str | None = None) -> None:
@@ -139,6 +139,17 @@ class Table:
         draft._version().create().move_to(self.location / f"v{number:06d}")
         self.register()
 
+    @contextmanager
+    def appending_at_once(self, waiting_room: Folder) -> Iterator[Table]:
+        """Yield a stand-in whose appends become one append to this table if the block succeeds.
+
+        Otherwise they stay in ``waiting_room``, unseen, and the next such block adds to them.
+        """
+        held = Table(None, waiting_room)
+        yield held
+        if not held.is_empty():
+            self.append(Staged(held._version(), held.schema()))
+
     def drop(self) -> None:
         """Retire the table's name, rows and progress. A missing table is no error."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")

@@ -1,6 +1,8 @@
 """The silver jobs over several runs: rules, progress, refreshes, drift and layout."""
 
+import os
 from decimal import Decimal
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,9 +18,9 @@ from shelfline.plans.dataset import SilverTable
 from shelfline.plans.inventory import SILVER_INVENTORY
 from shelfline.plans.products import SILVER_PRODUCTS, silver_product_catalog
 from shelfline.plans.update import update_datasets
-from shelfline.sources.bronze import ACCOUNTS, EXTRACTED_AT, INVENTORY, PRODUCTS, CatalogBronze
+from shelfline.sources.bronze import ACCOUNTS, EXTRACTED_AT, INVENTORY, PRODUCTS, Bronze, CatalogBronze
 from tests.crashes import crash_after
-from tests.made_up import bronze_rows, write_tables
+from tests.made_up import arrow_table, bronze_rows, write_tables
 
 CLOSED = {END: utc("2023-06-01")}
 
@@ -58,6 +60,41 @@ def test_a_fail_rule_aborts_the_update_until_the_source_is_repaired(spark, wareh
     assert spark.catalog.getTable(silver.table.name).description == SILVER_ACCOUNTS.comment
 
 
+def test_a_bad_id_in_the_last_of_several_batches_publishes_none_of_them(spark, warehouse, tmp_path):
+    def arrive(number: int, *rows: dict) -> None:
+        file = tmp_path / f"{ACCOUNTS}.parquet" / f"{number}.parquet"
+        file.parent.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(ACCOUNTS, rows), file)
+        os.utime(file, (10**9 + number,) * 2)
+
+    silver = SilverTable(SILVER_ACCOUNTS, warehouse, quarantine=True)
+    run = partial(silver.run, Bronze(spark, str(tmp_path)), max_bytes_per_batch=1)
+    arrive(0, {"Id": "A0"})
+    run()
+    arrive(1, {"Id": "A1"}, {"Id": "nameless", "Name": None})
+    arrive(2, {"Id": "A2"})
+    arrive(3, {"Id": None})
+    with pytest.raises(RuleViolation):
+        run()
+    assert ids(silver) == ["A0"] and violations(silver)["has_owner"] == 1 and silver.quarantine.read().isEmpty()
+
+    arrive(3, {"Id": "A3"})
+    for _ in range(2):
+        run()
+        assert ids(silver) == ["A0", "A1", "A2", "A3"]
+    assert violations(silver)["has_owner"] == 5 and silver.quarantine.read().count() == 1
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3, 4])
+def test_a_crash_while_batches_are_held_back_or_published_repeats_nothing(spark, warehouse, writes):
+    source, silver = warehouse.table(ACCOUNTS), SilverTable(SILVER_ACCOUNTS, warehouse)
+    source.append(bronze_rows(spark, ACCOUNTS, [{}]))
+    with crash_after(writes):
+        silver.update(source.read_stream())
+    silver.update(source.read_stream())
+    assert ids(silver) == ["A"] and violations(silver)["has_owner"] == 1
+
+
 @pytest.mark.parametrize("writes", [1, 2, 3])
 def test_a_crash_repeats_no_row_count_or_quarantined_row(spark, warehouse, writes):
     source, silver = warehouse.table(INVENTORY), SilverTable(SILVER_INVENTORY, warehouse, quarantine=True)
