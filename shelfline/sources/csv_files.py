@@ -3,7 +3,7 @@
 Spark's CSV reader binds fields by position under one header, so a reordered file silently swaps values.
 Here each line gets the header of its own file, in a plan that is the same for any number of header layouts.
 A small file is read as one row, header included, which spares it the line reader's high cost per file. A large
-one is read as lines, so that many tasks share it, and those are joined to its header.
+or compressed one is cut into such small files by the tasks that share it, so no line is joined or shuffled.
 
 The format: one record per line; lines that are empty or all spaces don't count; the first line is the
 header; a field may stand in double quotes, with a quote inside doubled; an empty field is null.
@@ -12,16 +12,15 @@ header; a field may stand in double quotes, with a quote inside doubled; an empt
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfline.folders import Folder, escape_glob
+from shelfline.folders import Folder
 from shelfline.functions.text import strip
-from shelfline.scratch import store
 from shelfline.session import bytes_per_task, configure
 from shelfline.sources.bronze import ANY_FILE_AGE
+from shelfline.sources.file_pieces import codec_of, in_pieces
 
 # A file is small if this many of its size fit into one task's input, so up to 4 MB by default.
 SMALL_FILES_PER_TASK = 32
@@ -29,9 +28,6 @@ SMALL_FILES_PER_TASK = 32
 # The columns of Spark's binary file source, which a stream has to declare.
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-# The name endings by which Spark's line reader knows a file to be compressed.
-_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
-
 # Possessive quantifiers keep the matching linear, and off the stack, for fields of any length.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _FIELD = rf",((?:{_QUOTED})?[^,]*+)"
@@ -72,21 +68,16 @@ def count_records(content: Column) -> Column:
 class CsvFiles:
     """The headers and records of a set of files, such as a batch of ``stream_files``."""
 
-    def __init__(self, files: DataFrame):
-        small = _SmallFiles(files)
-        self._parts: list[_SmallFiles | _LargeFiles] = [small]
-        # One pass finds both the column names of the small files and the paths of the large ones.
-        found = _leftmost_positions(small.headers, "large_file").collect()
-        large_files = [row.large_file for row in found if row.large_file]
-        if large_files:
-            large = _LargeFiles(files.sparkSession, large_files)
-            self._parts.append(large)
-            found += _leftmost_positions(large.headers).collect()
-        self._columns = sorted((row.position, row.name) for row in found if row.name is not None)
+    def __init__(self, files: DataFrame, layouts: Observation | None = None):
+        """The first pass over the records leaves the distinct lists of header ``names`` in ``layouts``."""
+        self._small, self._large = files.where("is_small"), files.where("NOT is_small")
+        self._has_large, self._layouts = not self._large.isEmpty(), layouts
 
     def column_names(self) -> list[str]:
         """All header names, in the order of their leftmost appearance."""
-        return list(dict.fromkeys(name for _, name in self._columns))
+        named = self._texts(headers_only=True).select(F.posexplode("names").alias("position", "name"))
+        leftmost = named.groupBy("name").agg(F.min("position")).collect()
+        return [name for _, name in sorted((position, name) for name, position in leftmost)]
 
     def values(self, names: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
         """The records, and for each name the column that holds its text. Of equal names the first counts."""
@@ -109,60 +100,32 @@ class CsvFiles:
 
     def _lines(self, per_file: Mapping[str, Column]) -> DataFrame:
         """(source_file, is_header, fields), and columns that are computed once per file from its ``names``."""
-        lines = (part.lines(per_file).select("source_file", "is_header", "line", *per_file) for part in self._parts)
-        return reduce(DataFrame.union, lines).withColumn("fields", split_fields(F.col("line")))
-
-
-class _SmallFiles:
-    def __init__(self, files: DataFrame):
-        header = F.regexp_extract("text", rf"{_BEFORE_HEADER}( *+[^\r\n]++)", 1)
-        with_header = files.withColumn("header", F.nullif(header, F.lit("")))
-        self.headers = with_header.withColumn("names", _header_names(F.col("header")))
-
-    def lines(self, per_file: Mapping[str, Column]) -> DataFrame:
+        texts = self._texts()
+        if self._layouts:
+            texts = texts.observe(self._layouts, F.collect_set("names").alias("names"))
         from_header = F.replace(F.regexp_replace("text", _BEFORE_HEADER, ""), F.lit("\r"), F.lit("\n"))
         lines = F.posexplode(F.split(from_header, "\n")).alias("number", "line")
-        numbered = self.headers.withColumns(per_file).select("source_file", *per_file, lines)
-        return numbered.where(F.trim("line") != "").withColumn("is_header", F.col("number") == 0)
-
-
-class _LargeFiles:
-    """The lines are read twice. They keep their ids, as a configured session always splits the same files alike."""
-
-    def __init__(self, spark: SparkSession, paths: Sequence[str]):
-        self._lines = (
-            spark.read.text([escape_glob(path) for path in paths])
-            .selectExpr(
-                "value AS line",
-                "_metadata.file_path AS source_file",
-                "_metadata.file_block_start AS split_start",
-                "monotonically_increasing_id() AS line_id",
-            )
-            .where(F.trim("line") != "")
-        )
-        first = F.min(F.struct("split_start", "line_id", "line"))
-        headers = self._lines.groupBy("source_file").agg(first.alias("first"))
-        names = _header_names(F.col("first.line")).alias("names")
-        self.headers = store(headers.select("source_file", F.col("first.line_id").alias("header_id"), names))
-
-    def lines(self, per_file: Mapping[str, Column]) -> DataFrame:
-        lines = self._lines.join(self.headers.withColumns(per_file), "source_file")
-        return lines.withColumn("is_header", F.col("line_id") == F.col("header_id"))
+        numbered = texts.withColumns(per_file).select("source_file", *per_file, lines).where(F.trim("line") != "")
+        return numbered.withColumns({"is_header": F.col("number") == 0, "fields": split_fields(F.col("line"))})
+
+    def _texts(self, headers_only: bool = False) -> DataFrame:
+        """(source_file, text, names) for each small file and each piece of a large one."""
+        texts = self._small.select("source_file", "text")
+        if self._has_large:
+            texts = texts.union(in_pieces(self._large, headers_only))
+        header = F.regexp_extract("text", rf"{_BEFORE_HEADER}( *+[^\r\n]++)", 1)
+        with_header = texts.withColumn("header", F.nullif(header, F.lit("")))
+        return with_header.withColumn("names", _header_names(F.col("header")))
 
 
 def _small_or_large(files: DataFrame) -> DataFrame:
-    """A row per file: ``source_file`` and ``text`` if it is small, and else only its path as ``large_file``."""
+    """(source_file, file_size, is_small) for each file, with its ``text`` if it is small and not compressed."""
     limit = bytes_per_task(files.sparkSession) // SMALL_FILES_PER_TASK
-    files = files.select("path", "content", "_metadata.file_path", "_metadata.file_size")
-    is_small = (F.col("file_size") <= limit) & ~F.col("file_path").rlike(_COMPRESSED)
+    files = files.selectExpr("_metadata.file_path AS source_file", "_metadata.file_size", "string(content) AS text")
+    is_small = (F.col("file_size") <= limit) & codec_of(F.col("source_file")).isNull()
     # Two scans of one listing, so that the one for large files never opens them.
-    small = files.where(is_small).selectExpr("file_path AS source_file", "string(content) AS text")
-    return small.unionByName(files.where(~is_small).selectExpr("path AS large_file"), allowMissingColumns=True)
-
-
-def _leftmost_positions(headers: DataFrame, *details: str) -> DataFrame:
-    named = headers.select(*details, F.posexplode_outer("names").alias("position", "name"))
-    return named.groupBy(*details, "name").agg(F.min("position").alias("position"))
+    large = files.where(~is_small).withColumns({"text": F.lit(None), "is_small": F.lit(False)})
+    return files.where(is_small).withColumn("is_small", F.lit(True)).union(large)
 
 
 def _header_names(line: Column) -> Column:

@@ -6,12 +6,12 @@ import logging
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from shelfline.folders import Folder
 from shelfline.functions.dates import clock_time
 from shelfline.operators.columns import Schema
-from shelfline.sinks.table import SavedSchema, Table
+from shelfline.sinks.table import SavedSchema, Staged, Table
 from shelfline.sources.column_types import RESCUED, infer_types, typed_records
 from shelfline.sources.csv_files import CsvFiles, stream_files
 from shelfline.streaming.runner import drain
@@ -66,16 +66,24 @@ class CsvIngest:
         return SavedSchema(self.table.progress() / "schema")
 
     def _load(self, arrived: DataFrame, batch: str, clock: datetime | None) -> None:
+        """Files seldom bring a new column, so they are read once, and again only if that pass has met one."""
         if self.table.has_batch(batch):
             return
-        files = CsvFiles(arrived)
-        schema = self._evolve_schema(files)
+        staged, layouts = None, Observation()
+        if known := self._tracked().widen({**self.declared, **self.tracked_schema()}):
+            staged = self._stage(CsvFiles(arrived, layouts), known, clock)
+        if not staged or any(name not in known for names in layouts.get["names"] for name in names):
+            files = CsvFiles(arrived)
+            staged = self._stage(files, self._evolve_schema(files), clock)
+        self.table.append(staged, batch)
+
+    def _stage(self, files: CsvFiles, schema: Schema, clock: datetime | None) -> Staged:
         records = typed_records(files, schema, {name: stored_name(name) for name in schema})
-        self.table.append(records.withColumn("ingestion_timestamp", clock_time(clock)), batch)
+        return self.table.stage(records.withColumn("ingestion_timestamp", clock_time(clock)))
 
     def _evolve_schema(self, files: CsvFiles) -> Schema:
         tracked = self._tracked()
-        known = {**self.declared, **tracked.load()}
+        known = tracked.load()
         new = [name for name in files.column_names() if name not in known]
         # Rows kept through a reprocess fix the types of their columns.
         stored = self.table.schema()

@@ -1,12 +1,15 @@
 """Loading CSV files over several runs. All file contents are made up, some of them broken on purpose."""
 
+import bz2
 import csv
 import gzip
 import io
 import json
 import os
+import zlib
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +95,20 @@ def test_small_large_and_compressed_files_load_together(landing, warehouse, land
     assert loaded(ingest, "id", "code", "extra") == [(1, "s", None), (2, "z", None), *rest]
 
 
+def test_many_compressed_files_load_with_one_that_is_split_at_any_byte(landing, warehouse, land, setting):
+    setting("spark.sql.files.maxPartitionBytes", 7)
+    packers = {"gz": gzip.compress, "bz2": bz2.compress, "deflate": zlib.compress, "ZST": pa.Codec("zstd").compress}
+    for number, (ending, pack) in enumerate([*packers.items()] * 10):
+        land(f"{number}.csv.{ending}", "").write_bytes(pack(f"code,id\r\nz,{number}".encode()))
+    random = Random(7)
+    # A line that repeats the header is a record like any other.
+    lines = ["id", *(f"é{'x' * random.randrange(20)}{number}" for number in range(200))]
+    land("large.csv", "\N{BYTE ORDER MARK} \r\nid" + "".join(random.choice(["\n", "\r", "\r\n"]) + line for line in lines))
+    ingest = CsvIngest(landing, warehouse.table("bronze"))
+    ingest.run()
+    assert loaded(ingest, "id") == sorted((text,) for text in [*lines, *map(str, range(40))])
+
+
 @pytest.mark.parametrize("job", [ingest_transactions, landing_header_drift])
 def test_hostile_uploads_give_the_same_rows_when_most_are_split(spark, hostile_tables, setting, job):
     setting("spark.sql.files.maxPartitionBytes", "4k")
