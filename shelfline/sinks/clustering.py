@@ -7,25 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import quoted
+from shelfline.functions.text import quoted, sql_string
+from shelfline.session import LONGEST_PUSHED_LIST
+
+# Parquet options for sorted files in which single keys are looked up: a page is the least that can be read.
+SMALL_PAGES = {"parquet.page.row.count.limit": 512}
+MAX_SINGLE_KEYS = 2048
 
 
 def co_locate(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Give each partition a narrow range of ``keys``; sorting the partitions completes the clustering.
 
-    A hash of the row and of the task that read it extends the range key, so a value, or even one repeated row,
-    that makes up much of the table fills several neighbouring partitions and not a single huge one. Spark
+    A hash of the first column and of the task that read it extends the range key, so a value, or even one repeated
+    row, that makes up much of the table fills several neighbouring partitions and not a single huge one. Spark
     computes ``rows`` twice, first to sample the ranges, so costly steps and counters belong after this one.
     """
-    return rows.repartitionByRange(*keys, F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns)))
+    return rows.repartitionByRange(*keys, F.xxhash64(F.spark_partition_id(), quoted(rows.columns[0])))
 
 
-def within_range_of(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ``stored`` rows whose ``key`` is null or within the range of those ``wanted``.
+def near_keys_of(wanted: DataFrame, key: str) -> Column:
+    """A condition that every ``key`` in ``wanted`` meets, and by which a scan of files sorted on it skips most pages.
 
-    Put before a join on that key, it lets the scan skip most row groups of files that are sorted by it.
+    It names the keys one by one if they are few, and else their range. Put it before a join on the key.
     """
     # As text, since Python would shift a timestamp to the machine's time zone.
-    bounds = wanted.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
-    lowest, highest = (F.lit(bound).cast(wanted.schema[key].dataType) for bound in bounds)
-    return stored.where(F.isnull(key) | F.col(key).between(lowest, highest))
+    keys = [text for (text,) in wanted.select(F.col(key).cast("string")).distinct().take(MAX_SINGLE_KEYS + 1)]
+    data_type = wanted.schema[key].dataType.simpleString()
+
+    def literal(text: str) -> str:
+        return f"CAST({sql_string(text)} AS {data_type})"
+
+    def any_of(texts: Sequence[str]) -> str:
+        if len(texts) > LONGEST_PUSHED_LIST:
+            return f"({any_of(texts[::2])} OR {any_of(texts[1::2])})"
+        return f"{key} IN ({', '.join(map(literal, texts))})" if texts else "false"
+
+    if len(keys) > MAX_SINGLE_KEYS:
+        lowest, highest = map(literal, wanted.agg(F.min(key).cast("string"), F.max(key).cast("string")).first())
+        return F.expr(f"{key} IS NULL OR ({key} >= {lowest} AND {key} <= {highest})")
+    return F.expr(any_of([text for text in keys if text is not None])) | (F.isnull(key) & F.lit(None in keys))

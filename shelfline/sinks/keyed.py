@@ -2,27 +2,30 @@
 
 Parquet files cannot be edited, and rewriting the table for every small batch would cost its whole size each
 time. A batch therefore appends only the rows it changes, which hide older rows of their keys. The batch that
-brings the changes to a good part of the table rewrites it.
+brings the changes to a good part of the table rewrites it. The files are in key order, so a small batch reads
+only the pages that hold its keys.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfline.folders import Folder
 from shelfline.operators.columns import ddl
 from shelfline.operators.latest import latest_rows
-from shelfline.scratch import store
-from shelfline.sinks.clustering import within_range_of
+from shelfline.scratch import store, store_counted
+from shelfline.sinks.clustering import SMALL_PAGES, near_keys_of
 from shelfline.sinks.table import Staged, Table
 
 # Marks a deleted key. Its row is kept, so that an older change arriving late cannot bring the key back.
 DELETED = "_deleted"
 
 MAX_CHANGE_SHARE = 0.25
+# Every so many batches, one repeats all changes since the last rewrite, so that those before it need not be read.
 MAX_CHANGE_BATCHES = 64
 
 # _change numbers the batches since the last rewrite, whose rows have 0.
@@ -34,16 +37,22 @@ _NEWEST_ROWS = """
     ) AS changed ON {same_key} AND stored._change < changed.newest
 """
 
+# Beside the rows of a batch: how many more rows may change before the table is rewritten.
+_ALLOWANCE = "_allowance.json"
+
 
 class KeyedTable:
-    """Readable in SQL as the view ``name``. Columns that start with ``_`` are kept only for merging."""
+    """Readable in SQL as the view ``name``, unless that is None. Columns that start with ``_`` are for merging only.
+
+    Lookups go by the first of the ``keys``, so that should be the most selective.
+    """
 
-    def __init__(self, name: str, location: Folder, keys: Sequence[str], comment: str = ""):
+    def __init__(self, name: str | None, location: Folder, keys: Sequence[str], comment: str = ""):
         self.name = name
         self.keys = list(keys)
         self.spark = location.spark
-        self._log = Table(f"{name}_log", location, comment)
-        self._has_view = False
+        self._log = Table(name and f"{name}_log", location, comment)
+        self._needs_view = name is not None
         self._newest_rows = _NEWEST_ROWS.format(
             keys=", ".join(keys), same_key=" AND ".join(f"stored.{key} <=> changed.{key}" for key in keys)
         )
@@ -56,15 +65,21 @@ class KeyedTable:
         """Whether the batch with this label is among the last ones applied."""
         return self._log.has_batch(batch)
 
+    def was_just_rewritten(self) -> bool:
+        """Whether the last batch rewrote the table."""
+        return len(self._log.batches()) == 1
+
     def progress(self) -> Folder:
         """The checkpoint folder of the stream that feeds this table."""
         return self._log.lasting_progress()
 
     def read(self) -> DataFrame:
         """The live rows as of now; later batches do not change the returned DataFrame."""
-        rows = self._stored()
-        columns, is_live = _public_part(rows.columns)
-        return rows.where(is_live).select(*columns)
+        return _live(self._stored(F.lit(True)))
+
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """At least those rows of ``read`` whose first key occurs in ``wanted``. The rest is skipped where possible."""
+        return _live(self._stored(near_keys_of(wanted, self.keys[0])))
 
     def merge(self, increment: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
         """Fold ``increment`` in, whole or not at all. A replay of the last ``batch`` changes nothing.
@@ -75,12 +90,10 @@ class KeyedTable:
         if not self.exists():
             self._rewrite(combine(increment), batch)
         elif not self.has_batch(batch):
-            stored = self._stored().select(*increment.columns)
-            if self._is_due_for_rewrite(increment):
-                self._rewrite(combine(increment.union(stored)), batch)
+            if increment.count() > self._allowance():
+                self._rewrite(combine(increment.union(self._stored(F.lit(True)).select(*increment.columns))), batch)
             else:
-                changes = combine(increment.union(self._with_keys_of(stored, increment)))
-                self._log.append(self._stage_changes(changes), batch)
+                self._append(combine(increment.union(self._with_keys_of(increment).select(*increment.columns))), batch)
         self._create_view()
 
     def upsert(self, changes: DataFrame, batch: str | None = None) -> None:
@@ -88,12 +101,11 @@ class KeyedTable:
         if not self.exists():
             self._rewrite(changes, batch)
         elif not self.has_batch(batch):
-            staged = self._stage_changes(changes)
-            if self._is_due_for_rewrite(staged.read()):
-                both = staged.read().unionByName(self._stored(), allowMissingColumns=True)
-                self._rewrite(latest_rows(both, self.keys, ["_change"]).select(*changes.columns), batch)
+            changes, count = store_counted(changes)
+            if count > self._allowance():
+                self._rewrite(self._overlay(changes, self._stored(F.lit(True))), batch)
             else:
-                self._log.append(staged, batch)
+                self._append(changes, batch)
         self._create_view()
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
@@ -102,39 +114,65 @@ class KeyedTable:
             self._rewrite(rows, batch)
         self._create_view()
 
-    def _with_keys_of(self, stored: DataFrame, increment: DataFrame) -> DataFrame:
+    def _with_keys_of(self, increment: DataFrame) -> DataFrame:
         keys = store(increment.select(*self.keys).distinct())
-        same_key = [stored[key].eqNullSafe(keys[key]) for key in self.keys]
-        return within_range_of(stored, keys, self.keys[0]).join(keys, same_key, "left_semi")
+        stored = self._stored(near_keys_of(keys, self.keys[0]))
+        return stored.join(keys, [stored[key].eqNullSafe(keys[key]) for key in self.keys], "left_semi")
 
-    def _stored(self) -> DataFrame:
-        base, *changes = (folder.uri for folder in self._log.batches())
-        files = self.spark.read.schema(ddl(self._log.schema()))
+    def _stored(self, wanted: Column) -> DataFrame:
+        base, *changes = self._current_batches()
         if not changes:
-            return files.parquet(base).drop("_change")
-        return self.spark.sql(self._newest_rows, stored=files.parquet(base, *changes), changes=files.parquet(*changes))
+            return self._files(base).where(wanted).drop("_change")
+        stored, changed = self._files(base, *changes).where(wanted), self._files(*changes).where(wanted)
+        return self.spark.sql(self._newest_rows, stored=stored, changes=changed)
+
+    def _current_batches(self) -> list[Folder]:
+        base, *changes = self._log.batches()
+        return [base, *changes[max(len(changes) // MAX_CHANGE_BATCHES * MAX_CHANGE_BATCHES - 1, 0) :]]
 
-    def _is_due_for_rewrite(self, incoming: DataFrame) -> bool:
-        if len(self._log.batches()) > MAX_CHANGE_BATCHES:
-            return True
-        rows = self._log.read().selectExpr("_change > 0 AS is_change").union(incoming.selectExpr("true"))
-        changes, base = rows.selectExpr("count_if(is_change)", "count_if(NOT is_change)").first()
-        return changes > MAX_CHANGE_SHARE * base
+    def _files(self, *batches: Folder) -> DataFrame:
+        return self.spark.read.schema(ddl(self._log.schema())).parquet(*map(str, batches))
 
-    def _stage_changes(self, rows: DataFrame) -> Staged:
-        return self._log.stage(rows.withColumn("_change", F.lit(len(self._log.batches()))))
+    def _overlay(self, changes: DataFrame, older: DataFrame) -> DataFrame:
+        newest = changes.withColumn("_change", F.lit(len(self._log.batches())))
+        both = newest.unionByName(older, allowMissingColumns=True)
+        return latest_rows(both, self.keys, ["_change"]).select(*changes.columns)
+
+    def _allowance(self) -> float:
+        # A batch from before allowances were kept has none, which makes the next one rewrite the table.
+        last = self._log.batches()[-1]
+        return json.loads(last.read_text(_ALLOWANCE)) if (last / _ALLOWANCE).exists() else 0
+
+    def _append(self, changes: DataFrame, batch: str | None) -> None:
+        number = len(self._log.batches())
+        if number % MAX_CHANGE_BATCHES == 0:
+            changes = self._overlay(changes, self._files(*self._current_batches()[1:])).repartitionByRange(*self.keys)
+        self._log.append(self._stage(changes, number, lambda rows: self._allowance() - rows), batch)
 
     def _rewrite(self, rows: DataFrame, batch: str | None) -> None:
-        self._log.replace(rows.sortWithinPartitions(self.keys[0]).withColumn("_change", F.lit(0)), batch)
+        in_key_ranges = rows.repartitionByRange(*self.keys)
+        self._log.replace(self._stage(in_key_ranges, 0, lambda rows: MAX_CHANGE_SHARE * rows), batch)
+
+    def _stage(self, rows: DataFrame, number: int, allowance_after: Callable[[int], float]) -> Staged:
+        written = Observation()
+        ordered = rows.sortWithinPartitions(*self.keys).withColumn("_change", F.lit(number))
+        staged = self._log.stage(ordered.observe(written, F.count("*").alias("rows")), **SMALL_PAGES)
+        staged.folder.write_text(_ALLOWANCE, json.dumps(allowance_after(written.get["rows"])))
+        return staged
 
     def _create_view(self) -> None:
-        if self._has_view:
+        if not self._needs_view:
             return
         columns, is_live = _public_part(self._log.read().columns)
         newest = self._newest_rows.format(stored=self._log.name, changes=self._log.name)
         query = f"SELECT {', '.join(columns)} FROM ({newest}) WHERE {is_live}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
-        self._has_view = True
+        self._needs_view = False
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    columns, is_live = _public_part(rows.columns)
+    return rows.where(is_live).select(*columns)
 
 
 def _public_part(columns: Sequence[str]) -> tuple[list[str], str]:

@@ -41,6 +41,10 @@ class Warehouse:
         """A table to merge changes into."""
         return KeyedTable(f"{self.database}.{name}", self.location / name, keys, comment)
 
+    def keyed_state(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        """A table to merge changes into, which only its own job reads."""
+        return KeyedTable(None, self.location / name, keys)
+
     def publish(self, name: str, rows: DataFrame, comment: str = "") -> DataFrame:
         """Make ``rows`` the contents of a table, and read that table."""
         table = self.table(name, comment)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
+from shelfline.folders import Folder
 from shelfline.functions.dates import utc
+from shelfline.functions.text import quoted
 from shelfline.session import configure
-from shelfline.sources.instalments import INSTALMENTS, in_instalments
 
 ACCOUNTS = "bronze_account"
 INVENTORY = "bronze_inventory"
@@ -17,6 +17,14 @@ TRANSACTIONS = "bronze_transactions"
 UPLOADS = "transaction_files"
 TABLES = (ACCOUNTS, INVENTORY, PRODUCTS, TRANSACTIONS, UPLOADS)
 
+# The text columns with which tables begin. In a folder that is partitioned by one of them, Spark would guess its
+# type and move it to the end, which changes how ties between rows are settled.
+_LEADING_TEXT = {
+    INVENTORY: ("inventory_id", "product_id", "store_id"),
+    PRODUCTS: ("product_id", "product_name", "category", "subcategory", "brand"),
+    TRANSACTIONS: ("transaction_id", "account_id", "product_id", "store_id"),
+}
+
 # Followed by one of those names, the session setting that says which catalog table to read in its place.
 TABLE_SETTING = "spark.shelfline.table."
 
@@ -28,7 +36,7 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 class Bronze:
-    """Tables stored in one folder as ``<name>.parquet``, each a file or a folder of files.
+    """Tables stored in one folder as ``<name>.parquet``, each a file or a folder, flat or partitioned.
 
     Any of them can come from the catalog instead: ``spark.shelfline.table.bronze_account=crm.account``.
     """
@@ -43,8 +51,8 @@ class Bronze:
 
     def read(self, table: str) -> DataFrame:
         """The table's present contents."""
-        name, reader = self.catalog_name(table), self.spark.read
-        return reader.table(name) if name else reader.parquet(f"{self.location}/{table}.parquet")
+        name = self.catalog_name(table)
+        return _in_usual_order(self.spark.read.table(name) if name else self._files(table), table)
 
     def stream(
         self, table: str, max_bytes_per_batch: int | None = None, max_files_per_batch: int | None = None
@@ -54,21 +62,21 @@ class Bronze:
         options = ANY_FILE_AGE | {option: limit for option, limit in limits.items() if limit}
         name, reader = self.catalog_name(table), self.spark.readStream.options(**options)
         if name:
-            return reader.table(name)
-        # A file stream rejects the path of a single file, but not a glob that matches it.
-        return reader.schema(self.read(table).schema).parquet(f"{self.location}/{{{table}.parquet}}")
-
-    def backfill(self, table: str, *columns: str) -> Iterator[DataFrame]:
-        """Feed a whole table to a streaming job in several batches: run the job on each stream yielded.
-
-        A table of several files is streamed where it lies. Only one of fewer has to be split up first.
-        """
-        rows = self.read(table).select(*columns or "*")
-        files_per_batch = len(rows.inputFiles()) // INSTALMENTS
-        if files_per_batch:
-            yield self.stream(table, max_files_per_batch=files_per_batch).select(*rows.columns)
-        else:
-            yield from in_instalments(rows)
+            return _in_usual_order(reader.table(name), table)
+        path = f"{self.location}/{table}.parquet"
+        if Folder(self.spark, path).is_file():
+            # A file stream rejects the path of a single file, but not a glob that matches it.
+            path = f"{self.location}/{{{table}.parquet}}"
+        return _in_usual_order(reader.schema(self._files(table).schema).parquet(path), table)
+
+    def _files(self, table: str) -> DataFrame:
+        path = f"{self.location}/{table}.parquet"
+        rows = self.spark.read.parquet(path)
+        not_text = [name for name, kind in rows.dtypes if name in _LEADING_TEXT.get(table, ()) and kind != "string"]
+        if guessed := [name for name in not_text if f"/{name}=" in rows.inputFiles()[0]]:
+            fields = [StructField(field.name, StringType()) if field.name in guessed else field for field in rows.schema]
+            return self.spark.read.schema(StructType(fields)).parquet(path)
+        return rows
 
 
 class CatalogBronze(Bronze):
@@ -76,3 +84,9 @@ class CatalogBronze(Bronze):
 
     def catalog_name(self, table: str) -> str:
         return super().catalog_name(table) or f"{self.location}.{table}"
+
+
+def _in_usual_order(rows: DataFrame, table: str) -> DataFrame:
+    leading = [name for name in _LEADING_TEXT.get(table, ()) if name in rows.columns]
+    usual = list(dict.fromkeys([*leading, *rows.columns]))
+    return rows if usual == rows.columns else rows.select(*map(quoted, usual))

@@ -1,4 +1,4 @@
-"""A table that is too few files to be streamed in batches, handed over in parts."""
+"""A table handed over to a stream in parts, however many files it has."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ def in_instalments(rows: DataFrame, instalments: int = INSTALMENTS) -> Iterator[
 
     A file stream cannot make a batch smaller than a file, so the rows are dealt out to new files, in no
     particular order. Running a job after each instalment bounds its batches, and each run resumes from
-    the checkpoint of the one before.
+    the checkpoint of the one before. The copy is removed after the last run.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "instalments")
@@ -31,3 +31,4 @@ def in_instalments(rows: DataFrame, instalments: int = INSTALMENTS) -> Iterator[
             rows.limit(0).write.parquet(part.uri)
         part.move_to(arrived / str(number))
         yield stream
+    folder.remove()

@@ -8,6 +8,7 @@ from shelfline.plans.entities import identified_lines
 from shelfline.plans.transactions import EXPECTED_COLUMNS
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.bronze import TRANSACTIONS, Bronze
+from shelfline.sources.instalments import INSTALMENTS
 from shelfline.streaming.event_log import EventLog
 from shelfline.streaming.job import StreamJob
 from shelfline.streaming.runner import drain
@@ -32,6 +33,7 @@ class DistinctTransactions(StreamJob):
             self.table.append(unseen, batch)
 
 
-def stream_dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_transactions(spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS) -> DataFrame:
     """Stream all transactions in several batches, and return the records that were passed on."""
-    return DistinctTransactions(Warehouse.scratch(spark)).backfill(Bronze(spark, data_dir), *EXPECTED_COLUMNS)
+    job = DistinctTransactions(Warehouse.scratch(spark))
+    return job.backfill(Bronze(spark, data_dir), instalments, *EXPECTED_COLUMNS)

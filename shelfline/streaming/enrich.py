@@ -18,6 +18,20 @@ from shelfline.streaming.runner import drain
 IDS = ("transaction_id", "account_id", "product_id")
 
 
+def with_details(lines: DataFrame, products: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the columns of two stored tables whose first column is a unique, stripped id.
+
+    Spark splits the join of a popular id. Lines without one, such as walk-in sales, are scattered beforehand
+    under keys that begin with a space, and so match nothing.
+    """
+    nobody = F.concat(F.lit(" "), F.xxhash64(*lines.columns).cast("string"))
+    for details in (products, accounts):
+        name = details.columns[0]
+        matches = F.coalesce(name, nobody) == F.col("_id")
+        lines = lines.join(details.withColumnRenamed(name, "_id"), matches, "left").drop("_id")
+    return lines
+
+
 class EnrichedTransactions(StreamJob):
     """Each streamed row with its details as they were at the start of the run, and nulls without a match."""
 
@@ -44,8 +58,7 @@ class EnrichedTransactions(StreamJob):
         )
 
         def append(lines: DataFrame, batch: str) -> None:
-            enriched = lines.join(products, "product_id", "left").join(accounts, "account_id", "left")
-            self.table.append(enriched.select(*lines.columns, *products.columns[1:], *accounts.columns[1:]), batch)
+            self.table.append(with_details(lines, products, accounts), batch)
 
         drain(with_clean_ids(transactions, *IDS).select(*IDS, "amount_cents"), self.table.progress(), append)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.text import clean_id
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.bronze import TRANSACTIONS, Bronze
+from shelfline.sources.instalments import INSTALMENTS
 from shelfline.streaming.job import StreamJob
 from shelfline.streaming.runner import drain
 
@@ -62,8 +63,8 @@ class FrequentProducts(StreamJob):
         self.table.replace(summary.where("records > 0"), batch)
 
 
-def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_products(spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS) -> DataFrame:
     """Stream all transactions in several batches, and list the products in at least about 0.1% of them."""
     job = FrequentProducts(Warehouse.scratch(spark))
-    job.backfill(Bronze(spark, data_dir), "product_id")
+    job.backfill(Bronze(spark, data_dir), instalments, "product_id")
     return job.read()

@@ -9,10 +9,10 @@ from shelfline.functions.numbers import total
 from shelfline.plans.entities import identified_lines
 from shelfline.plans.transactions import EXPECTED_COLUMNS
 from shelfline.scratch import store
-from shelfline.sinks.clustering import within_range_of
 from shelfline.sinks.keyed import DELETED
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.bronze import TRANSACTIONS, Bronze
+from shelfline.sources.instalments import INSTALMENTS
 from shelfline.streaming.job import StreamJob
 from shelfline.streaming.runner import drain
 
@@ -34,7 +34,7 @@ class HourlyRevenue(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.keyed_table(self.name, ["hour_start", "store_id"], "Sales totals per store and UTC hour")
-        self._seen = warehouse.state_table(f"{self.name}_lines")
+        self._seen = warehouse.keyed_state(f"{self.name}_lines", ["transaction_id"])
 
     def run(self, transactions: DataFrame) -> None:
         line = F.struct(*(name for name in LINE if name != "transaction_id")).alias("line")
@@ -44,23 +44,23 @@ class HourlyRevenue(StreamJob):
         """The seen rows are published last, so a replayed batch computes the same differences."""
         if self._seen.has_batch(batch):
             return
-        staged = self._seen.stage(lines.groupBy("transaction_id").agg(F.max("line").alias("line")))
-        differences = _contributions(staged.read(), sign=1)
-        if not self._seen.is_empty():
-            differences = differences.union(_contributions(store(self._beaten(staged.read())), sign=-1))
+        arrived = store(_best_lines(lines))
+        differences = _contributions(arrived, sign=1)
+        if self._seen.exists():
+            rivals = self._seen.read_near(arrived).withColumnRenamed("line", "earlier").join(arrived, "transaction_id")
+            beaten = store(rivals.select(F.least("earlier", "line").alias("line")))
+            differences = differences.union(_contributions(beaten, sign=-1))
         self.table.merge(differences, _add_up, batch)
-        self._seen.append(staged, batch)
+        self._seen.merge(arrived, _best_lines, batch)
 
-    def _beaten(self, arrived: DataFrame) -> DataFrame:
-        """For each transaction that was seen before, the ``line`` that does not count any more, or never will."""
-        seen = within_range_of(self._seen.read(), arrived, "transaction_id").withColumnRenamed("line", "earlier")
-        rivals = seen.join(arrived, "transaction_id").groupBy("transaction_id")
-        return rivals.agg(F.least(F.max("earlier"), F.max("line")).alias("line"))
 
-
-def stream_hourly_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_store_revenue(spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS) -> DataFrame:
     """Stream all transactions in several batches, in no order of time, and return the final hourly totals."""
-    return HourlyRevenue(Warehouse.scratch(spark)).backfill(Bronze(spark, data_dir), *LINE)
+    return HourlyRevenue(Warehouse.scratch(spark)).backfill(Bronze(spark, data_dir), instalments, *LINE)
+
+
+def _best_lines(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("transaction_id").agg(F.max("line").alias("line"))
 
 
 def _contributions(lines: DataFrame, sign: int) -> DataFrame:

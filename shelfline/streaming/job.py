@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from shelfline.sinks.keyed import KeyedTable
 from shelfline.sinks.table import Table
 from shelfline.sources.bronze import Bronze
+from shelfline.sources.instalments import in_instalments
 
 
 class StreamJob(ABC):
@@ -29,12 +30,15 @@ class StreamJob(ABC):
         streams = [bronze.stream(table, max_bytes_per_batch) for table in self.streamed]
         self.run(*streams, *map(bronze.read, self.looked_up))
 
-    def backfill(self, bronze: Bronze, *columns: str) -> DataFrame:
-        """Work through the job's only source in several batches, and return the final table.
+    def backfill(self, bronze: Bronze, instalments: int, *columns: str) -> DataFrame:
+        """Work through the job's only source, and return the final table.
 
-        Naming the ``columns`` that the job reads keeps the others out of any copy that this takes.
+        With 0 ``instalments`` the source is streamed where it lies. Otherwise it is copied into that many parts,
+        and the job is restarted for each, which rehearses a series of runs on any table. Naming the ``columns``
+        that the job reads keeps the others out of the copy.
         """
         (source,) = self.streamed
-        for stream in bronze.backfill(source, *columns):
+        rows = bronze.read(source).select(*columns or "*")
+        for stream in in_instalments(rows, instalments) if instalments else [bronze.stream(source)]:
             self.run(stream)
         return self.table.read()

@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.retail import needs_reorder
 from shelfline.history.stock import periods
+from shelfline.operators.latest import latest_rows
 from shelfline.plans.entities import POSITION, series, timed_readings
-from shelfline.scratch import store
-from shelfline.sinks.keyed import DELETED, MAX_CHANGE_SHARE
+from shelfline.plans.inventory import INVENTORY_IDS
+from shelfline.scratch import store, store_measured
+from shelfline.sinks.keyed import DELETED
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.bronze import INVENTORY, Bronze
+from shelfline.sources.instalments import INSTALMENTS
 from shelfline.streaming.job import StreamJob
 from shelfline.streaming.runner import drain
 
 ALERT_KEY = [*POSITION, "raised_at"]
 
+# One number for a store and product, by which the stored rows are ordered and looked up.
+_LOOKUP = "_position"
+
 
 def alerts(readings: DataFrame) -> DataFrame:
     """The alerts in ``timed_readings``: each unbroken run of readings at or below the reorder level."""
@@ -37,40 +43,47 @@ class ReorderAlerts(StreamJob):
 
     A late reading takes its place in time, and may add, move or withdraw alerts. So the readings are kept. A
     batch works each of its positions out again, but only from its earliest new reading, or from the start of
-    the alert that was then open. For a batch that makes up a good part of all readings, as in a backfill, it is
-    cheaper to work out every alert anew.
+    the alert that was then open. A batch that has to rewrite the readings anyway, as in a backfill, works out
+    every alert anew.
     """
 
     name = "reorder_alerts"
     streamed = (INVENTORY,)
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.keyed_table(self.name, ALERT_KEY, "Periods at or below the reorder level")
-        self._readings = warehouse.state_table(f"{self.name}_readings")
+        self.table = warehouse.keyed_table(self.name, [_LOOKUP, *ALERT_KEY], "Periods at or below the reorder level")
+        self._readings = warehouse.keyed_state(f"{self.name}_readings", [_LOOKUP, *POSITION, "last_stock_update"])
 
     def run(self, inventory: DataFrame) -> None:
-        drain(timed_readings(inventory), self.table.progress(), self._apply)
+        columns = (*INVENTORY_IDS, "stock_quantity", "reorder_level", "last_stock_update")
+        drain(_with_lookup(timed_readings(inventory).select(*columns)), self.table.progress(), self._apply)
 
     def _apply(self, arrived: DataFrame, batch: str) -> None:
-        self._readings.append(arrived, batch)
-        *earlier, newest = (folder.size_in_bytes() for folder in self._readings.batches())
-        if newest > MAX_CHANGE_SHARE * sum(earlier):
-            self.table.replace(alerts(self._readings.read()).withColumn(DELETED, F.lit(False)), batch)
+        self._readings.merge(arrived, lambda readings: latest_rows(readings, self._readings.keys, []), batch)
+        if self._readings.was_just_rewritten():
+            self.table.replace(_with_lookup(alerts(self._readings.read())).withColumn(DELETED, F.lit(False)), batch)
         else:
-            self.table.upsert(self._revisions(arrived), batch)
+            self.table.upsert(_with_lookup(self._revisions(arrived)), batch)
 
     def _revisions(self, arrived: DataFrame) -> DataFrame:
         position = list(POSITION)
         earliest = store(arrived.groupBy(*position).agg(F.min("last_stock_update").alias("since")))
-        in_doubt = self.table.read().join(earliest, position).where("cleared_at IS NULL OR cleared_at >= since")
-        in_doubt = in_doubt.select(*ALERT_KEY)
-        starts = store(earliest.union(in_doubt).groupBy(*position).agg(F.min("since").alias("since")))
-        recent = self._readings.read().join(starts, position).where("last_stock_update >= since")
-        revised = alerts(recent).withColumn(DELETED, F.lit(False))
+        in_doubt = self.table.read_near(arrived).join(earliest, position)
+        in_doubt = store(in_doubt.where("cleared_at IS NULL OR cleared_at >= since").select(*ALERT_KEY))
+        starts, measured = store_measured(
+            earliest.union(in_doubt).groupBy(*position).agg(F.min("since").alias("since")),
+            first=F.min("since").cast("string"),
+        )
+        stored = self._readings.read_near(arrived).where(F.col("last_stock_update") >= F.lit(measured["first"]))
+        revised = alerts(store(stored.join(starts, position).where("last_stock_update >= since")))
         # An alert in doubt that was not found again is withdrawn.
-        return revised.join(in_doubt, ALERT_KEY, "full").fillna({DELETED: True})
+        return revised.withColumn(DELETED, F.lit(False)).join(in_doubt, ALERT_KEY, "full").fillna({DELETED: True})
 
 
-def stream_reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reorder_alerts(spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS) -> DataFrame:
     """Stream all readings in several batches, in no order of time, and return the final alerts."""
-    return ReorderAlerts(Warehouse.scratch(spark)).backfill(Bronze(spark, data_dir))
+    return ReorderAlerts(Warehouse.scratch(spark)).backfill(Bronze(spark, data_dir), instalments)
+
+
+def _with_lookup(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_LOOKUP, F.xxhash64(*POSITION))

@@ -21,6 +21,7 @@ from shelfline.plans.inventory import INVENTORY_IDS
 from shelfline.sinks.keyed import DELETED
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.sources.bronze import ACCOUNTS, INVENTORY, TRANSACTIONS, Bronze
+from shelfline.sources.instalments import INSTALMENTS
 from shelfline.streaming.job import StreamJob
 from shelfline.streaming.runner import drain
 
@@ -31,8 +32,8 @@ class LatestPerKey(StreamJob):
     key: ClassVar[str]
     comment: ClassVar[str]
 
-    def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.keyed_table(self.name, [self.key], self.comment)
+    def __init__(self, warehouse: Warehouse, table_name: str | None = None):
+        self.table = warehouse.keyed_table(table_name or self.name, [self.key], self.comment)
 
     @abstractmethod
     def changes(self, bronze: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ class CurrentInventory(LatestPerKey):
 
     def changes(self, bronze: DataFrame) -> DataFrame:
         # Ties are settled on the location as it was read, so the table keeps that too.
-        return valid_readings(bronze).withColumnRenamed("warehouse_location", "_raw_location")
+        values = ("stock_quantity", "reorder_level", "warehouse_location AS _raw_location", "last_stock_update")
+        return valid_readings(bronze).selectExpr(*INVENTORY_IDS, *values)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         quantity, level = F.col("stock_quantity"), F.col("reorder_level")
@@ -123,11 +125,11 @@ class CurrentAccounts(LatestPerKey):
         )
 
 
-def upsert_current_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_current_inventory(spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS) -> DataFrame:
     """Stream all readings in several batches, in no order of time, into one current row per stock record."""
-    return CurrentInventory(Warehouse.scratch(spark)).backfill(Bronze(spark, data_dir))
+    return CurrentInventory(Warehouse.scratch(spark)).backfill(Bronze(spark, data_dir), instalments)
 
 
-def upsert_current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_current_accounts(spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS) -> DataFrame:
     """Stream all account versions in several batches, in no order of time, as inserts, updates and deletes."""
-    return CurrentAccounts(Warehouse.scratch(spark)).backfill(Bronze(spark, data_dir))
+    return CurrentAccounts(Warehouse.scratch(spark)).backfill(Bronze(spark, data_dir), instalments)

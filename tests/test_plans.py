@@ -7,15 +7,18 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shelfline.folders import Folder
 from shelfline.jobs import all_jobs
+from shelfline.operators.graphs import connected_components
 from shelfline.operators.ordered import count_before, with_running
 from shelfline.plans.accounts import SILVER_ACCOUNTS
 from shelfline.plans.entities import sales
 from shelfline.plans.update import SILVER_DATASETS
 from shelfline.quality.rule_reports import dry_run
-from shelfline.scratch import store
-from shelfline.sinks.clustering import co_locate, within_range_of
+from shelfline.scratch import scratch_folder, store
+from shelfline.sinks.clustering import MAX_SINGLE_KEYS, co_locate, near_keys_of
 from shelfline.sources.bronze import TRANSACTIONS, Bronze
+from shelfline.streaming.enrich import with_details
 from shelfline.streaming.ingest import CsvIngest
 
 PYTHON_STEP = "Python|InPandas|InArrow"
@@ -108,7 +111,36 @@ def test_clustering_spreads_copies_of_one_row_over_many_tasks(spark, setting):
     assert largest_task_share(co_locate(rows, ["key"])) < 0.2
 
 
-def test_a_key_range_reaches_the_scan(spark, explain):
-    rows = within_range_of(store(spark.range(100)), spark.range(7, 10), "id")
-    assert sorted(rows.collect()) == [(7,), (8,), (9,)]
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,.*LessThanOrEqual\(id,", explain(rows))
+@pytest.mark.parametrize(("keys", "pushed"), [(3, r"In\(id, \[7,8,9\]"), (MAX_SINGLE_KEYS + 1, r"GreaterThanOrEqual\(id,")])
+def test_wanted_keys_reach_the_scan(spark, explain, keys, pushed):
+    wanted = spark.range(7, 7 + keys)
+    rows = store(spark.range(9_000)).where(near_keys_of(wanted, "id"))
+    assert sorted(rows.collect()) == wanted.collect()
+    assert re.search(f"PushedFilters: .*{pushed}", explain(rows))
+
+
+def test_running_values_write_nothing_if_no_group_is_large(spark, written_plans):
+    rows = spark.range(30_000).selectExpr("id % 100 AS key", "id")
+    assert with_running(rows, ["key"], ["id"], before=count_before()).count() == 30_000 and not written_plans
+
+
+def test_the_passes_of_a_graph_leave_only_their_result(spark):
+    scratch = Folder(spark, scratch_folder(spark, "trial").uri.rpartition("/")[0])
+    before = scratch.count("*")
+    components = connected_components(spark.range(40).selectExpr("id AS a", "id + 1 AS b"))
+    assert scratch.count("*") == before + 1 and components.where("component = 0").count() == 41
+
+
+@pytest.mark.parametrize("account", ["NULL", "'7'"], ids=["walk-ins", "one account"])
+def test_the_join_of_a_third_of_all_sales_is_split_over_tasks(spark, setting, account):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    lines = spark.range(0, 30_000, 1, 8).selectExpr(
+        "md5(string(id)) AS transaction_id",
+        "string(id) AS product_id",
+        f"IF(id % 3 = 0, {account}, string(id)) AS account_id",
+    )
+    known = [spark.range(999).selectExpr(f"string(id) AS {kind}_id", f"id AS {kind}") for kind in ("product", "account")]
+    assert largest_task_share(with_details(lines, *map(store, known))) < 0.2

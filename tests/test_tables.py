@@ -119,3 +119,15 @@ def test_small_changes_do_not_rewrite_a_keyed_table(spark, warehouse):
     merge(changes((1, 8, False)))
     assert (warehouse.location / "stock").names("v*") == ["v000001", "v000002"]
     assert_holds({(None, 2), (-1, 1), (0, 7), (1, 8), (2, 5)}, 50_002)
+
+
+def test_many_small_batches_are_gathered_without_a_rewrite(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("shelfline.sinks.keyed.MAX_CHANGE_BATCHES", 3)
+    table, expected = warehouse.keyed_table("stock", ["id"]), dict.fromkeys(range(200), 0)
+    table.upsert(spark.range(200).withColumn("value", F.lit(0)))
+    for value in range(1, 8):
+        table.upsert(spark.range(value % 5, value % 5 + 1).withColumn("value", F.lit(value)))
+        expected[value % 5] = value
+    assert dict(table.read().collect()) == dict(spark.table(table.name).collect()) == expected
+    assert (warehouse.location / "stock").names("v*") == ["v000001"]
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
