@@ -12,7 +12,7 @@ from shelfline.functions.numbers import total
 from shelfline.plans.transactions import EXPECTED_COLUMNS
 from shelfline.scratch import store
 from shelfline.sources.bronze import UPLOADS, Bronze
-from shelfline.sources.column_types import infer_types
+from shelfline.sources.column_types import infer_types, read_csv
 from shelfline.sources.csv_files import count_records, read_files
 from shelfline.sources.uploads import latest_uploads, new_landing_folder, uploaded_name
 
@@ -70,6 +70,11 @@ def preview_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample.select(*columns, uploaded_name("source_file").alias("source_file"))
 
 
+def read_landing_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded record, in columns named by the headers, each with the narrowest type that fits all its values."""
+    return read_csv(new_landing_folder(Bronze(spark, data_dir).read(UPLOADS)))
+
+
 def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each header layout among the uploads: when it appeared, how it differs, and its ragged records."""
     uploads = Bronze(spark, data_dir).read(UPLOADS)

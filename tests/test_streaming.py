@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import utc
+from shelfline.operators.columns import with_clean_ids
 from shelfline.plans.definitions import sql_definition
+from shelfline.plans.inventory import silver_inventory
+from shelfline.plans.sales_mart import SalesMart
 from shelfline.sources.bronze import ACCOUNTS, INVENTORY, PRODUCTS, TRANSACTIONS, Bronze
 from shelfline.sources.instalments import in_instalments
 from shelfline.streaming.dedupe import DistinctTransactions, stream_dedupe_transactions
@@ -69,13 +72,54 @@ def test_small_late_batches_after_a_large_one(spark, warehouse, extract, job_typ
 
 def test_a_table_of_several_files_is_streamed_where_it_lies(spark, warehouse, hostile_tables, tmp_path):
     Bronze(spark, hostile_tables).read(TRANSACTIONS).repartition(6).write.parquet(f"{tmp_path}/{TRANSACTIONS}.parquet")
-    job = DistinctTransactions(warehouse)
-    result = job.backfill(Bronze(spark, str(tmp_path)))
-    assert_same_rows(result.toArrow(), expected_rows(sql_definition(stream_dedupe_transactions), hostile_tables))
-    job.update(Bronze(spark, str(tmp_path)))
+    job, bronze = DistinctTransactions(warehouse), Bronze(spark, str(tmp_path))
+    job.run(bronze.stream(TRANSACTIONS, max_files_per_batch=2))
+    expected = expected_rows(sql_definition(stream_dedupe_transactions), hostile_tables)
+    assert_same_rows(job.table.read().toArrow(), expected)
+    job.update(bronze)
     assert len(job.table.batches()) == 3
 
 
+@pytest.mark.parametrize("files", [1, 6])
+@pytest.mark.parametrize(("instalments", "batches"), [(0, 1), (2, 2)])
+def test_the_caller_alone_decides_on_instalments(spark, warehouse, tmp_path, files, instalments, batches):
+    lines = bronze_rows(spark, TRANSACTIONS, [{"transaction_id": f"T{n}"} for n in range(30)])
+    lines.repartition(files).write.parquet(f"{tmp_path}/{TRANSACTIONS}.parquet")
+    job = DistinctTransactions(warehouse)
+    assert job.backfill(Bronze(spark, str(tmp_path)), instalments).count() == 30 and len(job.table.batches()) == batches
+
+
+@pytest.mark.parametrize("partition_by", [[], ["load_date"], ["store_id"]], ids=["flat", "by date", "by store"])
+def test_the_layout_of_a_bronze_folder_changes_no_result(spark, hostile_tables, tmp_path, partition_by):
+    for table in (INVENTORY, TRANSACTIONS):
+        rows = with_clean_ids(Bronze(spark, hostile_tables).read(table), "store_id")
+        dated = rows.withColumn("load_date", F.expr("DATE'2024-01-01' + nullif(pmod(hash(product_id), 3), 0)"))
+        dated.repartition(2).write.partitionBy(partition_by).parquet(f"{tmp_path}/{table}.parquet")
+    in_place = (upsert_current_inventory, stream_reorder_alerts, stream_hourly_store_revenue, stream_dedupe_transactions)
+    for job in (silver_inventory, stream_sales_after_stockout, *in_place):
+        result = job(spark, str(tmp_path), **{"instalments": 0} if job in in_place else {})
+        assert_same_rows(result.toArrow(), expected_rows(sql_definition(job), hostile_tables))
+
+
+def test_ids_in_folder_names_stay_text(spark, tmp_path):
+    readings = bronze_rows(spark, INVENTORY, [{"store_id": "007"}, {"store_id": None}])
+    readings.write.partitionBy("store_id").parquet(f"{tmp_path}/{INVENTORY}.parquet")
+    assert silver_inventory(spark, str(tmp_path)).select("store_id").collect() == [("007",)]
+
+
+def test_the_sales_mart_replaces_only_corrected_facts_and_survives_a_crash(spark, warehouse):
+    source, details = warehouse.table(TRANSACTIONS), [bronze_rows(spark, table, []) for table in (PRODUCTS, ACCOUNTS)]
+    source.append(bronze_rows(spark, TRANSACTIONS, [{"transaction_id": f"T{n}", "amount_cents": 1} for n in range(40)]))
+    SalesMart(warehouse).run(source.read_stream(), *details)
+    source.append(bronze_rows(spark, TRANSACTIONS, [{"transaction_id": name, "amount_cents": 100} for name in ("T0", "U")]))
+    with crash_after(1):
+        SalesMart(warehouse).run(source.read_stream(), *details)
+    for mart in (SalesMart(warehouse), SalesMart(warehouse)):
+        mart.run(source.read_stream(), *details)
+        assert mart.monthly_sales().collect() == [(None, None, None, None, 41, 41, 239)]
+    assert not mart.table.was_just_rewritten()
+
+
 def test_enrichment_adds_no_row_twice(spark, warehouse, hostile_tables):
     bronze, job = Bronze(spark, hostile_tables), EnrichedTransactions(warehouse)
     inputs = (bronze.stream(TRANSACTIONS), bronze.read(PRODUCTS), bronze.read(ACCOUNTS))
