@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -31,8 +32,9 @@ def assert_matches_definition(job, spark, data_dir: str) -> None:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Equal columns and equal rows in any order. Floating-point values may differ by rounding only."""
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    """Equal column names and types, and equal rows in any order. Floating-point values may differ by rounding only."""
+    columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
+    assert columns[0] == columns[1], [pair for pair in zip_longest(*columns) if pair[0] != pair[1]]
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     ordered = [sorted(_tuples(table), key=_sort_key) for table in (actual, expected)]
     for got, wanted in zip(*ordered, strict=True):
