@@ -53,17 +53,18 @@ class DigestIndex:
         rows = store(
             docs.select(document_key(docs), text_digest().alias("digest"), F.monotonically_increasing_id().alias("row"))
         )
+        copies = F.count("*").alias("copies"), F.max(F.struct("key", "row")).alias("newest")
+        # Stored, or Spark would join each copy with the index before it aggregates them.
+        texts = store(rows.groupBy("digest", _commit_number(rows, commits).alias("commit")).agg(*copies))
         with self.table() as table:
-            for part in _by_descending_id(rows, commits):
-                texts = part.groupBy("digest").agg(F.max("key.doc_id"), F.lit(batch))
-                self.merge(texts, table, "left_anti").write.insertInto(table)
-            groups = rows.groupBy("digest").agg(
-                F.count("*").alias("group_size"), F.max(F.struct("key", "row"))["row"].alias("keep_row")
-            )
+            for commit in range(commits):
+                entries = texts.where(F.col("commit") == commit).select("digest", "newest.key.doc_id", F.lit(batch))
+                self.merge(entries, table, "left_anti").write.insertInto(table)
+            groups = texts.groupBy("digest").agg(F.sum("copies").alias("group_size"), F.max("newest").alias("newest"))
             # Stored, so that Spark can split the join below where one text fills much of the batch.
             groups = store(self.merge(groups, table, "inner"))
         is_entered = (F.col("batch") == batch) & F.col("keep_id").eqNullSafe(F.col("key.doc_id"))
-        kept = is_entered & (F.col("row") == F.col("keep_row"))
+        kept = is_entered & (F.col("row") == F.col("newest.row"))
         return rows.join(groups, "digest").select("key", "digest", "keep_id", "group_size", kept.alias("kept"))
 
     def new_documents(self, docs: DataFrame, batch: str, commits: int = 1) -> DataFrame:
@@ -89,12 +90,8 @@ class DigestIndex:
             self.spark.sql(f"DROP TABLE {name}")
 
 
-def _by_descending_id(rows: DataFrame, parts: int) -> Iterator[DataFrame]:
-    """All rows, in about equal parts. Null ids come last."""
-    quantiles = [part / parts for part in range(1, parts)]
-    bounds = rows.agg(F.percentile_approx("key.doc_id", quantiles)).first()[0] if quantiles else None
-    for bound in sorted(set(bounds or ()), reverse=True):
-        is_above = F.coalesce(F.col("key.doc_id") > bound, F.lit(False))
-        yield rows.where(is_above)
-        rows = rows.where(~is_above)
-    yield rows
+def _commit_number(rows: DataFrame, commits: int) -> Column:
+    """Numbers about equal parts of the rows, from the largest ids down to the smallest and null."""
+    quantiles = [commit / commits for commit in range(1, commits)]
+    bounds = quantiles and rows.agg(F.percentile_approx("key.doc_id", quantiles)).first()[0]
+    return sum((F.when(F.col("key.doc_id") > bound, 0).otherwise(1) for bound in bounds or ()), F.lit(0))
