@@ -71,8 +71,9 @@ class PackedSources:
 
         spark = self.docs.sparkSession
         shards = spark.range(schedule.shards, numPartitions=min(schedule.shards + 1, shuffle_partitions(spark)))
-        slots = shards.mapInArrow(fill, "shard long, slot long, source_number long, epoch long, block long, n_words long")
-        return Mix(self, targets, slots)
+        columns = "shard long, slot long, source_number long, epoch long, block long, n_words long"
+        # Stored, or Spark would take the slots to be as few as the shards, and broadcast them.
+        return Mix(self, targets, store(shards.mapInArrow(fill, columns)))
 
     def by_source(self, **columns: pa.Array) -> DataFrame:
         """A table with these values for each ``source_number``."""
