@@ -14,7 +14,7 @@ from shelfline.llm.digest_index import DigestIndex
 from shelfline.llm.jobs import BACKFILL_COMMITS, checked_tokens, training_mix
 from shelfline.llm.quality import drop_rejected
 from shelfline.llm.simhash import drop_near_duplicates
-from shelfline.scratch import scratch_folder, store
+from shelfline.scratch import scratch_folder, stores_only_its_result
 from shelfline.session import configure
 from shelfline.sources.bronze import Bronze
 
@@ -65,5 +65,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``."""
     docs = Bronze(spark, sf_dir).read("documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = stores_only_its_result(stage)(spark, docs, sf_dir)
     return docs
