@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -125,11 +126,14 @@ def _shared_signatures(texts: DataFrame, settings: PassageSettings) -> DataFrame
 def _wanted_chunks(holders: DataFrame, settings: PassageSettings) -> DataFrame:
     """(key, source, chunk): the chunks of earlier documents with which each document must be compared."""
     firsts = store(holders.groupBy("signature").agg(F.min(F.struct("key", "position")).alias("first")))
-    # The subsequences with a signature lie within two passage lengths. One more before them shows where a repeat began.
-    low, high = f"greatest(first.position - {settings.min_words}, 0)", f"(first.position + {2 * settings.min_words})"
-    chunk = f"explode(sequence({low} div {CHUNK_WORDS}, {high} div {CHUNK_WORDS})) AS chunk"
     later = holders.join(firsts, "signature").where("key != first.key")
-    return later.selectExpr("key", "first.key AS source", chunk).distinct()
+    hits = later.groupBy("key", F.col("first.key").alias("source")).agg(
+        F.expr(f"collect_set(first.position div {CHUNK_WORDS}) AS hits")
+    )
+    # The subsequences with a signature end within two passage lengths. One before them shows where a repeat began.
+    length = math.ceil(settings.min_words / CHUNK_WORDS)
+    around = F.flatten(F.transform("hits", lambda hit: F.sequence(F.greatest(hit - length, F.lit(0)), hit + 2 * length)))
+    return hits.select("key", "source", F.explode(F.array_distinct(around)).alias("chunk"))
 
 
 def _chunks(texts: DataFrame, wanted: DataFrame) -> DataFrame:
