@@ -1,9 +1,8 @@
 """Byte-level BPE by a given rank file, with the merges folded in Spark's higher-order functions.
 
-Encoding is one stage without a shuffle. Each task numbers the words of its texts in order of first appearance, so a
-row carries only the words that are new to the task. Spark folds the merges over those, and a last step spells every
-text out from the numbers. A word is thus merged once per task however frequent it is, and no table of words has to
-be broadcast or joined.
+Texts are encoded in one stage, without a shuffle. A task numbers the words of its texts, Spark folds the merges over
+the distinct words that are new to the task, and a last step spells each text out from the numbers. The common words
+of the corpus are folded once beforehand, in the same way.
 """
 
 from __future__ import annotations
@@ -12,32 +11,61 @@ import base64
 import heapq
 import json
 import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from shelfline.llm.arrays import cut_before, in_slices, joined_bytes, offsets_of
-from shelfline.llm.documents import let, text_bytes
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import ArrayType, IntegerType
+
+from shelfline.llm.arrays import in_slices, offsets_of, split_bytes
+from shelfline.llm.documents import let
+from shelfline.llm.word_table import (
+    NO_WORDS,
+    SAMPLE_DOCUMENTS,
+    SLICE_BYTES,
+    WordIds,
+    WordNumbers,
+    common_words,
+    join_lists,
+    valid_texts,
+)
 
 # The split pattern of the GPT-2 family of vocabularies.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A task that has met this many words numbers them afresh, which bounds its memory.
-DICTIONARY_WORDS = 500_000
-# The fold is quadratic in the length of a word. Longer words, such as embedded files, get the same merges from a heap.
-LONGEST_FOLDED_WORD = 256
-SLICE_BYTES = 1 << 20
-RANK_BUCKETS = 1 << 14
+# The fold is quadratic in the length of a match. Longer ones, such as embedded files, get the same merges from a heap.
+LONGEST_FOLDED_MATCH = 256
+RANK_BUCKETS = 1 << 15
+
+# Two adjacent pieces are one number: the rank of their merger, and the offsets of their start, middle and end.
+_OFFSET_BITS = 9
+_NO_RANK = 1 << 32
+
+# A slice of texts on its way through Spark: the fields of ``Numbered``, with the pattern's matches in each new word.
+_SLICE = pa.schema(
+    {
+        "numbers": pa.binary(),
+        "text_offsets": pa.binary(),
+        "known": pa.int64(),
+        "word_offsets": pa.binary(),
+        "matches": pa.list_(pa.struct({"bytes": pa.binary(), "ids": pa.list_(pa.int32())})),
+    }
+)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The id of each piece, which is also its rank in merging, and the pattern that splits a text into words."""
+    """The id of each piece, which is also its rank in merging, and the pattern within whose matches pieces merge.
+
+    No match may reach across the ends of a word as ``word_table`` defines it. The published patterns comply.
+    """
 
     ranks: Mapping[bytes, int]
     pattern: str = GPT2_PATTERN
@@ -57,42 +85,24 @@ class Vocabulary:
         return max(self.ranks.values()) + 1
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, dictionary_words: int = DICTIONARY_WORDS) -> DataFrame:
-    """(doc_id, ids) for each row: the ids that tiktoken gives its whole text, with no special tokens.
+def encode(docs: DataFrame, vocabulary: Vocabulary, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """(doc_id, ids, id_bytes) for each row: the ids that tiktoken gives its whole text, with no special tokens.
 
+    ``id_bytes`` has them again as little-endian unsigned 32-bit integers, as ``TokenIds`` takes them.
     A null or empty text has no ids. Bytes that are no valid UTF-8 are read as U+FFFD. Each row is encoded,
     whatever its id and however often it repeats. No rows in, no rows out.
     """
-    numbered = docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(
-        lambda batches: _number_words(batches, vocabulary, dictionary_words),
-        "doc_id long, restart boolean, numbers binary, new_words array<struct<word: binary, ids: array<int>>>",
-    )
-
-    def encode_new_words(rank_map: Column) -> Column:
-        def rank(piece: Column) -> Column:
-            return rank_map[F.crc32(piece).bitwiseAND(RANK_BUCKETS - 1)][piece]
-
-        return F.transform("new_words", lambda new: F.coalesce(new["ids"], _fold_merges(new["word"], rank)))
-
-    merged = numbered.withColumn("new_words", let(_rank_map(vocabulary), encode_new_words))
-    return merged.mapInArrow(_spell_out, "doc_id long, ids array<int>")
+    nothing = docs.sparkSession.sparkContext.broadcast(NO_WORDS)
+    common = common_words(docs, lambda words: _encode(words, vocabulary, nothing), sample_documents)
+    return _encode(valid_texts(docs), vocabulary, common)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that ``ids`` stand for. Null gives null, and an id beyond the vocabulary raises."""
-    pieces = {rank: piece for piece, rank in vocabulary.ranks.items()}
-    return _concatenate(ids, [pieces.get(rank, b"") for rank in range(vocabulary.size)])
-
-
-def little_endian(ids: Column, vocabulary: Vocabulary, width: int = 4) -> Column:
-    """``ids`` as unsigned little-endian integers of ``width`` bytes."""
-    return _concatenate(ids, [rank.to_bytes(width, "little") for rank in range(vocabulary.size)])
-
-
-def _concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
+    pieces = {rank: base64.b64encode(piece).decode() for piece, rank in vocabulary.ranks.items()}
+    table = _literal([pieces.get(rank, "") for rank in range(vocabulary.size)], "array<binary>")
     # Only strings can be joined in linear time. Both casts keep the bytes as they are, valid UTF-8 or not.
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda rank: table[rank]), "").cast("binary")
+    return F.array_join(F.transform(ids, lambda rank: table.cast("array<string>")[rank]), "").cast("binary")
 
 
 def _literal(value: object, data_type: str) -> Column:
@@ -109,44 +119,89 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
     return _literal(buckets, "array<map<string, int>>")
 
 
-def _fold_merges(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """The ids of one word: start from its bytes, and merge the leftmost pair of least rank until none has a rank.
+def _encode(texts: DataFrame, vocabulary: Vocabulary, common: Broadcast) -> DataFrame:
+    """Replace the second column of ``texts``, ``text``, by its ``ids``."""
+    label = texts.schema[0]
 
-    The state holds the pieces between two nulls, so that each has neighbours, and the rank of every adjacent pair.
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbering = WordNumbers(common.value)
+        for batch in in_slices(batches, "text", SLICE_BYTES):
+            numbers, text_offsets, known, new_words = numbering.number(batch["text"])
+            matches, word_offsets = _matches(new_words, vocabulary)
+            values = (numbers.tobytes(), text_offsets.tobytes(), known, word_offsets.tobytes(), matches)
+            labels = pa.ListArray.from_arrays([0, len(batch)], batch[0])
+            yield pa.record_batch([[value] for value in values], _SLICE).append_column("labels", labels)
+
+    def fold(rank_map: Column) -> Column:
+        return F.transform("matches", lambda match: F.coalesce(match["ids"], _fold_merges(match["bytes"], rank_map)))
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_ids = WordIds(common.value)
+        for batch in batches:
+            for numbers, text_offsets, known, word_offsets, match_ids, labels in zip(*batch.columns):
+                word_ids.learn(known.as_py(), join_lists(match_ids.values, np.frombuffer(word_offsets, np.int64)))
+                ids = word_ids.spell(np.frombuffer(numbers, np.int32), np.frombuffer(text_offsets, np.int64))
+                id_bytes = split_bytes(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+                yield pa.record_batch({label.name: labels.values, "ids": ids, "id_bytes": id_bytes})
+
+    slices = texts.mapInArrow(number, from_arrow_schema(_SLICE).add("labels", ArrayType(label.dataType)))
+    merged = slices.withColumn("matches", let(_rank_map(vocabulary), fold))
+    return merged.mapInArrow(spell_out, texts.schema[:1].add("ids", ArrayType(IntegerType())).add("id_bytes", "binary"))
+
+
+def _matches(words: pa.Array, vocabulary: Vocabulary) -> tuple[list[tuple], np.ndarray]:
+    """The matches of all words, as bytes or if too long as ids, and the offset of each word among them."""
+    found = list(map(regex.compile(vocabulary.pattern).findall, words.cast(pa.string()).to_pylist()))
+    matches = [
+        (match, None) if len(match) <= LONGEST_FOLDED_MATCH else (None, _merge_by_heap(match, vocabulary.ranks))
+        for match in map(str.encode, chain.from_iterable(found))
+    ]
+    return matches, offsets_of([*map(len, found)])
+
+
+def _fold_merges(match: Column, rank_map: Column) -> Column:
+    """The ids of one match: start from its bytes, and merge the leftmost pair of least rank until none has a rank.
+
+    The state has a number for each piece with the next one, and the least of them is the pair to merge. A mark
+    after the last byte gives the last piece a partner with which it never merges.
     """
 
-    def state(pieces: Column, pair_ranks: Column) -> Column:
-        return F.struct(pieces.alias("pieces"), pair_ranks.alias("pair_ranks"))
+    def ids_of(marked: Column) -> Column:
+        length = F.length(marked) - 1
 
-    def begin(pieces: Column) -> Column:
-        return state(pieces, F.transform(F.zip_with(pieces, F.slice(pieces, 2, F.size(pieces)), _concat), rank))
+        def rank(start: Column, end: Column) -> Column:
+            piece = F.substring(marked, start + 1, end - start)
+            return let(piece, lambda piece: rank_map[F.crc32(piece).bitwiseAND(RANK_BUCKETS - 1)][piece])
 
-    def merge_at(before: Column, at: Column) -> Column:
-        pieces = before["pieces"]
-        merged = F.concat(pieces[at - 1], pieces[at])
-        new_ranks = F.transform(F.array(F.concat(pieces[at - 2], merged), F.concat(merged, pieces[at + 1])), rank)
-        return state(_splice(pieces, at, 2, F.array(merged)), _splice(before["pair_ranks"], at - 1, 3, new_ranks))
+        def pair(start: Column, middle: Column, end: Column) -> Column:
+            packed = F.coalesce(rank(start, end), F.lit(_NO_RANK))
+            for offset in (start, middle, end):
+                packed = F.shiftleft(packed, _OFFSET_BITS).bitwiseOR(offset)
+            return packed
 
-    def step(before: Column, _: Column) -> Column:
-        best = F.array_position(before["pair_ranks"], F.array_min(before["pair_ranks"])).cast("int")
-        return let(best, lambda at: F.when(at.isNull(), before).otherwise(merge_at(before, at)))
+        def merge(pairs: Column, best: Column) -> Column:
+            start, middle, end = _offsets(best)
 
-    def ids_of(characters: Column) -> Column:
-        edge = F.array(F.lit(None).cast("string"))
-        first = let(F.concat(edge, F.split(characters, ""), edge), begin)
-        last = F.aggregate(F.array_repeat(F.lit(0), F.length(characters) - 1), first, step)
-        folded = F.transform(F.array_compact(last["pieces"]), rank)
-        return let(rank(characters), lambda whole: F.when(whole.isNull(), folded).otherwise(F.array(whole)))
+            def renewed(other: Column) -> Column:
+                other_start, _, other_end = _offsets(other)
+                grown = F.when(other_end == middle, pair(other_start, start, end)).otherwise(pair(start, end, other_end))
+                return F.when(middle.isin(other_end, other_start), grown).otherwise(other)
 
-    return let(F.decode(word, "ISO-8859-1"), ids_of)
+            is_done = F.shiftright(best, 3 * _OFFSET_BITS) == _NO_RANK
+            return F.when(is_done, pairs).otherwise(F.transform(F.array_remove(pairs, best), renewed))
 
+        each_byte = F.sequence(F.lit(0), length - 1)
+        first = F.transform(each_byte, lambda at: pair(at, at + 1, at + 2))
+        last = F.aggregate(each_byte, first, lambda pairs, _: let(F.array_min(pairs), lambda best: merge(pairs, best)))
+        folded = F.transform(last, lambda pair: rank(*_offsets(pair)[:2]))
+        return let(rank(F.lit(0), length), lambda whole: F.when(whole.isNull(), folded).otherwise(F.array(whole)))
 
-def _concat(left: Column, right: Column) -> Column:
-    return F.concat(left, right)
+    return let(F.concat(F.decode(match, "ISO-8859-1"), F.lit("\N{END OF PROOF}")), ids_of)
 
 
-def _splice(values: Column, position: Column, removed: int, inserted: Column) -> Column:
-    return F.concat(F.slice(values, 1, position - 1), inserted, F.slice(values, position + removed, F.size(values)))
+def _offsets(pair: Column) -> list[Column]:
+    shifted = [F.shiftright(pair, 2 * _OFFSET_BITS), F.shiftright(pair, _OFFSET_BITS), pair]
+    return [bits.bitwiseAND((1 << _OFFSET_BITS) - 1) for bits in shifted]
 
 
 def _merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -163,49 +218,3 @@ def _merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
                 if None not in (left, right) and word[left:right] in ranks:
                     heapq.heappush(pairs, (ranks[word[left:right]], left, right))
     return [ranks[word[start:end]] for start, end in end_of.items()]
-
-
-class _Numbering(dict):
-    """Gives words consecutive numbers, and remembers the new ones."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self.new.append(word)
-        return self.setdefault(word, len(self))
-
-
-def _number_words(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, dictionary_words: int
-) -> Iterator[pa.RecordBatch]:
-    split, numbering = regex.compile(vocabulary.pattern).findall, _Numbering()
-    entries = pa.list_(pa.struct({"word": pa.binary(), "ids": pa.list_(pa.int32())}))
-
-    def entry(word: bytes) -> tuple[bytes | None, list[int] | None]:
-        return (word, None) if len(word) <= LONGEST_FOLDED_WORD else (None, _merge_by_heap(word, vocabulary.ranks))
-
-    for batch in in_slices(batches, "text", SLICE_BYTES):
-        if len(numbering) > dictionary_words:
-            numbering.clear()
-        restarts, numbers, new_words = [], [], []
-        for text in batch["text"].to_pylist():
-            restarts.append(not numbering)
-            numbers.append(np.fromiter(map(numbering.__getitem__, split(text.decode(errors="replace"))), np.int32).data)
-            new_words.append([entry(word.encode()) for word in numbering.new])
-            numbering.new.clear()
-        columns = [batch["doc_id"], pa.array(restarts), pa.array(map(bytes, numbers)), pa.array(new_words, entries)]
-        yield pa.record_batch(columns, names=["doc_id", "restart", "numbers", "new_words"])
-
-
-def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known = None
-    for batch in in_slices(batches, "numbers", SLICE_BYTES):
-        for rows in cut_before(batch, np.flatnonzero(batch["restart"])):
-            new = rows["new_words"].flatten()
-            known = new if rows["restart"][0].as_py() else pa.concat_arrays([known, new])
-            numbers, offsets = joined_bytes(rows["numbers"])
-            words = known.take(numbers.view(np.int32))
-            starts = offsets_of(words.value_lengths().to_numpy())[offsets // 4]
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": pa.ListArray.from_arrays(starts, words.flatten())})

@@ -32,7 +32,8 @@ def words_of(text: Column) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often and in whichever lambda ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    # A fold over nothing hands its start value straight to the finishing step, without copying it.
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def column(name: str) -> Column:

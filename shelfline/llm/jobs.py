@@ -132,7 +132,7 @@ def checked_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return bpe.encode(docs, vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.little_endian(ids, vocabulary), 256).alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
         ids,
     )

@@ -23,7 +23,7 @@ def library(vocabulary: Vocabulary):
 
 
 def assert_round_trip(spark, rows, vocabulary, **settings):
-    encoded = encode(documents(spark, rows), vocabulary, **settings)
+    encoded = encode(documents(spark, rows), vocabulary, **settings).drop("id_bytes")
     result = encoded.withColumn("decoded", decode(F.col("ids"), vocabulary)).collect()
     expected = library(vocabulary)
     assert Counter((doc_id, tuple(ids), bytes(decoded)) for doc_id, ids, decoded in result) == Counter(
@@ -40,6 +40,19 @@ def test_odd_and_random_texts(spark, file):
     assert_round_trip(spark, ODD_ROWS + rows, Vocabulary.from_rank_file(tokenizer_file(file)))
 
 
+def test_another_published_split_pattern(spark):
+    pattern = r"'(?i:[sdmt]|ll|ve|re)|[^\r\n\pL\pN]?+\pL++|\pN{1,3}+| ?[^\s\pL\pN]++[\r\n]*+|\s*[\r\n]|\s+(?!\S)|\s"
+    random, ranks = Random(3), Vocabulary.from_rank_file(tokenizer_file(RANK_FILE)).ranks
+    rows = [(n, "".join(random.choices("ab e'S12  \n\r.,é\xa0", k=n))) for n in range(200)]
+    assert_round_trip(spark, rows, Vocabulary(ranks, pattern), sample_documents=50)
+
+
+def test_invalid_bytes_are_read_as_replacement_characters(spark):
+    # Deliberately corrupted text, made up for the test.
+    (row,) = encode(spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text"), Vocabulary(SINGLE_BYTES)).collect()
+    assert bytes(row.ids).decode() == "a\N{REPLACEMENT CHARACTER}"
+
+
 def test_ranks_in_any_order_and_pieces_that_no_merge_reaches(spark):
     random = Random(2)
     pieces = random.sample([bytes(piece) for size in (2, 3, 4, 5) for piece in product(b"ab", repeat=size)], 35)
@@ -48,10 +61,12 @@ def test_ranks_in_any_order_and_pieces_that_no_merge_reaches(spark):
     assert_round_trip(spark, rows, vocabulary)
 
 
-def test_a_full_dictionary_starts_afresh(spark, setting):
+@pytest.mark.parametrize("sample_documents", [0, 9])
+def test_a_task_that_forgets_its_words_gives_the_same_ids(spark, setting, monkeypatch, sample_documents):
+    monkeypatch.setattr("shelfline.llm.word_table.MAX_OWN_BYTES", 80)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
     rows = [(n, f"ab {n} ab {n % 5} {n % 11}" if n % 7 else "") for n in range(90)]
-    assert_round_trip(spark, rows, Vocabulary(SINGLE_BYTES | {b"ab": 256}), dictionary_words=12)
+    assert_round_trip(spark, rows, Vocabulary(SINGLE_BYTES | {b"ab": 256}), sample_documents=sample_documents)
 
 
 def test_no_rows_and_incomplete_vocabularies(spark):
