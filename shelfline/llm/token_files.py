@@ -11,6 +11,7 @@ A folder holds three Parquet tables, written in this order, so that it is comple
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfline.folders import Folder
 from shelfline.llm.arrays import in_slices, joined_bytes, offsets_of, split_bytes
 from shelfline.llm.huffman import CanonicalCode, code_lengths
-from shelfline.llm.token_ids import TokenIds, id_type
+from shelfline.llm.token_ids import TokenIds
 from shelfline.scratch import short_lived_results, store
 
 # The decoding table has an entry for every string of this many bits.
@@ -53,31 +54,23 @@ class TokenFiles:
         Null ids come last. Rows that share an id are ordered by a hash of their tokens, and repeated rows are all
         written. No rows make files that read back as no rows.
         """
-        number_type = id_type(tokens.vocabulary_size)
         with short_lived_results():
             # The last column lets a range end among the repeats of one row.
-            order = {"tie": F.xxhash64("ids"), "repeat": F.monotonically_increasing_id()}
-            rows = store(tokens.rows.withColumns(order))
-            code = CanonicalCode(code_lengths(_count_ids(rows, tokens.vocabulary_size), max_code_bits))
-
-            def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                first = 0
-                for batch in in_slices(batches, "ids", segment_tokens * number_type.itemsize):
-                    data, offsets = joined_bytes(batch["ids"])
-                    ids, lengths = data.view(number_type), np.diff(offsets) // number_type.itemsize
-                    bits, checkpoints = code.encode(ids, block_tokens)
-                    lists = [pa.array([values], pa.list_(pa.int64())) for values in (batch["doc_id"], lengths, checkpoints)]
-                    names = ["first_in_part", "n_tokens", "doc_ids", "lengths", "checkpoints", "bits"]
-                    yield pa.record_batch([[first], [len(ids)], *lists, [bits]], names=names)
-                    first += len(ids)
-
-            keys = [F.asc_nulls_last("doc_id"), *order]
-            ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "ids")
-            segments = ordered.mapInArrow(encode, _SEGMENTS).withColumn("part", F.spark_partition_id())
-            segments.write.options(**_SMALL_ROW_GROUPS).parquet(f"{self.folder}/segments", compression="none")
+            ties = {"tie": F.xxhash64("id_bytes"), "repeat": F.monotonically_increasing_id()}
+            stored = replace(tokens, rows=store(tokens.rows.select("doc_id", "id_bytes").withColumns(ties)))
+            code = CanonicalCode(code_lengths(_count_ids(stored), max_code_bits))
+            keys, id_type = [F.asc_nulls_last("doc_id"), *ties], tokens.id_type
+            (
+                stored.rows.repartitionByRange(*keys)
+                .sortWithinPartitions(*keys)
+                .mapInArrow(lambda batches: _segments(batches, id_type, code, block_tokens, segment_tokens), _SEGMENTS)
+                .withColumn("part", F.spark_partition_id())
+                .write.options(**_SMALL_ROW_GROUPS)
+                .parquet(f"{self.folder}/segments", compression="none")
+            )
 
         earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-        sizes = self._segments().groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
+        sizes = self._stored_segments().groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
         parts = sizes.select("part", F.zeroifnull(F.sum("n_tokens").over(earlier)).alias("before_part"))
         parts.write.parquet(f"{self.folder}/parts")
         header = [F.lit(code.lengths.tobytes()).alias("lengths"), F.lit(block_tokens).alias("block_tokens")]
@@ -115,25 +108,40 @@ class TokenFiles:
         lengths, block_tokens = self.spark.read.parquet(f"{self.folder}/code").first()
         return CanonicalCode(np.frombuffer(lengths, np.uint8)), block_tokens
 
-    def _segments(self) -> DataFrame:
+    def _stored_segments(self) -> DataFrame:
         return self.spark.read.schema(f"{_SEGMENTS}, part int").parquet(f"{self.folder}/segments")
 
     def _placed_segments(self) -> DataFrame:
         # One row for each task that wrote, however many tokens there are.
         parts = F.broadcast(self.spark.read.parquet(f"{self.folder}/parts"))
-        return self._segments().join(parts, "part").withColumn("first", F.col("before_part") + F.col("first_in_part"))
+        return self._stored_segments().join(parts, "part").withColumn("first", F.col("before_part") + F.col("first_in_part"))
 
 
-def _count_ids(rows: DataFrame, vocabulary_size: int) -> np.ndarray:
+def _segments(
+    batches: Iterator[pa.RecordBatch], id_type: np.dtype, code: CanonicalCode, block_tokens: int, segment_tokens: int
+) -> Iterator[pa.RecordBatch]:
+    first = 0
+    for batch in in_slices(batches, "id_bytes", segment_tokens * id_type.itemsize):
+        data, offsets = joined_bytes(batch["id_bytes"])
+        ids = data.view(id_type)
+        bits, checkpoints = code.encode(ids, block_tokens)
+        lists = {"doc_ids": batch["doc_id"], "lengths": np.diff(offsets) // ids.itemsize, "checkpoints": checkpoints}
+        cells = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+        yield pa.record_batch({"first_in_part": [first], "n_tokens": [len(ids)], **cells, "bits": [bits]})
+        first += len(ids)
+
+
+def _count_ids(tokens: TokenIds) -> np.ndarray:
     """How often each id occurs in all rows. A task sends one count per id."""
+    vocabulary_size, id_type = tokens.vocabulary_size, tokens.id_type
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(vocabulary_size, np.int64)
-        for batch in in_slices(batches, "ids", 4 << 20):
-            counts += np.bincount(joined_bytes(batch["ids"])[0].view(id_type(vocabulary_size)), minlength=len(counts))
+        for batch in in_slices(batches, "id_bytes", 1 << 20):
+            counts += np.bincount(joined_bytes(batch["id_bytes"])[0].view(id_type), minlength=vocabulary_size)
         yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    totals = rows.select("ids").mapInArrow(count, "id long, count long").groupBy("id").sum("count").toArrow()
+    totals = tokens.rows.select("id_bytes").mapInArrow(count, "id long, n long").groupBy("id").sum("n").toArrow()
     counts = np.zeros(vocabulary_size, np.int64)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
     return counts

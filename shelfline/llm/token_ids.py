@@ -3,39 +3,38 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfline.llm.arrays import in_slices, joined_bytes, offsets_of, split_bytes
-from shelfline.llm.documents import text_bytes
+from shelfline.llm.word_table import SAMPLE_DOCUMENTS, SLICE_BYTES, WordIds, WordNumbers, common_words, valid_texts
 
-SLICE_BYTES = 4 << 20
-# A task forgets the ids of the words it has met once they are this many.
-REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 2000
 
+# Gives the ids of each of some texts. A task makes one and keeps it.
+Encoder = Callable[[pa.Array], pa.ListArray]
+
 
 @dataclass(frozen=True)
 class TokenIds:
-    """``rows`` of (doc_id, ids), where ``ids`` is binary: numbers of ``id_type(vocabulary_size)``, end to end."""
+    """``rows`` of (doc_id, id_bytes), where ``id_bytes`` holds numbers of ``id_type`` below ``vocabulary_size``."""
 
     rows: DataFrame
     vocabulary_size: int
+    id_type: np.dtype = np.dtype("<u4")
 
 
-def id_type(vocabulary_size: int) -> np.dtype:
-    return np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
-
-
-def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int) -> TokenIds:
+def tokenize(
+    docs: DataFrame, tokenizer_file: str | Path, end_id: int, sample_documents: int = SAMPLE_DOCUMENTS
+) -> TokenIds:
     """The ids that the library gives each whole text without adding special tokens, followed by ``end_id``.
 
     A null or empty text has the end id alone. Bytes that are no valid UTF-8 are read as U+FFFD. Each row is
@@ -45,66 +44,70 @@ def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int) -> TokenI
     tokenizer.no_truncation()
     tokenizer.no_padding()
     vocabulary_size = max(*tokenizer.get_vocab().values(), end_id) + 1
-    encoder = _WordEncoder if _encodes_words_alone(json.loads(tokenizer.to_str())) else _TextEncoder
+    id_type = np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    if _encodes_words_alone(json.loads(tokenizer.to_str())):
+        new_encoder = _word_by_word(shared, docs, sample_documents)
+    else:
+        new_encoder = _text_by_text(shared)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts = encoder(shared.value)
+        encode_texts = new_encoder()
         for batch in in_slices(batches, "text", SLICE_BYTES):
-            ids, offsets = encode_texts(batch["text"])
-            ended = np.insert(ids, offsets[1:], end_id).astype(id_type(vocabulary_size))
+            ids = encode_texts(batch["text"])
+            offsets = ids.offsets.to_numpy()
+            ended = np.insert(ids.values.to_numpy().astype(id_type), offsets[1:], end_id)
             packed = split_bytes(ended, offsets + np.arange(len(offsets)))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "id_bytes": packed})
+
+    return TokenIds(valid_texts(docs).mapInArrow(encode, "doc_id long, id_bytes binary"), vocabulary_size, id_type)
+
 
-    valid = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return TokenIds(valid.select("doc_id", text_bytes()).mapInArrow(encode, "doc_id long, ids binary"), vocabulary_size)
+def _text_by_text(tokenizer: Broadcast) -> Callable[[], Encoder]:
+    def encode(texts: pa.Array) -> pa.ListArray:
+        ids = [tokenizer.value.encode(text.decode(), add_special_tokens=False).ids for text in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.int32()))
 
+    return lambda: encode
 
-class _TextEncoder:
-    """Gives the ids of all texts end to end, and the offset of each text among them."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+def _word_by_word(tokenizer: Broadcast, docs: DataFrame, sample_documents: int) -> Callable[[], Encoder]:
+    """Encoders that show the library only the words that are neither common nor known to their task."""
+    pieces = tokenizer.value.get_vocab()
+    piece_bytes = np.bincount([*pieces.values()], [*map(len, pieces)]).astype(np.int64)
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self.tokenizer.encode(text.decode(), add_special_tokens=False).ids for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of([*map(len, ids)])
+    def encode_words(words: pa.Array) -> pa.Array:
+        texts, parts = words.cast(pa.string()).to_pylist(), [np.empty(0, np.int32)]
+        for start in range(0, len(texts), WORDS_PER_CALL):
+            (encoded,) = tokenizer.value.encode_batch_fast(
+                [texts[start : start + WORDS_PER_CALL]], is_pretokenized=True, add_special_tokens=False
+            )
+            parts.append(np.array(encoded.ids, np.int32))
+        ids = np.concatenate(parts)
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(piece_bytes[ids]), joined_bytes(words)[1]), ids)
 
+    ids_of = F.arrow_udf(encode_words, "array<int>")
+    common = common_words(docs, lambda words: words.select("word", ids_of("text").alias("ids")), sample_documents)
 
-class _WordEncoder:
-    """The same for a tokenizer that ``_encodes_words_alone``, which need see each distinct word only once."""
+    def new_encoder() -> Encoder:
+        numbering, word_ids = WordNumbers(common.value), WordIds(common.value)
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        pieces = tokenizer.get_vocab()
-        self.piece_bytes = np.bincount([*pieces.values()], [*map(len, pieces)]).astype(np.int64)
-        self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        def encode(texts: pa.Array) -> pa.ListArray:
+            numbers, text_offsets, known, new_words = numbering.number(texts)
+            word_ids.learn(known, encode_words(new_words))
+            return word_ids.spell(numbers, text_offsets)
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words, self.ids = self.words[:0], self.ids[:0]
-        data, text_offsets = joined_bytes(texts)
-        cuts, known = _word_cuts(data, text_offsets), len(self.words)
-        numbered = pa.concat_arrays([self.words, split_bytes(data, cuts)]).dictionary_encode()
-        self.words = numbered.dictionary
-        new = (self.words[start : start + WORDS_PER_CALL] for start in range(known, len(self.words), WORDS_PER_CALL))
-        self.ids = pa.concat_arrays([self.ids, *map(self._encode, new)])
-        ids = self.ids.take(numbered.indices[known:])
-        return ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())[np.searchsorted(cuts, text_offsets)]
+        return encode
 
-    def _encode(self, words: pa.Array) -> pa.Array:
-        sequence = words.cast(pa.string()).to_pylist()
-        (encoded,) = self.tokenizer.encode_batch_fast([sequence], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, np.int32)
-        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self.piece_bytes[ids]), joined_bytes(words)[1]), ids)
+    return new_encoder
 
 
 def _encodes_words_alone(settings: dict) -> bool:
-    """Whether this is plain byte-level BPE, in which no token reaches across ``_word_cuts`` and no byte is lost."""
+    """Whether this is plain byte-level BPE, in which no token reaches across two words and no byte is lost."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     plain_added_tokens = all(
         token["content"].isascii()
-        and not set(token["content"]) & set(" \n.,")
+        and not set(token["content"]) & set(" .,")
         and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in settings["added_tokens"]
     )
@@ -116,21 +119,3 @@ def _encodes_words_alone(settings: dict) -> bool:
         and sum(len(piece) == 1 for piece in model["vocab"]) == 256
         and plain_added_tokens
     )
-
-
-def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Offsets at which the byte-level split pattern is sure to end one match and begin the next.
-
-    These are the ends of the texts, a space or line feed after a character that cannot be white space,
-    and a full stop or comma after an ASCII letter.
-    """
-    before, after = data[:-1], data[1:]
-    is_solid = (before > 0x20) & (before < 0x7F)
-    # Characters from U+00C0 to U+07FF begin with one of these bytes.
-    is_solid[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    is_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_solid & ((after == ord(" ")) | (after == ord("\n")))
-    is_cut[1:-1] |= is_letter & ((after == ord(".")) | (after == ord(",")))
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)

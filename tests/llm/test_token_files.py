@@ -28,7 +28,8 @@ def library(file: str = TOKENIZER_FILE, end_id: int = 0):
 def write(spark, tmp_path):
     def written(rows, file=TOKENIZER_FILE, end_id=0, **options) -> TokenFiles:
         folder = Folder(spark, str(tmp_path / "tokens"))
-        TokenFiles(folder).write(tokenize(documents(spark, rows), tokenizer_file(file), end_id), **options)
+        tokens = tokenize(documents(spark, rows), tokenizer_file(file), end_id, sample_documents=len(rows) // 2)
+        TokenFiles(folder).write(tokens, **options)
         return TokenFiles(folder)
 
     return written
