@@ -27,19 +27,12 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from shelfline.llm.arrays import in_slices, offsets_of, split_bytes
 from shelfline.llm.documents import let
-from shelfline.llm.word_table import (
-    NO_WORDS,
-    SAMPLE_DOCUMENTS,
-    SLICE_BYTES,
-    WordIds,
-    WordNumbers,
-    common_words,
-    join_lists,
-    valid_texts,
-)
+from shelfline.llm.word_table import NO_WORDS, SLICE_BYTES, WordIds, WordNumbers, common_words, join_lists, valid_texts
 
 # The split pattern of the GPT-2 family of vocabularies.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The words of about this many documents count as common.
+SAMPLE_DOCUMENTS = 20_000
 # The fold is quadratic in the length of a match. Longer ones, such as embedded files, get the same merges from a heap.
 LONGEST_FOLDED_MATCH = 256
 RANK_BUCKETS = 1 << 15
@@ -151,7 +144,7 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary, common: Broadcast) -> Data
 
 def _matches(words: pa.Array, vocabulary: Vocabulary) -> tuple[list[tuple], np.ndarray]:
     """The matches of all words, as bytes or if too long as ids, and the offset of each word among them."""
-    found = list(map(regex.compile(vocabulary.pattern).findall, words.cast(pa.string()).to_pylist()))
+    found = list(map(regex.compile(vocabulary.pattern).findall, words.cast(pa.string()).to_numpy(False)))
     matches = [
         (match, None) if len(match) <= LONGEST_FOLDED_MATCH else (None, _merge_by_heap(match, vocabulary.ranks))
         for match in map(str.encode, chain.from_iterable(found))
@@ -184,7 +177,8 @@ def _fold_merges(match: Column, rank_map: Column) -> Column:
 
             def renewed(other: Column) -> Column:
                 other_start, _, other_end = _offsets(other)
-                grown = F.when(other_end == middle, pair(other_start, start, end)).otherwise(pair(start, end, other_end))
+                with_left, with_right = pair(other_start, start, end), pair(start, end, other_end)
+                grown = F.when(other_end == middle, with_left).otherwise(with_right)
                 return F.when(middle.isin(other_end, other_start), grown).otherwise(other)
 
             is_done = F.shiftright(best, 3 * _OFFSET_BITS) == _NO_RANK

@@ -8,10 +8,13 @@ work. It never changes an id, and its size is bounded whatever the size of the c
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +22,15 @@ from pyspark.sql import functions as F
 from shelfline.llm.arrays import in_slices, joined_bytes, offsets_of, split_bytes
 from shelfline.llm.documents import whole_text
 
-SLICE_BYTES = 8 << 20
-# The words of about this many documents count as common, up to the number below.
-SAMPLE_DOCUMENTS = 20_000
+SLICE_BYTES = 2 << 20
 MAX_COMMON_WORDS = 750_000
 LONGEST_COMMON_WORD = 64
 # A task that has met this many bytes of other words forgets them.
 MAX_OWN_BYTES = 8 << 20
 
-NO_WORDS = pa.table({"word": pa.array([], pa.binary()), "ids": pa.array([], pa.list_(pa.int32()))})
+# A table of words is in order of their hash, which is that of Spark's ``xxhash64``.
+NO_WORDS = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32()), "hash": pa.int64()}).empty_table()
+_HASH_SEED = 42
 
 
 class Numbered(NamedTuple):
@@ -43,14 +46,33 @@ class WordNumbers:
     """Numbers the words that one task meets, in order of first appearance after the ``common`` ones."""
 
     def __init__(self, common: pa.Table):
-        self._common = self._words = common["word"].combine_chunks()
+        self._common = common
+        self._forget()
 
     def number(self, texts: pa.Array) -> Numbered:
-        known = self._words if self._words.nbytes - self._common.nbytes < MAX_OWN_BYTES else self._common
+        if self._own_bytes > MAX_OWN_BYTES:
+            self._forget()
         words, text_offsets = _split(texts)
-        encoded = pa.concat_arrays([known, words]).dictionary_encode()
-        self._words = encoded.dictionary
-        return Numbered(encoded.indices[len(known) :].to_numpy(), text_offsets, len(known), self._words[len(known) :])
+        encoded, known = words.dictionary_encode(), len(self._words)
+        distinct = encoded.dictionary
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct.to_numpy(False), repeat(_HASH_SEED)), np.uint64)
+        order = np.argsort(hashes := hashes.view(np.int64))
+        places, numbers = np.searchsorted(self._hashes, hashes[order]), np.zeros(len(distinct), np.int32)
+        is_new = np.ones(len(distinct), bool)
+        if known:
+            numbers[order] = self._numbers[places % known]
+            # Hashes only say where to look, so a collision costs one more encoding and nothing else.
+            is_new = pc.not_equal(self._words.take(numbers), distinct).to_numpy(False)[order]
+        new, places = order[is_new], places[is_new]
+        numbers[new], new_words = np.arange(known, known + len(new)), distinct.take(new)
+        self._words, self._own_bytes = pa.concat_arrays([self._words, new_words]), self._own_bytes + new_words.nbytes
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._numbers = np.insert(self._numbers, places, numbers[new])
+        return Numbered(numbers[encoded.indices], text_offsets, known, new_words)
+
+    def _forget(self) -> None:
+        self._words, self._hashes = self._common["word"].combine_chunks(), self._common["hash"].to_numpy()
+        self._numbers, self._own_bytes = np.arange(len(self._words), dtype=np.int32), 0
 
 
 class WordIds:
@@ -80,7 +102,10 @@ def valid_texts(docs: DataFrame) -> DataFrame:
 
 
 def common_words(docs: DataFrame, encode: Callable[[DataFrame], DataFrame], sample_documents: int) -> Broadcast:
-    """A table like ``NO_WORDS`` for the distinct words of a sample. ``encode`` turns (word, text) into (word, ids)."""
+    """A table like ``NO_WORDS`` with the words of about ``sample_documents`` documents, ``MAX_COMMON_WORDS`` at most.
+
+    ``encode`` turns rows of (word, text) into rows of (word, ids).
+    """
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", SLICE_BYTES):
@@ -91,20 +116,28 @@ def common_words(docs: DataFrame, encode: Callable[[DataFrame], DataFrame], samp
     words = sample.mapInArrow(distinct_words, "word binary").where(F.length("word") <= LONGEST_COMMON_WORD)
     # Words are small rows with much work in them, so each core gets a share.
     spread = words.repartition(context.defaultParallelism, "word").distinct()
-    table = encode(spread.withColumn("text", F.col("word"))).select("word", "ids").limit(MAX_COMMON_WORDS).toArrow()
-    return context.broadcast(table.cast(NO_WORDS.schema).combine_chunks())
+    encoded = encode(spread.withColumn("text", F.col("word"))).select("word", "ids", F.xxhash64("word").alias("hash"))
+    shared = context.broadcast(encoded.limit(MAX_COMMON_WORDS).toArrow().cast(NO_WORDS.schema).sort_by("hash"))
+    pa.default_memory_pool().release_unused()
+    return shared
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, and the offset of each text among them."""
-    data, text_offsets = joined_bytes(texts)
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """For each offset into a text's bytes, from 0 to their number, whether one word ends there and another begins."""
     before, after = data[:-1], data[1:]
     is_visible = (before > 0x20) & (before < 0x7F)
     # The characters from U+00C0 to U+07FF, none of which is white space, begin with one of these bytes.
     is_visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
     is_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_visible & (after == ord(" ")) | is_letter & ((after == ord(".")) | (after == ord(",")))
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[1:-1] = is_visible & (after == ord(" ")) | is_letter & ((after == ord(".")) | (after == ord(",")))
+    return is_end
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the offset of each text among them."""
+    data, text_offsets = joined_bytes(texts)
+    is_cut = word_ends(data)
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     return split_bytes(data, cuts), np.searchsorted(cuts, text_offsets)
