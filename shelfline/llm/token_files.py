@@ -32,6 +32,8 @@ SEGMENT_TOKENS = 1 << 18
 _SEGMENTS = (
     "first_in_part long, n_tokens long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, bits binary"
 )
+# Packed ids hold few repeated stretches, so only a codec that also codes single bytes makes them smaller.
+_ENTROPY_CODED = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 # Segments are large rows, so readers and writers should hold few of them at a time.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 4}
 
@@ -57,7 +59,8 @@ class TokenFiles:
         with short_lived_results():
             # The last column lets a range end among the repeats of one row.
             ties = {"tie": F.xxhash64("id_bytes"), "repeat": F.monotonically_increasing_id()}
-            stored = replace(tokens, rows=store(tokens.rows.select("doc_id", "id_bytes").withColumns(ties)))
+            rows = tokens.rows.select("doc_id", "id_bytes").withColumns(ties)
+            stored = replace(tokens, rows=store(rows, **_ENTROPY_CODED))
             code = CanonicalCode(code_lengths(_count_ids(stored), max_code_bits))
             keys, id_type = [F.asc_nulls_last("doc_id"), *ties], tokens.id_type
             (
@@ -91,15 +94,15 @@ class TokenFiles:
         return self._placed_segments().mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
     def read_range(self, start: int, end: int) -> DataFrame:
-        """(start, ids) pieces that make up the tokens from ``start`` to before ``end``. Only their blocks are decoded."""
+        """The tokens from ``start`` to before ``end``, in pieces of (start, ids). Only their blocks are decoded."""
         code, block_tokens = self._code()
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for segment in _each_row(batches):
                 low, high = max(start - segment["first"], 0), min(end - segment["first"], segment["n_tokens"])
                 checkpoints = segment["checkpoints"][low // block_tokens : (high - 1) // block_tokens + 1]
-                ids = code.decode(segment["bits"], checkpoints, block_tokens).ravel()[low % block_tokens :][: high - low]
-                yield pa.record_batch({"start": [segment["first"] + low], "ids": [ids.astype(np.int32)]})
+                ids = code.decode(segment["bits"], checkpoints, block_tokens).ravel()[low % block_tokens :]
+                yield pa.record_batch({"start": [segment["first"] + low], "ids": [ids[: high - low].astype(np.int32)]})
 
         wanted = F.greatest("first", F.lit(start)) < F.least(F.col("first") + F.col("n_tokens"), F.lit(end))
         return self._placed_segments().where(wanted).mapInArrow(decode, "start long, ids array<int>")
@@ -114,7 +117,7 @@ class TokenFiles:
     def _placed_segments(self) -> DataFrame:
         # One row for each task that wrote, however many tokens there are.
         parts = F.broadcast(self.spark.read.parquet(f"{self.folder}/parts"))
-        return self._stored_segments().join(parts, "part").withColumn("first", F.col("before_part") + F.col("first_in_part"))
+        return self._stored_segments().join(parts, "part").withColumn("first", F.expr("before_part + first_in_part"))
 
 
 def _segments(

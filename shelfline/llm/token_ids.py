@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfline.llm.arrays import in_slices, joined_bytes, offsets_of, split_bytes
-from shelfline.llm.word_table import SAMPLE_DOCUMENTS, SLICE_BYTES, WordIds, WordNumbers, common_words, valid_texts
+from shelfline.llm.word_table import SLICE_BYTES, WordIds, WordNumbers, common_words, valid_texts, word_ends
 
-WORDS_PER_CALL = 2000
+# The words of about this many documents count as common.
+SAMPLE_DOCUMENTS = 10_000
+WORDS_PER_RUN = 200
 
 # Gives the ids of each of some texts. A task makes one and keeps it.
 Encoder = Callable[[pa.Array], pa.ListArray]
@@ -77,14 +80,13 @@ def _word_by_word(tokenizer: Broadcast, docs: DataFrame, sample_documents: int)
     piece_bytes = np.bincount([*pieces.values()], [*map(len, pieces)]).astype(np.int64)
 
     def encode_words(words: pa.Array) -> pa.Array:
-        texts, parts = words.cast(pa.string()).to_pylist(), [np.empty(0, np.int32)]
-        for start in range(0, len(texts), WORDS_PER_CALL):
-            (encoded,) = tokenizer.value.encode_batch_fast(
-                [texts[start : start + WORDS_PER_CALL]], is_pretokenized=True, add_special_tokens=False
-            )
-            parts.append(np.array(encoded.ids, np.int32))
-        ids = np.concatenate(parts)
-        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(piece_bytes[ids]), joined_bytes(words)[1]), ids)
+        # Words that would be cut apart again go to the library as one text. Its pieces' lengths tell them apart.
+        data, offsets = joined_bytes(words)
+        runs = split_bytes(data, offsets[~word_ends(data)[offsets] | (np.arange(len(offsets)) % WORDS_PER_RUN == 0)])
+        texts, encode = runs.cast(pa.string()).to_pylist(), tokenizer.value.encode_batch_fast
+        encoded = (encode([text], add_special_tokens=False)[0].ids for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(piece_bytes[ids]), offsets), ids)
 
     ids_of = F.arrow_udf(encode_words, "array<int>")
     common = common_words(docs, lambda words: words.select("word", ids_of("text").alias("ids")), sample_documents)
