@@ -47,7 +47,9 @@ class Shingles:
         return spans
 
 
-def similar_spans(text: Shingles, source: Shingles, length: int, threshold: float) -> Iterator[tuple[Span, Span, float]]:
+def similar_spans(
+    text: Shingles, source: Shingles, length: int, threshold: float
+) -> Iterator[tuple[Span, Span, float]]:
     """Spans of ``length`` or more in both texts whose sets of shingles have a Jaccard similarity of ``threshold``.
 
     Every stretch of that length which ``text`` repeats exactly from ``source`` is covered by them.

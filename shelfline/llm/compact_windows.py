@@ -54,18 +54,26 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, length: int) -> tup
 
 def signatures(
     shingles: np.ndarray, offsets: np.ndarray, length: int, seeds: Sequence[int]
-) -> tuple[np.ndarray, np.ndarray]:
-    """(first, signature) for each run of subsequences that have the same min-hashes under all of ``seeds``.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(signature, first, count) for each run of subsequences that have the same min-hashes under all of ``seeds``.
 
     The subsequences of a compact window begin in an interval. Joining the intervals of the hash functions
-    leaves those in which no min-hash changes; ``first`` is where such an interval begins.
+    leaves those in which no min-hash changes.
     """
     salts = scramble(np.array(seeds, np.uint64) + 1)
     windows = [compact_windows(scramble(shingles ^ salt), offsets, length) for salt in salts]
-    intervals = [np.maximum(starts, minima - length + 1) for starts, minima, _ in windows]
-    firsts = np.sort(np.concatenate(intervals))
-    firsts = firsts[np.diff(firsts, prepend=-1) > 0]
-    signature = np.full(len(firsts), salts[0])
-    for begins, (_, minima, _) in zip(intervals, windows):
-        signature = scramble(signature + shingles[minima[np.searchsorted(begins, firsts, side="right") - 1]])
-    return firsts, signature.view(np.int64)
+    beginnings = [np.maximum(starts, minima - length + 1) for starts, minima, _ in windows]
+    first = np.sort(np.concatenate(beginnings))
+    first = first[np.diff(first, prepend=-1) > 0]
+    signature, last = np.full(len(first), salts[0]), first + length
+    for begins, (_, minima, ends) in zip(beginnings, windows):
+        window = np.searchsorted(begins, first, side="right") - 1
+        signature = scramble(signature + shingles[minima[window]])
+        last = np.minimum(last, np.minimum(minima, ends - length)[window])
+    return signature.view(np.int64), first, last - first + 1
+
+
+def hash_subsequences(shingles: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of all ``length`` shingles from each of ``starts``."""
+    hashes = (xxhash.xxh3_64_intdigest(shingles[start : start + length]) for start in starts.tolist())
+    return np.fromiter(hashes, np.uint64).view(np.int64)

@@ -77,7 +77,12 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from each document the passages of 50 words or more that it shares with an earlier one."""
     return remove_repeated_passages(_documents(spark, data_dir)).selectExpr(
-        "doc_id", "removed_words", "array_distinct(passages.source_doc_id) AS source_doc_ids", "passages", "text"
+        "doc_id",
+        "removed_words > 0 AS has_repeats",
+        "removed_words",
+        "array_distinct(passages.source_doc_id) AS source_doc_ids",
+        "passages",
+        "text",
     )
 
 

@@ -1,18 +1,20 @@
-"""Removes passages that repeat, exactly or nearly, what an earlier document says.
+"""Finds and removes passages that repeat, exactly or nearly, what an earlier document says.
 
 1. Compact windows give each run of passage-length subsequences its min-hashes. An interval join of the windows of
    several hash functions gives a signature, which two passages share only if they agree on all those hashes.
 2. Each holder of a signature is paired with the first document that holds it. A passage in a million documents
    thus makes a million candidates, not their square.
 3. The stretches of that document around the signature travel to each holder, where the passages are aligned and
-   their similarity is computed. Only verified passages are cut.
+   their similarity is computed.
+4. Holders that turn out unlike the first may still repeat each other. Their remaining subsequences are grouped
+   by a hash of all their words, so that no passage stays word for word in two documents.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress, groupby
 from typing import NamedTuple
@@ -24,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfline.llm.alignment import Shingles, similar_spans
-from shelfline.llm.arrays import in_slices
-from shelfline.llm.compact_windows import hash_shingles, signatures
+from shelfline.llm.arrays import in_slices, ranges
+from shelfline.llm.compact_windows import hash_shingles, hash_subsequences, signatures
 from shelfline.llm.documents import document_key, let, text_bytes, words_of
-from shelfline.scratch import store
+from shelfline.scratch import store, stores_only_its_result
 
 SLICE_BYTES = 2 << 20
 # Earlier documents are fetched in chunks of this many words.
@@ -66,37 +68,58 @@ class Passage(NamedTuple):
 
 
 _PASSAGE = pa.struct({name: pa.float64() if name == "similarity" else pa.int64() for name in Passage._fields})
-_RESULT = pa.schema({"doc_id": pa.int64(), "removed_words": pa.int64(), "passages": pa.list_(_PASSAGE), "text": pa.binary()})
+_FINDINGS = pa.schema({"passages": pa.list_(_PASSAGE), "position": pa.list_(pa.int64()), "hash": pa.list_(pa.int64())})
 
 
 def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
-    """(doc_id, removed_words, passages, text) for each row: its repeated ``Passage``s, and its text without them.
+    """(doc_id, passages, removed_words, text) for each row: its repeated ``Passage``s, and its text without them.
 
     The document with the smallest id keeps a passage. A null id is the smallest, and rows that share an id are
     ordered by a hash of their texts. Repeats of a row are one document, and each gets its result. What a document
     repeats only of itself stays. A null, empty or short text is returned as it is. No rows in, no rows out.
     """
+
+    @F.arrow_udf("removed_words long, text binary")
+    def cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
+        rows = map(_without, texts.to_pylist(), passages.to_pylist())
+        return pa.array(rows, pa.struct({"removed_words": pa.int64(), "text": pa.binary()}))
+
     docs = docs.select("doc_id", "text")
     texts = docs.select(document_key(docs), "text")
-    wanted = store(_wanted_chunks(store(_shared_signatures(texts, settings)), settings))
-    excerpts = (
-        wanted.join(_chunks(texts, wanted), ["source", "chunk"])
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("source", "chunk", "words"))).alias("chunks"))
+    is_cut = F.isnotnull("passages")
+    rest = cut(F.when(is_cut, F.col("text").cast("binary")), "passages")
+    return texts.join(find_repeated_passages(texts, settings), "key", "left").select(
+        "key.doc_id",
+        F.coalesce("passages", F.array()).alias("passages"),
+        rest["removed_words"].alias("removed_words"),
+        F.when(is_cut, rest["text"].cast("string")).otherwise(F.col("text")).alias("text"),
     )
 
+
+@stores_only_its_result
+def find_repeated_passages(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """(key, passages) for those of ``texts`` (key, text) that repeat an earlier one. Passages may overlap."""
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), 256):
-                rows = batch.slice(first, 256).to_pylist()
-                yield pa.RecordBatch.from_pylist([_clean(settings, **row) for row in rows], _RESULT)
+        for batch in in_slices(batches, "text", SLICE_BYTES):
+            intervals = (batch[name].to_numpy(zero_copy_only=False) for name in ("positions", "counts"))
+            rows = zip(batch["text"].to_pylist(), batch["chunks"].to_pylist(), *intervals)
+            findings = zip(*(_examine(*row, settings) for row in rows))
+            yield pa.record_batch(list(findings), _FINDINGS).append_column("key", batch["key"])
+
+    candidates = store(_candidates(store(_shared_signatures(texts, settings))))
+    intervals = (F.flatten(F.collect_list(name)).alias(name) for name in ("positions", "counts"))
+    suspects = texts.join(candidates.groupBy("key").agg(*intervals), "key").withColumn("text", text_bytes())
+    suspects = suspects.join(_excerpts(texts, candidates, settings), "key", "left")
+    findings = store(suspects.mapInArrow(verify, from_arrow_schema(_FINDINGS).add(texts.schema["key"])))
 
-    candidates = texts.join(excerpts, "key", "left").selectExpr("key.doc_id", "binary(text) AS text", "chunks")
-    return candidates.mapInArrow(verify, from_arrow_schema(_RESULT)).withColumn("text", F.col("text").cast("string"))
+    unsettled = findings.select("key", F.inline(F.arrays_zip("position", "hash")))
+    passages = findings.select("key", F.inline("passages")).union(_exact_repeats(unsettled, settings))
+    return passages.groupBy("key").agg(F.sort_array(F.collect_set(F.struct(*Passage._fields))).alias("passages"))
 
 
 def _shared_signatures(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """(signature, key, position) for the signatures that occur more than once, which most do not.
+    """(signature, key, position, count): ``count`` subsequences from there on have a signature that occurs again.
 
     Only the first holder in each slice of texts has to meet the others to find that out. Later ones know it
     already and are scattered, so a signature that a third of all documents hold overloads no task.
@@ -106,38 +129,50 @@ def _shared_signatures(texts: DataFrame, settings: PassageSettings) -> DataFrame
         seeds = np.arange(settings.signatures * settings.hashes_per_signature).reshape(settings.signatures, -1)
         for batch in in_slices(batches, "text", SLICE_BYTES):
             shingles, offsets = hash_shingles(batch["text"].to_pylist(), settings.shingle_words)
-            firsts, signature = np.hstack([signatures(shingles, offsets, settings.min_shingles, row) for row in seeds])
-            holder = np.searchsorted(offsets, firsts, side="right") - 1
-            _, leaders, counts = np.unique(signature, return_index=True, return_counts=True)
-            stands_for = np.zeros(len(signature), np.int32)
-            stands_for[leaders] = counts
-            columns = {"signature": signature, "position": firsts - offsets[holder], "stands_for": stands_for}
-            yield pa.record_batch(columns | {name: batch[name].take(holder) for name in ("doc_id", "content")})
+            runs = [signatures(shingles, offsets, settings.min_shingles, together) for together in seeds]
+            signature, first, count = np.hstack(runs)
+            holder = np.searchsorted(offsets, first, side="right") - 1
+            _, leaders, holders = np.unique(signature, return_index=True, return_counts=True)
+            stands_for = np.zeros(len(signature), np.int64)
+            stands_for[leaders] = holders
+            found = {"signature": signature, "position": first - offsets[holder], "count": count}
+            keys = {name: batch[name].take(holder) for name in ("doc_id", "content")}
+            yield pa.record_batch(found | keys | {"stands_for": stands_for})
 
     holders = texts.select("key.*", text_bytes()).mapInArrow(
-        sign, "signature long, position long, stands_for int, doc_id long, content long"
+        sign, "signature long, position long, count long, doc_id long, content long, stands_for long"
     )
     is_follower = F.col("stands_for") == 0
     meeting = Window.partitionBy("signature", F.when(is_follower, F.hash("content", "position")))
     shared = holders.withColumn("shared", is_follower | (F.sum("stands_for").over(meeting) > 1)).where("shared")
-    return shared.select("signature", F.struct("doc_id", "content").alias("key"), "position")
+    return shared.select("signature", F.struct("doc_id", "content").alias("key"), "position", "count")
+
+
+def _later_holders(holders: DataFrame, value: str) -> DataFrame:
+    """The ``holders`` (key, position) of a ``value`` that several documents have, bar its ``first``, which they get."""
+    place = F.struct("key", "position")
+    firsts = holders.groupBy(value).agg(F.min(place).alias("first"), F.max("key").alias("last"))
+    # Stored, so that Spark can split the join on a frequent value.
+    return holders.join(store(firsts.where("first.key != last").drop("last")), value).where(place != F.col("first"))
 
 
-def _wanted_chunks(holders: DataFrame, settings: PassageSettings) -> DataFrame:
-    """(key, source, chunk): the chunks of earlier documents with which each document must be compared."""
-    firsts = store(holders.groupBy("signature").agg(F.min(F.struct("key", "position")).alias("first")))
-    later = holders.join(firsts, "signature").where("key != first.key")
-    hits = later.groupBy("key", F.col("first.key").alias("source")).agg(
-        F.expr(f"collect_set(first.position div {CHUNK_WORDS}) AS hits")
+def _candidates(holders: DataFrame) -> DataFrame:
+    """For each document and first holder, the ``hits`` among that source's chunks, and the subsequences in question."""
+    pairs = _later_holders(holders, "signature").groupBy("key", F.col("first.key").alias("source"))
+    return pairs.agg(
+        F.expr(f"collect_set(first.position div {CHUNK_WORDS}) AS hits"),
+        F.collect_list("position").alias("positions"),
+        F.collect_list("count").alias("counts"),
     )
-    # The subsequences with a signature end within two passage lengths. One before them shows where a repeat began.
-    length = math.ceil(settings.min_words / CHUNK_WORDS)
-    around = F.flatten(F.transform("hits", lambda hit: F.sequence(F.greatest(hit - length, F.lit(0)), hit + 2 * length)))
-    return hits.select("key", "source", F.explode(F.array_distinct(around)).alias("chunk"))
 
 
-def _chunks(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(source, chunk, words). A text is split once, however many documents want some of it."""
+def _excerpts(texts: DataFrame, candidates: DataFrame, settings: PassageSettings) -> DataFrame:
+    """(key, chunks) of the earlier documents. A text is split once, however many documents want some of it."""
+
+    def around(hit: Column) -> Column:
+        # The subsequences with a signature end within two passage lengths. One before them shows where a repeat began.
+        length = math.ceil(settings.min_words / CHUNK_WORDS)
+        return F.sequence(F.greatest(hit - length, F.lit(0)), hit + 2 * length)
 
     def cut(words: Column) -> Column:
         def chunk(number: Column) -> Column:
@@ -146,36 +181,62 @@ def _chunks(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
         return F.transform("numbers", chunk)
 
+    chunk = F.explode(F.array_distinct(F.flatten(F.transform("hits", around)))).alias("chunk")
+    wanted = store(candidates.where("key != source").select("key", "source", chunk))
     numbers = wanted.groupBy(F.col("source").alias("key")).agg(F.collect_set("chunk").alias("numbers"))
-    chunks = F.inline(let(words_of(F.col("text")), cut))
-    return texts.join(numbers, "key").select(F.col("key").alias("source"), chunks).distinct()
+    sources = texts.join(numbers, "key").withColumnRenamed("key", "source")
+    chunks = sources.select("source", F.inline(let(words_of(F.col("text")), cut)))
+    fetched = wanted.join(chunks.distinct(), ["source", "chunk"]).groupBy("key")
+    return fetched.agg(F.sort_array(F.collect_list(F.struct("source", "chunk", "words"))).alias("chunks"))
 
 
-def _clean(settings: PassageSettings, doc_id: int | None, text: bytes | None, chunks: list[dict] | None) -> dict:
-    passages, removed = [], 0
-    for passage in sorted(_verified(text, chunks, settings), key=lambda p: (p.start, -p.end)) if chunks else ():
-        if not passages or passage.end > passages[-1].end:
-            passages.append(passage)
-    if passages:
-        spaced_words = re.findall(rb"(?:\A\s+)?\S+\s*", text)
-        stays = np.ones(len(spaced_words), bool)
-        for passage in passages:
-            stays[passage.start : passage.end] = False
-        text, removed = b"".join(compress(spaced_words, stays.tolist())), np.count_nonzero(~stays)
-    return {"doc_id": doc_id, "removed_words": removed, "passages": passages, "text": text}
+def _exact_repeats(subsequences: DataFrame, settings: PassageSettings) -> DataFrame:
+    """A key and the fields of a ``Passage`` for each run of ``subsequences`` that an earlier document has."""
+    positions = F.collect_set("position")
+    firsts, lasts = (
+        F.sort_array(F.array_except(positions, F.collect_set(F.col("position") + step))) for step in (1, -1)
+    )
+    return (
+        _later_holders(subsequences, "hash")
+        .where("key != first.key")
+        .groupBy("key", F.col("first.key").alias("source"), F.expr("first.position - position AS shift"))
+        .agg(firsts.alias("start"), lasts.alias("last"))
+        .select("key", "source", "shift", F.inline(F.arrays_zip("start", "last")))
+        .withColumn("end", F.col("last") + settings.min_words)
+        .selectExpr("key", "start", "end", "source.doc_id", "start + shift", "end + shift", "1D")
+    )
 
 
-def _verified(text: bytes, chunks: list[dict], settings: PassageSettings) -> Iterator[Passage]:
+def _examine(
+    text: bytes, chunks: list[dict] | None, positions: np.ndarray, counts: np.ndarray, settings: PassageSettings
+) -> tuple[list[Passage], np.ndarray, np.ndarray]:
+    """A text's verified passages, and the positions and hashes of other subsequences that share all signatures."""
     # Consecutive chunks of one source make an excerpt.
-    runs = groupby(enumerate(chunks), key=lambda entry: (entry[1]["source"], entry[1]["chunk"] - entry[0]))
+    runs = groupby(enumerate(chunks or ()), key=lambda entry: (entry[1]["source"], entry[1]["chunk"] - entry[0]))
     excerpts = [[chunk for _, chunk in run] for _, run in runs]
     texts = [text, *(b" ".join(chunk["words"] for chunk in excerpt) for excerpt in excerpts)]
     hashes, offsets = hash_shingles(texts, settings.shingle_words)
     own, *sources = map(Shingles, np.split(hashes, offsets[1:-1]))
-    overhang = settings.shingle_words - 1
+    found, overhang = [], settings.shingle_words - 1
     for (first, *_), source in zip(excerpts, sources):
         source_id, skipped = first["source"]["doc_id"], first["chunk"] * CHUNK_WORDS
-        for here, there, similarity in similar_spans(own, source, settings.min_shingles, settings.similarity):
-            yield Passage(
-                here[0], here[1] + overhang, source_id, skipped + there[0], skipped + there[1] + overhang, similarity
-            )
+        for (a, b), (c, d), similarity in similar_spans(own, source, settings.min_shingles, settings.similarity):
+            found.append(Passage(a, b + overhang, source_id, skipped + c, skipped + d + overhang, similarity))
+
+    passages, is_open = [], np.bincount(ranges(positions, counts)) >= settings.signatures
+    for passage in sorted(found, key=lambda passage: (passage.start, -passage.end)):
+        if not passages or passage.end > passages[-1].end:
+            passages.append(passage)
+            is_open[passage.start : passage.end - settings.min_words + 1] = False
+    unsettled = np.flatnonzero(is_open)
+    return passages, unsettled, hash_subsequences(own.hashes, unsettled, settings.min_shingles)
+
+
+def _without(text: bytes | None, passages: Sequence[dict] | None) -> tuple[int, bytes | None]:
+    if not passages:
+        return 0, text
+    spaced_words = re.findall(rb"(?:\A\s+)?\S+\s*", text)
+    stays = np.ones(len(spaced_words), bool)
+    for passage in passages:
+        stays[passage["start"] : passage["end"]] = False
+    return np.count_nonzero(~stays), b"".join(compress(spaced_words, stays.tolist()))

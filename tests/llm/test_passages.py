@@ -55,8 +55,8 @@ def test_fifty_words_go_from_the_later_document_and_forty_nine_stay(spark):
     long, short = prose(1, 50), prose(2, 49)
     rows = [(7, f"\tBefore\n{long.replace('a', 'A')}  after. "), (3, f"{prose(3, 200)} {long} x {short} y"), (9, short)]
     result = cleaned(spark, rows)
-    assert result[7][1:] == (50, [(1, 51, 3, 200, 250, 1.0)], "\tBefore\nafter. ")
-    assert [result[doc_id][1:] for doc_id, _ in rows[1:]] == [(0, [], text) for _, text in rows[1:]]
+    assert result[7][1:] == ([(1, 51, 3, 200, 250, 1.0)], 50, "\tBefore\nafter. ")
+    assert [result[doc_id][1:] for doc_id, _ in rows[1:]] == [([], 0, text) for _, text in rows[1:]]
 
 
 def test_near_repeats_at_the_least_length_and_similarity_are_mostly_found(spark):
@@ -73,7 +73,18 @@ def test_near_repeats_at_the_least_length_and_similarity_are_mostly_found(spark)
 
 def test_a_passage_in_most_documents_stays_in_the_first_alone(spark):
     rows = [(n, f"{prose(n, n % 90)} {prose(-7, 60)} {prose(1_000 + n, 5)}") for n in range(10, 400)]
-    assert {n: row.removed_words for n, row in cleaned(spark, rows).items()} == {10: 0} | dict.fromkeys(range(11, 400), 60)
+    removed = {doc_id: row.removed_words for doc_id, row in cleaned(spark, rows).items()}
+    assert removed == {10: 0} | dict.fromkeys(range(11, 400), 60)
+
+
+def test_an_earlier_document_with_most_of_a_passage_does_not_hide_its_repeats(spark):
+    rows = []
+    for n in range(40):
+        passage = prose(n, 51)
+        most = " ".join(passage.split()[1:50])
+        rows += [(n, f"{most} {prose(100 + n, 9)}"), (100 + n, passage), (200 + n, f"x {passage}")]
+    found = {doc_id: row.passages for doc_id, row in cleaned(spark, rows).items() if row.passages}
+    assert found == {200 + n: [(1, 52, 100 + n, 0, 51, 1.0)] for n in range(40)}
 
 
 def test_odd_rows(spark):
