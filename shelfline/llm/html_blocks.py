@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -28,7 +29,6 @@ ENDS = {
 LISTS = frozenset("dl ol ul".split())
 
 # Elements, and words in a class, id or role, that commonly mark the article or what surrounds it.
-CONTENT_TAGS = frozenset("article main".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 BOILERPLATE_WORDS = frozenset(
@@ -44,10 +44,19 @@ _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
+class Markup(IntEnum):
+    """What the elements around a block declare it to be."""
+
+    BOILERPLATE = -1
+    NOTHING = 0
+    CONTENT = 1
+    ARTICLE = 2
+
+
 class Element(NamedTuple):
     tag: str
     number: int
-    in_content: bool  # it or an ancestor is marked as content
+    content: Markup  # the strongest mark of content on it or an ancestor
     marks: tuple[int, ...]  # the nearest elements, up from itself, that are marked as boilerplate
     in_link: bool
     unseen: bool
@@ -58,7 +67,8 @@ class Block(NamedTuple):
     link_chars: int
     tag: str
     lineage: tuple[int, ...]  # the numbers of its element, and of that one's parent and grandparent
-    markup: int  # 1 if marked as content, -1 as boilerplate, else 0
+    shared_ancestors: int  # how many elements hold both it and the block before it
+    markup: Markup
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -68,23 +78,22 @@ def page_blocks(html: str) -> list[Block]:
     reader.close()
     reader.end_block()
     # A mark on the whole page, such as a form around it, tells no block from another.
-    marks = [set(element.marks) for *_, element, _ in reader.found]
-    wrappers = set.intersection(*marks) & reader.around_articles if marks else set()
+    wrappers = reader.around_articles.intersection(*(marks for _, marks in reader.found))
     return [
-        Block(text, link_chars, element.tag, lineage, -1 if own - wrappers else int(element.in_content))
-        for (text, link_chars, element, lineage), own in zip(reader.found, marks)
+        block if wrappers.issuperset(marks) else block._replace(markup=Markup.BOILERPLATE)
+        for block, marks in reader.found
     ]
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.found: list[tuple[str, int, Element, tuple[int, ...]]] = []
+        self.found: list[tuple[Block, tuple[int, ...]]] = []
         self.around_articles: set[int] = set()
-        self._open = [Element("", 0, False, (), False, False)]
+        self._open = [Element("", 0, Markup.NOTHING, (), False, False)]
         self._open_blocks = self._open.copy()
         self._open_tags: Counter[str] = Counter()
-        self._elements = 0
+        self._elements = self._shared_ancestors = 0
         self._pieces: list[str] = []
         self._link_chars = 0
 
@@ -111,6 +120,7 @@ class _BlockReader(HTMLParser):
             self._open_tags[closed] -= 1
             if closed not in INLINE:
                 self._open_blocks.pop()
+                self._shared_ancestors = min(self._shared_ancestors, len(self._open_blocks))
             if closed == tag:
                 break
 
@@ -126,7 +136,10 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             lineage = tuple(element.number for element in self._open_blocks[:-7:-1] if element.tag not in LISTS)[:3]
-            self.found.append((text, self._link_chars, self._open_blocks[-1], lineage))
+            own = self._open_blocks[-1]
+            block = Block(text, min(self._link_chars, len(text)), own.tag, lineage, self._shared_ancestors, own.content)
+            self.found.append((block, own.marks))
+            self._shared_ancestors = len(self._open_blocks)
         self._pieces, self._link_chars = [], 0
 
     def _new_element(self, tag: str, attrs: dict[str, str | None]) -> Element:
@@ -138,10 +151,13 @@ class _BlockReader(HTMLParser):
             unseen |= "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
         signs = words & BOILERPLATE_WORDS | {tag} & BOILERPLATE_TAGS
         # The header of an article holds its title.
-        is_boilerplate = signs - {"header"} if parent.in_content else signs
-        marks = (*parent.marks[-3:], self._elements) if is_boilerplate else parent.marks
-        is_content = not is_boilerplate and (tag in CONTENT_TAGS or bool(words & CONTENT_WORDS))
-        if is_content or tag == "h1":
+        is_boilerplate = signs - {"header"} if parent.content else signs
+        marks, content = parent.marks, parent.content
+        if is_boilerplate:
+            marks = (*marks[-3:], self._elements)
+        elif tag in ("article", "main") or words & CONTENT_WORDS:
+            content = max(content, Markup.ARTICLE if tag == "article" else Markup.CONTENT)
+        if content > parent.content or tag == "h1":
             self.around_articles.update(marks)
-        in_link = parent.in_link or tag == "a" and "href" in attrs
-        return Element(tag, self._elements, parent.in_content or is_content, marks, in_link, parent.unseen or unseen)
+        in_link = parent.in_link or (tag == "a" and "href" in attrs)
+        return Element(tag, self._elements, content, marks, in_link, parent.unseen or unseen)

@@ -9,6 +9,8 @@ and a stray sentence among menus goes with them. Pages are independent, so nothi
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,18 +19,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.flow import FlowNetwork
-from shelfline.llm.html_blocks import HEADINGS, Block, page_blocks
+from shelfline.llm.html_blocks import HEADINGS, Block, Markup, page_blocks
 
-# Weights of ``features`` before any fitting: constant, length, links, sentence end, paragraph, heading.
-PRIOR_WEIGHTS = (-4.5, 0.7, -5.0, 0.5, 1.5, 1.5)
+# Weights of ``features`` before any fitting: constant, length, links, sentence end, paragraph, heading, notice.
+PRIOR_WEIGHTS = (-4.5, 0.7, -5.0, 0.5, 1.5, 1.5, -4.0)
+# Phrases of legal and promotional notices, which count in a block of at most so many characters.
+NOTICE = re.compile(r"©|all rights reserved|advertisement|sponsored|uses? cookies|our newsletter|privacy policy")
+LONGEST_NOTICE = 300
 # The fit counts a sample of any size as this many blocks, so that the habits of one template cannot overrule the prior.
 SAMPLE_WORTH = 10.0
 SAMPLE_PAGES = 2000
 
-# In log-odds: the most that a block's own text can say, what its markup adds, and the price of parting two blocks.
+# In log-odds: the most that a block's own text can say, what its place adds, and the price of parting two blocks.
 MOST_FROM_TEXT = 3.0
-FROM_MARKUP = {1: 3.5, 0: 0.0, -1: -12.0}
-OUTSIDE_MARKED_CONTENT = -5.0
+MARKED_BOILERPLATE = -12.0
+# For a block outside and inside the likely article, by what shows where that is.
+BY_MARKUP, BY_TITLE, BY_AMOUNT = (-5.0, 3.5), (-4.0, 2.5), (-2.0, 1.0)
 LINK_LIST = -2.0
 ADJACENT = 0.25
 SIBLINGS = 1.0
@@ -79,6 +85,7 @@ def features(block: Block) -> list[float]:
         float(block.text.endswith((".", "!", "?", "。"))),
         float(block.tag in ("p", "blockquote", "pre", "li", "dd")),
         float(block.tag in HEADINGS),
+        float(len(block.text) <= LONGEST_NOTICE and NOTICE.search(block.text.lower()) is not None),
     ]
 
 
@@ -102,18 +109,46 @@ def cheapest_labelling(log_odds: Sequence[float], edges: Sequence[tuple[int, int
 
 
 def _log_odds(blocks: Sequence[Block], weights: Sequence[float]) -> list[float]:
-    # Where a page marks much of its running text as the article, the rest is unlikely to belong to it.
-    marked, unmarked = (sum(len(b.text) - b.link_chars for b in blocks if b.markup == kind) for kind in (1, 0))
-    has_title = any(block.markup > 0 and block.tag == "h1" for block in blocks)
-    from_markup = FROM_MARKUP | {0: OUTSIDE_MARKED_CONTENT} if has_title or 4 * marked > unmarked else FROM_MARKUP
     return [
         max(-MOST_FROM_TEXT, min(math.fsum(map(float.__mul__, features(block), weights)), MOST_FROM_TEXT))
-        + from_markup[block.markup]
+        + (MARKED_BOILERPLATE if block.markup == Markup.BOILERPLATE else from_place)
         + LINK_LIST * (_link_share(block) > 0.8 and block.tag not in HEADINGS)
-        for block in blocks
+        for block, from_place in zip(blocks, _odds_from_place(blocks))
     ]
 
 
+def _odds_from_place(blocks: Sequence[Block]) -> list[float]:
+    """The article is where the markup says, or else around the title, or else where most of the text stands."""
+    prose = [0 if block.markup == Markup.BOILERPLATE else len(block.text) - block.link_chars for block in blocks]
+    titles = [i for i, block in enumerate(blocks) if block.tag == "h1" and block.markup != Markup.BOILERPLATE]
+    title, total = max(titles, key=lambda i: (blocks[i].markup, i), default=None), sum(prose)
+    for mark in (Markup.ARTICLE, Markup.CONTENT):
+        marked = {i for i, block in enumerate(blocks) if block.markup >= mark}
+        if title in marked or 5 * sum(prose[i] for i in marked) > total:
+            return [BY_MARKUP[i in marked or (i == title and blocks[i].markup > 0)] for i in range(len(blocks))]
+    if title is not None and len(around := _enclosing(blocks, prose, title, total / 5)) < len(blocks):
+        return [BY_TITLE[i in around] for i in range(len(blocks))]
+    by_parent = Counter()
+    for block, amount in zip(blocks, prose):
+        by_parent[block.lineage[1:2]] += amount
+    richest = max(range(len(blocks)), key=lambda i: by_parent[blocks[i].lineage[1:2]], default=None)
+    if richest is not None and len(around := _enclosing(blocks, prose, richest, total / 2)) < len(blocks):
+        return [BY_AMOUNT[i in around] for i in range(len(blocks))]
+    return [BY_TITLE[True] * (i == title) for i in range(len(blocks))]
+
+
+def _enclosing(blocks: Sequence[Block], prose: Sequence[int], anchor: int, wanted: float) -> range:
+    """The blocks of the smallest element that holds the ``anchor``, another block, and the ``wanted`` prose."""
+    ties = [*(block.shared_ancestors for block in blocks), 0]
+    first, end, held = anchor, anchor + 1, prose[anchor]
+    while (depth := max(ties[first], ties[end])) and (held < wanted or end - first == 1):
+        while ties[first] >= depth:
+            first, held = first - 1, held + prose[first - 1]
+        while ties[end] >= depth:
+            end, held = end + 1, held + prose[end]
+    return range(first, end)
+
+
 def _smoothness(blocks: Sequence[Block]) -> list[tuple[int, int, float]]:
     """Each block is tied to the one before it, and to the latest one with the same parent or else grandparent."""
     edges, latest = [], {}
@@ -129,7 +164,7 @@ def _smoothness(blocks: Sequence[Block]) -> list[tuple[int, int, float]]:
 
 
 def _link_share(block: Block) -> float:
-    return min(block.link_chars / len(block.text), 1.0)
+    return block.link_chars / len(block.text)
 
 
 def _logistic_fit(inputs: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> list[float]:

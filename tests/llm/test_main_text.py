@@ -26,6 +26,7 @@ NOISE = "This long and well-formed sentence is not part of the article, however
 ARTICLE = f"<h1>High water</h1><p>{FIRST}</p><p>Yes.</p><ul><li>Sand</li><li>Bags</li></ul><p>{SECOND}</p>"
 EXPECTED = f"High water {FIRST} Yes. Sand Bags {SECOND}"
 LINKS = "<ul>" + '<li><a href="/a">Home page</a>' * 4 + "</ul>"
+MARKUP_PIECES = "<p> </p> <b> </b> <li> <td> </div> <div> <nav> <script> <![ <!-- < > & &# x </ <h1/>".split()
 
 LAYOUTS = {
     "semantic": f"<header><h2>Site</h2><p>{NOISE}</header><nav>{LINKS}</nav><main><article>{ARTICLE}</article>"
@@ -35,9 +36,14 @@ LAYOUTS = {
     "comments within": f"<article>{ARTICLE}<section id=comments><h2>Replies</h2>"
     + f'<article><div class="content"><p>{NOISE}</div></article>' * 9
     + "</section></article>",
-    "advert within": "<article>" + ARTICLE.replace("<p>Yes.</p>", f"<div class=ad>{NOISE}</div><p>Yes.<aside>x</aside>"),
+    "advert within": "<article>" + ARTICLE.replace("<p>Yes.</p>", f"<p class=ad>{NOISE}<p>Yes.<aside>x</aside>"),
     "title in a header": "<article>" + ARTICLE.replace("<h1>", "<header><h1>").replace("</h1>", "</h1></header>"),
     "unmarked": f"<div>{LINKS}</div><div><div>{ARTICLE}</div></div><div>{LINKS}<div>© 2024 Site</div></div>",
+    "unmarked prose around": f"<div><p>{NOISE}</div><table><tr><td>{LINKS}<p>{NOISE}<td><div>{ARTICLE}</div><div>"
+    + f"<div><b>A reader</b><p>{NOISE}</div>" * 4
+    + "</div></table>",
+    "title before the article": "<main>" + ARTICLE.replace("</h1>", "</h1><article>") + f"</article><p>{NOISE}</main>",
+    "flat": f"<p>This site uses cookies, as most do.{LINKS}{ARTICLE}<p>© 2024 The Site. All rights reserved.",
     "all in a form": f"<form><nav>{LINKS}</nav><div>{ARTICLE}</div></form>",
     "unseen": f"<title>{NOISE}</title><script>x='</p>{NOISE}'</script><style>p{{}}</style><!-- <p>{NOISE} -->"
     f'<main>{ARTICLE}<p hidden>{NOISE}<p style="display: none">{NOISE}</p><noscript><p>{NOISE}</p></noscript></main>',
@@ -73,12 +79,13 @@ def test_neighbours_decide_on_a_doubtful_block():
 
 
 def test_references_white_space_and_broken_markup():
-    page = "<article><p><b>a&amp;lt;b &#233;&eacute;\n\t<i>c</i>d<br>e&nbsp;f<p>1 < 2</b></span><![x]> g <a href=/>h</a>."
+    page = "<article><p><b>a&amp;lt;b &#233;&eacute;\n\t<i>c</i>d<br>e&nbsp;f"
+    page += "<p>1 < 2</b></span><![x]> g <a href=/>h</a>."
     assert main_text(page) == "a&lt;b éé cd e f 1 < 2 g h."
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <td> </div> <div> <nav> <script> <![ <!-- < > & &# x </ <h1/>".split())))
+@given(st.lists(st.sampled_from(MARKUP_PIECES)))
 def test_no_markup_raises(pieces):
     assert "  " not in main_text("".join(pieces))
 
@@ -101,7 +108,7 @@ def test_fitting_improves_on_the_prior_for_pages_it_has_not_seen(fitted, large_e
 
 def test_odd_rows_and_no_rows(spark):
     rows = [(1, None, None), (2, "u", ""), (None, "u", f"<p>{FIRST}"), (None, "u", f"<p>{FIRST}")]
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"), "text", "features")
+    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"), "text")
     for table, texts in ((pages, ["", "", FIRST, FIRST]), (pages.limit(0), [])):
         assert fit_block_classifier(table) == list(PRIOR_WEIGHTS)
         assert extract_main_text(table).collect() == [(*row[:2], text) for row, text in zip(rows, texts)]
