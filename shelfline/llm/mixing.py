@@ -38,7 +38,8 @@ class PackedSources:
     def __init__(self, docs: DataFrame, block_words: int = BLOCK_WORDS):
         self.docs, self.block_words = docs, block_words
         size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-        sized = store(docs.select(document_key(docs), "source", size, F.monotonically_increasing_id().alias("number")))
+        source, number = F.col("source").cast("string"), F.monotonically_increasing_id().alias("number")
+        sized = store(docs.select(document_key(docs), source, size, number))
         sizes = sized.groupBy("source").sum("size").orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1)
         if len(sizes) > MAX_SOURCES:
             raise ValueError(f"a mix can have at most {MAX_SOURCES} sources")

@@ -15,7 +15,7 @@ REPEAT_WINDOW_WORDS = 8
 def n_repeat_words(words: Column) -> Column:
     """The number of words that lie in a window which occurs more than once. Only a text that has one is sorted."""
     last_words = F.slice(words, REPEAT_WINDOW_WORDS, F.size(words))
-    windows = F.transform(last_words, lambda _, start: F.array_join(F.slice(words, start + 1, REPEAT_WINDOW_WORDS), " "))
+    windows = F.transform(last_words, lambda _, i: F.array_join(F.slice(words, i + 1, REPEAT_WINDOW_WORDS), " "))
 
     def count(windows: Column) -> Column:
         ordered = F.sort_array(F.transform(windows, lambda words, i: F.struct(words.alias("words"), i.alias("start"))))

@@ -18,7 +18,7 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library(vocabulary: Vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -34,7 +34,7 @@ def assert_round_trip(spark, rows, vocabulary, **settings):
 @pytest.mark.parametrize("file", [RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_odd_and_random_texts(spark, file):
     random = Random(1)
-    pieces = [*"ab e'st1 \n\t\r.é日本🙂\x1c\x85\xa0٣", "'ll", "  ", "<|endoftext|>", "e\N{COMBINING ACUTE ACCENT}"]
+    pieces = [*"ab e'st1 \n\t\r.é日本🙂\x1c\x85\xa0٣", "'ll", "  ", "<|endoftext|>", "n\N{COMBINING TILDE}"]
     rows = [(n, "".join(random.choices(pieces, k=n))) for n in range(150)]
     rows += [(n, "".join(random.choices("etaoin", k=n))) for n in (255, 256, 257, 5_000)]
     assert_round_trip(spark, ODD_ROWS + rows, Vocabulary.from_rank_file(tokenizer_file(file)))
@@ -77,6 +77,7 @@ def test_no_rows_and_incomplete_vocabularies(spark):
 
 def test_digests_of_the_extract(spark, extract):
     ids_of = library(Vocabulary.from_rank_file(tokenizer_file(RANK_FILE)))
-    encoded = [(i, np.array(ids_of(text), "<u4"), text) for i, text in table_rows(extract, "documents", "doc_id", "text")]
+    rows = table_rows(extract, "documents", "doc_id", "text")
+    encoded = [(i, np.array(ids_of(text), "<u4"), text) for i, text in rows]
     expected = [(i, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()) for i, ids, text in encoded]
     assert sorted(bpe_round_trip(spark, extract).collect()) == sorted(expected)

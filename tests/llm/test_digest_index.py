@@ -24,7 +24,8 @@ def verdicts(index, rows, batch, commits=1) -> list:
 
 
 def test_the_extract_against_a_dictionary(spark, extract):
-    rows = [(i, sha256(fold_case(t).encode()).hexdigest()) for i, t in table_rows(extract, "documents", "doc_id", "text")]
+    texts = table_rows(extract, "documents", "doc_id", "text")
+    rows = [(i, sha256(fold_case(text).encode()).hexdigest()) for i, text in texts]
     keep, sizes = {digest: i for i, digest in sorted(rows)}, Counter(digest for _, digest in rows)
     expected = [(i, keep[digest], sizes[digest], i == keep[digest], digest) for i, digest in sorted(rows)]
     assert sorted(exact_duplicates(spark, extract).collect()) == expected
@@ -36,7 +37,8 @@ def test_only_ascii_case_is_ignored_and_null_is_empty(folder):
 
 
 def test_a_later_batch_meets_the_index_and_a_replay_changes_nothing(spark, folder):
-    assert verdicts(DigestIndex(folder, buckets=3), [(1, "a"), (2, "a")], "monday") == [(1, 2, 2, False), (2, 2, 2, True)]
+    first = verdicts(DigestIndex(folder, buckets=3), [(1, "a"), (2, "a")], "monday")
+    assert first == [(1, 2, 2, False), (2, 2, 2, True)]
     for _ in range(2):
         later = verdicts(DigestIndex(folder), [(2, "a"), (7, "A"), (8, "b")], "tuesday")
         assert later == [(2, 2, 2, False), (7, 2, 2, False), (8, 8, 1, True)]

@@ -16,7 +16,8 @@ from tests.llm.corpus import ODD_ROWS, documents, table_rows, words
 def reshared_targets(sizes, weights, total) -> list[float]:
     capped = set()
     while True:
-        rest = (total - sum(2 * sizes[i] for i in capped)) / (sum(w for i, w in enumerate(weights) if i not in capped) or 1)
+        free_weight = sum(weight for i, weight in enumerate(weights) if i not in capped)
+        rest = (total - sum(2 * sizes[i] for i in capped)) / (free_weight or 1)
         targets = [2 * size if i in capped else rest * weights[i] for i, size in enumerate(sizes)]
         if not (over := {i for i, size in enumerate(sizes) if targets[i] > 2 * size}):
             return targets

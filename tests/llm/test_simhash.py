@@ -83,7 +83,8 @@ def test_a_dense_crowd_is_linked_exactly_without_listing_its_pairs(spark, distan
     crowd = {random.getrandbits(10) for _ in range(600)}
     chains = {-1 << 20 ^ ((1 << step) - 1) << 22 for step in (0, 3, 6, 9, 13, 16, 17)}
     prints = crowd | chains | {random.getrandbits(64) - (1 << 63) for _ in range(100)}
-    links = close_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), distance, tile_size).collect()
+    fingerprints = spark.createDataFrame([(bits,) for bits in prints], "fingerprint long")
+    links = close_links(fingerprints, distance, tile_size).collect()
     pairs = close_pairs(prints, distance)
     assert components(prints, links) == components(prints, pairs)
     assert len(links) <= 8 * len(prints)

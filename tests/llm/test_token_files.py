@@ -78,7 +78,8 @@ def test_any_range_of_tokens_can_be_read(write):
     files, ids_of = write(rows, block_tokens=16, segment_tokens=200), library()
     everything = np.concatenate([ids_of(text) for _, text in rows]).tolist()
     for start, end in [(0, 1), (15, 17), (190, 1_500), (7, 7), (len(everything) - 3, 10**9)]:
-        assert [i for piece in sorted(files.read_range(start, end).collect()) for i in piece.ids] == everything[start:end]
+        pieces = sorted(files.read_range(start, end).collect())
+        assert [i for piece in pieces for i in piece.ids] == everything[start:end]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "one symbol"])

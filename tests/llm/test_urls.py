@@ -11,8 +11,8 @@ from tests.llm.corpus import table_rows, with_clashing_columns
 
 
 def judged(spark, urls, *settings) -> list:
-    pages = with_clashing_columns(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), "host", "hits")
-    return sorted(judge_urls(pages, *settings).collect())
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    return sorted(judge_urls(with_clashing_columns(pages, "host", "hits"), *settings).collect())
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
