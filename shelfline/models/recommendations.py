@@ -43,8 +43,8 @@ def association_rules(
 ) -> DataFrame:
     """(bought, product_id, confidence): the share of the visits with ``bought`` that also held that product."""
     items = purchases.select(F.struct("account_id", "transaction_ts").alias("basket"), "product_id")
-    either_way = "stack(2, product_a, product_b, baskets_a, product_b, product_a, baskets_b)"
-    meetings = basket_pairs(items, min_visits).selectExpr(f"{either_way} AS (bought, product_id, visits)", "pair_baskets")
+    each_way = "stack(2, product_a, product_b, baskets_a, product_b, product_a, baskets_b)"
+    meetings = basket_pairs(items, min_visits).selectExpr(f"{each_way} AS (bought, product_id, visits)", "pair_baskets")
     confidence = F.col("pair_baskets") / (F.col("visits") + SHRINKAGE)
     rules = meetings.where(confidence >= min_confidence)
     # As a decimal, so that sums, and with them ties, come out the same in any order.

@@ -92,6 +92,7 @@ def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
         .where(F.col("rarer") <= (1 - least) * F.col("member.size"))
     )
     parts = store(shared.join(rarest, "set_id").select(F.xxhash64("bucket", "token").alias("part"), "member"))
-    differing = F.expr("greatest(abs(a.size - b.size), bit_count(a.bits ^ b.bits), bit_count(a.more_bits ^ b.more_bits))")
-    pairs = pairs_within(parts, "part", "member").where(differing <= (1 - least) / (1 + least) * F.expr("a.size + b.size"))
+    differing = "greatest(abs(a.size - b.size), bit_count(a.bits ^ b.bits), bit_count(a.more_bits ^ b.more_bits))"
+    allowed = (1 - least) / (1 + least) * F.expr("a.size + b.size")
+    pairs = pairs_within(parts, "part", "member").where(F.expr(differing) <= allowed)
     return pairs.selectExpr("a.set_id AS a", "b.set_id AS b").distinct()

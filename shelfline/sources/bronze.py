@@ -74,7 +74,7 @@ class Bronze:
         rows = self.spark.read.parquet(path)
         not_text = [name for name, kind in rows.dtypes if name in _LEADING_TEXT.get(table, ()) and kind != "string"]
         if guessed := [name for name in not_text if f"/{name}=" in rows.inputFiles()[0]]:
-            fields = [StructField(field.name, StringType()) if field.name in guessed else field for field in rows.schema]
+            fields = [StructField(old.name, StringType()) if old.name in guessed else old for old in rows.schema]
             return self.spark.read.schema(StructType(fields)).parquet(path)
         return rows
 

@@ -15,8 +15,10 @@ from shelfline.session import bytes_per_task, shuffle_partitions
 
 PIECE_BYTES = 1 << 20
 
-# The compression that each ending of a file name stands for.
-CODECS = {"bz2": "bz2", "deflate": "gzip", "gz": "gzip", "gzip": "gzip", "lz4": "lz4", "zst": "zstd", "zstd": "zstd"}
+# The compression that each ending of a file name stands for. Snappy cannot be streamed, so such a file stops the load.
+CODECS = {"deflate": "gzip", "gz": "gzip", "zst": "zstd"} | {
+    codec: codec for codec in ("bz2", "gzip", "lz4", "snappy", "zstd")
+}
 
 
 def codec_of(path: Column) -> Column:

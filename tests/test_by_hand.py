@@ -55,7 +55,8 @@ def test_abc_classes_change_at_eighty_and_ninety_five_percent(result_of):
 
 
 def test_weekly_revenue_spans_seven_calendar_days(result_of):
-    lines = [("S", "A", 2, 100, on(1)), ("S ", "A", -1, -30, on(1)), ("S", None, 1, 5, on(7)), ("S", "B", None, 1, on(8))]
+    lines = [("S", "A", 2, 100, on(1)), ("S ", "A", -1, -30, on(1))]
+    lines += [("S", None, 1, 5, on(7)), ("S", "B", None, 1, on(8))]
     tables = sold("store_id account_id quantity amount_cents transaction_ts", *lines, ("S", "C", 1, 999, None))
     assert result_of("daily_store_revenue", tables) == {
         ("S", date(2024, 1, 1), 2, 1, 1, 70, 30, 70),
@@ -65,7 +66,8 @@ def test_weekly_revenue_spans_seven_calendar_days(result_of):
 
 
 def test_a_cohort_is_followed_through_its_purchases(result_of):
-    lines = [("A", 1, 10, on(1)), ("B", 1, 20, on(31)), ("A", 1, 5, on(61)), ("A", 1, None, on(62)), ("C", 1, 7, on(32))]
+    lines = [("A", 1, 10, on(1)), ("B", 1, 20, on(31)), ("C", 1, 7, on(32))]
+    lines += [("A", 1, 5, on(61)), ("A", 1, None, on(62))]
     tables = sold("account_id quantity amount_cents transaction_ts", *lines, ("B", -1, -20, on(40)))
     assert result_of("account_cohort_retention", tables) == {
         (date(2024, 1, 1), 0, 2, 2, 1.0, 30),
@@ -76,7 +78,8 @@ def test_a_cohort_is_followed_through_its_purchases(result_of):
 
 def test_gaps_and_overlaps_are_measured_against_all_earlier_versions(result_of):
     spans = [(1, 10), (2, 3), (5, 6), (7, 7), (12, None), (12, None)]
-    versions = [("bad", on(start), end and on(end)) for start, end in spans] + [("ok", on(1), on(2)), ("ok", on(2), None)]
+    versions = [("bad", on(start), end and on(end)) for start, end in spans]
+    versions += [("ok", on(1), on(2)), ("ok", on(2), None)]
     faults = result_of("version_history_check", {PRODUCTS: table(f"product_id {START} {END}", *versions)})
     assert faults == {("products", "bad", 6, 2, 1, 1, 2)}
 
@@ -167,7 +170,8 @@ def test_a_resent_line_is_not_late(result_of):
 
 
 def test_a_change_of_case_is_cosmetic(result_of):
-    versions = [("A", "firm", None, on(1)), ("A", " FIRM", None, on(2)), ("A", "other", "x", on(3)), ("B", "b", "y", on(9))]
+    versions = [("A", "firm", None, on(1)), ("A", " FIRM", None, on(2)), ("A", "other", "x", on(3))]
+    versions += [("B", "unchanged", "y", on(9))]
     changes = result_of("version_column_changes", {ACCOUNTS: table(f"Id Name Type {START}", *versions)})
     assert changes == {("accounts", "Name", 2, 1, 1, on(3)), ("accounts", "Type", 1, 0, 1, on(3))}
 
@@ -184,5 +188,6 @@ def test_an_upload_corrects_the_history_and_unknown_products_stay_in_the_mart(re
     history = sold("product_id amount_cents transaction_ts ingestion_timestamp", *[("P", 100, on(5), on(900))] * 2)
     upload = (1, "a.csv", "transaction_id,product_id,account_id,amount_cents\nT1 ,unknown,A,7")
     details = {PRODUCTS: [{"category": " süß"}], ACCOUNTS: [{"Industry": "Retail "}]}
-    report = result_of("landing_to_sales_mart", history | details | {UPLOADS: table("upload_id file_name content", upload)})
+    uploads = {UPLOADS: table("upload_id file_name content", upload)}
+    report = result_of("landing_to_sales_mart", history | details | uploads)
     assert report == {(date(2024, 1, 1), None, "SÜSS", None, 1, 1, 100), (None, None, None, "Retail", 1, 0, 7)}

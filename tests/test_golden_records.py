@@ -42,7 +42,8 @@ def test_any_number_of_copies_merge_and_placeholders_link_nobody(spark):
     matched = matched_accounts(current_accounts(bronze_rows(spark, ACCOUNTS, rows)))
     golden_ids = {row["Id"]: row["Id"][0] + "000" for row in rows} | {"C001": "C001"}
     assert dict(matched.select("account_id", "golden_id").collect()) == golden_ids
-    assert dict(golden_records(matched).select("golden_id", "source_accounts").collect()) == Counter(golden_ids.values())
+    sizes = dict(golden_records(matched).select("golden_id", "source_accounts").collect())
+    assert sizes == Counter(golden_ids.values())
 
 
 def test_every_account_ends_in_exactly_one_record(spark, extract, hostile_tables):

@@ -103,7 +103,8 @@ def test_many_compressed_files_load_with_one_that_is_split_at_any_byte(landing,
     random = Random(7)
     # A line that repeats the header is a record like any other.
     lines = ["id", *(f"é{'x' * random.randrange(20)}{number}" for number in range(200))]
-    land("large.csv", "\N{BYTE ORDER MARK} \r\nid" + "".join(random.choice(["\n", "\r", "\r\n"]) + line for line in lines))
+    records = "".join(random.choice(["\n", "\r", "\r\n"]) + line for line in lines)
+    land("large.csv", "\N{BYTE ORDER MARK} \r\nid" + records)
     ingest = CsvIngest(landing, warehouse.table("bronze"))
     ingest.run()
     assert loaded(ingest, "id") == sorted((text,) for text in [*lines, *map(str, range(40))])

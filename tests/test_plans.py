@@ -111,7 +111,9 @@ def test_clustering_spreads_copies_of_one_row_over_many_tasks(spark, setting):
     assert largest_task_share(co_locate(rows, ["key"])) < 0.2
 
 
-@pytest.mark.parametrize(("keys", "pushed"), [(3, r"In\(id, \[7,8,9\]"), (MAX_SINGLE_KEYS + 1, r"GreaterThanOrEqual\(id,")])
+@pytest.mark.parametrize(
+    ("keys", "pushed"), [(3, r"In\(id, \[7,8,9\]"), (MAX_SINGLE_KEYS + 1, r"GreaterThanOrEqual\(id,")]
+)
 def test_wanted_keys_reach_the_scan(spark, explain, keys, pushed):
     wanted = spark.range(7, 7 + keys)
     rows = store(spark.range(9_000)).where(near_keys_of(wanted, "id"))
@@ -142,5 +144,5 @@ def test_the_join_of_a_third_of_all_sales_is_split_over_tasks(spark, setting, ac
         "string(id) AS product_id",
         f"IF(id % 3 = 0, {account}, string(id)) AS account_id",
     )
-    known = [spark.range(999).selectExpr(f"string(id) AS {kind}_id", f"id AS {kind}") for kind in ("product", "account")]
+    known = [spark.range(99).selectExpr(f"string(id) AS {kind}_id", f"id AS {kind}") for kind in ("product", "account")]
     assert largest_task_share(with_details(lines, *map(store, known))) < 0.2

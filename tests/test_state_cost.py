@@ -22,7 +22,8 @@ def rows_read_by_stage(spark) -> dict[int, int]:
     """The task metrics that Spark also writes to its event log."""
     context = spark._jsc.sc()
     context.listenerBus().waitUntilEmpty()
-    stages = context.statusStore().stageList(None, False, False, getattr(context.statusStore(), "stageList$default$4")(), None)
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
     newest_first = (stages.apply(i) for i in range(min(stages.size(), 200)))
     return {stage.stageId(): stage.inputRecords() for stage in newest_first}
 

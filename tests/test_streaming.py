@@ -95,7 +95,7 @@ def test_the_layout_of_a_bronze_folder_changes_no_result(spark, hostile_tables,
         rows = with_clean_ids(Bronze(spark, hostile_tables).read(table), "store_id")
         dated = rows.withColumn("load_date", F.expr("DATE'2024-01-01' + nullif(pmod(hash(product_id), 3), 0)"))
         dated.repartition(2).write.partitionBy(partition_by).parquet(f"{tmp_path}/{table}.parquet")
-    in_place = (upsert_current_inventory, stream_reorder_alerts, stream_hourly_store_revenue, stream_dedupe_transactions)
+    in_place = upsert_current_inventory, stream_reorder_alerts, stream_hourly_store_revenue, stream_dedupe_transactions
     for job in (silver_inventory, stream_sales_after_stockout, *in_place):
         result = job(spark, str(tmp_path), **{"instalments": 0} if job in in_place else {})
         assert_same_rows(result.toArrow(), expected_rows(sql_definition(job), hostile_tables))
@@ -111,7 +111,8 @@ def test_the_sales_mart_replaces_only_corrected_facts_and_survives_a_crash(spark
     source, details = warehouse.table(TRANSACTIONS), [bronze_rows(spark, table, []) for table in (PRODUCTS, ACCOUNTS)]
     source.append(bronze_rows(spark, TRANSACTIONS, [{"transaction_id": f"T{n}", "amount_cents": 1} for n in range(40)]))
     SalesMart(warehouse).run(source.read_stream(), *details)
-    source.append(bronze_rows(spark, TRANSACTIONS, [{"transaction_id": name, "amount_cents": 100} for name in ("T0", "U")]))
+    corrected_and_new = [{"transaction_id": name, "amount_cents": 100} for name in ("T0", "U")]
+    source.append(bronze_rows(spark, TRANSACTIONS, corrected_and_new))
     with crash_after(1):
         SalesMart(warehouse).run(source.read_stream(), *details)
     for mart in (SalesMart(warehouse), SalesMart(warehouse)):
