@@ -19,15 +19,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType
 
 from shelfline.llm.arrays import in_slices, offsets_of, split_bytes
-from shelfline.llm.documents import let
-from shelfline.llm.word_table import NO_WORDS, SLICE_BYTES, WordIds, WordNumbers, common_words, join_lists, valid_texts
+from shelfline.llm.documents import let, valid_texts
+from shelfline.llm.word_table import SLICE_BYTES, CommonWords, WordIds, WordNumbers, common_words, join_lists
 
 # The split pattern of the GPT-2 family of vocabularies.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -85,7 +84,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, sample_documents: int = SAMP
     A null or empty text has no ids. Bytes that are no valid UTF-8 are read as U+FFFD. Each row is encoded,
     whatever its id and however often it repeats. No rows in, no rows out.
     """
-    nothing = docs.sparkSession.sparkContext.broadcast(NO_WORDS)
+    nothing = CommonWords(docs.sparkSession)
     common = common_words(docs, lambda words: _encode(words, vocabulary, nothing), sample_documents)
     return _encode(valid_texts(docs), vocabulary, common)
 
@@ -112,12 +111,12 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
     return _literal(buckets, "array<map<string, int>>")
 
 
-def _encode(texts: DataFrame, vocabulary: Vocabulary, common: Broadcast) -> DataFrame:
+def _encode(texts: DataFrame, vocabulary: Vocabulary, common: CommonWords) -> DataFrame:
     """Replace the second column of ``texts``, ``text``, by its ``ids``."""
     label = texts.schema[0]
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbering = WordNumbers(common.value)
+        numbering = WordNumbers(common)
         for batch in in_slices(batches, "text", SLICE_BYTES):
             numbers, text_offsets, known, new_words = numbering.number(batch["text"])
             matches, word_offsets = _matches(new_words, vocabulary)
@@ -129,7 +128,7 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary, common: Broadcast) -> Data
         return F.transform("matches", lambda match: F.coalesce(match["ids"], _fold_merges(match["bytes"], rank_map)))
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids = WordIds(common.value)
+        word_ids = WordIds(common)
         for batch in batches:
             for numbers, text_offsets, known, word_offsets, match_ids, labels in zip(*batch.columns):
                 word_ids.learn(known.as_py(), join_lists(match_ids.values, np.frombuffer(word_offsets, np.int64)))

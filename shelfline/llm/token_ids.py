@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfline.llm.arrays import in_slices, joined_bytes, offsets_of, split_bytes
-from shelfline.llm.word_table import SLICE_BYTES, WordIds, WordNumbers, common_words, valid_texts, word_ends
+from shelfline.llm.documents import valid_texts
+from shelfline.llm.word_table import SLICE_BYTES, WordIds, WordNumbers, common_words, word_ends
 
 # The words of about this many documents count as common.
 SAMPLE_DOCUMENTS = 10_000
@@ -92,7 +93,7 @@ def _word_by_word(tokenizer: Broadcast, docs: DataFrame, sample_documents: int)
     common = common_words(docs, lambda words: words.select("word", ids_of("text").alias("ids")), sample_documents)
 
     def new_encoder() -> Encoder:
-        numbering, word_ids = WordNumbers(common.value), WordIds(common.value)
+        numbering, word_ids = WordNumbers(common), WordIds(common)
 
         def encode(texts: pa.Array) -> pa.ListArray:
             numbers, text_offsets, known, new_words = numbering.number(texts)

@@ -15,12 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.arrays import in_slices, joined_bytes, offsets_of, split_bytes
-from shelfline.llm.documents import whole_text
+from shelfline.llm.documents import valid_texts
 
 SLICE_BYTES = 2 << 20
 MAX_COMMON_WORDS = 750_000
@@ -28,11 +27,21 @@ LONGEST_COMMON_WORD = 64
 # A task that has met this many bytes of other words forgets them.
 MAX_OWN_BYTES = 8 << 20
 
-# A table of words is in order of their hash, which is that of Spark's ``xxhash64``.
-NO_WORDS = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32()), "hash": pa.int64()}).empty_table()
+# The hash is that of Spark's ``xxhash64``.
+_ENCODED_WORDS = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32()), "hash": pa.int64()})
 _HASH_SEED = 42
 
 
+class CommonWords:
+    """Words and their ids in order of hash. They are broadcast apart, so a step loads only the half that it needs."""
+
+    def __init__(self, spark: SparkSession, encoded: pa.Table = _ENCODED_WORDS.empty_table()):
+        ordered = encoded.cast(_ENCODED_WORDS).sort_by("hash")
+        words, ids, hashes = (column.combine_chunks() for column in ordered.columns)
+        self.words = spark.sparkContext.broadcast((words, hashes.to_numpy()))
+        self.ids = spark.sparkContext.broadcast(ids)
+
+
 class Numbered(NamedTuple):
     """Some texts as word numbers. Those from ``known`` on stand for ``new_words``, and replace any earlier ones."""
 
@@ -45,7 +54,7 @@ class Numbered(NamedTuple):
 class WordNumbers:
     """Numbers the words that one task meets, in order of first appearance after the ``common`` ones."""
 
-    def __init__(self, common: pa.Table):
+    def __init__(self, common: CommonWords):
         self._common = common
         self._forget()
 
@@ -65,24 +74,24 @@ class WordNumbers:
             is_new = pc.not_equal(self._words.take(numbers), distinct).to_numpy(False)[order]
         new, places = order[is_new], places[is_new]
         numbers[new], new_words = np.arange(known, known + len(new)), distinct.take(new)
-        self._words, self._own_bytes = pa.concat_arrays([self._words, new_words]), self._own_bytes + new_words.nbytes
+        self._words, self._own_bytes = _extended(self._words, new_words), self._own_bytes + new_words.nbytes
         self._hashes = np.insert(self._hashes, places, hashes[new])
         self._numbers = np.insert(self._numbers, places, numbers[new])
         return Numbered(numbers[encoded.indices], text_offsets, known, new_words)
 
     def _forget(self) -> None:
-        self._words, self._hashes = self._common["word"].combine_chunks(), self._common["hash"].to_numpy()
+        self._words, self._hashes = self._common.words.value
         self._numbers, self._own_bytes = np.arange(len(self._words), dtype=np.int32), 0
 
 
 class WordIds:
     """The token ids of the words that a ``WordNumbers`` has numbered."""
 
-    def __init__(self, common: pa.Table):
-        self._ids = common["ids"].combine_chunks()
+    def __init__(self, common: CommonWords):
+        self._ids = common.ids.value
 
     def learn(self, known: int, new_ids: pa.ListArray) -> None:
-        self._ids = pa.concat_arrays([self._ids[:known], new_ids])
+        self._ids = _extended(self._ids[:known], new_ids)
 
     def spell(self, numbers: np.ndarray, text_offsets: np.ndarray) -> pa.ListArray:
         """The ids of each text."""
@@ -96,13 +105,8 @@ def join_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lists.value_lengths().to_numpy())[offsets], lists.flatten())
 
 
-def valid_texts(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) in UTF-8, where null is empty and invalid bytes are U+FFFD."""
-    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).cast("binary").alias("text"))
-
-
-def common_words(docs: DataFrame, encode: Callable[[DataFrame], DataFrame], sample_documents: int) -> Broadcast:
-    """A table like ``NO_WORDS`` with the words of about ``sample_documents`` documents, ``MAX_COMMON_WORDS`` at most.
+def common_words(docs: DataFrame, encode: Callable[[DataFrame], DataFrame], sample_documents: int) -> CommonWords:
+    """The words of about ``sample_documents`` documents, ``MAX_COMMON_WORDS`` at most.
 
     ``encode`` turns rows of (word, text) into rows of (word, ids).
     """
@@ -111,15 +115,15 @@ def common_words(docs: DataFrame, encode: Callable[[DataFrame], DataFrame], samp
         for batch in in_slices(batches, "text", SLICE_BYTES):
             yield pa.record_batch({"word": _split(batch["text"])[0].unique()})
 
-    context = docs.sparkSession.sparkContext
+    spark = docs.sparkSession
     sample = valid_texts(docs.sample(min(1.0, sample_documents / max(docs.count(), 1)), seed=0))
     words = sample.mapInArrow(distinct_words, "word binary").where(F.length("word") <= LONGEST_COMMON_WORD)
     # Words are small rows with much work in them, so each core gets a share.
-    spread = words.repartition(context.defaultParallelism, "word").distinct()
+    spread = words.repartition(spark.sparkContext.defaultParallelism, "word").distinct()
     encoded = encode(spread.withColumn("text", F.col("word"))).select("word", "ids", F.xxhash64("word").alias("hash"))
-    shared = context.broadcast(encoded.limit(MAX_COMMON_WORDS).toArrow().cast(NO_WORDS.schema).sort_by("hash"))
+    common = CommonWords(spark, encoded.limit(MAX_COMMON_WORDS).toArrow())
     pa.default_memory_pool().release_unused()
-    return shared
+    return common
 
 
 def word_ends(data: np.ndarray) -> np.ndarray:
@@ -134,6 +138,12 @@ def word_ends(data: np.ndarray) -> np.ndarray:
     return is_end
 
 
+def _extended(values: pa.Array, more: pa.Array) -> pa.Array:
+    # Each copy is a little too large for the room that the earlier ones left, which Arrow would otherwise keep.
+    pa.default_memory_pool().release_unused()
+    return pa.concat_arrays([values, more])
+
+
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and the offset of each text among them."""
     data, text_offsets = joined_bytes(texts)
