@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import base64
 import heapq
-import json
+import uuid
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -19,19 +20,25 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType
 
 from shelfline.llm.arrays import in_slices, offsets_of, split_bytes
 from shelfline.llm.documents import let, valid_texts
-from shelfline.llm.word_table import SLICE_BYTES, CommonWords, WordIds, WordNumbers, common_words, join_lists
+from shelfline.llm.word_table import (
+    SAMPLE_DOCUMENTS,
+    SLICE_BYTES,
+    CommonWords,
+    WordIds,
+    WordNumbers,
+    common_words,
+    join_lists,
+)
 
 # The split pattern of the GPT-2 family of vocabularies.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The words of about this many documents count as common.
-SAMPLE_DOCUMENTS = 20_000
 # The fold is quadratic in the length of a match. Longer ones, such as embedded files, get the same merges from a heap.
 LONGEST_FOLDED_MATCH = 256
 RANK_BUCKETS = 1 << 15
@@ -89,30 +96,43 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, sample_documents: int = SAMP
     return _encode(valid_texts(docs), vocabulary, common)
 
 
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that ``ids`` stand for. Null gives null, and an id beyond the vocabulary raises."""
-    pieces = {rank: base64.b64encode(piece).decode() for piece, rank in vocabulary.ranks.items()}
-    table = _literal([pieces.get(rank, "") for rank in range(vocabulary.size)], "array<binary>")
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Set the column ``decoded`` to the bytes that ``ids`` stand for. Null gives null, and too large an id raises."""
+    by_id = {rank: piece for piece, rank in vocabulary.ranks.items()}
+    pieces = [by_id.get(rank, b"") for rank in range(vocabulary.size)]
     # Only strings can be joined in linear time. Both casts keep the bytes as they are, valid UTF-8 or not.
-    return F.array_join(F.transform(ids, lambda rank: table.cast("array<string>")[rank]), "").cast("binary")
-
+    with _literal(encoded.sparkSession, pa.array(pieces, pa.binary()), "array<string>") as table:
+        joined = F.array_join(F.transform("ids", lambda rank: table[rank]), "")
+        return encoded.withColumn("decoded", joined.cast("binary"))
 
-def _literal(value: object, data_type: str) -> Column:
-    """Spark folds this into one constant, where ``lit`` would build an expression for each element."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
+@contextmanager
+def _literal(spark: SparkSession, elements: pa.Array, data_type: str) -> Iterator[Column]:
+    """A large array as a constant for the DataFrames that are built within the block.
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
-    """Ranks by piece, at one character per byte. Spark searches a map from its start, so it is cut into buckets."""
-    buckets: list[dict[str, int]] = [{} for _ in range(RANK_BUCKETS)]
+    It passes through a session variable, which Spark folds into a literal of one packed buffer. ``lit`` would
+    make an object of each element for every task, and write all of them into every description of the plan.
+    """
+    name, value = f"system.session.literal_{uuid.uuid4().hex}", pa.ListArray.from_arrays([0, len(elements)], elements)
+    spark.sql(f"DECLARE VARIABLE {name} {data_type}")
+    try:
+        row = spark.createDataFrame(pa.table({"value": value}))
+        spark.sql(f"SET VARIABLE {name} = (SELECT CAST(value AS {data_type}) FROM {{row}})", row=row)
+        yield F.col(name)
+    finally:
+        spark.sql(f"DROP TEMPORARY VARIABLE {name}")
+
+
+def _rank_buckets(vocabulary: Vocabulary) -> pa.Array:
+    """Ranks by piece. Spark searches a map from its start, so this one is cut into small maps by checksum."""
+    buckets: list[list[tuple[bytes, int]]] = [[] for _ in range(RANK_BUCKETS)]
     for piece, rank in vocabulary.ranks.items():
-        characters = piece.decode("latin-1")
-        buckets[zlib.crc32(characters.encode()) % RANK_BUCKETS][characters] = rank
-    return _literal(buckets, "array<map<string, int>>")
+        buckets[zlib.crc32(piece) % RANK_BUCKETS].append((piece, rank))
+    return pa.array(buckets, pa.map_(pa.binary(), pa.int32()))
 
 
 def _encode(texts: DataFrame, vocabulary: Vocabulary, common: CommonWords) -> DataFrame:
-    """Replace the second column of ``texts``, ``text``, by its ``ids``."""
+    """Turn rows of a label and a ``text`` into rows of the label, ``ids`` and ``id_bytes``."""
     label = texts.schema[0]
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +145,10 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary, common: CommonWords) -> Da
             yield pa.record_batch([[value] for value in values], _SLICE).append_column("labels", labels)
 
     def fold(rank_map: Column) -> Column:
-        return F.transform("matches", lambda match: F.coalesce(match["ids"], _fold_merges(match["bytes"], rank_map)))
+        def ids_of(match: Column) -> Column:
+            return F.coalesce(match["ids"], let(match["bytes"], lambda bound: _fold_merges(bound, rank_map)))
+
+        return F.transform("matches", ids_of)
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_ids = WordIds(common)
@@ -137,7 +160,8 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary, common: CommonWords) -> Da
                 yield pa.record_batch({label.name: labels.values, "ids": ids, "id_bytes": id_bytes})
 
     slices = texts.mapInArrow(number, from_arrow_schema(_SLICE).add("labels", ArrayType(label.dataType)))
-    merged = slices.withColumn("matches", let(_rank_map(vocabulary), fold))
+    with _literal(texts.sparkSession, _rank_buckets(vocabulary), "array<map<binary, int>>") as rank_map:
+        merged = slices.withColumn("matches", let(rank_map, fold))
     return merged.mapInArrow(spell_out, texts.schema[:1].add("ids", ArrayType(IntegerType())).add("id_bytes", "binary"))
 
 
@@ -154,42 +178,37 @@ def _matches(words: pa.Array, vocabulary: Vocabulary) -> tuple[list[tuple], np.n
 def _fold_merges(match: Column, rank_map: Column) -> Column:
     """The ids of one match: start from its bytes, and merge the leftmost pair of least rank until none has a rank.
 
-    The state has a number for each piece with the next one, and the least of them is the pair to merge. A mark
-    after the last byte gives the last piece a partner with which it never merges.
+    The state has a number for each piece with the next one, and the least of them is the pair to merge.
+    The last piece is paired with a byte beyond the end, with which it never merges.
     """
-
-    def ids_of(marked: Column) -> Column:
-        length = F.length(marked) - 1
-
-        def rank(start: Column, end: Column) -> Column:
-            piece = F.substring(marked, start + 1, end - start)
-            return let(piece, lambda piece: rank_map[F.crc32(piece).bitwiseAND(RANK_BUCKETS - 1)][piece])
-
-        def pair(start: Column, middle: Column, end: Column) -> Column:
-            packed = F.coalesce(rank(start, end), F.lit(_NO_RANK))
-            for offset in (start, middle, end):
-                packed = F.shiftleft(packed, _OFFSET_BITS).bitwiseOR(offset)
-            return packed
-
-        def merge(pairs: Column, best: Column) -> Column:
-            start, middle, end = _offsets(best)
-
-            def renewed(other: Column) -> Column:
-                other_start, _, other_end = _offsets(other)
-                with_left, with_right = pair(other_start, start, end), pair(start, end, other_end)
-                grown = F.when(other_end == middle, with_left).otherwise(with_right)
-                return F.when(middle.isin(other_end, other_start), grown).otherwise(other)
-
-            is_done = F.shiftright(best, 3 * _OFFSET_BITS) == _NO_RANK
-            return F.when(is_done, pairs).otherwise(F.transform(F.array_remove(pairs, best), renewed))
-
-        each_byte = F.sequence(F.lit(0), length - 1)
-        first = F.transform(each_byte, lambda at: pair(at, at + 1, at + 2))
-        last = F.aggregate(each_byte, first, lambda pairs, _: let(F.array_min(pairs), lambda best: merge(pairs, best)))
-        folded = F.transform(last, lambda pair: rank(*_offsets(pair)[:2]))
-        return let(rank(F.lit(0), length), lambda whole: F.when(whole.isNull(), folded).otherwise(F.array(whole)))
-
-    return let(F.concat(F.decode(match, "ISO-8859-1"), F.lit("\N{END OF PROOF}")), ids_of)
+    length = F.length(match)
+
+    def rank(start: Column, end: Column) -> Column:
+        piece = F.substring(match, start + 1, end - start)
+        return let(piece, lambda piece: rank_map[F.crc32(piece).bitwiseAND(RANK_BUCKETS - 1)][piece])
+
+    def pair(start: Column, middle: Column, end: Column) -> Column:
+        packed = F.coalesce(F.when(end <= length, rank(start, end)), F.lit(_NO_RANK))
+        for offset in (start, middle, end):
+            packed = F.shiftleft(packed, _OFFSET_BITS).bitwiseOR(offset)
+        return packed
+
+    def merge(pairs: Column, best: Column) -> Column:
+        start, middle, end = _offsets(best)
+
+        def renewed(other: Column) -> Column:
+            other_start, _, other_end = _offsets(other)
+            grown = F.when(other_end == middle, pair(other_start, start, end)).otherwise(pair(start, end, other_end))
+            return F.when(middle.isin(other_end, other_start), grown).otherwise(other)
+
+        is_done = F.shiftright(best, 3 * _OFFSET_BITS) == _NO_RANK
+        return F.when(is_done, pairs).otherwise(F.transform(F.array_remove(pairs, best), renewed))
+
+    each_byte = F.sequence(F.lit(0), length - 1)
+    first = F.transform(each_byte, lambda at: pair(at, at + 1, at + 2))
+    last = F.aggregate(each_byte, first, lambda pairs, _: let(F.array_min(pairs), lambda best: merge(pairs, best)))
+    folded = F.transform(last, lambda piece: rank(*_offsets(piece)[:2]))
+    return let(rank(F.lit(0), length), lambda whole: F.when(whole.isNull(), folded).otherwise(F.array(whole)))
 
 
 def _offsets(pair: Column) -> list[Column]:

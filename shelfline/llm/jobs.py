@@ -133,13 +133,12 @@ def training_mix(docs: DataFrame) -> Mix:
 def checked_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256, ids) under the production vocabulary."""
     vocabulary = bpe.Vocabulary.from_rank_file(_tokenizer_file(tokenizer_dir, RANK_FILE))
-    ids = F.col("ids")
-    return bpe.encode(docs, vocabulary).select(
+    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
+        F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("id_bytes", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
-        ids,
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )
 
 

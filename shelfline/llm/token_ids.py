@@ -17,10 +17,8 @@ from tokenizers import Tokenizer
 
 from shelfline.llm.arrays import in_slices, joined_bytes, offsets_of, split_bytes
 from shelfline.llm.documents import valid_texts
-from shelfline.llm.word_table import SLICE_BYTES, WordIds, WordNumbers, common_words, word_ends
+from shelfline.llm.word_table import SAMPLE_DOCUMENTS, SLICE_BYTES, WordIds, WordNumbers, common_words, word_ends
 
-# The words of about this many documents count as common.
-SAMPLE_DOCUMENTS = 10_000
 WORDS_PER_RUN = 200
 
 # Gives the ids of each of some texts. A task makes one and keeps it.

@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.arrays import in_slices, joined_bytes, offsets_of, split_bytes
 from shelfline.llm.documents import valid_texts
+from shelfline.scratch import short_lived_results, store
 
 SLICE_BYTES = 2 << 20
-MAX_COMMON_WORDS = 750_000
+# A word is common if it occurs twice in a sample of about this many documents, within the two bounds below.
+SAMPLE_DOCUMENTS = 20_000
+MAX_COMMON_WORDS = 400_000
 LONGEST_COMMON_WORD = 64
 # A task that has met this many bytes of other words forgets them.
 MAX_OWN_BYTES = 8 << 20
@@ -106,24 +109,24 @@ def join_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
 
 
 def common_words(docs: DataFrame, encode: Callable[[DataFrame], DataFrame], sample_documents: int) -> CommonWords:
-    """The words of about ``sample_documents`` documents, ``MAX_COMMON_WORDS`` at most.
+    """The words that repeat in about ``sample_documents`` documents, ``MAX_COMMON_WORDS`` at most.
 
     ``encode`` turns rows of (word, text) into rows of (word, ids).
     """
 
-    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", SLICE_BYTES):
-            yield pa.record_batch({"word": _split(batch["text"])[0].unique()})
+            yield pa.record_batch(_split(batch["text"])[0].value_counts().flatten(), names=["word", "n"])
 
     spark = docs.sparkSession
     sample = valid_texts(docs.sample(min(1.0, sample_documents / max(docs.count(), 1)), seed=0))
-    words = sample.mapInArrow(distinct_words, "word binary").where(F.length("word") <= LONGEST_COMMON_WORD)
+    words = sample.mapInArrow(count_words, "word binary, n long").where(F.length("word") <= LONGEST_COMMON_WORD)
     # Words are small rows with much work in them, so each core gets a share.
-    spread = words.repartition(spark.sparkContext.defaultParallelism, "word").distinct()
-    encoded = encode(spread.withColumn("text", F.col("word"))).select("word", "ids", F.xxhash64("word").alias("hash"))
-    common = CommonWords(spark, encoded.limit(MAX_COMMON_WORDS).toArrow())
-    pa.default_memory_pool().release_unused()
-    return common
+    totals = words.repartition(spark.sparkContext.defaultParallelism, "word").groupBy("word").agg(F.sum("n").alias("n"))
+    encoded = encode(totals.where("n > 1").selectExpr("word", "word AS text"))
+    with short_lived_results():
+        table = store(encoded.select("word", "ids", F.xxhash64("word").alias("hash")).limit(MAX_COMMON_WORDS))
+        return CommonWords(spark, table.toArrow())
 
 
 def word_ends(data: np.ndarray) -> np.ndarray:

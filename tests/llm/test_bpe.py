@@ -8,11 +8,10 @@ from random import Random
 import numpy as np
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
 from shelfline.llm.bpe import Vocabulary, decode, encode
 from shelfline.llm.jobs import RANK_FILE, bpe_round_trip
-from tests.llm.corpus import ODD_ROWS, documents, table_rows, tokenizer_file
+from tests.llm.corpus import ODD_ROWS, documents, final_plan, table_rows, tokenizer_file
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -24,7 +23,7 @@ def library(vocabulary: Vocabulary):
 
 def assert_round_trip(spark, rows, vocabulary, **settings):
     encoded = encode(documents(spark, rows), vocabulary, **settings).drop("id_bytes")
-    result = encoded.withColumn("decoded", decode(F.col("ids"), vocabulary)).collect()
+    result = decode(encoded, vocabulary).collect()
     expected = library(vocabulary)
     assert Counter((doc_id, tuple(ids), bytes(decoded)) for doc_id, ids, decoded in result) == Counter(
         (doc_id, tuple(expected(text)), (text or "").encode()) for doc_id, text in rows
@@ -81,3 +80,8 @@ def test_digests_of_the_extract(spark, extract):
     encoded = [(i, np.array(ids_of(text), "<u4"), text) for i, text in rows]
     expected = [(i, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()) for i, ids, text in encoded]
     assert sorted(bpe_round_trip(spark, extract).collect()) == sorted(expected)
+
+
+def test_texts_are_not_shuffled_and_the_vocabulary_stays_out_of_the_plan_text(spark, extract):
+    plan = final_plan(bpe_round_trip(spark, extract))
+    assert "aggregate(" in plan and "Exchange" not in plan and len(plan) < 100_000
