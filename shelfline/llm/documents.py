@@ -49,7 +49,8 @@ def column(name: str) -> Column:
 def document_key(docs: DataFrame) -> Column:
     """``key``: a never-null struct of ``doc_id`` and a hash of all columns, shared only by repeats of a row."""
     values = [part for value in map(column, docs.columns) for part in (value.cast("string"), value.isNull())]
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(*values).alias("content")).alias("key")
+    # In the very type that it has when read back, or a join with stored keys would cast it and shuffle once more.
+    return F.struct("doc_id", F.xxhash64(*values)).cast("struct<doc_id: long, content: long>").alias("key")
 
 
 def distinct_rows(docs: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The stages together, on a made-up corpus in which each has something to do."""
 
+import re
 from collections import Counter
 from hashlib import sha256
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfline.scratch import store
-from tests.llm.corpus import ODD_ROWS, documents, prose, words
+from tests.llm.corpus import ODD_ROWS, documents, final_plan, prose, words
 
 CLEAN = [(n, prose(100 + n, 300), ["a", "b", None][n % 3]) for n in range(60)]
 PLANTED = [
@@ -46,6 +47,14 @@ def test_each_stage_takes_odd_rows(spark, name, stage):
     assert store(stage(spark, documents(spark, ODD_ROWS), "")).count() > 0
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.exact_dedup, corpus_pipeline.mix_sources])
+def test_texts_are_shuffled_once_to_meet_the_decisions(spark, setting, stage):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = final_plan(stage(spark, store(documents(spark, CLEAN)), ""))
+    assert len(re.findall(r"Exchange hashpartitioning\(key#\d+, \d+\)", plan)) == 2
+    assert "hashpartitioning(cast(key" not in plan
+
+
 @pytest.mark.parametrize("rows", [[], CLEAN[:1]], ids=["no rows", "one row"])
 def test_running_on_a_folder(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
