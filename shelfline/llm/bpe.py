@@ -167,7 +167,8 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary, common: CommonWords) -> Da
 
 def _matches(words: pa.Array, vocabulary: Vocabulary) -> tuple[list[tuple], np.ndarray]:
     """The matches of all words, as bytes or if too long as ids, and the offset of each word among them."""
-    found = list(map(regex.compile(vocabulary.pattern).findall, words.cast(pa.string()).to_numpy(False)))
+    texts = words.cast(pa.string()).to_numpy(zero_copy_only=False)
+    found = list(map(regex.compile(vocabulary.pattern).findall, texts))
     matches = [
         (match, None) if len(match) <= LONGEST_FOLDED_MATCH else (None, _merge_by_heap(match, vocabulary.ranks))
         for match in map(str.encode, chain.from_iterable(found))

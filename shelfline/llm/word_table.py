@@ -30,9 +30,8 @@ LONGEST_COMMON_WORD = 64
 # A task that has met this many bytes of other words forgets them.
 MAX_OWN_BYTES = 8 << 20
 
-# The hash is that of Spark's ``xxhash64``.
 _ENCODED_WORDS = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32()), "hash": pa.int64()})
-_HASH_SEED = 42
+_SPARK_HASH_SEED = 42
 
 
 class CommonWords:
@@ -55,7 +54,7 @@ class Numbered(NamedTuple):
 
 
 class WordNumbers:
-    """Numbers the words that one task meets, in order of first appearance after the ``common`` ones."""
+    """Numbers the words that one task meets. The ``common`` ones come first, and new ones get the next numbers."""
 
     def __init__(self, common: CommonWords):
         self._common = common
@@ -67,14 +66,14 @@ class WordNumbers:
         words, text_offsets = _split(texts)
         encoded, known = words.dictionary_encode(), len(self._words)
         distinct = encoded.dictionary
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct.to_numpy(False), repeat(_HASH_SEED)), np.uint64)
-        order = np.argsort(hashes := hashes.view(np.int64))
+        hashes = _hashes(distinct)
+        order = np.argsort(hashes)
         places, numbers = np.searchsorted(self._hashes, hashes[order]), np.zeros(len(distinct), np.int32)
         is_new = np.ones(len(distinct), bool)
         if known:
             numbers[order] = self._numbers[places % known]
             # Hashes only say where to look, so a collision costs one more encoding and nothing else.
-            is_new = pc.not_equal(self._words.take(numbers), distinct).to_numpy(False)[order]
+            is_new = pc.not_equal(self._words.take(numbers), distinct).to_numpy(zero_copy_only=False)[order]
         new, places = order[is_new], places[is_new]
         numbers[new], new_words = np.arange(known, known + len(new)), distinct.take(new)
         self._words, self._own_bytes = _extended(self._words, new_words), self._own_bytes + new_words.nbytes
@@ -141,6 +140,12 @@ def word_ends(data: np.ndarray) -> np.ndarray:
     return is_end
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives."""
+    hashes = map(xxhash.xxh64_intdigest, words.to_numpy(zero_copy_only=False), repeat(_SPARK_HASH_SEED))
+    return np.fromiter(hashes, np.uint64).view(np.int64)
+
+
 def _extended(values: pa.Array, more: pa.Array) -> pa.Array:
     # Each copy is a little too large for the room that the earlier ones left, which Arrow would otherwise keep.
     pa.default_memory_pool().release_unused()
