@@ -71,7 +71,8 @@ class CsvFiles:
     def __init__(self, files: DataFrame, layouts: Observation | None = None):
         """The first pass over the records leaves the distinct lists of header ``names`` in ``layouts``."""
         self._small, self._large = files.where("is_small"), files.where("NOT is_small")
-        self._has_large, self._layouts = not self._large.isEmpty(), layouts
+        # Large files come first. No filter reaches the scan of a stream's batch, so a search would read all others.
+        self._has_large, self._layouts = files.select("is_small").take(1) == [(False,)], layouts
 
     def column_names(self) -> list[str]:
         """All header names, in the order of their leftmost appearance."""
@@ -125,7 +126,7 @@ def _small_or_large(files: DataFrame) -> DataFrame:
     is_small = (F.col("file_size") <= limit) & codec_of(F.col("source_file")).isNull()
     # Two scans of one listing, so that the one for large files never opens them.
     large = files.where(~is_small).withColumns({"text": F.lit(None), "is_small": F.lit(False)})
-    return files.where(is_small).withColumn("is_small", F.lit(True)).union(large)
+    return large.union(files.where(is_small).withColumn("is_small", F.lit(True)))
 
 
 def _header_names(line: Column) -> Column:

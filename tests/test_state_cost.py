@@ -1,10 +1,13 @@
-"""A small batch reads about as many stored rows whatever the size of the state. All rows are made up."""
+"""How many rows a batch reads: no more for a larger state, and no file twice. All rows are made up."""
+
+from collections.abc import Callable
 
 import pytest
 
 from shelfline.operators.columns import conform
 from shelfline.sinks.warehouse import Warehouse
 from shelfline.streaming.hourly_revenue import HourlyRevenue
+from shelfline.streaming.ingest import CsvIngest
 from shelfline.streaming.reorder_alerts import ReorderAlerts
 from shelfline.streaming.upserts import CurrentInventory, LatestTransactions
 from tests.made_up import SCHEMAS
@@ -28,6 +31,18 @@ def rows_read_by_stage(spark) -> dict[int, int]:
     return {stage.stageId(): stage.inputRecords() for stage in newest_first}
 
 
+def rows_read(spark, run: Callable[[], object]) -> int:
+    before = max(rows_read_by_stage(spark), default=-1)
+    run()
+    return sum(rows for stage, rows in rows_read_by_stage(spark).items() if stage > before)
+
+
+def test_files_with_known_columns_are_read_once(spark, tmp_path, landing, warehouse):
+    for number in range(100):
+        (tmp_path / "landing" / f"{number}.csv").write_text(f"id\n{number}")
+    assert 100 <= rows_read(spark, CsvIngest(landing, warehouse.table("bronze"), {"id": "int"}).run) < 110
+
+
 @pytest.mark.parametrize("job_type", [CurrentInventory, LatestTransactions, HourlyRevenue, ReorderAlerts])
 def test_ten_times_the_state_is_not_read_by_a_small_batch(spark, job_type):
     def cost(state_rows: int) -> int:
@@ -36,8 +51,7 @@ def test_ten_times_the_state_is_not_read_by_a_small_batch(spark, job_type):
         # The second batch revisits ten keys from all over the table.
         for step in (1, state_rows // 10):
             source.append(conform(spark.range(0, state_rows, step).selectExpr(*COLUMNS), SCHEMAS[name]))
-            before = max(rows_read_by_stage(spark))
-            job.run(source.read_stream())
-        return sum(rows for stage, rows in rows_read_by_stage(spark).items() if stage > before)
+            read = rows_read(spark, lambda: job.run(source.read_stream()))
+        return read
 
     assert 0 < cost(300_000) < 1.5 * cost(30_000)
