@@ -23,6 +23,9 @@ class Shingles:
         values = np.sort(self.hashes[slice(*span)])
         return np.append(values[:1], values[1:][values[1:] != values[:-1]])
 
+    def lacks(self, values: np.ndarray) -> np.ndarray:
+        return self._sorted.take(np.searchsorted(self._sorted, values), mode="clip") != values
+
     def spans_rich_in(self, values: np.ndarray, within: Span, length: int, share: float) -> list[Span]:
         """Few long spans that cover all those of ``length`` or more in which ``values`` make up ``share``.
 

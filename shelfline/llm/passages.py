@@ -6,8 +6,8 @@
    thus makes a million candidates, not their square.
 3. The stretches of that document around the signature travel to each holder, where the passages are aligned and
    their similarity is computed.
-4. Holders that turn out unlike the first may still repeat each other. Their remaining subsequences are grouped
-   by a hash of all their words, so that no passage stays word for word in two documents.
+4. Holders that differ from the first may still repeat each other. The subsequences in which they differ are
+   grouped by a hash of all their words, so that no word-for-word repeat is missed.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfline.llm.alignment import Shingles, similar_spans
-from shelfline.llm.arrays import in_slices, ranges
+from shelfline.llm.arrays import in_slices, offsets_of, ranges
 from shelfline.llm.compact_windows import hash_shingles, hash_subsequences, signatures
 from shelfline.llm.documents import document_key, let, text_bytes, words_of
 from shelfline.scratch import store, stores_only_its_result
@@ -68,7 +68,9 @@ class Passage(NamedTuple):
 
 
 _PASSAGE = pa.struct({name: pa.float64() if name == "similarity" else pa.int64() for name in Passage._fields})
-_FINDINGS = pa.schema({"passages": pa.list_(_PASSAGE), "position": pa.list_(pa.int64()), "hash": pa.list_(pa.int64())})
+# For each document, a list of its passages, and three of the subsequences that it does not have from its sources.
+_FOUND = {"passages": _PASSAGE, "position": pa.int64(), "hash": pa.int64(), "in_passage": pa.bool_()}
+_FINDINGS = pa.schema({name: pa.list_(kind) for name, kind in _FOUND.items()})
 
 
 def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -113,7 +115,7 @@ def find_repeated_passages(texts: DataFrame, settings: PassageSettings) -> DataF
     suspects = suspects.join(_excerpts(texts, candidates, settings), "key", "left")
     findings = store(suspects.mapInArrow(verify, from_arrow_schema(_FINDINGS).add(texts.schema["key"])))
 
-    unsettled = findings.select("key", F.inline(F.arrays_zip("position", "hash")))
+    unsettled = findings.select("key", F.inline(F.arrays_zip("position", "hash", "in_passage")))
     passages = findings.select("key", F.inline("passages")).union(_exact_repeats(unsettled, settings))
     return passages.groupBy("key").agg(F.sort_array(F.collect_set(F.struct(*Passage._fields))).alias("passages"))
 
@@ -198,7 +200,7 @@ def _exact_repeats(subsequences: DataFrame, settings: PassageSettings) -> DataFr
     )
     return (
         _later_holders(subsequences, "hash")
-        .where("key != first.key")
+        .where("key != first.key AND NOT in_passage")
         .groupBy("key", F.col("first.key").alias("source"), F.expr("first.position - position AS shift"))
         .agg(firsts.alias("start"), lasts.alias("last"))
         .select("key", "source", "shift", F.inline(F.arrays_zip("start", "last")))
@@ -209,27 +211,30 @@ def _exact_repeats(subsequences: DataFrame, settings: PassageSettings) -> DataFr
 
 def _examine(
     text: bytes, chunks: list[dict] | None, positions: np.ndarray, counts: np.ndarray, settings: PassageSettings
-) -> tuple[list[Passage], np.ndarray, np.ndarray]:
-    """A text's verified passages, and the positions and hashes of other subsequences that share all signatures."""
+) -> tuple[list[Passage], np.ndarray, np.ndarray, np.ndarray]:
+    """The ``_FINDINGS`` of one text. Only a subsequence that shares all its signatures can be an exact repeat."""
     # Consecutive chunks of one source make an excerpt.
     runs = groupby(enumerate(chunks or ()), key=lambda entry: (entry[1]["source"], entry[1]["chunk"] - entry[0]))
     excerpts = [[chunk for _, chunk in run] for _, run in runs]
     texts = [text, *(b" ".join(chunk["words"] for chunk in excerpt) for excerpt in excerpts)]
     hashes, offsets = hash_shingles(texts, settings.shingle_words)
     own, *sources = map(Shingles, np.split(hashes, offsets[1:-1]))
-    found, overhang = [], settings.shingle_words - 1
+    found, length, overhang = [], settings.min_shingles, settings.shingle_words - 1
+    is_open = np.bincount(ranges(positions, counts), minlength=len(own.hashes)) >= settings.signatures
     for (first, *_), source in zip(excerpts, sources):
         source_id, skipped = first["source"]["doc_id"], first["chunk"] * CHUNK_WORDS
-        for (a, b), (c, d), similarity in similar_spans(own, source, settings.min_shingles, settings.similarity):
+        for (a, b), (c, d), similarity in similar_spans(own, source, length, settings.similarity):
             found.append(Passage(a, b + overhang, source_id, skipped + c, skipped + d + overhang, similarity))
+            lacking_before = offsets_of(source.lacks(own.hashes[a:b]))
+            is_open[a : b - length + 1] &= lacking_before[length:] > lacking_before[:-length]
 
-    passages, is_open = [], np.bincount(ranges(positions, counts)) >= settings.signatures
+    passages, in_passage = [], np.zeros(len(own.hashes), bool)
     for passage in sorted(found, key=lambda passage: (passage.start, -passage.end)):
         if not passages or passage.end > passages[-1].end:
             passages.append(passage)
-            is_open[passage.start : passage.end - settings.min_words + 1] = False
+            in_passage[passage.start : passage.end - settings.min_words + 1] = True
     unsettled = np.flatnonzero(is_open)
-    return passages, unsettled, hash_subsequences(own.hashes, unsettled, settings.min_shingles)
+    return passages, unsettled, hash_subsequences(own.hashes, unsettled, length), in_passage[unsettled]
 
 
 def _without(text: bytes | None, passages: Sequence[dict] | None) -> tuple[int, bytes | None]:
