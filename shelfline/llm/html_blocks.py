@@ -75,7 +75,9 @@ def page_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed. Any text is accepted."""
     reader = _BlockReader()
     reader.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
-    reader.close()
+    # Browsers drop a tag or comment that never ends. Closing would show it as text, and take quadratic time.
+    if not reader.rawdata[:-1].startswith("<"):
+        reader.close()
     reader.end_block()
     # A mark on the whole page, such as a form around it, tells no block from another.
     wrappers = reader.around_articles.intersection(*(marks for _, marks in reader.found))

@@ -84,6 +84,15 @@ def test_references_white_space_and_broken_markup():
     assert main_text(page) == "a&lt;b éé cd e f 1 < 2 g h."
 
 
+@pytest.mark.parametrize(
+    ("ending", "shown"),
+    [('<a href="x', ""), ("<a " * 50_000, ""), ("<!-- note" * 50_000, ""), (" R&D", " R&D"), (" <", " <")],
+    ids=["tag", "many tags", "comments", "ampersand", "less than"],
+)
+def test_a_page_that_is_cut_off_shows_no_markup(ending, shown):
+    assert main_text(f"<article><p>{FIRST}{ending}") == FIRST + shown
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.sampled_from(MARKUP_PIECES)))
 def test_no_markup_raises(pieces):
