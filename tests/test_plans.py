@@ -11,6 +11,8 @@ from shelfline.folders import Folder
 from shelfline.jobs import all_jobs
 from shelfline.operators.graphs import connected_components
 from shelfline.operators.ordered import count_before, with_running
+from shelfline.operators.point_in_time import with_value_in_force
+from shelfline.operators.versions import END, START
 from shelfline.plans.accounts import SILVER_ACCOUNTS
 from shelfline.plans.entities import sales
 from shelfline.plans.update import SILVER_DATASETS
@@ -133,16 +135,28 @@ def test_the_passes_of_a_graph_leave_only_their_result(spark):
     assert scratch.count("*") == before + 1 and components.where("component = 0").count() == 41
 
 
-@pytest.mark.parametrize("account", ["NULL", "'7'"], ids=["walk-ins", "one account"])
-def test_the_join_of_a_third_of_all_sales_is_split_over_tasks(spark, setting, account):
+@pytest.fixture(params=["NULL", "'7'"], ids=["walk-ins", "one account"])
+def skewed_lines(request, spark, setting):
+    """Sales of which a third have the same account, in a session that joins them as it would a large table."""
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
-    lines = spark.range(0, 30_000, 1, 8).selectExpr(
+    return spark.range(0, 30_000, 1, 8).selectExpr(
         "md5(string(id)) AS transaction_id",
         "string(id) AS product_id",
-        f"IF(id % 3 = 0, {account}, string(id)) AS account_id",
+        f"IF(id % 3 = 0, {request.param}, string(id)) AS account_id",
+        "timestamp_seconds(id) AS transaction_ts",
     )
+
+
+def test_enrichment_splits_a_hot_account_over_tasks(spark, skewed_lines):
     known = [spark.range(99).selectExpr(f"string(id) AS {kind}_id", f"id AS {kind}") for kind in ("product", "account")]
-    assert largest_task_share(with_details(lines, *map(store, known))) < 0.2
+    assert largest_task_share(with_details(skewed_lines, *map(store, known))) < 0.2
+
+
+def test_a_point_in_time_lookup_splits_a_hot_account_over_tasks(spark, skewed_lines):
+    span = (f"timestamp_seconds(id) AS {START}", f"timestamp(NULL) AS {END}")
+    versions = spark.range(99).selectExpr("string(id) AS account_id", "id AS tier", *span)
+    found = with_value_in_force(skewed_lines, versions, "account_id", "transaction_ts", "tier", F.col("tier"))
+    assert largest_task_share(found) < 0.2
