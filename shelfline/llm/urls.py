@@ -34,20 +34,23 @@ class SiteRule:
 
 @dataclass(frozen=True)
 class UrlVocabulary:
-    """Lower-case terms. One ``strict`` term blocks; distinct ``soft`` ones do once their weights reach the limit."""
+    """Lower-case terms. One ``strict`` term blocks; several ``soft`` ones do once their weights reach the limit."""
 
     strict: Collection[str]
     soft: Mapping[str, float]
     soft_limit: float = 2.0
 
 
-# Words that mark adult, gambling, piracy and pill sites. No soft term weighs enough to block alone.
+# Words that mark adult, gambling, piracy, pill, spam and advert sites. A soft term weighs 1.5 if it usually means such
+# a site, 1 if it has common harmless uses, and 0.5 if it only tends to stand beside the others.
 UNWANTED_SITES = UrlVocabulary(
-    strict=("camgirls", "hentai", "keygen", "onlinecasino", "porn", "porno", "sexcam", "warez", "xxx"),
+    strict="camgirls hentai keygen linkfarm onlinecasino porn porno sexcam warez xxx".split(),
     soft={
-        **dict.fromkeys(("casino", "cialis", "erotic", "escort", "nsfw", "nude", "viagra"), 1.5),
-        **dict.fromkeys(("adult", "betting", "crack", "jackpot", "pills", "poker", "sex", "slots", "torrent"), 1.0),
-        **dict.fromkeys(("bonus", "cheap", "dating", "free", "hot", "webcam"), 0.5),
+        **dict.fromkeys("ads adserver bets casino casinos cialis erotic escort escorts gambling".split(), 1.5),
+        **dict.fromkeys("nsfw nude nudes pills popunder roulette spam sportsbook viagra".split(), 1.5),
+        **dict.fromkeys("adult backlinks bet betting blackjack crack cracked fetish jackpot lottery".split(), 1.0),
+        **dict.fromkeys("payday pharmacy poker replica sex sexy slots torrent torrents tracker".split(), 1.0),
+        **dict.fromkeys("bonus buy cash cheap click dating farm free hot prize track webcam win".split(), 0.5),
     },
 )
 
@@ -71,7 +74,8 @@ def judge_urls(
         count_terms(url, vocabulary).alias("hits"),
     )
     rule = _longest_rule(rules, F.col("host"), F.col("path"))
-    is_unwanted = (F.col("hits.strict_hits") > 0) | (F.col("hits.soft_weight") >= vocabulary.soft_limit)
+    is_suspect = (F.col("hits.soft_hits") > 1) & (F.col("hits.soft_weight") >= vocabulary.soft_limit)
+    is_unwanted = (F.col("hits.strict_hits") > 0) | is_suspect
     verdict = F.coalesce(rule["verdict"], F.when(is_unwanted, "block").otherwise("allow"))
     return parsed.select("page_id", "host", "path", rule["name"].alias("rule"), verdict.alias("verdict"), "hits.*")
 

@@ -48,6 +48,18 @@ def test_one_strict_or_several_distinct_soft_terms_block(spark):
     assert [row.verdict for row in judged(spark, cases)] == list(cases.values())
 
 
+def test_spam_advert_and_betting_hosts_are_blocked_and_harmless_neighbours_are_not(spark):
+    unwanted = ["win-casino", "track.ads", "bets-for-free", "spam.farm", "buy-pills", "sportsbook-bonus"]
+    harmless = ["dairy-farm", "track-and-field", "adult-education", "spam-filter", "cheap-hot-tubs", "roads-to-win"]
+    verdicts = [row.verdict for row in judged(spark, [f"http://{name}.example/" for name in unwanted + harmless])]
+    assert verdicts == ["block"] * len(unwanted) + ["allow"] * len(harmless)
+
+
+def test_a_soft_term_of_any_weight_needs_a_second_one(spark):
+    rows = judged(spark, ["heavy/heavy", "heavy/light"], (), UrlVocabulary([], {"heavy": 9, "light": 0.1}))
+    assert [row.verdict for row in rows] == ["allow", "block"]
+
+
 def test_overlapping_terms_against_a_search_for_each(spark):
     random, vocabulary = Random(1), UrlVocabulary(["abab", "b-a-b"], {"a": 0.5, "ab": 1, "bab": 1.5, "a-b": 1})
     urls = ["".join(random.choices("aabb-/é1", k=12)) for _ in range(400)]
@@ -69,4 +81,5 @@ def test_no_rows_no_terms_and_repeated_rows(spark):
 def test_every_page_of_the_extract_gets_a_verdict(spark, extract):
     result = url_verdicts(spark, extract).collect()
     assert Counter(row[:1] for row in result) == Counter(table_rows(extract, "pages", "page_id"))
-    assert {row[3:5] for row in result} == {(None, "allow"), *((str(rule), rule.verdict) for rule in SITE_RULES)}
+    by_rule = {(str(rule), rule.verdict) for rule in SITE_RULES}
+    assert {row[3:5] for row in result} == {(None, "allow"), (None, "block"), *by_rule}
