@@ -4,22 +4,26 @@ A fingerprint is cut into ``max_distance + 3`` blocks. Two fingerprints within t
 blocks at least, so joining on every choice of three blocks finds all of them (Manku, Jain and Das Sarma, "Detecting
 near-duplicates for web crawling", 2007). At distance 3 that makes 20 keys of about 32 bits, which strangers rarely
 share even among billions. Only distinct fingerprints are joined, so a group of copies counts as one.
+
+A large family of near copies still crowds some keys. The same argument then applies again: the bits in which the
+crowd differs are dealt into ``max_distance + 1`` blocks, and close fingerprints agree on one of those as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.documents import document_key, rows_with_keys, text_bytes
+from shelfline.llm.documents import document_key, let, rows_with_keys, text_bytes
 from shelfline.operators.graphs import connected_components
-from shelfline.scratch import store
+from shelfline.scratch import store, store_measured
 from shelfline.session import shuffle_partitions
 
 SHINGLE_WORDS = 3
@@ -28,6 +32,8 @@ HASH_SEED = 42
 BLOCKS_PER_KEY = 3
 # A task compares about this many fingerprints with as many others at a time.
 TILE_SIZE = 1024
+# A key with more tiles than this is split into finer keys, which costs less than comparing all its tiles.
+TILES_PER_KEY = 32
 SHINGLES_AT_A_TIME = 65_535
 
 
@@ -87,17 +93,41 @@ def block_masks(max_distance: int) -> list[int]:
     return np.array([*map(sum, combinations(blocks, BLOCKS_PER_KEY))], np.uint64).view(np.int64).tolist()
 
 
-def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def shared_blocks(
+    fingerprints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE, tiles_per_key: int = TILES_PER_KEY
+) -> DataFrame:
+    """(block, tiles, fingerprint), such that any two distinct ``fingerprint`` values within reach share a block key.
+
+    A key whose holders fill over ``tiles_per_key`` tiles gives way to finer ones. Each pass fixes a share of the
+    bits that still vary, so there are few passes, and no fingerprint's comparisons grow with the corpus.
+    """
+    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in block_masks(max_distance)]
+    holders = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("block"))
+    tiles = F.ceil(F.count("*") / tile_size).alias("tiles")
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    is_crowded = (F.col("tiles") > tiles_per_key) & (F.bit_count("varying") > max_distance)
+    finer_keys = F.transform("masks", lambda mask: F.xxhash64("block", mask, mask.bitwiseAND(F.col("fingerprint"))))
+    settled = []
+    while True:
+        shared = holders.groupBy("block").agg(tiles, varying).where("varying != 0")
+        shared, measured = store_measured(shared, crowded=F.count_if(is_crowded))
+        settled.append(holders.join(shared.where(~is_crowded), "block").select("block", "tiles", "fingerprint"))
+        if not measured["crowded"]:
+            return reduce(DataFrame.union, settled)
+        crowded = shared.where(is_crowded).withColumn("masks", _dealt_bits(F.col("varying"), max_distance + 1))
+        holders = store(holders.join(crowded, "block").select("fingerprint", F.explode(finer_keys).alias("block")))
+
+
+def close_links(
+    fingerprints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE, tiles_per_key: int = TILES_PER_KEY
+) -> DataFrame:
     """Edges (a, b) that connect distinct ``fingerprint`` values just as all pairs within ``max_distance`` would.
 
     The holders of a block key are cut into tiles, and pairs of tiles are spread over the cluster, so no task holds
     a crowded key. A task emits a spanning forest of the close pairs that it finds, never the pairs themselves.
     """
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in block_masks(max_distance)]
-    holders = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("block"))
-    shared = holders.groupBy("block").count().where("count > 1")
     tiles = (
-        holders.join(store(shared.select("block", F.ceil(F.col("count") / tile_size).alias("tiles"))), "block")
+        shared_blocks(fingerprints, max_distance, tile_size, tiles_per_key)
         .groupBy("block", "tiles", F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
@@ -115,6 +145,17 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int = TIL
     return spread.join(right, ["block", "i", "j"]).select("xs", "ys").mapInArrow(verify, "a long, b long")
 
 
+def _dealt_bits(value: Column, hands: int) -> Column:
+    """An array of that many masks, to which the set bits of ``value`` are dealt in turn."""
+
+    def hand(bits: Column, number: int) -> Column:
+        return F.aggregate(F.filter(bits, lambda _, i: i % hands == number), F.expr("0L"), lambda a, b: a.bitwiseOR(b))
+
+    all_bits = F.expr("transform(sequence(0, 63), i -> shiftleft(1L, i))")
+    set_bits = F.filter(all_bits, lambda bit: bit.bitwiseAND(value) != 0)
+    return let(set_bits, lambda bits: F.array(*(hand(bits, number) for number in range(hands))))
+
+
 def _close_pairs(xs: np.ndarray, ys: np.ndarray, max_distance: int) -> np.ndarray:
     i, j = np.nonzero(np.bitwise_count((xs[:, None] ^ ys).view(np.uint64)) <= max_distance)
     edges = np.array([xs[i], ys[j]])

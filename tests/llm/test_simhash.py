@@ -1,6 +1,6 @@
 """SimHash groups against comparing every pair. All texts are made up."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import chain, combinations
 from random import Random
 
@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from shelfline.llm.jobs import simhash_components
-from shelfline.llm.simhash import block_masks, close_links, drop_near_duplicates, near_duplicate_groups
+from shelfline.llm.simhash import block_masks, close_links, drop_near_duplicates, near_duplicate_groups, shared_blocks
 from tests.llm.corpus import ODD_ROWS, documents, fold_case, prose, table_rows, words
 
 ALL_BITS = (1 << 64) - 1
@@ -88,3 +88,22 @@ def test_a_dense_crowd_is_linked_exactly_without_listing_its_pairs(spark, distan
     pairs = close_pairs(prints, distance)
     assert components(prints, links) == components(prints, pairs)
     assert len(links) <= 8 * len(prints)
+
+
+def test_crowded_keys_are_split_without_parting_any_close_pair(spark):
+    random, unsteady = Random(2), [-1 << 63, *(1 << bit for bit in range(46, 63))]
+    prints = {sum(bit for bit in unsteady if random.random() < 0.5) for _ in range(500)}
+    fingerprints, pairs = spark.createDataFrame([(bits,) for bits in prints], "fingerprint long"), close_pairs(prints)
+    keys_of, sizes = defaultdict(set), Counter()
+    for block, _, bits in shared_blocks(fingerprints, 3, tile_size=8, tiles_per_key=2).collect():
+        keys_of[bits].add(block)
+        sizes[block] += 1
+    assert max(sizes.values()) <= 16
+    assert len(pairs) > 300 and all(keys_of[a] & keys_of[b] for a, b in pairs)
+    links = close_links(fingerprints, 3, tile_size=8, tiles_per_key=2).collect()
+    assert components(prints, links) == components(prints, pairs)
+
+
+def test_splitting_ends_where_all_holders_are_close(spark):
+    links = close_links(spark.range(8).toDF("fingerprint"), 3, tile_size=2, tiles_per_key=1).collect()
+    assert components(range(8), links) == {frozenset(range(8))}
