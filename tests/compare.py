@@ -10,15 +10,13 @@ import duckdb
 import pyarrow as pa
 
 from shelfline.plans.definitions import sql_definition, with_entities
-from shelfline.sources.bronze import TABLES
 
 
 def expected_rows(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect(config={"memory_limit": "8GB"}) as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
