@@ -15,11 +15,13 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.folders import Folder
+from shelfline.folders import Folder, escape_glob
 from shelfline.llm.documents import document_key, rows_with_keys, whole_text
 from shelfline.scratch import store
 from shelfline.session import shuffle_partitions
 
+_COLUMNS = "digest BINARY, keep_id BIGINT, batch STRING"
+
 
 def text_digest() -> Column:
     """SHA-256 of the text with A-Z in lower case."""
@@ -30,7 +32,7 @@ class DigestIndex:
     """The index in ``folder``, which is created if need be. It takes one writer at a time.
 
     ``buckets`` is fixed at creation. It defaults to the number of shuffle partitions; allow one for every
-    ten million texts that the index will ever hold.
+    ten million texts that the index will hold until it is next ``compacted``.
     """
 
     def __init__(self, folder: Folder, buckets: int | None = None):
@@ -71,6 +73,21 @@ class DigestIndex:
         """``add``, returning the kept rows with all their columns."""
         return rows_with_keys(docs, self.add(docs, batch, commits).where("kept"))
 
+    def compacted(self, folder: Folder, buckets: int | None = None) -> DigestIndex:
+        """A copy in a new ``folder`` with one sorted file per bucket, where each commit has left one here.
+
+        An index that has outgrown its ``buckets`` can be given more. This one stays as it is.
+        """
+        if folder.exists():
+            raise FileExistsError(folder.uri)
+        # Built beside its place and renamed, so that a failed run leaves no index that lacks digests.
+        draft = DigestIndex(Folder(self.spark, f"{folder}.{uuid.uuid4().hex}"), buckets or self.buckets)
+        digests = self.spark.read.schema(_COLUMNS).parquet(escape_glob(f"{self.folder}/digests"))
+        with draft.table() as table:
+            digests.repartition(draft.buckets, "digest").write.insertInto(table)
+        draft.folder.move_to(folder)
+        return DigestIndex(folder)
+
     def merge(self, texts: DataFrame, table: str, how: str) -> DataFrame:
         """Sort-merge join one row per ``digest`` with the index, bucket by bucket."""
         return texts.repartition(self.buckets, "digest").join(self.spark.table(table).hint("merge"), "digest", how)
@@ -81,7 +98,7 @@ class DigestIndex:
         name = f"digest_index_{uuid.uuid4().hex}"
         location = str(self.folder / "digests").replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"CREATE TABLE {name} (digest BINARY, keep_id BIGINT, batch STRING) USING parquet "
+            f"CREATE TABLE {name} ({_COLUMNS}) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
         try:

@@ -45,6 +45,17 @@ def test_a_later_batch_meets_the_index_and_a_replay_changes_nothing(spark, folde
     assert spark.read.parquet(f"{folder}/digests").count() == 2
 
 
+def test_a_compacted_copy_has_a_file_per_bucket_and_knows_the_same_texts(spark, folder, tmp_path):
+    index, target = DigestIndex(folder, buckets=2), Folder(spark, str(tmp_path / "compact"))
+    verdicts(index, [(n, f"text {n}") for n in range(60)], "first", commits=3)
+    copy = index.compacted(target, buckets=3)
+    assert [(place / "digests").count("*.parquet") for place in (folder, target)] == [6, 3]
+    later = verdicts(copy, [(100 + n, f"text {n}") for n in range(61)], "second")
+    assert [row.keep_id for row in later] == [*range(60), 160]
+    with pytest.raises(FileExistsError):
+        index.compacted(target)
+
+
 def test_a_run_that_failed_between_commits_is_repeated(folder):
     rows, insert = [(n, f"text {n % 3}" if n else "alone") for n in range(8)], DataFrameWriter.insertInto
 
