@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfline.folders import Folder
 from shelfline.jobs import all_jobs
+from shelfline.models.categories import classify
+from shelfline.models.recommendations import recommend
 from shelfline.operators.graphs import connected_components
 from shelfline.operators.ordered import count_before, with_running
 from shelfline.operators.point_in_time import with_value_in_force
@@ -135,13 +137,18 @@ def test_the_passes_of_a_graph_leave_only_their_result(spark):
     assert scratch.count("*") == before + 1 and components.where("component = 0").count() == 41
 
 
-@pytest.fixture(params=["NULL", "'7'"], ids=["walk-ins", "one account"])
-def skewed_lines(request, spark, setting):
-    """Sales of which a third have the same account, in a session that joins them as it would a large table."""
+@pytest.fixture
+def large_table_joins(setting) -> None:
+    """Makes the session join a few thousand rows as it would a large table."""
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+
+
+@pytest.fixture(params=["NULL", "'7'"], ids=["walk-ins", "one account"])
+def skewed_lines(request, spark, large_table_joins):
+    """Sales of which a third have the same account."""
     return spark.range(0, 30_000, 1, 8).selectExpr(
         "md5(string(id)) AS transaction_id",
         "string(id) AS product_id",
@@ -160,3 +167,24 @@ def test_a_point_in_time_lookup_splits_a_hot_account_over_tasks(spark, skewed_li
     versions = spark.range(99).selectExpr("string(id) AS account_id", "id AS tier", *span)
     found = with_value_in_force(skewed_lines, versions, "account_id", "transaction_ts", "tier", F.col("tier"))
     assert largest_task_share(found) < 0.2
+
+
+def split_join_keys(rows) -> set[str]:
+    """The first key of each join in which Spark split a partition when it computed ``rows``."""
+    rows.collect()
+    return set(re.findall(r"Join\(skew=true\) \[(\w+)", rows._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_recommending_splits_a_best_seller_and_the_first_places_over_tasks(spark, large_table_joins, setting):
+    setting("spark.sql.shuffle.partitions", 32)
+    purchases = spark.range(0, 30_000, 1, 8).selectExpr(
+        "md5(string(id)) AS account_id", "string(IF(id % 3 = 0, 0, id)) AS product_id", "id AS transaction_ts"
+    )
+    rules = spark.range(99).selectExpr("string(id) AS bought", "string(id + 1) AS product_id", "0.5 AS confidence")
+    assert split_join_keys(recommend(purchases, rules, count=2)) >= {"bought", "place"}
+
+
+def test_classifying_splits_a_frequent_word_and_a_frequent_label_over_tasks(spark, large_table_joins):
+    word = "string(IF(id % 3 = 0, 0, id))"
+    items = spark.range(0, 30_000, 1, 8).selectExpr("md5(string(id))", f"array({word})", word)
+    assert split_join_keys(classify(items.toDF("id", "tokens", "label"))) >= {"token", "label"}
