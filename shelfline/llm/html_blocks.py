@@ -15,8 +15,8 @@ UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
-    "script small span strike strong style sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s "
+    "samp script small span strike strong style sub sup time tt u var wbr".split()
 )
 # Start tags that end an open element whose end tag may be left out. Any block ends a paragraph.
 ENDS = {
@@ -29,13 +29,21 @@ ENDS = {
 LISTS = frozenset("dl ol ul".split())
 
 # Elements, and words in a class, id or role, that commonly mark the article or what surrounds it.
-CONTENT_WORDS = frozenset("article content entry main post story".split())
+ARTICLE_NAMES = frozenset("article entry hentry post story".split())
+CONTENT_WORDS = ARTICLE_NAMES | {"content", "main"}
 BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-BOILERPLATE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog foot footer header login masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share side sidebar signup social sponsor "
-    "sponsored subscribe widget".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement promo sponsor sponsored".split())
+BOILERPLATE_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disclaimer disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup rail recommended related replies reply respond responses search share sharing side "
+    "sidebar signup social subscribe toolbar topbar trending widget".split()
+)
+# Headings and labels of the sections that follow an article.
+APPENDIX_TITLE = re.compile(
+    r"(?:(?:\d+|readers?'?|user) )?(?:comments?|replies)(?: \(\d+\))?|\d+ responses?|(?:add|leave) a (?:comment|reply)"
+    r"|(?:more|popular|recent|related) (?:articles|posts|stories)|share this|you (?:may|might) also like",
+    re.IGNORECASE,
 )
 # A class such as "has-sidebar" describes the layout around an element, not the element.
 _LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S*")
@@ -57,6 +65,7 @@ class Element(NamedTuple):
     tag: str
     number: int
     content: Markup  # the strongest mark of content on it or an ancestor
+    article: int  # the number of the article that it is part of, or 0
     marks: tuple[int, ...]  # the nearest elements, up from itself, that are marked as boilerplate
     in_link: bool
     unseen: bool
@@ -69,6 +78,7 @@ class Block(NamedTuple):
     lineage: tuple[int, ...]  # the numbers of its element, and of that one's parent and grandparent
     shared_ancestors: int  # how many elements hold both it and the block before it
     markup: Markup
+    article: int
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -79,29 +89,53 @@ def page_blocks(html: str) -> list[Block]:
     if not reader.rawdata[:-1].startswith("<"):
         reader.close()
     reader.end_block()
-    # A mark on the whole page, such as a form around it, tells no block from another.
-    wrappers = reader.around_articles.intersection(*(marks for _, marks in reader.found))
+    wrappers = reader.around_main | _wrappers(reader)
     return [
         block if wrappers.issuperset(marks) else block._replace(markup=Markup.BOILERPLATE)
         for block, marks in reader.found
     ]
 
 
+def _wrappers(reader: _BlockReader) -> set[int]:
+    """The marks of boilerplate that describe the layout around the article, such as a form or ``sidebar-wrap``.
+
+    One lies on the whole page. Or it holds a title and more text than all that is unmarked, on a page where no
+    article has a title otherwise.
+    """
+    prose = Counter()
+    for block, marks in reader.found:
+        prose[marks] += len(block.text) - block.link_chars
+    titled = [
+        marks
+        for block, marks in reader.found
+        if block.tag == "h1"
+        and (block.markup > 0 or any(reader.marked_tags[mark] == "form" for mark in marks[-1:]))
+        and not any(reader.marked_tags[mark] in BOILERPLATE_TAGS - {"form"} for mark in marks)
+    ]
+    around_title = () if () in titled else max([(), *titled], key=prose.__getitem__)
+    return reader.around_articles.intersection(*prose).union(around_title)
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.found: list[tuple[Block, tuple[int, ...]]] = []
         self.around_articles: set[int] = set()
-        self._open = [Element("", 0, Markup.NOTHING, (), False, False)]
+        self.around_main: set[int] = set()
+        self.marked_tags: dict[int, str] = {}
+        self._open = [Element("", 0, Markup.NOTHING, 0, (), False, False)]
         self._open_blocks = self._open.copy()
         self._open_tags: Counter[str] = Counter()
         self._elements = self._shared_ancestors = 0
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._appendix: tuple[str, int] | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+        if tag == "br":
+            self.handle_data(" ")
         if tag in VOID:
             return
         if tag not in INLINE and tag not in UNSEEN:
@@ -138,28 +172,50 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             lineage = tuple(element.number for element in self._open_blocks[:-7:-1] if element.tag not in LISTS)[:3]
-            own = self._open_blocks[-1]
-            block = Block(text, min(self._link_chars, len(text)), own.tag, lineage, self._shared_ancestors, own.content)
+            own, link_chars = self._open_blocks[-1], min(self._link_chars, len(text))
+            markup = Markup.BOILERPLATE if self._is_in_appendix(own.tag, text) else own.content
+            block = Block(text, link_chars, own.tag, lineage, self._shared_ancestors, markup, own.article)
             self.found.append((block, own.marks))
             self._shared_ancestors = len(self._open_blocks)
         self._pieces, self._link_chars = [], 0
 
+    def _is_in_appendix(self, tag: str, text: str) -> bool:
+        """An appendix runs from its heading to the end of that one's parent, or to the next heading of its rank."""
+        if self._appendix:
+            heading, depth = self._appendix
+            if self._shared_ancestors < depth or (tag in HEADINGS and tag <= heading):
+                self._appendix = None
+        if not self._appendix and tag in HEADINGS and tag != "h1" and APPENDIX_TITLE.fullmatch(text.rstrip(":")):
+            self._appendix = tag, len(self._open_blocks) - 1
+        return self._appendix is not None
+
     def _new_element(self, tag: str, attrs: dict[str, str | None]) -> Element:
         self._elements += 1
-        parent, words, unseen = self._open[-1], set(), tag in UNSEEN
+        parent, names, words, unseen = self._open[-1], {tag}, set(), tag in UNSEEN
+        # An article within an article is a comment on it, or a teaser for another.
+        is_aside = tag == "article" and self._open_tags[tag] > 0
         if attrs and tag not in ("html", "body"):
-            names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-            words = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_CLASS.sub("", names))}
+            # The id of a heading is an anchor that repeats its words.
+            naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+            given = _LAYOUT_CLASS.sub("", " ".join(attrs.get(name) or "" for name in naming))
+            names, words = {tag, *given.lower().split()}, {word.lower() for word in _NAME_WORD.findall(given)}
             unseen |= "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
+            unseen |= tag in INLINE and not words.isdisjoint(ADVERT_WORDS)
+            is_aside |= attrs.get("aria-hidden") == "true"
+            is_aside |= APPENDIX_TITLE.fullmatch(attrs.get("aria-label") or "") is not None
+        marks, content, article = parent.marks, parent.content, parent.article
+        if names & ARTICLE_NAMES:
+            is_part = article and (tag != "article" or self._open_tags[tag])
+            content, article = Markup.ARTICLE, article if is_part else self._elements
+        elif tag == "main" or words & CONTENT_WORDS:
+            content = max(content, Markup.CONTENT)
         signs = words & BOILERPLATE_WORDS | {tag} & BOILERPLATE_TAGS
         # The header of an article holds its title.
-        is_boilerplate = signs - {"header"} if parent.content else signs
-        marks, content = parent.marks, parent.content
-        if is_boilerplate:
-            marks = (*marks[-3:], self._elements)
-        elif tag in ("article", "main") or words & CONTENT_WORDS:
-            content = max(content, Markup.ARTICLE if tag == "article" else Markup.CONTENT)
-        if content > parent.content or tag == "h1":
+        if is_aside or (signs - {"header"} if parent.content or words & ARTICLE_NAMES else signs):
+            marks, self.marked_tags[self._elements] = (*marks[-3:], self._elements), tag
+        elif content > parent.content or tag == "h1":
             self.around_articles.update(marks)
+        if tag == "main" or attrs.get("role") == "main":
+            self.around_main.update(marks)
         in_link = parent.in_link or (tag == "a" and "href" in attrs)
-        return Element(tag, self._elements, content, marks, in_link, parent.unseen or unseen)
+        return Element(tag, self._elements, content, article, marks, in_link, parent.unseen or unseen)

@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Sequence
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -121,11 +122,13 @@ def _odds_from_place(blocks: Sequence[Block]) -> list[float]:
     """The article is where the markup says, or else around the title, or else where most of the text stands."""
     prose = [0 if block.markup == Markup.BOILERPLATE else len(block.text) - block.link_chars for block in blocks]
     titles = [i for i, block in enumerate(blocks) if block.tag == "h1" and block.markup != Markup.BOILERPLATE]
-    title, total = max(titles, key=lambda i: (blocks[i].markup, i), default=None), sum(prose)
-    for mark in (Markup.ARTICLE, Markup.CONTENT):
-        marked = {i for i, block in enumerate(blocks) if block.markup >= mark}
-        if title in marked or 5 * sum(prose[i] for i in marked) > total:
-            return [BY_MARKUP[i in marked or (i == title and blocks[i].markup > 0)] for i in range(len(blocks))]
+    by_article = Counter()
+    for block, amount in zip(blocks, prose):
+        by_article[block.article] += amount if block.article else 0
+    title = max(titles, key=lambda i: (blocks[i].markup, by_article[blocks[i].article], i), default=None)
+    if marked := _marked_article(blocks, prose, by_article, title):
+        return [BY_MARKUP[i in marked] for i in range(len(blocks))]
+    total = sum(prose)
     if title is not None and len(around := _enclosing(blocks, prose, title, total / 5)) < len(blocks):
         return [BY_TITLE[i in around] for i in range(len(blocks))]
     by_parent = Counter()
@@ -137,6 +140,27 @@ def _odds_from_place(blocks: Sequence[Block]) -> list[float]:
     return [BY_TITLE[True] * (i == title) for i in range(len(blocks))]
 
 
+def _marked_article(blocks: Sequence[Block], prose: Sequence[int], by_article: Counter, title: int | None) -> set[int]:
+    """The blocks of the page's own article if the markup shows it, or else of what is marked as content.
+
+    Of several articles that is the one with the title, or else the longest. The others are teasers or comments,
+    and so are all of them if more text stands between the title and the first.
+    """
+    own = max(by_article, key=by_article.__getitem__, default=0)
+    if title is not None and by_article[blocks[title].article] > prose[title]:
+        own = blocks[title].article
+    elif title is not None:
+        before_articles = takewhile(lambda i: blocks[i].markup != Markup.ARTICLE, range(title + 1, len(blocks)))
+        own = own if sum(prose[i] for i in before_articles) < by_article[own] else 0
+    eligible = [i for i, block in enumerate(blocks) if block.markup != Markup.BOILERPLATE and block.article in (0, own)]
+    for mark in (Markup.ARTICLE, Markup.CONTENT):
+        marked = [i for i in eligible if blocks[i].markup >= mark]
+        if (title in marked and len(marked) > 1) or 5 * sum(prose[i] for i in marked if i != title) > sum(prose):
+            heads_it = title == marked[0] - 1 and blocks[marked[0]].tag not in HEADINGS
+            return {*marked, title} if title is not None and (blocks[title].markup or heads_it) else {*marked}
+    return {title} if title is not None and blocks[title].article else set()
+
+
 def _enclosing(blocks: Sequence[Block], prose: Sequence[int], anchor: int, wanted: float) -> range:
     """The blocks of the smallest element that holds the ``anchor``, another block, and the ``wanted`` prose."""
     ties = [*(block.shared_ancestors for block in blocks), 0]

@@ -48,6 +48,33 @@ LAYOUTS = {
     "unseen": f"<title>{NOISE}</title><script>x='</p>{NOISE}'</script><style>p{{}}</style><!-- <p>{NOISE} -->"
     f'<main>{ARTICLE}<p hidden>{NOISE}<p style="display: none">{NOISE}</p><noscript><p>{NOISE}</p></noscript></main>',
 }
+TITLE, BODY = "<h1>High water</h1>", ARTICLE.partition("</h1>")[2]
+REMARKS = f"<div><b>A reader</b><p>{NOISE}</div>" * 3
+TEASERS = f"<article><h3><a href=/>Other news</a></h3><p>{NOISE}</article>" * 3
+# What stands between the menu and the footer of a page.
+MIDDLES = {
+    "layout wrapper": f'<div class="content-sidebar-wrap"><main>{ARTICLE}</main><aside><p>{NOISE}</aside></div>',
+    "form around the article": f"<form><div>{ARTICLE}</div><div class=sidebar><p>{NOISE}</div></form>",
+    "state in a class": f'<article class="post comments-open">{ARTICLE}<div class=comments>{REMARKS}</div></article>',
+    "title in a long sidebar": f"<main>{ARTICLE}</main><div class=sidebar-content><h1>About</h1>{REMARKS}</div>",
+    "teasers around": f"<main>{TEASERS}<article>{ARTICLE}</article>{TEASERS}</main>",
+    "only teasers are articles": f"<main>{ARTICLE}<section>{TEASERS}</section></main>",
+    "articles within": f"<article>{ARTICLE}<section>{TEASERS}</section></article>",
+    "comments under a heading": f"<main>{ARTICLE}<section><h3>3 Comments</h3>{REMARKS}</section></main>",
+    "comments under a label": f'<main>{ARTICLE}<section aria-label="Comments">{REMARKS}</section></main>',
+    "comments beside a post": f"<div id=main><div class=post>{ARTICLE}</div><div>{REMARKS}</div></div>",
+    "inline advert": "<main>" + ARTICLE.replace("Yes.</p>", f"Yes.</p><span class=ad>{NOISE}</span>") + "</main>",
+    "header beside the body": f"<div><div class=entry-header>{TITLE}</div><div class=entry-content>{BODY}</div></div>",
+    "title in a post of its own": f"<div class=post>{TITLE}</div><div class=entry>{BODY}</div>",
+    "article in a post": f"<div class=post><article>{ARTICLE}</article><div>{REMARKS}</div></div>",
+    "unmarked title": f"<div>{TITLE}<div class=article-body>{BODY}</div></div>",
+    "lines in a cell": f"<table><td>{LINKS}<td>High water<br>{FIRST}<br/>Yes.<br>Sand<br>Bags<br>{SECOND}</table>",
+    "anchor of a heading": "<main>" + ARTICLE.replace(TITLE, "<h2 id=side-effects>High water</h2>") + "</main>",
+}
+LAYOUTS |= {
+    name: f"<header><h1>Site</h1></header><nav>{LINKS}</nav>{middle}<footer><p>{NOISE}</footer>"
+    for name, middle in MIDDLES.items()
+}
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +100,16 @@ def test_the_article_alone_is_extracted(layout, fitted):
     assert main_text(LAYOUTS[layout]) == main_text(LAYOUTS[layout], fitted) == EXPECTED
 
 
+def test_the_article_goes_on_after_a_section_of_teasers():
+    page = f"<main>{TITLE}<p>{FIRST}<h2>Related stories</h2><p>{NOISE}<h2>Later</h2><p>{SECOND}</main>"
+    assert main_text(page) == f"High water {FIRST} Later {SECOND}"
+
+
+def test_an_article_may_be_a_title_alone_or_missing():
+    assert main_text(f"<div><p>{NOISE}</div><article>{TITLE}</article>") == "High water"
+    assert main_text(f"<div class=header><h1>Site</h1><p>{NOISE}</div><div id=comments>{TEASERS}</div>") == ""
+
+
 def test_neighbours_decide_on_a_doubtful_block():
     assert main_text(f"<div><p>{FIRST}<p>Yes.<p>{SECOND}</div>") == f"{FIRST} Yes. {SECOND}"
     assert main_text('<div><p><a href="/">Home</a><p>Yes.<p><a href="/">Back</a></div>') == ""
