@@ -76,6 +76,7 @@ class Block(NamedTuple):
     link_chars: int
     tag: str
     lineage: tuple[int, ...]  # the numbers of its element, and of that one's parent and grandparent
+    depth: int  # how many elements hold it
     shared_ancestors: int  # how many elements hold both it and the block before it
     markup: Markup
     article: int
@@ -110,7 +111,7 @@ def _wrappers(reader: _BlockReader) -> set[int]:
         for block, marks in reader.found
         if block.tag == "h1"
         and (block.markup > 0 or any(reader.marked_tags[mark] == "form" for mark in marks[-1:]))
-        and not any(reader.marked_tags[mark] in BOILERPLATE_TAGS - {"form"} for mark in marks)
+        and (block.article or not any(reader.marked_tags[mark] in BOILERPLATE_TAGS - {"form"} for mark in marks))
     ]
     around_title = () if () in titled else max([(), *titled], key=prose.__getitem__)
     return reader.around_articles.intersection(*prose).union(around_title)
@@ -172,11 +173,11 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             lineage = tuple(element.number for element in self._open_blocks[:-7:-1] if element.tag not in LISTS)[:3]
-            own, link_chars = self._open_blocks[-1], min(self._link_chars, len(text))
+            own, depth, link_chars = self._open_blocks[-1], len(self._open_blocks), min(self._link_chars, len(text))
             markup = Markup.BOILERPLATE if self._is_in_appendix(own.tag, text) else own.content
-            block = Block(text, link_chars, own.tag, lineage, self._shared_ancestors, markup, own.article)
+            block = Block(text, link_chars, own.tag, lineage, depth, self._shared_ancestors, markup, own.article)
             self.found.append((block, own.marks))
-            self._shared_ancestors = len(self._open_blocks)
+            self._shared_ancestors = depth
         self._pieces, self._link_chars = [], 0
 
     def _is_in_appendix(self, tag: str, text: str) -> bool:

@@ -12,7 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Sequence
-from itertools import takewhile
+from itertools import compress, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.flow import FlowNetwork
 from shelfline.llm.html_blocks import HEADINGS, Block, Markup, page_blocks
+from shelfline.llm.html_threads import with_threads_marked
 
 # Weights of ``features`` before any fitting: constant, length, links, sentence end, paragraph, heading, notice.
 PRIOR_WEIGHTS = (-4.5, 0.7, -5.0, 0.5, 1.5, 1.5, -4.0)
@@ -92,8 +93,11 @@ def features(block: Block) -> list[float]:
 
 def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
     blocks = page_blocks(html)
-    content = cheapest_labelling(_log_odds(blocks, weights), _smoothness(blocks))
-    return " ".join(block.text for block, is_content in zip(blocks, content) if is_content)
+    found = _content_blocks(marked := with_threads_marked(blocks), weights)
+    # Entries that follow no text are not comments on it, but the text itself.
+    if all(block.tag in HEADINGS for block in found) and marked != blocks:
+        found = _content_blocks(blocks, weights)
+    return " ".join(block.text for block in found)
 
 
 def cheapest_labelling(log_odds: Sequence[float], edges: Sequence[tuple[int, int, float]]) -> list[bool]:
@@ -109,6 +113,10 @@ def cheapest_labelling(log_odds: Sequence[float], edges: Sequence[tuple[int, int
     return [block in content for block in range(len(log_odds))]
 
 
+def _content_blocks(blocks: Sequence[Block], weights: Sequence[float]) -> list[Block]:
+    return list(compress(blocks, cheapest_labelling(_log_odds(blocks, weights), _smoothness(blocks))))
+
+
 def _log_odds(blocks: Sequence[Block], weights: Sequence[float]) -> list[float]:
     return [
         max(-MOST_FROM_TEXT, min(math.fsum(map(float.__mul__, features(block), weights)), MOST_FROM_TEXT))
@@ -125,7 +133,8 @@ def _odds_from_place(blocks: Sequence[Block]) -> list[float]:
     by_article = Counter()
     for block, amount in zip(blocks, prose):
         by_article[block.article] += amount if block.article else 0
-    title = max(titles, key=lambda i: (blocks[i].markup, by_article[blocks[i].article], i), default=None)
+    headed = {start: sum(prose[start:end]) for start, end in pairwise([*titles, len(blocks)])}
+    title = max(titles, key=lambda i: (blocks[i].markup, by_article[blocks[i].article], headed[i]), default=None)
     if marked := _marked_article(blocks, prose, by_article, title):
         return [BY_MARKUP[i in marked] for i in range(len(blocks))]
     total = sum(prose)

@@ -67,6 +67,11 @@ MIDDLES = {
     "header beside the body": f"<div><div class=entry-header>{TITLE}</div><div class=entry-content>{BODY}</div></div>",
     "title in a post of its own": f"<div class=post>{TITLE}</div><div class=entry>{BODY}</div>",
     "article in a post": f"<div class=post><article>{ARTICLE}</article><div>{REMARKS}</div></div>",
+    "long unmarked thread": f"<div><div>{ARTICLE}</div><div><p>{NOISE}{LINKS}</div><div>{REMARKS * 12}</div></div>",
+    "thread in the content": f"<div id=content><div>{ARTICLE}</div><div>{REMARKS}</div></div>",
+    "content in the thread": f"<div>{ARTICLE}</div><div>{REMARKS.replace('<p>', '<p class=content>')}</div>",
+    "second title": f"<div>{ARTICLE}</div><div><h1>About</h1><p>{NOISE}</div>",
+    "unclosed header": f"<div>{NOISE}</div><header>{LINKS}<article>{ARTICLE}</article>",
     "unmarked title": f"<div>{TITLE}<div class=article-body>{BODY}</div></div>",
     "lines in a cell": f"<table><td>{LINKS}<td>High water<br>{FIRST}<br/>Yes.<br>Sand<br>Bags<br>{SECOND}</table>",
     "anchor of a heading": "<main>" + ARTICLE.replace(TITLE, "<h2 id=side-effects>High water</h2>") + "</main>",
@@ -110,6 +115,20 @@ def test_an_article_may_be_a_title_alone_or_missing():
     assert main_text(f"<div class=header><h1>Site</h1><p>{NOISE}</div><div id=comments>{TEASERS}</div>") == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<main>{title}<p>{first}</p><h2>Steps</h2><ol>{steps}</ol></main>",
+        "<article><div>{title}<p>{first}</div><div><h2>Steps</h2><ol>{steps}</ol></div></article>",
+        "<main><div>{title}<h2>{first}</h2></div><div><h2>Steps</h2><ol>{steps}</ol></div></main>",
+    ],
+    ids=["after a paragraph", "in an article", "the only text"],
+)
+def test_the_steps_of_a_guide_are_no_thread(page):
+    page = page.format(title=TITLE, first=FIRST, steps=f"<li><b>Next</b><p>{SECOND}" * 3)
+    assert main_text(page) == f"High water {FIRST} Steps" + f" Next {SECOND}" * 3
+
+
 def test_neighbours_decide_on_a_doubtful_block():
     assert main_text(f"<div><p>{FIRST}<p>Yes.<p>{SECOND}</div>") == f"{FIRST} Yes. {SECOND}"
     assert main_text('<div><p><a href="/">Home</a><p>Yes.<p><a href="/">Back</a></div>') == ""
