@@ -103,19 +103,24 @@ def shared_blocks(
     """
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in block_masks(max_distance)]
     holders = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("block"))
-    tiles = F.ceil(F.count("*") / tile_size).alias("tiles")
+    tiles = F.ceil(F.col("count") / tile_size).alias("tiles")
+    # Beyond the second bound more than ``max_distance`` bits vary, so each finer key fixes one at least.
+    is_crowded = F.col("count") > max(tiles_per_key * tile_size, 1 << max_distance)
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
-    is_crowded = (F.col("tiles") > tiles_per_key) & (F.bit_count("varying") > max_distance)
+    masks = _dealt_bits(F.col("varying"), max_distance + 1).alias("masks")
     finer_keys = F.transform("masks", lambda mask: F.xxhash64("block", mask, mask.bitwiseAND(F.col("fingerprint"))))
     settled = []
     while True:
-        shared = holders.groupBy("block").agg(tiles, varying).where("varying != 0")
+        shared = holders.groupBy("block").count().where("count > 1")
         shared, measured = store_measured(shared, crowded=F.count_if(is_crowded))
-        settled.append(holders.join(shared.where(~is_crowded), "block").select("block", "tiles", "fingerprint"))
+        # Stored, or Spark would take the keys to be as few as the fingerprints, and broadcast them.
+        holders = store(holders.join(shared, "block", "left_semi"))
+        settled.append(holders.join(shared.where(~is_crowded), "block").select("block", tiles, "fingerprint"))
         if not measured["crowded"]:
             return reduce(DataFrame.union, settled)
-        crowded = shared.where(is_crowded).withColumn("masks", _dealt_bits(F.col("varying"), max_distance + 1))
-        holders = store(holders.join(crowded, "block").select("fingerprint", F.explode(finer_keys).alias("block")))
+        crowds = holders.join(shared.where(is_crowded), "block", "left_semi")
+        splits = store(crowds.groupBy("block").agg(varying).select("block", masks))
+        holders = holders.join(splits, "block").select("fingerprint", F.explode(finer_keys).alias("block"))
 
 
 def close_links(

@@ -9,7 +9,7 @@ import xxhash
 
 from shelfline.llm.jobs import simhash_components
 from shelfline.llm.simhash import block_masks, close_links, drop_near_duplicates, near_duplicate_groups, shared_blocks
-from tests.llm.corpus import ODD_ROWS, documents, fold_case, prose, table_rows, words
+from tests.llm.corpus import ODD_ROWS, documents, final_plan, fold_case, prose, table_rows, words
 
 ALL_BITS = (1 << 64) - 1
 
@@ -107,3 +107,8 @@ def test_crowded_keys_are_split_without_parting_any_close_pair(spark):
 def test_splitting_ends_where_all_holders_are_close(spark):
     links = close_links(spark.range(8).toDF("fingerprint"), 3, tile_size=2, tiles_per_key=1).collect()
     assert components(range(8), links) == {frozenset(range(8))}
+
+
+def test_tiles_are_joined_from_tables_of_measured_size(spark):
+    fingerprints = spark.range(2_000).selectExpr("xxhash64(id div 2) ^ (id % 2) AS fingerprint")
+    assert "Generate" not in final_plan(shared_blocks(fingerprints, 3))
