@@ -72,6 +72,11 @@ MIDDLES = {
     "content in the thread": f"<div>{ARTICLE}</div><div>{REMARKS.replace('<p>', '<p class=content>')}</div>",
     "second title": f"<div>{ARTICLE}</div><div><h1>About</h1><p>{NOISE}</div>",
     "unclosed header": f"<div>{NOISE}</div><header>{LINKS}<article>{ARTICLE}</article>",
+    "hosted comments": f"<main>{ARTICLE}<div id=disqus_thread><p>{NOISE}</div><p class=responses>{NOISE}</main>",
+    "roles and states": f"<main>{ARTICLE}<div aria-hidden=true><p>{NOISE}</div><p role=search>{NOISE}</main>",
+    "site name as title": f"<div><h1>Site</h1>{LINKS}</div><div><div>{ARTICLE.replace('h1', 'h2')}</div>"
+    f"<div>{LINKS}<p>{NOISE}</div></div>",
+    "only divisions": f"<div>{re.sub('(p|li)>', 'div>', ARTICLE)}</div><div>{REMARKS}</div>",
     "unmarked title": f"<div>{TITLE}<div class=article-body>{BODY}</div></div>",
     "lines in a cell": f"<table><td>{LINKS}<td>High water<br>{FIRST}<br/>Yes.<br>Sand<br>Bags<br>{SECOND}</table>",
     "anchor of a heading": "<main>" + ARTICLE.replace(TITLE, "<h2 id=side-effects>High water</h2>") + "</main>",
