@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -18,6 +19,8 @@ class Shingles:
         self.hashes, self.whole = hashes, (0, len(hashes))
         self._order = np.argsort(hashes)
         self._sorted = hashes[self._order]
+        self._recurs, same = np.zeros(len(hashes), bool), np.flatnonzero(self._sorted[1:] == self._sorted[:-1])
+        self._recurs[self._order[same]] = self._recurs[self._order[same + 1]] = True
 
     def distinct(self, span: Span) -> np.ndarray:
         values = np.sort(self.hashes[slice(*span)])
@@ -26,63 +29,168 @@ class Shingles:
     def lacks(self, values: np.ndarray) -> np.ndarray:
         return self._sorted.take(np.searchsorted(self._sorted, values), mode="clip") != values
 
-    def spans_rich_in(self, values: np.ndarray, within: Span, length: int, share: float) -> list[Span]:
-        """Few long spans that cover all those of ``length`` or more in which ``values`` make up ``share``.
+    def in_step_with(self, source: Shingles, within: Span) -> tuple[np.ndarray, np.ndarray] | None:
+        """The places of the shared shingles on both sides, if they keep their order and no shingle there recurs."""
+        values = self.hashes[slice(*within)]
+        ranks = np.searchsorted(source._sorted, values)
+        here = np.flatnonzero(source._sorted.take(ranks, mode="clip") == values)
+        there = source._order[ranks[here]]
+        recurs = self._recurs[slice(*within)].any() or source._recurs[there[0] : there[-1] + 1].any()
+        return None if recurs or (there[1:] < there[:-1]).any() else (within[0] + here, there)
+
+    def places_of(self, values: np.ndarray) -> np.ndarray:
+        first, last = (np.searchsorted(self._sorted, values, side) for side in ("left", "right"))
+        return np.sort(self._order[ranges(first, last - first)])
 
-        A span begins and ends with one of the values, and bridges no gap of ``length``.
-        """
+    def nearest(self, values: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Where each of ``values``, which must all occur, stands closest to its one of ``places``."""
         first, last = (np.searchsorted(self._sorted, values, side) for side in ("left", "right"))
-        hits = np.sort(self._order[ranges(first, last - first)])
-        hits = hits[slice(*np.searchsorted(hits, within))]
-        if len(hits) < share * length:
-            return []
-        # From hit i to hit j the share is reached if the surplus has not fallen by more than one hit's worth.
-        steps = np.diff(hits)
-        surplus = np.arange(len(hits)) - share * offsets_of(steps) - len(hits) * offsets_of(steps > length)
-        best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
-        ends = hits[np.searchsorted(-best_ahead, 1 - share - surplus + 1e-6, side="right") - 1] + 1
-        starts, ends = hits[ends - hits >= length], ends[ends - hits >= length]
-        reach, spans, covered = np.maximum.accumulate(ends), [], -1
-        while (uncovered := np.searchsorted(reach, covered, side="right")) < len(reach):
-            last_touching = max(np.searchsorted(starts, covered, side="right") - 1, uncovered)
-            covered = int(reach[last_touching])
-            spans.append((int(starts[np.searchsorted(reach, covered)]), covered))
-        return spans
+        found, size = self._order[ranges(first, last - first)], len(self.hashes)
+        distances = np.abs(found - np.repeat(places, last - first))
+        return np.minimum.reduceat(distances * size + found, offsets_of(last - first)[:-1]) % size
+
+    def spans_rich_in(self, values: np.ndarray, within: Span, length: int, share: float) -> list[Span]:
+        hits = self.places_of(values)
+        return rich_spans(hits[slice(*np.searchsorted(hits, within))], length, share)
+
+
+def runs_of(marks: np.ndarray) -> np.ndarray:
+    """(start, end) of each run of true ``marks``."""
+    return np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2)
+
+
+def rich_spans(hits: np.ndarray, length: int, share: float) -> list[Span]:
+    """Few long spans that cover all those of ``length`` or more in which the sorted ``hits`` make up ``share``.
+
+    A span begins and ends with a hit, and bridges no gap of ``length``.
+    """
+    return [(int(hits[first]), int(hits[last]) + 1) for first, last in _rich_runs(hits, hits, length, share)]
+
+
+def longest_rich(here: np.ndarray, there: np.ndarray, length: int, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The hits that begin a rich span, and for each the last hit of its longest one.
+
+    A hit has a place on both sides, and ``share`` is of the mean of the two lengths.
+    """
+    # From hit i to hit j the share is reached if the surplus has not fallen by more than one hit's worth.
+    gaps = np.maximum(here[1:] - here[:-1], there[1:] - there[:-1]) > length
+    surplus = np.arange(len(here)) - share / 2 * (here + there) - len(here) * offsets_of(gaps)
+    best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
+    lasts = np.searchsorted(-best_ahead, 1 - share - surplus + 1e-6, side="right") - 1
+    firsts = np.flatnonzero(np.minimum(here[lasts] - here, there[lasts] - there) >= length - 1)
+    return firsts, lasts[firsts]
+
+
+def _rich_runs(here: np.ndarray, there: np.ndarray, length: int, share: float) -> Iterator[tuple[int, int]]:
+    """The first and last hit of few of the ``longest_rich`` spans, which cover them all."""
+    if len(here) < share * length:
+        return
+    firsts, lasts = longest_rich(here, there, length, share)
+    starts, reach, covered = here[firsts], np.maximum.accumulate(here[lasts] + 1), -1
+    while (uncovered := reach.searchsorted(covered, side="right")) < len(reach):
+        last_touching = max(starts.searchsorted(covered, side="right") - 1, uncovered)
+        covered = reach[last_touching]
+        chosen = reach.searchsorted(covered)
+        yield int(firsts[chosen]), int(lasts[chosen])
+
+
+def marked(spans: Iterable[Span], size: int) -> np.ndarray:
+    """Which of ``size`` places lie in one of ``spans``."""
+    marks = np.zeros(size, bool)
+    for start, end in spans:
+        marks[start:end] = True
+    return marks
 
 
 def similar_spans(
-    text: Shingles, source: Shingles, length: int, threshold: float
+    text: Shingles, source: Shingles, length: int, threshold: float, wanted: np.ndarray | bool = True
 ) -> Iterator[tuple[Span, Span, float]]:
     """Spans of ``length`` or more in both texts whose sets of shingles have a Jaccard similarity of ``threshold``.
 
-    Every stretch of that length which ``text`` repeats exactly from ``source`` is covered by them.
+    Every stretch of that length which ``text`` repeats exactly from ``source`` is covered by them. The search ends
+    once they cover the shingles of ``text`` that are marked as ``wanted``.
     """
-    # Two sets of one size are that similar if they have this share in common.
-    share, any_failed = 2 * threshold / (1 + threshold), False
-    for here in text.spans_rich_in(source.distinct(source.whole), text.whole, length, share):
-        wanted = text.distinct(here)
-        candidates = source.spans_rich_in(wanted, source.whole, length, share)
-        scored = ((there, _jaccard(wanted, source.distinct(there))) for there in candidates)
-        if match := next((match for match in scored if match[1] >= threshold), None):
-            yield here, *match
-        else:
-            any_failed = True
-    if any_failed:
-        yield from _equal_spans(text, source, length)
-
-
-def _equal_spans(text: Shingles, source: Shingles, length: int) -> Iterator[tuple[Span, Span, float]]:
-    """Narrow both sides in turn to the shingles that the other has, until their sets are equal."""
-    pending = [(text.whole, source.whole)]
+    possible = rich_spans(np.flatnonzero(~source.lacks(text.hashes)), length, threshold)
+    if not possible:
+        return
+    is_possible = marked(possible, len(text.hashes))
+    if not (is_open := is_possible & wanted).any():
+        return
+    # Two sets are that similar if they have this share of their mean size in common.
+    share = 2 * threshold / (1 + threshold)
+    for start, end in runs_of(is_possible).tolist():
+        if is_open[start:end].any() and (places := text.in_step_with(source, (start, end))):
+            for first, last in _rich_runs(*places, length, share):
+                (a, b), (c, d) = ((int(side[first]), int(side[last]) + 1) for side in places)
+                common = last - first + 1
+                yield (a, b), (c, d), common / (b - a + d - c - common)
+            is_open[start:end] = False
+    if not is_open.any():
+        return
+    matches = chain(
+        _narrowed_spans(text, source, is_open, length, threshold, share),
+        _narrowed_spans(text, source, is_open, length, threshold, threshold),
+        _spans_between_edits(text, source, is_open, length, threshold),
+        _narrowed_spans(text, source, is_open, length, threshold, 1),
+    )
+    for here, there, similarity in matches:
+        yield here, there, similarity
+        is_open[slice(*here)] = False
+        if not is_open.any():
+            return
+
+
+def _narrowed_spans(
+    text: Shingles, source: Shingles, is_open: np.ndarray, length: int, threshold: float, share: float
+) -> Iterator[tuple[Span, Span, float]]:
+    """Narrow both sides in turn to the spans of which the other has ``share``, until they are similar."""
+    pending, seen = [(text.whole, source.whole)], set()
     while pending:
         within, source_within = pending.pop()
-        for here in text.spans_rich_in(source.distinct(source_within), within, length, 1):
+        for here in text.spans_rich_in(source.distinct(source_within), within, length, share):
+            if not is_open[slice(*here)].any():
+                continue
             wanted = text.distinct(here)
-            candidates = source.spans_rich_in(wanted, source_within, length, 1)
-            if equal := next((there for there in candidates if len(source.distinct(there)) == len(wanted)), None):
-                yield here, equal, 1.0
+            candidates = source.spans_rich_in(wanted, source_within, length, share)
+            scored = ((there, _jaccard(wanted, source.distinct(there))) for there in candidates)
+            if match := next((match for match in scored if match[1] >= threshold), None):
+                yield here, *match
             else:
-                pending += [(here, there) for there in candidates]
+                pending += [(here, there) for there in candidates if (here, there) not in seen]
+                seen.update((here, there) for there in candidates)
+
+
+def _spans_between_edits(
+    text: Shingles, source: Shingles, is_open: np.ndarray, length: int, threshold: float
+) -> Iterator[tuple[Span, Span, float]]:
+    """From the start of each run of shared shingles, the longest similar span that ends with such a run.
+
+    These are the lightly edited parts of a copy that is edited too much as a whole.
+    """
+    shared, source_shared = ~source.lacks(text.hashes), ~text.lacks(source.hashes)
+    before, source_before = offsets_of(shared), offsets_of(source_shared)
+    starts, all_ends = runs_of(shared).T
+    for start in starts.tolist():
+        if not is_open[start:].any():
+            return
+        ends = all_ends[all_ends >= start + max(length, is_open[start:].argmax() + 1)]
+        ends = ends[before[ends] - before[start] >= threshold * (ends - start) - 1e-6]
+        if not len(ends):
+            continue
+        places = source.places_of(text.hashes[start : start + 1])
+        # A run of the source is entered where it first has the shingle.
+        places = places[np.diff(places - source_before[places], prepend=-1) > 0]
+        for place in places.tolist():
+            source_ends = source.nearest(text.hashes[ends - 1], ends - 1 - start + place) + 1
+            common = np.minimum(before[ends] - before[start], source_before[source_ends] - source_before[place])
+            in_either = ends - start + source_ends - place - common
+            promising = (source_ends - place >= length) & (common >= threshold * in_either - 1e-6)
+            for end, source_end in zip(ends[promising][::-1].tolist(), source_ends[promising][::-1].tolist()):
+                if not is_open[start:end].any():
+                    break
+                here, there = (start, end), (place, source_end)
+                if (similarity := _jaccard(text.distinct(here), source.distinct(there))) >= threshold:
+                    yield here, there, similarity
 
 
 def _jaccard(one: np.ndarray, other: np.ndarray) -> float:

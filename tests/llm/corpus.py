@@ -24,6 +24,10 @@ def prose(seed: int, words: int) -> str:
     return "".join(word + random.choice("        \n") for word in spelled).strip()
 
 
+def edited(text: str, *places: int) -> str:
+    return " ".join(f"changed{i}" if i in places else word for i, word in enumerate(text.split()))
+
+
 ODD_TEXTS = [
     None,
     "",
