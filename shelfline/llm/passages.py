@@ -8,6 +8,7 @@
    their similarity is computed.
 4. Holders that differ from the first may still repeat each other. The subsequences in which they differ are
    grouped by a hash of all their words, so that no word-for-word repeat is missed.
+5. Words that still stand are verified against all other earlier versions that share a signature with them.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ from shelfline.llm.alignment import Shingles, similar_spans
 from shelfline.llm.arrays import in_slices, offsets_of, ranges
 from shelfline.llm.compact_windows import hash_shingles, hash_subsequences, signatures
 from shelfline.llm.documents import document_key, let, text_bytes, words_of
+from shelfline.llm.passage_versions import SLICE_BYTES, repeats_of_later_versions
 from shelfline.scratch import store, stores_only_its_result
 
-SLICE_BYTES = 2 << 20
 # Earlier documents are fetched in chunks of this many words.
 CHUNK_WORDS = 64
 
@@ -109,14 +110,16 @@ def find_repeated_passages(texts: DataFrame, settings: PassageSettings) -> DataF
             findings = zip(*(_examine(*row, settings) for row in rows))
             yield pa.record_batch(list(findings), _FINDINGS).append_column("key", batch["key"])
 
-    candidates = store(_candidates(store(_shared_signatures(texts, settings))))
+    holders = store(_shared_signatures(texts, settings))
+    candidates = store(_candidates(holders))
     intervals = (F.flatten(F.collect_list(name)).alias(name) for name in ("positions", "counts"))
     suspects = texts.join(candidates.groupBy("key").agg(*intervals), "key").withColumn("text", text_bytes())
     suspects = suspects.join(_excerpts(texts, candidates, settings), "key", "left")
     findings = store(suspects.mapInArrow(verify, from_arrow_schema(_FINDINGS).add(texts.schema["key"])))
 
     unsettled = findings.select("key", F.inline(F.arrays_zip("position", "hash", "in_passage")))
-    passages = findings.select("key", F.inline("passages")).union(_exact_repeats(unsettled, settings))
+    passages = store(findings.select("key", F.inline("passages")).union(_exact_repeats(unsettled, settings)))
+    passages = passages.union(repeats_of_later_versions(texts, holders, passages, settings))
     return passages.groupBy("key").agg(F.sort_array(F.collect_set(F.struct(*Passage._fields))).alias("passages"))
 
 

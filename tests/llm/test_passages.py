@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 
 from shelfline.llm.alignment import Shingles, similar_spans
 from shelfline.llm.arrays import offsets_of
-from shelfline.llm.compact_windows import compact_windows
+from shelfline.llm.compact_windows import compact_windows, hash_shingles, signatures
 from shelfline.llm.jobs import repeated_passages
 from shelfline.llm.passages import remove_repeated_passages
-from tests.llm.corpus import ODD_ROWS, documents, fold_case, prose, table_rows, words
+from tests.llm.corpus import ODD_ROWS, documents, edited, fold_case, prose, table_rows, words
 
 
 def cleaned(spark, rows) -> dict:
@@ -87,6 +87,30 @@ def test_an_earlier_document_with_most_of_a_passage_does_not_hide_its_repeats(sp
     assert found == {200 + n: [(1, 52, 100 + n, 0, 51, 1.0)] for n in range(40)}
 
 
+def test_a_near_repeat_of_a_later_version_is_found(spark):
+    rows = []
+    for n in range(200):
+        passage = prose(n, 50)
+        rows += [(n, edited(passage, 12)), (1_000 + n, passage), (2_000 + n, edited(passage, 35))]
+    found = {doc_id: row.passages for doc_id, row in cleaned(spark, rows).items() if doc_id >= 2_000 and row.passages}
+    assert all(passages == [(0, 50, doc_id - 1_000, 0, 50, 41 / 51)] for doc_id, passages in found.items())
+    assert len(found) >= 0.9 * 200
+
+
+def test_many_versions_of_a_passage_lose_what_comparing_all_pairs_finds(spark):
+    random, passage = Random(1), prose(1, 50)
+    texts = sorted({edited(passage, *random.sample(range(5, 45, 5), random.randint(2, 6))) for _ in range(400)})
+    random.shuffle(texts)
+    shingles = [windows(text.split(), 5) for text in texts]
+    hashes, offsets = hash_shingles([text.encode() for text in texts], 5)
+    signed = np.column_stack([signatures(hashes, offsets, 46, seeds)[0] for seeds in ((0, 1), (2, 3), (4, 5))])
+    similar = [(i, j) for i in range(len(texts)) for j in range(i) if jaccard(shingles[i], shingles[j]) >= 0.8]
+    repeats, reachable = {i for i, _ in similar}, {i for i, j in similar if (signed[i] == signed[j]).any()}
+    found = {doc_id for doc_id, row in cleaned(spark, enumerate(texts)).items() if row.passages}
+    assert len(found) >= 0.95 * len(repeats) > 0
+    assert reachable <= found <= repeats
+
+
 def test_odd_rows(spark):
     long_text, again = ODD_ROWS[9][1], ODD_ROWS[8][1]
     result = remove_repeated_passages(documents(spark, [*ODD_ROWS, (10_000, long_text), (10_001, again)])).collect()
