@@ -11,14 +11,14 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shelfline.folders import Folder
 from shelfline.operators.columns import ddl
 from shelfline.operators.latest import latest_rows
 from shelfline.scratch import store, store_counted
-from shelfline.sinks.clustering import SMALL_PAGES, near_keys_of
+from shelfline.sinks.clustering import MAX_SINGLE_KEYS, SMALL_PAGES, near_keys_of
 from shelfline.sinks.table import Staged, Table
 
 # Marks a deleted key. Its row is kept, so that an older change arriving late cannot bring the key back.
@@ -27,6 +27,8 @@ DELETED = "_deleted"
 MAX_CHANGE_SHARE = 0.25
 # Every so many batches, one repeats all changes since the last rewrite, so that those before it need not be read.
 MAX_CHANGE_BATCHES = 64
+# An increment is counted in this many buckets of keys, among which that of a hot key stands out.
+_BUCKETS = 1024
 
 # _change numbers the batches since the last rewrite, whose rows have 0.
 _NEWEST_ROWS = """
@@ -87,13 +89,15 @@ class KeyedTable:
         ``combine`` reduces rows to one per key, with the same result however they are grouped in steps.
         ``increment`` is read more than once, so store it first if it is costly to compute.
         """
-        if not self.exists():
-            self._rewrite(combine(increment), batch)
-        elif not self.has_batch(batch):
-            if increment.count() > self._allowance():
-                self._rewrite(combine(increment.union(self._stored(F.lit(True)).select(*increment.columns))), batch)
-            else:
+        if not self.has_batch(batch):
+            count, is_crowded = _count_rows(increment, self.keys)
+            if self.exists() and count <= self._allowance():
                 self._append(combine(increment.union(self._with_keys_of(increment).select(*increment.columns))), batch)
+            elif is_crowded and not self.exists():
+                self._rewrite(combine(increment), batch)
+            else:
+                arrived = combine(increment).select(*increment.columns) if is_crowded else increment
+                self._write_base(combine(self._in_key_ranges_with(arrived)), batch)
         self._create_view()
 
     def upsert(self, changes: DataFrame, batch: str | None = None) -> None:
@@ -114,8 +118,26 @@ class KeyedTable:
             self._rewrite(rows, batch)
         self._create_view()
 
+    def _in_key_ranges_with(self, increment: DataFrame) -> DataFrame:
+        """``increment`` and the stored rows. One shuffle serves to hide old rows, to combine and to order the files."""
+        if not self.exists():
+            return increment.repartitionByRange(*self.keys)
+        base, *changes = self._current_batches()
+        stored = self._files(base, *changes).select(*increment.columns, "_change")
+        rows = increment.withColumn("_change", F.lit(None)).union(stored).repartitionByRange(*self.keys)
+        if changes:
+            newest = F.max("_change").over(Window.partitionBy(*self.keys))
+            rows = rows.withColumn("_newest_change", newest).where("_change IS NULL OR _change = _newest_change")
+        return rows.select(*increment.columns)
+
     def _with_keys_of(self, increment: DataFrame) -> DataFrame:
-        keys = store(increment.select(*self.keys).distinct())
+        keys, count = store_counted(increment.select(*self.keys).distinct())
+        if count > MAX_SINGLE_KEYS:
+            # A join of the keys alone drops the new ones, for which no whole stored row has to move.
+            keys = store(self._with_keys(keys).select(*self.keys))
+        return self._with_keys(keys)
+
+    def _with_keys(self, keys: DataFrame) -> DataFrame:
         stored = self._stored(near_keys_of(keys, self.keys[0]))
         return stored.join(keys, [stored[key].eqNullSafe(keys[key]) for key in self.keys], "left_semi")
 
@@ -150,7 +172,9 @@ class KeyedTable:
         self._log.append(self._stage(changes, number, lambda rows: self._allowance() - rows), batch)
 
     def _rewrite(self, rows: DataFrame, batch: str | None) -> None:
-        in_key_ranges = rows.repartitionByRange(*self.keys)
+        self._write_base(rows.repartitionByRange(*self.keys), batch)
+
+    def _write_base(self, in_key_ranges: DataFrame, batch: str | None) -> None:
         self._log.replace(self._stage(in_key_ranges, 0, lambda rows: MAX_CHANGE_SHARE * rows), batch)
 
     def _stage(self, rows: DataFrame, number: int, allowance_after: Callable[[int], float]) -> Staged:
@@ -170,6 +194,17 @@ class KeyedTable:
         self._needs_view = False
 
 
+def _count_rows(rows: DataFrame, keys: Sequence[str]) -> tuple[int, bool]:
+    """The number of rows, and whether one key or all of them repeat so much that tasks should reduce them first."""
+    key = F.xxhash64(*keys)
+    buckets = rows.groupBy(F.pmod(key, F.lit(_BUCKETS))).agg(
+        F.count("*").alias("rows"), F.approx_count_distinct(key, 0.2).alias("keys")
+    )
+    totals = buckets.agg(F.sum("rows"), F.max("rows"), F.sum("keys")).first()
+    count, fullest, distinct = (value or 0 for value in totals)
+    return count, fullest > 2 * count / _BUCKETS or count > 2 * distinct
+
+
 def _live(rows: DataFrame) -> DataFrame:
     columns, is_live = _public_part(rows.columns)
     return rows.where(is_live).select(*columns)

@@ -12,6 +12,7 @@ from shelfline.jobs import all_jobs
 from shelfline.models.categories import classify
 from shelfline.models.recommendations import recommend
 from shelfline.operators.graphs import connected_components
+from shelfline.operators.latest import latest_rows
 from shelfline.operators.ordered import count_before, with_running
 from shelfline.operators.point_in_time import with_value_in_force
 from shelfline.operators.versions import END, START
@@ -78,6 +79,28 @@ def test_sales_are_reduced_before_their_only_shuffle(spark, extract, explain):
     assert "partial_max" in plan and plan.count("hashpartitioning") == 1
 
 
+def merge_versions(table, ids, version: int, key: str = "id") -> None:
+    rows = ids.selectExpr(f"{key} AS key", f"{version} AS version")
+    table.merge(rows, lambda changes: latest_rows(changes, ["key"], ["version"]))
+
+
+def test_rewriting_a_keyed_table_shuffles_its_rows_once(spark, warehouse, written_plans):
+    table = warehouse.keyed_table("stock", ["key"])
+    for version, ids in enumerate([(0, 100_000), (97_000, 103_000), (0, 98_000)]):
+        merge_versions(table, spark.range(*ids), version)
+    for plan in (written_plans[0], written_plans[-1]):
+        assert re.findall("(hash|range)partitioning", plan) == ["range"] and "Join" not in plan
+    assert dict(table.read().groupBy("version").count().collect()) == {1: 5_000, 2: 98_000}
+
+
+def test_a_hot_key_is_reduced_before_a_keyed_table_is_rewritten(spark, warehouse, written_plans):
+    table = warehouse.keyed_table("stock", ["key"])
+    for version in range(2):
+        merge_versions(table, spark.range(100_000), version, key="if(id < 5000, NULL, id)")
+        assert re.findall("(hash|range)partitioning", written_plans[-1]) == ["hash", "range"]
+    assert table.read().groupBy("version").count().collect() == [(1, 95_001)]
+
+
 def test_small_files_are_loaded_without_a_join_or_a_shuffle(tmp_path, landing, warehouse, written_plans):
     (tmp_path / "landing" / "a.csv").write_text("id\n1")
     CsvIngest(landing, warehouse.table("bronze")).run()

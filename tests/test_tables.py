@@ -121,6 +121,15 @@ def test_small_changes_do_not_rewrite_a_keyed_table(spark, warehouse):
     assert_holds({(None, 2), (-1, 1), (0, 7), (1, 8), (2, 5)}, 50_002)
 
 
+def test_a_rewrite_does_not_add_up_rows_that_were_replaced(spark, warehouse):
+    table = warehouse.keyed_table("totals", ["key"])
+    for size in (100_000, 10, 5, 100_000):
+        ones = spark.range(size).selectExpr("nullif(id, 0) AS key", "1L AS total")
+        table.merge(ones, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")))
+    assert table.was_just_rewritten()
+    assert dict(table.read().groupBy("total").count().collect()) == {4: 5, 3: 5, 2: 99_990}
+
+
 def test_many_small_batches_are_gathered_without_a_rewrite(spark, warehouse, monkeypatch):
     monkeypatch.setattr("shelfline.sinks.keyed.MAX_CHANGE_BATCHES", 3)
     table, expected = warehouse.keyed_table("stock", ["id"]), dict.fromkeys(range(200), 0)
