@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
+import xxhash
 
 from shelfline.llm.arrays import offsets_of, ranges
 
 Span = tuple[int, int]
+# Judges spans by their first and last places. What holds for a span must hold for any that contains it.
+SpanTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+# Bounds the memory of a ``Lineup``. An overlap that it does not remember is screened again.
+_REMEMBERED_OVERLAPS = 100_000
 
 
 class Shingles:
@@ -17,46 +23,125 @@ class Shingles:
 
     def __init__(self, hashes: np.ndarray):
         self.hashes, self.whole = hashes, (0, len(hashes))
-        self._order = np.argsort(hashes)
+        self._order = hashes.argsort()
         self._sorted = hashes[self._order]
-        self._recurs, same = np.zeros(len(hashes), bool), np.flatnonzero(self._sorted[1:] == self._sorted[:-1])
-        self._recurs[self._order[same]] = self._recurs[self._order[same + 1]] = True
+        self._recurs, same = np.zeros(len(hashes), bool), (self._sorted[1:] == self._sorted[:-1]).nonzero()[0]
+        if len(same):
+            self._recurs[self._order[same]] = self._recurs[self._order[same + 1]] = True
 
     def distinct(self, span: Span) -> np.ndarray:
         values = np.sort(self.hashes[slice(*span)])
-        return np.append(values[:1], values[1:][values[1:] != values[:-1]])
+        return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
     def lacks(self, values: np.ndarray) -> np.ndarray:
-        return self._sorted.take(np.searchsorted(self._sorted, values), mode="clip") != values
+        return self._sorted.take(self._sorted.searchsorted(values), mode="clip") != values
 
     def in_step_with(self, source: Shingles, within: Span) -> tuple[np.ndarray, np.ndarray] | None:
         """The places of the shared shingles on both sides, if they keep their order and no shingle there recurs."""
         values = self.hashes[slice(*within)]
-        ranks = np.searchsorted(source._sorted, values)
-        here = np.flatnonzero(source._sorted.take(ranks, mode="clip") == values)
+        ranks = source._sorted.searchsorted(values)
+        here = (source._sorted.take(ranks, mode="clip") == values).nonzero()[0]
         there = source._order[ranks[here]]
         recurs = self._recurs[slice(*within)].any() or source._recurs[there[0] : there[-1] + 1].any()
         return None if recurs or (there[1:] < there[:-1]).any() else (within[0] + here, there)
 
     def places_of(self, values: np.ndarray) -> np.ndarray:
-        first, last = (np.searchsorted(self._sorted, values, side) for side in ("left", "right"))
+        first, last = self._sorted.searchsorted(values), self._sorted.searchsorted(values, "right")
         return np.sort(self._order[ranges(first, last - first)])
 
     def nearest(self, values: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Where each of ``values``, which must all occur, stands closest to its one of ``places``."""
-        first, last = (np.searchsorted(self._sorted, values, side) for side in ("left", "right"))
+        first, last = self._sorted.searchsorted(values), self._sorted.searchsorted(values, "right")
+        if (last - first == 1).all():
+            return self._order[first]
         found, size = self._order[ranges(first, last - first)], len(self.hashes)
         distances = np.abs(found - np.repeat(places, last - first))
         return np.minimum.reduceat(distances * size + found, offsets_of(last - first)[:-1]) % size
 
     def spans_rich_in(self, values: np.ndarray, within: Span, length: int, share: float) -> list[Span]:
-        hits = self.places_of(values)
-        return rich_spans(hits[slice(*np.searchsorted(hits, within))], length, share)
+        """The ``rich_spans`` of the places ``within`` that hold one of the sorted ``values``."""
+        own = self.hashes[slice(*within)]
+        hits = (values.take(values.searchsorted(own), mode="clip") == own).nonzero()[0]
+        return rich_spans(within[0] + hits, length, share)
+
+    def fewest_distinct(self, marks: np.ndarray, length: int) -> int:
+        """The least number of different marked shingles that ``length`` shingles in a row have."""
+        places = marks.nonzero()[0]
+        places = places[self.hashes[places].argsort(kind="stable")]
+        values, previous = self.hashes[places], np.full(len(places), -1)
+        previous[1:] = np.where(values[1:] == values[:-1], places[:-1], -1)
+        # A shingle counts in the stretches that hold it, but not its previous occurrence.
+        bounds = np.maximum(places - length, previous) + 1, places + 1
+        enter, leave = (np.bincount(bound, minlength=len(marks) + 1) for bound in bounds)
+        return int((enter - leave).cumsum()[: len(marks) - length + 1].min())
+
+
+class Lineup:
+    """Many texts, screened against a source in one pass. Each begins at its one of ``offsets``.
+
+    The offsets must leave more than ``length`` places between two texts, which no span bridges.
+    """
+
+    def __init__(self, texts: Sequence[Shingles], offsets: np.ndarray, length: int, threshold: float):
+        sizes = [len(text.hashes) for text in texts]
+        self._length, self._threshold = length, threshold
+        self._values, self._codes = np.unique(np.concatenate([text.hashes for text in texts]), return_inverse=True)
+        self._starts, self._places = offsets_of(sizes), ranges(offsets, sizes)
+        self._owners = np.arange(len(texts)).repeat(sizes)
+        self._recurring_before = offsets_of(np.concatenate([text._recurs for text in texts]))
+        self._fruitless: set[bytes] = set()
+
+    def worth_aligning(self, source: np.ndarray, first: int, is_useful: SpanTest) -> list[int]:
+        """The numbers of the texts from ``first`` on, bar some of which no ``similar_spans`` would be useful.
+
+        From call to call ``first`` must not fall, and no span may become useful that was not.
+        """
+        codes = self._values.searchsorted(source)
+        matched = (self._values.take(codes, mode="clip") == source).nonzero()[0]
+        # Many sources have nothing in common with these texts but the same common line.
+        if (overlap := xxhash.xxh3_128_digest(codes[matched])) in self._fruitless:
+            return []
+        source_places = np.full(len(self._values), -1)
+        source_places[codes[matched]] = matched
+        hits = self._starts[first] + (source_places >= 0)[self._codes[self._starts[first] :]].nonzero()[0]
+        here = self._places[hits]
+        firsts, lasts = longest_rich(here, here, self._length, self._threshold)
+        is_rich = self._has_one_of(hits[firsts[is_useful(here[firsts], here[lasts])]])
+        if not is_rich.any() and len(self._fruitless) < _REMEMBERED_OVERLAPS:
+            self._fruitless.add(overlap)
+        if is_rich.sum() <= 1:
+            return is_rich.nonzero()[0].tolist()
+
+        reach = np.full(len(hits), -1)
+        reach[firsts] = lasts
+        hits = hits[(np.maximum.accumulate(reach) >= np.arange(len(hits))) & is_rich[self._owners[hits]]]
+        here, there = self._places[hits], source_places[self._codes[hits]]
+        is_irregular = self._out_of_step(hits, there, Shingles(source))
+        # For the other texts, the places on both sides tell the similarity. Each gets its own copy of the source.
+        in_step = ~is_irregular[self._owners[hits]]
+        hits, here, there = hits[in_step], here[in_step], (there + self._owners[hits] * len(source))[in_step]
+        firsts, lasts = longest_rich(here, there, self._length, _common_share(self._threshold))
+        is_similar = self._has_one_of(hits[firsts[is_useful(here[firsts], here[lasts])]])
+        return (is_irregular | is_similar).nonzero()[0].tolist()
+
+    def _has_one_of(self, hits: np.ndarray) -> np.ndarray:
+        marks = np.zeros(len(self._starts) - 1, bool)
+        marks[self._owners[hits]] = True
+        return marks
+
+    def _out_of_step(self, hits: np.ndarray, there: np.ndarray, source: Shingles) -> np.ndarray:
+        """For each text, whether its ``hits`` change their order or have a recurring shingle between them."""
+        own, other, owners = self._recurring_before, offsets_of(source._recurs), self._owners[hits]
+        breaks = (there[1:] < there[:-1]) | (own[hits[1:] + 1] > own[hits[:-1]])
+        breaks |= other[there[1:] + 1] > other[there[:-1]]
+        return self._has_one_of(hits[1:][breaks & (owners[1:] == owners[:-1])])
 
 
 def runs_of(marks: np.ndarray) -> np.ndarray:
     """(start, end) of each run of true ``marks``."""
-    return np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2)
+    padded = np.zeros(len(marks) + 2, bool)
+    padded[1:-1] = marks
+    return (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2)
 
 
 def rich_spans(hits: np.ndarray, length: int, share: float) -> list[Span]:
@@ -76,8 +161,8 @@ def longest_rich(here: np.ndarray, there: np.ndarray, length: int, share: float)
     gaps = np.maximum(here[1:] - here[:-1], there[1:] - there[:-1]) > length
     surplus = np.arange(len(here)) - share / 2 * (here + there) - len(here) * offsets_of(gaps)
     best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
-    lasts = np.searchsorted(-best_ahead, 1 - share - surplus + 1e-6, side="right") - 1
-    firsts = np.flatnonzero(np.minimum(here[lasts] - here, there[lasts] - there) >= length - 1)
+    lasts = (-best_ahead).searchsorted(1 - share - surplus + 1e-6, side="right") - 1
+    firsts = (np.minimum(here[lasts] - here, there[lasts] - there) >= length - 1).nonzero()[0]
     return firsts, lasts[firsts]
 
 
@@ -85,6 +170,12 @@ def _rich_runs(here: np.ndarray, there: np.ndarray, length: int, share: float) -
     """The first and last hit of few of the ``longest_rich`` spans, which cover them all."""
     if len(here) < share * length:
         return
+    sizes = int(here[-1] - here[0]) + 1, int(there[-1] - there[0]) + 1
+    if min(sizes) < length:
+        return
+    if max(sizes) - len(here) < length and len(here) >= share / 2 * sum(sizes):
+        yield 0, len(here) - 1
+        return
     firsts, lasts = longest_rich(here, there, length, share)
     starts, reach, covered = here[firsts], np.maximum.accumulate(here[lasts] + 1), -1
     while (uncovered := reach.searchsorted(covered, side="right")) < len(reach):
@@ -110,14 +201,16 @@ def similar_spans(
     Every stretch of that length which ``text`` repeats exactly from ``source`` is covered by them. The search ends
     once they cover the shingles of ``text`` that are marked as ``wanted``.
     """
-    possible = rich_spans(np.flatnonzero(~source.lacks(text.hashes)), length, threshold)
+    if len(source.hashes) < length:
+        return
+    lacking = source.lacks(text.hashes)
+    possible = rich_spans((~lacking).nonzero()[0], length, threshold)
     if not possible:
         return
     is_possible = marked(possible, len(text.hashes))
     if not (is_open := is_possible & wanted).any():
         return
-    # Two sets are that similar if they have this share of their mean size in common.
-    share = 2 * threshold / (1 + threshold)
+    share = _common_share(threshold)
     for start, end in runs_of(is_possible).tolist():
         if is_open[start:end].any() and (places := text.in_step_with(source, (start, end))):
             for first, last in _rich_runs(*places, length, share):
@@ -125,7 +218,7 @@ def similar_spans(
                 common = last - first + 1
                 yield (a, b), (c, d), common / (b - a + d - c - common)
             is_open[start:end] = False
-    if not is_open.any():
+    if not is_open.any() or _differ_throughout(text, source, lacking, length, threshold):
         return
     matches = chain(
         _narrowed_spans(text, source, is_open, length, threshold, share),
@@ -140,6 +233,21 @@ def similar_spans(
             return
 
 
+def _common_share(threshold: float) -> float:
+    """Two sets are that similar if they have this share of their mean size in common."""
+    return 2 * threshold / (1 + threshold)
+
+
+def _differ_throughout(text: Shingles, source: Shingles, lacking: np.ndarray, length: int, threshold: float) -> bool:
+    """Whether any two spans differ in more shingles than all common ones could make up for.
+
+    This settles two texts that each repeat a line, where every repeat would otherwise meet every other.
+    """
+    common = len(np.unique(text.hashes[~lacking]))
+    differing = text.fewest_distinct(lacking, length) + source.fewest_distinct(text.lacks(source.hashes), length)
+    return common / (common + differing) < threshold
+
+
 def _narrowed_spans(
     text: Shingles, source: Shingles, is_open: np.ndarray, length: int, threshold: float, share: float
 ) -> Iterator[tuple[Span, Span, float]]:
@@ -194,5 +302,6 @@ def _spans_between_edits(
 
 
 def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
-    common = len(np.intersect1d(one, other, assume_unique=True))
+    """The similarity of two sorted sets."""
+    common = int(np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one))
     return common / (len(one) + len(other) - common)

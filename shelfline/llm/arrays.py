@@ -40,7 +40,10 @@ def split_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     """Where each of consecutive stretches begins, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    lengths = np.asarray(lengths)
+    offsets = np.zeros(lengths.size + 1, np.int64)
+    lengths.cumsum(dtype=np.int64, out=offsets[1:])
+    return offsets
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ struct, so that no further column can clash with theirs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,11 @@ def document_key(docs: DataFrame) -> Column:
     return F.struct("doc_id", F.xxhash64(*values)).cast("struct<doc_id: long, content: long>").alias("key")
 
 
+def gather(rows: DataFrame, keys: Sequence[str], *lists: Column) -> DataFrame:
+    """Aggregate ``lists`` by document keys. Spark sorts for that, and much faster if a plain number comes first."""
+    return rows.groupBy(F.xxhash64(*keys).alias("_group"), *keys).agg(*lists).drop("_group")
+
+
 def distinct_rows(docs: DataFrame) -> DataFrame:
     """(key, row) once for each row of ``docs``, however often it repeats."""
     return docs.select(document_key(docs), F.struct("*").alias("row")).dropDuplicates(["key"])

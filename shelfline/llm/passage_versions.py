@@ -16,16 +16,16 @@ from typing import TYPE_CHECKING
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfline.llm.alignment import Shingles, longest_rich, marked, rich_spans, runs_of, similar_spans
+from shelfline.llm.alignment import Lineup, Shingles, marked, rich_spans, runs_of, similar_spans
 from shelfline.llm.arrays import in_slices, offsets_of, ranges
 from shelfline.llm.compact_windows import hash_shingles
-from shelfline.llm.documents import text_bytes
-from shelfline.scratch import store
+from shelfline.llm.documents import gather, text_bytes
+from shelfline.scratch import store, stores_only_its_result
 from shelfline.session import shuffle_partitions
 
 if TYPE_CHECKING:
@@ -42,26 +42,35 @@ _SPAN = pa.schema(
 
 
 def repeats_of_later_versions(
-    texts: DataFrame, holders: DataFrame, passages: DataFrame, settings: PassageSettings
+    texts: DataFrame, candidates: DataFrame, passages: DataFrame, settings: PassageSettings
 ) -> DataFrame:
-    """More rows like ``passages``: the repeats among ``holders`` that have words which those leave standing."""
+    """More rows like ``passages``: the repeats among ``candidates`` that have words which those leave standing.
+
+    Each candidate (key, source) lists as ``crowded`` where it holds signatures that have three or more holders,
+    of which its source is the first.
+    """
     removed = store(passages.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("removed")))
-    stretches = store(_stretches(texts, _contested(holders, removed, settings), settings))
-    spans = store(_spans(stretches, removed, settings))
+    spans = _spans(_stretches(texts, _contested(candidates, removed, settings), settings), settings)
     return _verified(_tiles(spans), passages.drop("key").schema, settings)
 
 
-def _contested(holders: DataFrame, removed: DataFrame, settings: PassageSettings) -> DataFrame:
-    """All holders of the signatures that three or more have, of whom a later one still has words there."""
-    end = F.col("position") + F.col("count") + settings.min_words - 1
-    is_gone = F.exists("removed", lambda span: (span["start"] <= F.col("position")) & (span["end"] >= end))
-    judged = holders.join(removed, "key", "left").withColumn("stays", ~F.coalesce(is_gone, F.lit(False)))
-    groups = judged.groupBy("signature").agg(F.expr("count(*) > 2 AND max(if(stays, key, NULL)) > min(key) AS open"))
-    return holders.join(store(groups.where("open").select("signature")), "signature")
+def _contested(candidates: DataFrame, removed: DataFrame, settings: PassageSettings) -> DataFrame:
+    """For each document, what is ``removed``, and its crowded signatures of which a later holder still has words."""
+
+    def stays(held: Column) -> Column:
+        start, end = held["position"], held["position"] + held["count"] + settings.min_words - 1
+        is_gone = F.exists("removed", lambda span: (span["start"] <= start) & (span["end"] >= end))
+        return ~F.coalesce(is_gone, F.lit(False))
+
+    later = candidates.where("key != source AND size(crowded) > 0").join(removed, "key", "left")
+    signatures = store(later.select(F.explode(F.filter("crowded", stays)["signature"]).alias("signature")).distinct())
+    holders = candidates.select("key", F.inline("crowded")).join(signatures, "signature")
+    lists = (F.collect_list(name).alias(name) for name in ("signature", "position", "count"))
+    return store(gather(holders, ["key"], *lists).join(removed, "key", "left"))
 
 
 def _stretches(texts: DataFrame, holders: DataFrame, settings: PassageSettings) -> DataFrame:
-    """A key and a ``_STRETCH`` for each run of the holders' subsequences, with a passage length on both sides."""
+    """(key, removed) and a ``_STRETCH`` for each run of held subsequences, with a passage length on both sides."""
     length = settings.min_shingles
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,40 +84,41 @@ def _stretches(texts: DataFrame, holders: DataFrame, settings: PassageSettings)
                     inside = (positions >= start) & (positions < end)
                     rows.append((start, own[start:end].tobytes(), signatures[inside], positions[inside] - start))
                     owners.append(owner)
-            yield pa.record_batch(list(zip(*rows)), _STRETCH).append_column("key", batch["key"].take(owners))
+            found = pa.record_batch(list(zip(*rows)), _STRETCH).append_column("key", batch["key"].take(owners))
+            yield found.append_column("removed", batch["removed"].take(owners))
 
-    lists = (F.collect_list(name).alias(name) for name in ("signature", "position", "count"))
-    held = texts.join(store(holders.groupBy("key").agg(*lists)), "key").withColumn("text", text_bytes())
     # Repeats of a row are one document.
-    return held.mapInArrow(cut, from_arrow_schema(_STRETCH).add(texts.schema["key"])).dropDuplicates(["key", "start"])
+    held = texts.join(holders, "key").withColumn("text", text_bytes()).dropDuplicates(["key"])
+    return held.mapInArrow(cut, from_arrow_schema(_STRETCH).add(texts.schema["key"]).add(held.schema["removed"]))
 
 
+@stores_only_its_result
 def _sharing(stretches: DataFrame) -> DataFrame:
-    """(key, start) of a stretch, its places whose shingle is ``shared``, and those that an ``earlier`` document has."""
+    """For each ``stretch``, its places whose shingle is ``shared``, and those that an ``earlier`` document has."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = [np.frombuffer(shingles, np.int64) for shingles in batch["shingles"].to_pylist()]
-            yield batch.set_column(2, "shingles", pa.array(lists, _NUMBERS))
+            yield batch.set_column(0, "shingles", pa.array(lists, _NUMBERS))
 
-    schema = stretches.select("key", "start", F.lit(None).cast("array<long>").alias("shingles")).schema
-    unpacked = stretches.select("key", "start", "shingles").mapInArrow(unpack, schema)
-    shingles = unpacked.select("key", "start", F.posexplode("shingles").alias("place", "shingle"))
     # Plain numbers aggregate much faster than keys. Rows that share an id count as earlier than each other.
-    order, document = F.coalesce("key.doc_id", F.lit(-(1 << 63))), F.xxhash64("key")
-    spread = shingles.groupBy("shingle").agg(
-        F.min(order).alias("first"), (F.min(document) != F.max(document)).alias("is_shared")
-    )
+    order, document = F.coalesce("key.doc_id", F.lit(-(1 << 63))).alias("id"), F.xxhash64("key").alias("document")
+    plain = stretches.select("shingles", "stretch", order, document)
+    unpacked = plain.mapInArrow(unpack, "shingles array<long>, stretch long, id long, document long")
+    shingles = unpacked.select("stretch", "id", "document", F.posexplode("shingles").alias("place", "shingle"))
+    in_several = F.min("document") != F.max("document")
+    spread = shingles.groupBy("shingle").agg(F.min("id").alias("first"), in_several.alias("is_shared"))
     shared = shingles.join(store(spread.where("is_shared").drop("is_shared")), "shingle")
-    ids = stretches.groupBy(order.alias("id")).agg((F.min(document) != F.max(document)).alias("is_tied"))
-    shared = shared.join(store(ids.where("is_tied")), order == F.col("id"), "left")
-    earlier = F.when((order > F.col("first")) | F.col("is_tied"), F.col("place"))
-    return shared.groupBy("key", "start").agg(
+    ids = plain.groupBy("id").agg(in_several.alias("is_tied"))
+    shared = shared.join(store(ids.where("is_tied")), "id", "left")
+    earlier = F.when((F.col("id") > F.col("first")) | F.col("is_tied"), F.col("place"))
+    return shared.groupBy("stretch").agg(
         F.collect_list("place").alias("shared"), F.collect_list(earlier).alias("earlier")
     )
 
 
-def _spans(stretches: DataFrame, removed: DataFrame, settings: PassageSettings) -> DataFrame:
+@stores_only_its_result
+def _spans(stretches: DataFrame, settings: PassageSettings) -> DataFrame:
     """The parts of ``stretches`` that may be in a repeat, on either side. Their ``open`` words may yet be removed."""
     length, overhang = settings.min_shingles, settings.shingle_words - 1
 
@@ -135,7 +145,8 @@ def _spans(stretches: DataFrame, removed: DataFrame, settings: PassageSettings)
                 owners, *fields = zip(*found)
                 yield pa.record_batch(fields, _SPAN).append_column("key", batch["key"].take(list(owners)))
 
-    known = stretches.join(_sharing(stretches), ["key", "start"]).join(removed, "key", "left")
+    stretches = store(stretches.withColumn("stretch", F.monotonically_increasing_id()))
+    known = stretches.join(_sharing(stretches), "stretch")
     spans = known.mapInArrow(split, from_arrow_schema(_SPAN).add(stretches.schema["key"]))
     return spans.withColumn("span", F.struct("key", "start")).drop("key", "start")
 
@@ -165,9 +176,15 @@ def _verified(tiles: DataFrame, passage: StructType, settings: PassageSettings)
     schema = StructType([tiles.schema["span"].dataType["key"], *passage]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        names = ["signatures", "open"]
+        for batch in in_slices(batches, "shingles", SLICE_BYTES):
+            numbers = (batch[name].to_numpy(zero_copy_only=False) for name in names)
+            for row, *arrays in zip(batch.drop_columns(names).to_pylist(), *numbers):
+                yield row | dict(zip(names, arrays))
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in in_slices(batches, "shingles", SLICE_BYTES) for row in batch.to_pylist())
-        for _, tile in groupby(rows, key=lambda row: row["tile"]):
+        for _, tile in groupby(rows_of(batches), key=lambda row: row["tile"]):
             if found := list(_repeats_in(tile, settings)):
                 yield pa.record_batch(list(zip(*found)), arrow_schema)
 
@@ -186,25 +203,26 @@ def _repeats_in(tile: Iterator[dict], settings: PassageSettings) -> Iterator[tup
     sides = (rows for _, rows in groupby(tile, key=lambda row: row["is_source"]))
     members = list(next(sides))
     texts = [Shingles(np.frombuffer(member["shingles"], np.uint64)) for member in members]
-    together, sizes = Shingles(np.concatenate([text.hashes for text in texts])), [len(text.hashes) for text in texts]
+    sizes = [len(text.hashes) for text in texts]
     # The members lie in a row, too far apart for a span to bridge.
     offsets = offsets_of(np.array(sizes) + settings.min_words)
-    places, stays = ranges(offsets[:-1], sizes), np.zeros(offsets[-1], bool)
+    lineup, stays = Lineup(texts, offsets[:-1], length, settings.similarity), np.zeros(offsets[-1], bool)
     for member, offset in zip(members, offsets):
         stays[np.array(member["open"]) - member["span"]["start"] + offset] = True
-    open_words = np.flatnonzero(stays)
+    open_before = offsets_of(stays)
+
+    def has_open_word(firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        return open_before[firsts] < open_before[lasts + overhang + 1]
 
     for row in next(sides, ()):
-        first_later = offsets[bisect_right(members, order(row), key=order)]
-        if not len(open_words) or open_words[-1] < first_later:
+        first_later = bisect_right(members, order(row), key=order)
+        if open_before[offsets[first_later]] == open_before[-1]:
             return
-        source, skipped = Shingles(np.frombuffer(row["shingles"], np.uint64)), row["span"]["start"]
-        hits = places[together.places_of(source.distinct(source.whole))]
-        hits = hits[hits >= first_later]
-        starts, lasts = (hits[side] for side in longest_rich(hits, hits, length, settings.similarity))
-        starts = starts[open_words.searchsorted(starts) < open_words.searchsorted(lasts + overhang, side="right")]
-        signatures = set(row["signatures"])
-        for number in np.unique(offsets.searchsorted(starts, side="right") - 1).tolist():
+        hashes = np.frombuffer(row["shingles"], np.uint64)
+        if not (numbers := lineup.worth_aligning(hashes, first_later, has_open_word)):
+            continue
+        source, skipped, signatures = Shingles(hashes), row["span"]["start"], set(row["signatures"])
+        for number in numbers:
             if signatures.isdisjoint(members[number]["signatures"]):
                 continue
             span, own = members[number]["span"], stays[offsets[number] :][: sizes[number] + overhang]
@@ -212,6 +230,6 @@ def _repeats_in(tile: Iterator[dict], settings: PassageSettings) -> Iterator[tup
             for (a, b), (c, d), similarity in similar_spans(texts[number], source, length, settings.similarity, wanted):
                 if own[a : b + overhang].any():
                     own[a : b + overhang] = False
-                    open_words = np.flatnonzero(stays)
+                    open_before = offsets_of(stays)
                     origin = row["span"]["key"]["doc_id"], skipped + c, skipped + d + overhang
                     yield span["key"], span["start"] + a, span["start"] + b + overhang, *origin, similarity

@@ -1,10 +1,12 @@
 """Copies that are edited and shortened at once. All texts are made up."""
 
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 
-from shelfline.llm.alignment import Shingles, similar_spans
+from shelfline.llm.alignment import Lineup, Shingles, similar_spans
+from shelfline.llm.arrays import offsets_of
 from shelfline.llm.compact_windows import hash_shingles
 from tests.llm.corpus import edited, prose
 from tests.llm.test_passages import cleaned
@@ -38,3 +40,39 @@ def test_spans_cover_what_trying_all_pairs_of_shared_shingles_finds():
                 if min(b - a, d - c) >= 45 and common / (b - a + d - c + 2 - common) >= 0.8:
                     expected.update(range(a, b + 1))
         assert {i for here, _, _ in similar_spans(*map(Shingles, sides), 46, 0.8) for i in range(*here)} >= expected
+
+
+def shingles_of(values) -> Shingles:
+    return Shingles(np.array(values, np.uint64))
+
+
+def test_two_texts_that_repeat_different_lines_are_not_compared_line_by_line():
+    text, unlike, alike = (shingles_of([*range(shift, shift + 30)] * 20) for shift in (0, 5, 3))
+    with patch.object(Shingles, "distinct", autospec=True, side_effect=Shingles.distinct) as compared:
+        assert list(similar_spans(text, unlike, 46, 0.8)) == []
+    assert compared.call_count == 0
+    assert [similarity for _, _, similarity in similar_spans(text, alike, 46, 0.8)] == [27 / 33]
+
+
+def test_a_lineup_passes_over_versions_that_have_enough_shingles_but_are_not_similar():
+    texts = [shingles_of([1_000 + i if 20 <= i < 20 + edits else i for i in range(50)]) for edits in (9, 5, 8, 30)]
+    lineup = Lineup(texts, np.arange(4) * 100, 46, 0.8)
+    assert lineup.worth_aligning(np.arange(50, dtype=np.uint64), 0, np.less) == [1]
+
+
+def test_a_lineup_keeps_every_text_in_which_aligning_finds_a_wanted_place():
+    def version(random: Random) -> Shingles:
+        values = [random.randrange(1_000) if random.random() < 0.1 else i for i in range(60) if random.random() > 0.03]
+        cut = random.choice([0, 0, random.randrange(50)])
+        return shingles_of(values[cut:] + values[:cut])
+
+    for seed in range(100):
+        random = Random(seed)
+        texts, before = [version(random) for _ in range(6)], offsets_of([random.random() < 0.02 for _ in range(600)])
+        lineup = Lineup(texts, np.arange(6) * 100, 15, 0.8)
+        for first in range(5):
+            source = version(random)
+            kept = lineup.worth_aligning(source.hashes, first, lambda starts, lasts: before[starts] < before[lasts + 1])
+            for number in set(range(first, 6)).difference(kept):
+                for (start, end), _, _ in similar_spans(texts[number], source, 15, 0.8):
+                    assert before[number * 100 + start] == before[number * 100 + end]
